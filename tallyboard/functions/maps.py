@@ -5,7 +5,7 @@ Spark cannot group or join on a map, and a relational database has no column typ
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
 def sorted_entries(mapping: Column) -> Column:
@@ -28,6 +28,13 @@ def from_comparable(value: Column, kind: DataType) -> Column:
     return F.map_from_entries(value) if isinstance(kind, MapType) else value
 
 
+def is_nested(kind: DataType) -> bool:
+    """Whether a value of this type is a map, an array or a struct."""
+    return isinstance(kind, MapType | ArrayType | StructType)
+
+
 def storable(value: Column, kind: DataType) -> Column:
-    """``value`` in a form that a relational database can store."""
-    return map_as_json(value) if isinstance(kind, MapType) else value
+    """``value`` in a form that any relational database can store: JSON text if it is nested."""
+    if isinstance(kind, MapType):
+        return map_as_json(value)
+    return F.to_json(value) if is_nested(kind) else value

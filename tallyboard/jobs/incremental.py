@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.maps import comparable, from_comparable
 from tallyboard.functions.times import Day, Moment, at, day_label, parse_moment
 from tallyboard.operators.columns import convert_columns
-from tallyboard.operators.slices import Slice, take_slice
+from tallyboard.operators.slices import Slice, outside_days, take_slice
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY, REPORT_DAY
 from tallyboard.plans.activity import count_by_status_and_day, effort_by_hour
 from tallyboard.sources.parquet import ParquetTable
@@ -88,10 +88,11 @@ def backfill_effort(source: Table, target: ParquetTable, day: Day | None = None)
     updates = source.read()
     target = target.partitioned("date_column", _hourly_report(updates).schema)
     if period:
-        updates = take_slice(updates, "updateddate", period)
-    elif written := target.partitions():
-        updates = updates.where(~day_label(F.col("updateddate")).isin(written))
-    _replace_days(target, _hourly_report(updates))
+        one_day = _hourly_report(take_slice(updates, "updateddate", period))
+        target.replace_partition(period.start.date(), _file_per_day(one_day))
+    else:
+        missing = outside_days("updateddate", target.partitions())
+        target.replace_partitions(_file_per_day(_hourly_report(updates.where(missing))))
     return target.read().select(*target.schema.names)
 
 
@@ -146,7 +147,7 @@ def _write_daily_counts(
     report = count_by_status_and_day(rows, "updateddate", first_count)
     report = report.withColumn("restated", F.lit(restated))
     target = target.partitioned("date_column", report.schema)
-    _replace_days(target, report)
+    target.replace_partitions(_file_per_day(report))
     return target.read().select(*report.columns)
 
 
@@ -157,7 +158,7 @@ def restate_late_days(spark: SparkSession, location: Location) -> DataFrame:
     return restate_daily_counts(*tables, FIRST_DAY, LAST_DAY, f"{REPORT_DAY}T00:00")
 
 
-def _replace_days(target: ParquetTable, report: DataFrame) -> None:
-    # A day's few report rows go into one file, so a day that can be seen at all is complete.
+def _file_per_day(report: DataFrame) -> DataFrame:
+    """Bring a day's few report rows together, so that a day that can be seen at all is complete."""
     writers = report.sparkSession.sparkContext.defaultParallelism
-    target.replace_partitions(report.repartition(writers, "date_column"))
+    return report.repartition(writers, "date_column")

@@ -3,44 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.operators.columns import maps_as_json
-from tallyboard.operators.intake import VALUES, faults, is_valid, typed_fields
-from tallyboard.sources.scratch import materialize, scratch_table, working_copy
+from tallyboard.operators.columns import nested_as_json
+from tallyboard.operators.intake import as_entries, faults, is_valid, typed_fields
+from tallyboard.operators.merge import unseen_rows
+from tallyboard.sources.scratch import frozen, scratch_table, working_copy
 from tallyboard.sources.tables import Location, Table, open_table, read_table
 from tallyboard.workitem import WORKITEM_SCHEMA
 
 
-def check_entries(entries: DataFrame) -> DataFrame:
-    """The entries with ``is_valid``: whether their values make a work item."""
-    return entries.withColumn("is_valid", is_valid(WORKITEM_SCHEMA))
+def check_entries(raw: DataFrame) -> DataFrame:
+    """The raw rows as entries with ``is_valid``: whether their values make a work item."""
+    return as_entries(raw, WORKITEM_SCHEMA).withColumn("is_valid", is_valid(WORKITEM_SCHEMA))
 
 
 def accepted(checked: DataFrame, *keep: str) -> DataFrame:
     """The valid entries as typed work items, after the ``keep`` columns, with maps as JSON text."""
-    return maps_as_json(checked.where("is_valid").select(*keep, *typed_fields(WORKITEM_SCHEMA)))
+    return nested_as_json(checked.where("is_valid").select(*keep, *typed_fields(WORKITEM_SCHEMA)))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The other entries with their raw values and faults, both as JSON so that any table fits."""
-    as_json = {VALUES: F.to_json(VALUES), "faults": F.to_json(faults(WORKITEM_SCHEMA))}
-    return checked.where(~F.col("is_valid")).drop("is_valid").withColumns(as_json)
+    invalid = checked.where(~F.col("is_valid")).drop("is_valid")
+    return nested_as_json(invalid.withColumn("faults", faults(WORKITEM_SCHEMA)))
 
 
 def load_entries(source: Table, target: Table, quarantine: Table) -> DataFrame:
     """Append the valid entries to the work-item table and the rest to a quarantine table.
 
-    There is no duplicate check. The source is read once, so each entry ends up in exactly one of the
-    two even if more are arriving. The target is written last: a run that fails has added no item
-    and can simply be repeated.
+    The source is read once, so each entry ends up in exactly one of the two even if more are
+    arriving. The target gets no duplicate check but is written last, and the quarantine takes no
+    entry twice. A run that fails can therefore simply be repeated.
     """
-    checked = materialize(check_entries(source.read()), "checked_entries")
-    quarantine.write(rejected(checked), "append")
-    target.write(accepted(checked), "append")
+    with frozen(check_entries(source.read())) as checked:
+        refused = rejected(checked)
+        if quarantine.exists():
+            refused = unseen_rows(quarantine.read(), refused, by_name=True)
+        quarantine.write(refused, "append")
+        target.write(accepted(checked), "append")
     return target.read()
 
 
 def load_workitems(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: load the waiting entries into a copy of the work-item table."""
-    target = working_copy(maps_as_json(read_table(spark, location, "workitem")), "workitem")
+    target = working_copy(nested_as_json(read_table(spark, location, "workitem")), "workitem")
     intake = open_table(spark, location, "workitem_intake")
     return load_entries(intake, target, scratch_table(spark, "quarantine"))

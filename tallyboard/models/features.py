@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +43,17 @@ def code_features(training: DataFrame) -> list[Column]:
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
     """Add the vector ``features``, in which a null or false input is 0."""
-    inputs = {f"_input_{n}": F.zeroifnull(value.cast("double")) for n, value in enumerate(features)}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
+    return rows.withColumn("features", array_to_vector(F.array(*map(_as_number, features))))
+
+
+def weighted_sum(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
+    """A fitted linear model as a plain expression, so that scoring needs no vectors and no UDF."""
+    terms = (_as_number(feature) * float(weight) for feature, weight in zip(features, weights))
+    return sum(terms, F.lit(intercept))
+
+
+def _as_number(feature: Column) -> Column:
+    return F.zeroifnull(feature.cast("double"))
 
 
 def _log_size(column: str) -> Column:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.times import DAY, Day, at, parse_day, seconds_between
-from tallyboard.operators.joins import join_keys
 from tallyboard.periods import REPORT_DAY
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_tables

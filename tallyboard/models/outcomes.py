@@ -1,14 +1,19 @@
 """What will become of a newly planned item: the hours it takes and whether it will be late."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import is_finite
 from tallyboard.functions.times import Day, hours_between
-from tallyboard.models.features import code_features, created_before, size_features, with_features
+from tallyboard.models.features import (
+    code_features,
+    created_before,
+    size_features,
+    weighted_sum,
+    with_features,
+)
 from tallyboard.periods import SCORE_FROM
 from tallyboard.sources.tables import Location, read_table
 from tallyboard.workitem import is_done
@@ -42,8 +47,8 @@ def predict_time(items: DataFrame, score_from: Day) -> DataFrame:
         features = [*size_features(), *code_features(training)]
         regression = LinearRegression(solver="normal", regParam=PENALTY)
         model = regression.fit(with_features(training, features))
-        scored = model.transform(with_features(scored, features))
-        unbounded = F.exp("prediction") - SMALLEST_BOOKING
+        log_time = weighted_sum(features, model.coefficients, model.intercept)
+        unbounded = F.exp(log_time) - SMALLEST_BOOKING
         predicted = F.greatest(F.lit(least), F.least(F.lit(most), unbounded))
     return scored.select("id", "stage", "logged_time", predicted.alias("predicted_time"))
 
@@ -72,8 +77,8 @@ def score_lateness(items: DataFrame, score_from: Day) -> DataFrame:
         features = [*_plan_features(), *size_features(), *code_features(training)]
         regression = LogisticRegression(regParam=PENALTY, maxIter=30, tol=1e-4)
         model = regression.fit(with_features(training, features))
-        scored = model.transform(with_features(scored, features))
-        risk = vector_to_array(F.col("probability"))[1]
+        log_odds = weighted_sum(features, model.coefficients, model.intercept)
+        risk = 1 / (1 + F.exp(-log_odds))
     return scored.select("id", "overdue", risk.alias("risk"))
 
 

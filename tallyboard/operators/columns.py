@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tallyboard.functions.maps import storable
+from tallyboard.functions.maps import is_nested, storable
 
 
 def column(name: str) -> Column:
@@ -24,15 +24,16 @@ def convert_columns(
     return rows.select([convert(column(f.name), f.dataType).alias(f.name) for f in fields])
 
 
-def maps_as_json(rows: DataFrame) -> DataFrame:
-    """Replace every map column by its JSON text."""
+def nested_as_json(rows: DataFrame) -> DataFrame:
+    """Replace every map, array and struct column by its JSON text."""
     return convert_columns(rows, storable)
 
 
 def align(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
     """Give ``rows`` the column names and types of ``schema``, matched by position or by name.
 
-    A map that meets a text column becomes JSON text. Columns that do not pair up are refused.
+    A nested value that meets a text column becomes JSON text, and the other way about. Columns that
+    do not pair up are refused.
     """
     given = list(rows.schema)
     if len(given) != len(schema):
@@ -48,8 +49,10 @@ def align(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFra
 
 def _as_field(source: StructField, target: StructField) -> Column:
     value = column(source.name)
-    if isinstance(target.dataType, StringType):
+    if is_nested(source.dataType) and isinstance(target.dataType, StringType):
         value = storable(value, source.dataType)
-    if source.dataType.simpleString() != target.dataType.simpleString():
+    elif isinstance(source.dataType, StringType) and is_nested(target.dataType):
+        value = F.from_json(value, target.dataType, {"mode": "FAILFAST"})
+    elif source.dataType.simpleString() != target.dataType.simpleString():
         value = value.cast(target.dataType)
     return value.alias(target.name)

@@ -5,7 +5,6 @@ laid down in :mod:`tallyboard.functions.parsing`. All of this works row by row w
 tables and streams alike.
 """
 
-from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -22,9 +21,17 @@ MISSING = "missing"
 BAD_TYPE = "bad_type"
 
 
-def as_entries(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Entries made from a table that has one text column per field, such as a CSV file."""
-    return rows.select(*keep, F.array(*schema.names).alias(VALUES))
+def as_entries(raw: DataFrame, schema: StructType) -> DataFrame:
+    """The rows with their values gathered in the array column :data:`VALUES`.
+
+    They may have that array already, hold it as JSON text, as a database without arrays does, or
+    have a text column per field, as a CSV file does.
+    """
+    if VALUES not in raw.columns:
+        return raw.withColumn(VALUES, F.array(*schema.names)).drop(*schema.names)
+    if isinstance(raw.schema[VALUES].dataType, StringType):
+        return raw.withColumn(VALUES, F.from_json(VALUES, "array<string>"))
+    return raw
 
 
 def is_valid(schema: StructType) -> Column:

@@ -59,9 +59,9 @@ def join_keys(
     """
     right_keys = right_keys or keys
     common = left.select(*keys).union(right.select(*right_keys)).schema
-    right = right.where(_all_present(right_keys))
+    right = with_key(right, right_keys)
     if how in ("inner", "semi"):
-        left = left.where(_all_present(keys))
+        left = with_key(left, keys)
 
     kept = right if keep_right_keys else right.drop(*right_keys)
     names = _unclashed(left.columns, kept.columns)
@@ -89,6 +89,7 @@ def audit_chain(first: DataFrame, steps: Sequence[Step]) -> DataFrame:
     reduced chain stands for the product of its counts. A chain that would yield trillions of rows is
     thus audited at the cost of its distinct keys.
     """
+
     def reduce_to_keys(rows: DataFrame, weight: Column, coming: Sequence[Step]) -> DataFrame:
         keys = [name for name in rows.columns if any(name == step.left_key for step in coming)]
         return rows.groupBy(*keys).agg(F.sum(weight).alias("_rows"))
@@ -130,7 +131,7 @@ def join_up_to(left: DataFrame, right: DataFrame, value: str, limit: str) -> Dat
     is offered to every band up to its own, which turns the comparison into an equi-join. Only the
     pairs within a right row's own band can be compared in vain.
     """
-    left, right = left.where(_all_present([value])), right.where(_all_present([limit]))
+    left, right = with_key(left, [value]), with_key(right, [limit])
     shares = [band / RANGE_BANDS for band in range(1, RANGE_BANDS + 1)]
     cuts = set(right.approxQuantile(limit, shares, 0.1 / RANGE_BANDS))
 
@@ -165,8 +166,13 @@ def is_small(table: DataFrame) -> bool:
     return table.agg(sum_or_zero(F.octet_length(row_text))).first()[0] <= BROADCAST_BYTES
 
 
-def _all_present(keys: Sequence[str]) -> Column:
-    return reduce(and_, (F.isnotnull(key) for key in keys))
+def with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows in which none of the ``keys`` is null.
+
+    Spark adds this filter below some kinds of join and not others. Applying it beforehand to a
+    table that feeds two joins keeps their inputs alike, so that they share one scan and shuffle.
+    """
+    return rows.where(reduce(and_, (F.isnotnull(key) for key in keys)))
 
 
 def _unclashed(taken: Sequence[str], names: Sequence[str]) -> dict[str, str]:

@@ -27,6 +27,11 @@ def earliest(
     return rows.groupBy(*keys).agg(least).select(*keys, "_least.*")
 
 
-def first_rows(rows: DataFrame, order: Sequence[str], count: int = 20) -> DataFrame:
-    """A repeatable preview. Each task keeps only ``count`` rows; the table is never sorted."""
-    return rows.orderBy(*order).limit(count)
+def first_rows(rows: DataFrame, key: str, count: int = 20) -> DataFrame:
+    """The ``count`` rows with the least ``key``, nulls first. The table is never sorted.
+
+    A scan of the key alone finds the last value needed. With that as a filter, the other columns
+    are read only from the row groups that can hold such rows.
+    """
+    last_needed = rows.select(key).orderBy(key).limit(count).agg(F.max(key)).scalar()
+    return rows.where(F.isnull(key) | (F.col(key) <= last_needed)).orderBy(key).limit(count)

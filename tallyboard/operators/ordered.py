@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.sequences import in_sequence
+from tallyboard.operators.sequences import Sequences, in_sequence
+from tallyboard.sources.scratch import materialize
 
 
 def as_of(
@@ -22,26 +23,21 @@ def as_of(
 ) -> DataFrame:
     """For each distinct key and ``moment``, the last event of that key at or before the moment.
 
-    ``order`` is the events' time followed by any tie-breakers. The result has the keys, ``moment``
-    and the event's ``order`` and ``carry`` columns, which are null if there is no such event.
-    Moments and events without a time are left out.
+    ``order`` is the events' time followed by any tie-breakers; events that tie in all of it must be
+    copies. The result has the keys, ``moment`` and the event's ``order`` and ``carry`` columns,
+    which are null if there is no such event. Moments and events without a time are left out.
     """
-    time = order[0]
-    happened = events.select(
-        *keys,
-        F.col(time).alias("_time"),
-        F.lit(False).alias("_asked"),
-        F.struct(*order, *carry).alias("_event"),
-    )
-    asked = moments.select(*keys, F.col(moment).alias("_time"), F.lit(True).alias("_asked"))
-    timeline = happened.unionByName(asked, allowMissingColumns=True).where(F.isnotnull("_time"))
-    return (
-        in_sequence(timeline.distinct(), keys, ["_time", "_asked", "_event"])
-        .with_running_max("_last", F.col("_event"))
-        .rows()
-        .where("_asked")
-        .select(*keys, F.col("_time").alias(moment), "_last.*")
-    )
+    time, *tie_breakers = order
+    happened = events.select(*keys, *order, *carry, F.lit(False).alias("_asked"))
+    asked = moments.select(*keys, F.col(moment).alias(time), F.lit(True).alias("_asked"))
+    timeline = happened.unionByName(asked, allowMissingColumns=True).where(F.isnotnull(time))
+
+    def answer(line: Sequences) -> DataFrame:
+        event = F.when(~F.col("_asked"), F.struct(*order, *carry))
+        answered = line.without_copies().with_running_max("_last", event).rows().where("_asked")
+        return answered.select(*keys, F.col(time).alias(moment), "_last.*")
+
+    return in_sequence(timeline, keys, [time, "_asked", *tie_breakers], answer)
 
 
 def count_overlaps(
@@ -49,53 +45,55 @@ def count_overlaps(
 ) -> DataFrame:
     """Count for each interval the others of its group that share an instant with it, ends included.
 
-    ``identity`` tells a group's intervals apart. Those that overlap one are all that have started by
-    its end, less all that ended before its start, less itself; two running counts give both.
+    ``identity`` tells a group's intervals apart. Those that overlap one are all that have started
+    by its end, less all that ended before its start, less itself; two running counts give both.
     """
     edges = F.array(
         F.struct(F.col(start).alias("_time"), F.lit(0).alias("_is_end")),
         F.struct(F.col(end).alias("_time"), F.lit(1).alias("_is_end")),
     )
+    intervals = materialize(intervals.select(*keys, identity, start, end), "intervals")
     timeline = intervals.select(*keys, identity, F.inline(edges))
-    swept = (
-        in_sequence(timeline, keys, ["_time", "_is_end", identity])
-        .with_running_sum("_started", 1 - F.col("_is_end"))
-        .with_running_sum("_ended", F.col("_is_end"))
-        .rows()
-    )
-    share = F.when(F.col("_is_end") == 1, F.col("_started") - 1).otherwise(-F.col("_ended"))
-    return swept.groupBy(*keys, identity).agg(
-        F.min("_time").alias(start), F.max("_time").alias(end), F.sum(share).alias(name)
-    )
+
+    def sweep(line: Sequences) -> DataFrame:
+        is_end = F.col("_is_end")
+        share = F.when(is_end == 1, F.col("_started") - 1).otherwise(-F.col("_ended"))
+        return (
+            line.with_running_sum("_started", 1 - is_end)
+            .with_running_sum("_ended", is_end)
+            .rows()
+            .groupBy(*keys, identity)
+            .agg(F.min("_time").alias(start), F.max("_time").alias(end), F.sum(share).alias(name))
+        )
+
+    return in_sequence(timeline, keys, ["_time", "_is_end", identity], sweep)
 
 
 def describe_exactly(
     rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """Per group, the ``count`` and ``mean`` of the non-null ``value`` and the named exact quantiles.
+    """Per group, the ``count``, ``mean`` and named exact quantiles of the non-null ``value``.
 
     Quantile p is interpolated at position p * (n - 1) of the sorted values, as in Spark's
     ``percentile``. That function keeps a group's values in one task's memory; this one ranks them.
     """
     tally = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_times"))
-    ranked = (
-        in_sequence(tally, keys, [value])
-        .with_running_sum("_reached", F.col("_times"))
-        .with_total("_size", F.col("_times"))
-        .rows()
-    )
+    times, reached = F.col("_times"), F.col("_reached")
 
     def value_at(position: Column) -> Column:
-        covers = position.between(F.col("_reached") - F.col("_times"), F.col("_reached") - 1)
-        return F.max(F.when(covers, F.col(value)))
+        return F.max(F.when(position.between(reached - times, reached - 1), F.col(value)))
 
     def quantile(share: float) -> Column:
         position = (F.col("_size") - 1) * share
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + F.max(position - F.floor(position)) * (above - below)
 
-    return ranked.groupBy(*keys).agg(
-        F.sum("_times").alias("count"),
-        (F.sum(F.col(value) * F.col("_times")) / F.sum("_times")).alias("mean"),
-        *(quantile(share).alias(name) for name, share in quantiles.items()),
-    )
+    def describe(values: Sequences) -> DataFrame:
+        ranked = values.with_running_sum("_reached", times).with_total("_size", times).rows()
+        return ranked.groupBy(*keys).agg(
+            F.sum(times).alias("count"),
+            (F.sum(F.col(value) * times) / F.sum(times)).alias("mean"),
+            *(quantile(share).alias(name) for name, share in quantiles.items()),
+        )
+
+    return in_sequence(materialize(tally, "tally"), keys, [value], describe)

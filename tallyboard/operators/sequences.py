@@ -1,10 +1,10 @@
 """Window functions over groups that may be too large for one task.
 
-``Window.partitionBy(key)`` sorts all rows of a key in one task, and a single item or person can hold
-a third of a table. Here such a group is cut into chunks of consecutive rows. The window runs within
-each chunk, and one summary row per chunk carries what the later chunks need to know of it. The
-result is exactly that of the plain window, wherever the cuts fall. If no group is large, the plan
-is the plain window too.
+``Window.partitionBy(key)`` sorts all rows of a key in one task, and a single item or person can
+hold a third of a table. :func:`in_sequence` sets such groups apart and cuts them into chunks of
+consecutive rows. The window runs within each chunk, and one summary row per chunk carries what the
+other chunks need to know of it. All other groups get the plain window. The result is exactly that
+of the plain window, wherever the cuts fall.
 """
 
 from collections.abc import Callable, Sequence
@@ -20,40 +20,47 @@ from tallyboard.sources.scratch import materialize
 # The mean length of a chunk. It grows once a table would need more than MAX_CUTS cuts, which
 # bounds the two tables broadcast here: the cuts, and the chunks' summaries.
 CHUNK_ROWS = 4096
-MAX_CUTS = 131_072
+MAX_CUTS = 2**17 - 1
 
-# A group with fewer cuts than this is left whole.
-MIN_CUTS = 4
+# A group is cut if it holds more than one core's share of the table. Counted in chunks, one below
+# the first of these lengths never is, and one above the second always is.
+SHORTEST_CUT_GROUP = 4
+LONGEST_WHOLE_GROUP = 250
 
 Aggregate = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
 class Sequences:
-    """Rows in order within their groups, made by :func:`in_sequence`.
+    """Rows in order within their groups. However many methods are chained, they shuffle once."""
 
-    Each method adds a column and returns new sequences. However many are chained, the rows are
-    shuffled once; only those of cut groups are read again for the summaries.
-    """
-
-    chunked: DataFrame
+    table: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    is_cut: bool = False
 
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
-        return self.chunked.drop("_is_cut", "_chunk")
+        return self.table.drop("_chunk")
 
     def where(self, condition: Column) -> "Sequences":
-        """The sequences of just the rows that meet ``condition``."""
-        return replace(self, chunked=self.chunked.where(condition))
+        """Keep just the rows that meet ``condition``."""
+        return replace(self, table=self.table.where(condition))
+
+    def without_copies(self) -> "Sequences":
+        """Keep one row per position. Copies lie side by side, so this needs no further shuffle."""
+        if self.is_cut:
+            return self
+        position = F.struct(*self.order)
+        is_copy = position.eqNullSafe(F.lag(position).over(self._ordered()))
+        marked = self.table.withColumn("_is_copy", is_copy)
+        return replace(self, table=marked.where(~F.col("_is_copy")).drop("_is_copy"))
 
     def with_previous(self, name: str, columns: Sequence[str]) -> "Sequences":
         """Add the previous row's ``columns`` as a struct, which is null in a group's first row."""
         row = F.struct(*columns)
         placed = F.struct(F.struct(*self.order).alias("position"), row.alias("row"))
-        local = F.lag(row).over(self._chunk().orderBy(*self.order))
+        local = F.lag(row).over(self._ordered())
         return self._add(name, local, placed, F.max, lambda earlier: F.coalesce(local, earlier.row))
 
     def with_running_sum(self, name: str, value: Column) -> "Sequences":
@@ -69,16 +76,16 @@ class Sequences:
     def with_total(self, name: str, value: Column) -> "Sequences":
         """Add the sum of ``value`` over the whole group."""
         local = F.sum(value).over(self._chunk())
-        return self._add(
-            name, local, value, F.sum, lambda total: F.coalesce(total, local), whole_group=True
-        )
+        return self._add(name, local, value, F.sum, lambda total: total, whole_group=True)
 
     def _chunk(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *(["_is_cut", "_chunk"] if self.has_cuts else []))
+        return Window.partitionBy(*self.keys, *(["_chunk"] if self.is_cut else []))
+
+    def _ordered(self) -> WindowSpec:
+        return self._chunk().orderBy(*self.order)
 
     def _so_far(self) -> WindowSpec:
-        ordered = self._chunk().orderBy(*self.order)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return self._ordered().rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def _add(
         self,
@@ -90,64 +97,80 @@ class Sequences:
         whole_group: bool = False,
     ) -> "Sequences":
         """Add the window result ``local``, completed by ``aggregate(value)`` of earlier chunks."""
-        if not self.has_cuts:
-            return replace(self, chunked=self.chunked.withColumn(name, local))
+        if not self.is_cut:
+            return replace(self, table=self.table.withColumn(name, local))
         others = Window.partitionBy(*self.keys)
         if not whole_group:
             others = others.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+        chunk = [*self.keys, "_chunk"]
         summaries = (
-            self.chunked.where("_is_cut")
-            .groupBy(*self.keys, "_chunk")
+            self.table.groupBy(*chunk)
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate(F.col("_carried")).over(others))
         )
-        joined = _attach(self.chunked, materialize(summaries, "chunks"), [*self.keys, "_chunk"])
+        joined = _join_bounded(self.table, materialize(summaries, "chunks"), chunk, "left")
         completed = joined.withColumn(name, complete(F.col("_carried")))
-        return replace(self, chunked=completed.drop("_carried"))
+        return replace(self, table=completed.drop("_carried"))
 
 
-def in_sequence(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Sequences:
-    """Put ``rows`` in ascending ``order``, which must have no ties, within each group of ``keys``.
+def in_sequence(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    derive: Callable[[Sequences], DataFrame],
+) -> DataFrame:
+    """What ``derive`` makes of the rows, put in ascending ``order`` within each group of ``keys``.
 
-    This runs one job over a thin sample of the key and order columns to look for large groups. The
-    sample only places the cuts; every row takes part in the result.
+    Rows that tie in the order must be copies, which ``derive`` must begin by dropping. It must keep
+    groups apart, since it is applied once to the ordinary groups and once to any large ones.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(*keys, *order), 11) / 2**53
-    drawn = rows.select(*keys, F.struct(*order).alias("_position"), draw.alias("_draw"))
-    per_group = drawn.where(F.col("_draw") < 1 / CHUNK_ROWS).groupBy(*keys).count()
-    total, largest = per_group.agg(F.sum("count"), F.max("count")).first()
+    cuts = _find_cuts(rows, keys, order)
+    if cuts is None:
+        return derive(Sequences(rows, keys, order))
+    ordinary = _join_bounded(rows, cuts, keys, "anti")
+    # No cut can divide copies, so they are collapsed within each task before the shuffle.
+    large = _number_chunks(_join_bounded(rows, cuts, keys, "inner"), order).distinct()
+    chunked = Sequences(materialize(large, "large_groups"), keys, order, is_cut=True)
+    return derive(Sequences(ordinary, keys, order)).unionByName(derive(chunked))
+
 
-    # Nothing is gained by cutting a group that is smaller than an average shuffle partition.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if total is None or largest < max(MIN_CUTS, total / partitions):
-        return Sequences(rows, keys, order, has_cuts=False)
+def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The keys of the large groups, if any, each with the sorted positions of its ``_cuts``.
 
+    A thin sample finds the groups and places the cuts. It has no bearing on any result.
+    """
+    positions = rows.select(*keys, F.struct(*order).alias("_position"))
+    lengths = positions.sample(1 / CHUNK_ROWS, seed=0).groupBy(*keys).count()
+    total, longest = lengths.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    fair_share = total / rows.sparkSession.sparkContext.defaultParallelism
+    too_long = max(SHORTEST_CUT_GROUP, min(fair_share, LONGEST_WHOLE_GROUP))
+    if longest < too_long:
+        return None
+
+    thinning = min(1, MAX_CUTS / (2 * total))
     cuts = (
-        drawn.where(F.col("_draw") < min(1, MAX_CUTS / total) / CHUNK_ROWS)
-        .orderBy("_draw")
+        positions.sample(thinning / CHUNK_ROWS, seed=0)
         .limit(MAX_CUTS)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where(F.size("_cuts") >= MIN_CUTS)
+        .where(F.size("_cuts") >= max(SHORTEST_CUT_GROUP, too_long * thinning))
     )
-    located = _attach(rows, materialize(cuts, "cuts"), keys)
-    chunked = _number_chunks(located, F.struct(*order), min(largest, MAX_CUTS))
-    return Sequences(chunked, keys, order, has_cuts=True)
+    return materialize(cuts, "cuts")
 
 
-def _number_chunks(rows: DataFrame, position: Column, most_cuts: int) -> DataFrame:
-    """Add ``_chunk``, the number of the row's ``_cuts`` below its position, by binary search."""
-    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_chunk": F.lit(0)})
-    for power in reversed(range(most_cuts.bit_length())):
+def _number_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Replace ``_cuts`` by ``_chunk``, the number of them below the row, found by binary search."""
+    rows = rows.withColumns({"_position": F.struct(*order), "_chunk": F.lit(0)})
+    for power in reversed(range(MAX_CUTS.bit_length())):
         further = F.col("_chunk") + 2**power
-        is_past = F.get("_cuts", further - 1) < position
+        is_past = F.get("_cuts", further - 1) < F.col("_position")
         rows = rows.withColumn("_chunk", F.when(is_past, further).otherwise(F.col("_chunk")))
-    return rows.drop("_cuts")
+    return rows.drop("_cuts", "_position")
 
 
-def _attach(rows: DataFrame, bounded: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join a table that :data:`MAX_CUTS` bounds. A null key is a group like any other."""
-    renamed = {key: f"_attached_{key}" for key in keys}
+def _join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join a table that :data:`MAX_CUTS` bounds. A null key is a group like any other."""
+    renamed = {key: f"_bounded_{key}" for key in keys}
     same_keys = reduce(and_, (F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()))
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_keys, "left")
+    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_keys, how)
     return joined.drop(*renamed.values())

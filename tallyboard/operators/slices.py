@@ -5,8 +5,10 @@ can use an index. A row without a time lies in no slice.
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,6 +107,16 @@ def take_slice(rows: DataFrame, column: str, period: Slice, audit: bool = False)
     return kept
 
 
+def outside_days(column: str, days: Iterable[Day]) -> Column:
+    """Whether the timestamp lies on none of the ``days``. A run of days makes a single range."""
+    numbered = enumerate(sorted(set(map(parse_day, days))))
+    outside = F.isnotnull(column)
+    for _, run in groupby(numbered, key=lambda pair: pair[1] - timedelta(days=pair[0])):
+        consecutive = [day for _, day in run]
+        outside &= ~Slice.days(consecutive[0], consecutive[-1]).holds(column)
+    return outside
+
+
 def count_filtered(rows: DataFrame, kept: DataFrame) -> RowCounts:
     """Count a table and a filtered form of it in one job.
 

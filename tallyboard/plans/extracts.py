@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.functions.times import Day, Moment
-from tallyboard.operators.columns import maps_as_json
+from tallyboard.operators.columns import nested_as_json
 from tallyboard.operators.latest import first_rows
 from tallyboard.operators.merge import distinct_rows, union_all
 from tallyboard.operators.slices import (
@@ -124,13 +124,13 @@ def table_preview(
     count: int = 20,
 ) -> DataFrame:
     """A repeatable preview of a large table: its first rows by a key, with long text left whole."""
-    return first_rows(read_table(spark, location, table), [order_by], count)
+    return first_rows(read_table(spark, location, table), order_by, count)
 
 
 def dedupe_workitems(spark: SparkSession, location: Location, table: str = "workitem") -> DataFrame:
     """Each distinct work-item row once, with its custom fields as JSON text."""
     # Equal maps give equal JSON, and flat text is cheaper to compare than arrays of entries.
-    return distinct_rows(maps_as_json(read_table(spark, location, table)))
+    return distinct_rows(nested_as_json(read_table(spark, location, table)))
 
 
 def all_saved_versions(spark: SparkSession, location: Location) -> DataFrame:

@@ -14,7 +14,6 @@ from tallyboard.operators.latest import earliest, latest
 from tallyboard.operators.ordered import describe_exactly
 from tallyboard.operators.slices import Slice
 from tallyboard.periods import FIRST_DAY, LAST_DAY
-from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table
 from tallyboard.workitem import SAVE_ORDER, is_done, is_in_progress
 
@@ -27,7 +26,8 @@ def work_spans(updates: DataFrame) -> DataFrame:
     Items that lack either moment are left out.
     """
     item = ["projectid", "id"]
-    starts = updates.where(is_in_progress()).groupBy(*item).agg(F.min("updateddate").alias("started"))
+    under_way = updates.where(is_in_progress())
+    starts = under_way.groupBy(*item).agg(F.min("updateddate").alias("started"))
     done = updates.where(is_done()).select(*item, "updateddate")
     return (
         join_keys(done, starts, item)
@@ -40,7 +40,7 @@ def work_spans(updates: DataFrame) -> DataFrame:
 def describe_cycle_times(updates: DataFrame) -> DataFrame:
     """Per project, the finished items and their mean, median and 90th-percentile cycle time."""
     hours = hours_between(F.col("started"), F.col("finished")).alias("hours")
-    cycles = materialize(work_spans(updates).select("projectid", hours), "cycle_times")
+    cycles = work_spans(updates).select("projectid", hours)
     quantiles = {"median_hours": 0.5, "p90_hours": 0.9}
     described = describe_exactly(cycles, ["projectid"], "hours", quantiles)
     return described.withColumnsRenamed({"count": "finished_items", "mean": "mean_hours"})

@@ -4,6 +4,8 @@ A history is the item's saves that have a time, each once, in order of time and
 The order in which they arrived plays no part. A null status is a status of its own.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,17 +17,22 @@ from tallyboard.sources.tables import Location, read_table, read_tables
 from tallyboard.workitem import DONE, SAVE_ORDER, is_open
 
 
-def histories(updates: DataFrame, *columns: str) -> Sequences:
-    """Each item's saves in order, cut down to ``columns`` before anything is shuffled."""
+def from_histories(
+    updates: DataFrame, columns: Sequence[str], derive: Callable[[Sequences], DataFrame]
+) -> DataFrame:
+    """What ``derive`` makes of each item's history, cut down to ``columns`` before the shuffle."""
     saves = updates.where(F.isnotnull("updateddate")).select("id", *SAVE_ORDER, *columns)
-    return in_sequence(saves.distinct(), ["id"], SAVE_ORDER)
+    return in_sequence(saves, ["id"], SAVE_ORDER, lambda ordered: derive(ordered.without_copies()))
 
 
 def find_periods(updates: DataFrame) -> DataFrame:
     """One numbered row per unbroken stay of an item in a status; the last has no ``valid_to``."""
+    return from_histories(updates, ["status"], _periods)
+
+
+def _periods(histories: Sequences) -> DataFrame:
     saves = (
-        histories(updates, "status")
-        .with_previous("previous", ["status"])
+        histories.with_previous("previous", ["status"])
         .with_running_sum("period_no", _enters_status().cast("int"))
         .rows()
     )
@@ -55,14 +62,7 @@ def status_periods(spark: SparkSession, location: Location) -> DataFrame:
 
 def count_transitions(updates: DataFrame) -> DataFrame:
     """Per tenant and pair of statuses, the moves and the hours spent in the old status before."""
-    moves = (
-        histories(updates, "tenantid", "status")
-        .with_previous("previous", ["status"])
-        .where(_enters_status())
-        .with_previous("entered", ["updateddate"])
-        .rows()
-        .where(F.isnotnull("previous"))
-    )
+    moves = from_histories(updates, ["tenantid", "status"], _moves)
     wait = hours_between(F.col("entered.updateddate"), F.col("updateddate"))
     return moves.groupBy(
         "tenantid",
@@ -75,6 +75,17 @@ def count_transitions(updates: DataFrame) -> DataFrame:
     )
 
 
+def _moves(histories: Sequences) -> DataFrame:
+    """The saves that change the status, each with the one that had ``entered`` the old status."""
+    return (
+        histories.with_previous("previous", ["status"])
+        .where(_enters_status())
+        .with_previous("entered", ["updateddate"])
+        .rows()
+        .where(F.isnotnull("previous"))
+    )
+
+
 def status_transitions(spark: SparkSession, location: Location) -> DataFrame:
     """How often each tenant's work moves between statuses, and how long it waited first."""
     return count_transitions(read_table(spark, location, "workitem_updates"))
@@ -97,7 +108,11 @@ def count_rework(updates: DataFrame) -> DataFrame:
     A change from or to a null is none of these. A change belongs to the later save's project.
     """
     watched = ["stage", "assignee", "story_point"]
-    saves = histories(updates, "projectid", *watched).with_previous("previous", watched).rows()
+    saves = from_histories(
+        updates,
+        ["projectid", *watched],
+        lambda histories: histories.with_previous("previous", watched).rows(),
+    )
     points, points_before = F.col("story_point"), F.col("previous.story_point")
     return saves.groupBy("projectid").agg(
         F.count_if((F.col("previous.stage") == DONE) & is_open()).alias("reopenings"),

@@ -7,7 +7,7 @@ from tallyboard.functions.numbers import sum_or_zero
 from tallyboard.functions.parsing import strict_date
 from tallyboard.functions.times import HOUR, floor_time, seconds_between
 from tallyboard.operators.checks import compare_by_key, dangling_values, profile_columns
-from tallyboard.operators.intake import faults, is_valid
+from tallyboard.operators.intake import as_entries, faults, is_valid
 from tallyboard.operators.latest import latest
 from tallyboard.sources.tables import Location, read_table, read_tables
 from tallyboard.workitem import WORKITEM_SCHEMA
@@ -16,10 +16,10 @@ from tallyboard.workitem import WORKITEM_SCHEMA
 TIME_TOLERANCE = 0.001
 
 
-def list_faults(entries: DataFrame) -> DataFrame:
+def list_faults(raw: DataFrame) -> DataFrame:
     """One row per way in which a raw entry breaks the work-item schema."""
     # The cheap test spares the great majority of entries the building of a fault list.
-    invalid = entries.where(~is_valid(WORKITEM_SCHEMA))
+    invalid = as_entries(raw, WORKITEM_SCHEMA).where(~is_valid(WORKITEM_SCHEMA))
     return invalid.select("entry_id", F.inline_outer(faults(WORKITEM_SCHEMA)))
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import is_finite
 from tallyboard.functions.times import Day, Moment, at, parse_day, parse_moment
-from tallyboard.operators.joins import join_keys
+from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.operators.latest import latest
 from tallyboard.operators.ordered import count_overlaps
 from tallyboard.periods import ANCHOR, REPORT_DAY
-from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table, read_tables
 from tallyboard.workitem import is_done, is_open
 
@@ -41,6 +40,7 @@ def late_work(items: DataFrame, summary: DataFrame, now: Moment) -> DataFrame:
     An item is the newest row of its id. It counts once for each assignee that the summary gives it,
     and for the null assignee if the summary lacks it.
     """
+    items, summary = with_key(items, ["id"]), with_key(summary, ["id"])
     is_late = is_open() & (F.col("due_date") < at(parse_moment(now)))
     late = latest(items, ["id"], ["updateddate", "stage", "due_date"]).where(is_late)
     holders = summary.select("id", "assignee").distinct()
@@ -155,8 +155,8 @@ def schedule_overlaps(items: DataFrame, summary: DataFrame) -> DataFrame:
     plans = latest(items, ["id"], ["updateddate", "start_date", "due_date"])
     plans = plans.where(F.col("start_date") <= F.col("due_date")).drop("updateddate")
     held = summary.where(is_open() & F.isnotnull("assignee")).select("assignee", "id").distinct()
-    planned = materialize(join_keys(held, plans, ["id"]), "plans")
-    return count_overlaps(planned, ["assignee"], "id", "start_date", "due_date", "overlapping_items")
+    booked = join_keys(held, plans, ["id"])
+    return count_overlaps(booked, ["assignee"], "id", "start_date", "due_date", "overlapping_items")
 
 
 def assignee_schedule_overlaps(spark: SparkSession, location: Location) -> DataFrame:

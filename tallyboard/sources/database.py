@@ -1,8 +1,8 @@
 """Tables in a relational database, reached over JDBC.
 
-Spark's JDBC writer commits each partition by itself, so a failed job leaves part of its rows behind
-and a task that is run twice stores its rows twice. Every write here therefore goes to a new staging
-table first, is counted, and is then moved into place by the database in one transaction.
+Spark's JDBC writer commits each partition by itself, so a failed job leaves part of its rows
+behind, and a task that is run twice stores its rows twice. Every write here therefore goes to a new
+staging table first, is counted, and is then moved into place by the database in one transaction.
 """
 
 import logging
@@ -14,19 +14,22 @@ from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StringType
 
-from tallyboard.operators.columns import align, maps_as_json
+from tallyboard.operators.columns import align, nested_as_json
 from tallyboard.sources.retry import read_with_retry
-from tallyboard.sources.splits import Split, last_digit_conditions, range_conditions
+from tallyboard.sources.scratch import frozen
+from tallyboard.sources.splits import Split, can_split, last_digit_conditions, range_conditions
 
 log = logging.getLogger(__name__)
 
 WRITE_MODES = ("overwrite", "append", "ignore", "error")
 ROWS_PER_TRIP = 10_000
 
+# How often a staging table is filled before giving up on getting each row into it exactly once.
+MAX_FILLS = 3
+
 # The SQL states for an unknown table or schema: PostgreSQL, Derby (two), and MySQL and H2.
 _UNKNOWN_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 
@@ -42,7 +45,8 @@ class Database:
         url: The JDBC address.
         timeout: Seconds that any one statement may take; 0 for no limit.
         connections: How many connections one read or write uses at most.
-        splits: For each large table, by name, the column by which it is read in parallel.
+        splits: By table name, the column by which a table is read in parallel. The default is its
+            first column, which is the key of every tracker table.
         max_attempts: How often opening a table is tried.
         wait: Whether to pause between those attempts, for 1 second at first and 60 at most.
         options: Further options for Spark's JDBC source, which override the defaults.
@@ -78,6 +82,8 @@ class Database:
             "preferTimestampNTZ": "true",
             # Derby keeps Spark's text in a type that it cannot compare, so Spark filters instead.
             "pushDownPredicate": "false" if self.is_derby else "true",
+            # Lets PostgreSQL take text for its uuid and jsonb columns.
+            "stringtype": "unspecified" if self.url.startswith("jdbc:postgresql:") else None,
             **self.options,
         }
         return {key: str(value) for key, value in properties.items() if value is not None}
@@ -109,23 +115,23 @@ class DatabaseTable:
         return True
 
     def read(self) -> DataFrame:
-        """All rows, with the schema that the database reports; in parallel if there is a split."""
+        """All rows, over several connections and with the schema that the database reports."""
         return read_with_retry(self._open, self.database.max_attempts, self.database.wait).rows
 
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``.
 
         Every mode creates an absent table. Overwriting replaces the definition as well as the rows.
-        Appended rows are matched to the table's columns by name. Maps are stored as JSON text. A
-        write that fails is not tried again.
+        Appended rows are matched to the table's columns by name. Nested values are stored as JSON
+        text. A write that fails leaves the table as it was, and is not tried again.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"the mode must be one of {WRITE_MODES}, not {mode!r}")
         if not self.exists():
-            with self._staged(rows) as staging:
+            with self._staged(nested_as_json(rows)) as staging:
                 self._execute(self._rename_statement(staging))
         elif mode == "overwrite":
-            with self._staged(rows) as staging:
+            with self._staged(nested_as_json(rows)) as staging:
                 self._execute(f"DROP TABLE {self.name}", self._rename_statement(staging))
         elif mode == "append":
             self._insert(align(rows, self._scan(self.name).schema, by_name=True))
@@ -152,22 +158,23 @@ class DatabaseTable:
 
     def _open(self) -> DataFrame:
         whole = self._scan(self.name)
-        if self.split is None:
+        split = self.split or Split(whole.columns[0])
+        kind = whole.schema[split.column].dataType
+        if self.split is None and not can_split(kind):
             return whole
-        split_field = whole.schema[self.split.column]
-        return self._scan(self.name, self._split_conditions(split_field.dataType))
+        return self._scan(self.name, self._split_conditions(split, kind))
 
     def _scan(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
         url, properties = self.database.url, self.database.properties()
         return self.spark.read.jdbc(url, relation, predicates=conditions, properties=properties)
 
-    def _split_conditions(self, kind: DataType) -> list[str]:
-        column, parts = self._quoted(self.split.column), self.database.connections
+    def _split_conditions(self, split: Split, kind: DataType) -> list[str]:
+        column, parts = self._quoted(split.column), self.database.connections
         if isinstance(kind, StringType):
             return last_digit_conditions(column, parts)
-        bounds = self.split.lower, self.split.upper
+        bounds = split.lower, split.upper
         if None in bounds:
-            query = f"(SELECT MIN({column}) lowest, MAX({column}) highest FROM {self.name}) bounds"
+            query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}) bounds"
             found = self._scan(query).first()
             if None in found:
                 return ["1 = 1"]
@@ -198,14 +205,21 @@ class DatabaseTable:
                 log.warning("The staging table %s could not be dropped", staging.name)
 
     def _fill(self, rows: DataFrame) -> None:
-        # A shuffle caps the connections; coalescing would also narrow the work that makes the rows.
-        spread = maps_as_json(rows).repartition(self.database.connections)
-        sent = Observation()
-        writer = spread.observe(sent, F.count("*").alias("rows")).write
-        writer.jdbc(self.database.url, self.name, "append", self.database.properties())
-        (stored,) = self._scan(f"(SELECT COUNT(*) stored FROM {self.name}) counted").first()
-        if stored != sent.get["rows"]:
-            raise RuntimeError(f"{sent.get['rows']} rows were sent, but {stored} were stored")
+        """Store each row exactly once in this staging table.
+
+        If an executor is lost just after a task has committed, Spark runs that task again. The count
+        reveals this, and the table is then filled afresh from the same frozen rows.
+        """
+        with frozen(rows) as settled:
+            expected = settled.count()
+            writer = settled.coalesce(self.database.connections).write
+            for _ in range(MAX_FILLS):
+                writer.jdbc(self.database.url, self.name, "append", self.database.properties())
+                (stored,) = self._scan(f"(SELECT COUNT(*) AS n FROM {self.name}) counted").first()
+                if stored == expected:
+                    return
+                self._execute(f"DELETE FROM {self.name}")
+        raise RuntimeError(f"{expected} rows were sent, but {stored} were stored")
 
     def _rename_statement(self, staging: str) -> str:
         _, bare_name = _split_name(self.name)

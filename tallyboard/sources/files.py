@@ -17,6 +17,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(located)
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with more in it than markers and unfinished work."""
+    system, visible = _locate(spark, f"{path}/[^_.]*")
+    return is_file(spark, path) or bool(system.globStatus(visible))
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The full paths that match a glob pattern."""
     system, located = _locate(spark, pattern)
@@ -36,7 +42,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A folder that did not exist before this object made it, and that it may therefore remove."""
+    """A folder that did not exist before this object made it, and that it may thus remove."""
 
     def __init__(self, spark: SparkSession, prefix: str):
         self.path = f"{prefix}-{uuid4().hex}"

@@ -1,8 +1,10 @@
 """A table kept as plain Parquet on a shared file system or object store."""
 
 import logging
+import secrets
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -36,8 +38,9 @@ class ParquetTable:
         return files.full_path(self.spark, self.path)
 
     def exists(self) -> bool:
-        """Whether the table can be read."""
-        return files.exists(self.spark, self._unpublished() or self.path)
+        """Whether the table can be read. An empty folder can only if the schema is known."""
+        is_readable = files.exists if self.schema else files.holds_data
+        return is_readable(self.spark, self._unpublished() or self.path)
 
     def read(self) -> DataFrame:
         """All rows; after a stopped :meth:`rewrite`, those of its complete staged copy."""
@@ -64,7 +67,11 @@ class ParquetTable:
         self._finish_stopped_rewrite()
         if mode == "append" and self.exists():
             rows = align(rows, self.read().schema, by_name=True)
-        self._writer(rows).mode(mode).parquet(self.path)
+        if mode == "append" and files.is_file(self.spark, self.path):
+            # A single file cannot take more rows, so it is turned into a folder.
+            self.rewrite(lambda existing: existing.union(rows))
+        else:
+            self._writer(rows).mode(mode).parquet(self.path)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change(rows)``, losing none if the job stops at any point.
@@ -86,22 +93,24 @@ class ParquetTable:
         staging.remove(first=_READY)
 
     def partitioned(self, column: str, schema: StructType) -> "ParquetTable":
-        """This table with one folder per value of ``column``, read with the types of ``schema``."""
+        """This table with a folder per value of ``column``, read with the types of ``schema``."""
         return replace(self, partition_by=column, schema=schema)
 
     def partitions(self) -> list[str]:
-        """The values of the partition column that have a folder."""
+        """The values of the partition column whose folders have been written."""
         folders = files.matching(self.spark, f"{self.path}/{self.partition_by}=*")
-        return sorted(folder.rpartition("=")[2] for folder in folders)
+        written = (folder for folder in folders if files.holds_data(self.spark, folder))
+        return sorted(folder.rpartition("=")[2] for folder in written)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others alone."""
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path)
 
-    def replace_partition(self, value: int, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of one numbered partition, even if there are none."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/{self.partition_by}={value}")
+    def replace_partition(self, value: int | date, rows: DataFrame) -> None:
+        """Make ``rows`` the whole of one partition, even if there are none."""
+        folder = f"{self.path}/{self.partition_by}={value}"
+        rows.drop(self.partition_by).write.mode("overwrite").parquet(folder)
 
     @property
     def _staging_prefix(self) -> str:
@@ -113,6 +122,9 @@ class ParquetTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.option("partitionOverwriteMode", "static")
+        # Writes share a work folder unless their attempt numbers differ. An append would then
+        # commit, along with its own files, those that a killed application left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def _unpublished(self) -> str | None:

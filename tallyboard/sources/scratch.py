@@ -5,6 +5,8 @@ It lies in the shared folder that the cluster names in ``spark.checkpoint.dir``.
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ _made: list[OwnFolder] = []
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder at which nothing exists yet."""
-    folder = OwnFolder(spark, f"{_shared_folder(spark).rstrip('/')}/tallyboard")
+    folder = _new_folder(spark)
     _made.append(folder)
     return f"{folder.path}/{label}"
 
@@ -28,10 +30,7 @@ def scratch_table(spark: SparkSession, label: str) -> ParquetTable:
 
 def working_copy(rows: DataFrame, label: str) -> ParquetTable:
     """A scratch table holding ``rows``, which a job may change without touching the original."""
-    spark = rows.sparkSession
-    table = ParquetTable(spark, scratch_path(spark, label), rows.schema)
-    table.write(rows, "error")
-    return table
+    return _store(rows, scratch_path(rows.sparkSession, label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -43,12 +42,31 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return working_copy(rows, label).read()
 
 
+@contextmanager
+def frozen(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy is removed at the end of the ``with`` block."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _store(rows, f"{folder.path}/frozen").read()
+    finally:
+        folder.remove()
+
+
 def remove_scratch() -> None:
     """Remove the scratch folders that this process made. Results not yet read are lost."""
     while _made:
         _made.pop().remove()
 
 
+def _store(rows: DataFrame, path: str) -> ParquetTable:
+    rows.write.parquet(path)
+    return ParquetTable(rows.sparkSession, path, rows.schema)
+
+
+def _new_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{_shared_folder(spark).rstrip('/')}/tallyboard")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

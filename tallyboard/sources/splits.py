@@ -1,26 +1,37 @@
 """Dividing a database table among connections.
 
-Spark's own ``partitionColumn`` accepts neither zone-less timestamps nor text, and those are what the
-tracker's tables are keyed by.
+Spark's own ``partitionColumn`` accepts neither zone-less timestamps nor text, and those are what
+the tracker's tables are keyed by.
 """
 
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import pairwise
-from string import digits
 
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 Bound = int | float | Decimal | str | date
 
+_RANGED = NumericType | DateType | TimestampType | TimestampNTZType
+
+# What a text key ends in, whether it is a number or a UUID.
+_DIGITS = "0123456789abcdef"
+
 
 @dataclass(frozen=True)
 class Split:
     """The column by which a table is read in parallel; choose one that is indexed and stable.
 
-    A number, date or timestamp is cut into even ranges from ``lower`` to ``upper``, which default to
-    the column's least and greatest values. The bounds filter nothing: rows outside them and rows
+    A number, date or timestamp is cut into even ranges from ``lower`` to ``upper``, which default
+    to the column's least and greatest values. The bounds filter nothing: rows outside them and rows
     with a null go to the first or last range. A text key is divided by its last digit.
     """
 
@@ -29,6 +40,11 @@ class Split:
     upper: Bound | None = None
 
 
+def can_split(kind: DataType) -> bool:
+    """Whether a table can be divided by a column of this type."""
+    return isinstance(kind, _RANGED | StringType)
+
+
 def range_conditions(
     column: str, kind: DataType, lower: Bound, upper: Bound, parts: int
 ) -> list[str]:
@@ -45,9 +61,11 @@ def range_conditions(
 
 def last_digit_conditions(column: str, parts: int) -> list[str]:
     """Up to ``parts`` SQL conditions on a text column, of which every row meets exactly one."""
-    parts = min(parts, len(digits))
+    parts = min(parts, len(_DIGITS))
+    # Spark reads a uuid column as text, but the database has no LIKE for it.
+    text = f"CAST({column} AS VARCHAR(255))"
     shares = [
-        " OR ".join(f"{column} LIKE '%{digit}'" for digit in digits[part::parts])
+        " OR ".join(f"{text} LIKE '%{digit}'" for digit in _DIGITS[part::parts])
         for part in range(1, parts)
     ]
     if not shares:
@@ -56,7 +74,7 @@ def last_digit_conditions(column: str, parts: int) -> list[str]:
 
 
 def _cut_literals(kind: DataType, lower: Bound, upper: Bound, parts: int) -> list[str]:
-    if not isinstance(kind, NumericType | DateType | TimestampType | TimestampNTZType):
+    if not isinstance(kind, _RANGED):
         raise TypeError(f"a table cannot be split by a column of type {kind.simpleString()}")
     parse = Decimal if isinstance(kind, NumericType) else datetime.fromisoformat
     start, end = sorted([parse(str(lower)), parse(str(upper))])

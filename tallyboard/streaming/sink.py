@@ -1,8 +1,8 @@
 """The Parquet sink of the streaming jobs.
 
 Parquet cannot be updated in place, and rewriting a large table for every batch would cost far more
-than the batch. So each batch writes only its own rows, into a folder named after it. A replayed batch
-replaces its folder, which makes every job exactly-once.
+than the batch. So each batch writes only its own rows, into a folder named after it. A replayed
+batch replaces its folder, which makes every job exactly-once.
 """
 
 import re
@@ -19,6 +19,9 @@ from tallyboard.sources import files
 # A table with keys is written out whole after this many batches, which bounds the work of reading it.
 SNAPSHOT_EVERY = 16
 
+# What the folders are called, apart from the batch number.
+_APPENDED, _CHANGES, _SNAPSHOT = "batch=", "changes-", "snapshot-"
+
 _COMPLETE = "_COMPLETE"
 _IS_KEY = "is_key"
 
@@ -34,17 +37,17 @@ class LiveTable:
     path: str
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows of a batch."""
-        self._write(rows, "batch", batch, keys=[])
+        """Add the rows of a batch. To other readers, the table is one partitioned by ``batch``."""
+        self._write(rows, _APPENDED, batch, keys=[])
 
     def update(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
         """Let the rows of a batch replace all earlier rows with the same ``keys``, nulls included.
 
         Returns those rows as stored, to be used again without running the batch again.
         """
-        stored = self._write(rows, "batch", batch, keys)
+        stored = self._write(rows, _CHANGES, batch, keys)
         if len(self._current_folders()) > SNAPSHOT_EVERY:
-            self._write(self.read(), "snapshot", batch, keys)
+            self._write(self.read(), _SNAPSHOT, batch, keys)
         return stored
 
     def read(self) -> DataFrame:
@@ -54,7 +57,8 @@ class LiveTable:
             raise ValueError(f"no batch has been written to {self.path} yet")
         stored = self.spark.read.parquet(folders[-1]).schema
         keys = [column.name for column in stored if column.metadata[_IS_KEY]]
-        reader = self.spark.read.schema(StructType([StructField(c.name, c.dataType) for c in stored]))
+        unmarked = StructType([StructField(column.name, column.dataType) for column in stored])
+        reader = self.spark.read.schema(unmarked)
         if len(folders) == 1 or not keys:
             return reader.parquet(*folders)
         base, *later = (reader.parquet(folder) for folder in folders)
@@ -63,23 +67,23 @@ class LiveTable:
     def _write(self, rows: DataFrame, kind: str, batch: int, keys: Sequence[str]) -> DataFrame:
         if any(number > batch for number, _, _ in self._complete_folders()):
             raise ValueError(f"{self.path} is ahead of the job; was its checkpoint lost?")
-        folder = f"{self.path}/{kind}-{batch}"
+        folder = f"{self.path}/{kind}{batch}"
         # The files record which columns are keys, so a reader needs only the path.
-        marked = [F.col(name).alias(name, metadata={_IS_KEY: name in keys}) for name in rows.columns]
+        marked = [rows[name].alias(name, metadata={_IS_KEY: name in keys}) for name in rows.columns]
         rows.select(marked).write.mode("overwrite").parquet(folder)
         files.touch(self.spark, f"{folder}/{_COMPLETE}")
         return self.spark.read.schema(rows.schema).parquet(folder)
 
     def _complete_folders(self) -> list[tuple[int, str, str]]:
-        """The (batch, kind, path) of each, in order; a snapshot follows the batch that it includes."""
+        """The (batch, kind, path) of each, in order; a snapshot follows its last changes."""
         markers = files.matching(self.spark, f"{self.path}/*/{_COMPLETE}")
-        found = (re.fullmatch(r"(.*/(batch|snapshot)-(\d+))/\w+", marker) for marker in markers)
+        found = (re.fullmatch(r"(.*/([a-z]+[-=])(\d+))/\w+", marker) for marker in markers)
         return sorted((int(match[3]), match[2], match[1]) for match in found if match)
 
     def _current_folders(self) -> list[str]:
         current = []
         for _, kind, path in self._complete_folders():
-            current = [path] if kind == "snapshot" else [*current, path]
+            current = [path] if kind == _SNAPSHOT else [*current, path]
         return current
 
 
