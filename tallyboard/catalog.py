@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tallyboard import jobs, models, plans, streaming
 from tallyboard.jobs import incremental, load, merge, publish
 from tallyboard.plans import estimates, extracts
+from tallyboard.plans.activity import query_tables
 from tallyboard.streaming import activity, ingest, items, sessions
 
 Report = Callable[..., DataFrame]
@@ -29,7 +30,9 @@ JOBS = (
     incremental.restate_daily_counts,
     extracts.extract_days,
     extracts.extract_recent,
+    query_tables,
     estimates.store_daily_sketches,
+    estimates.active_between,
     ingest.keep_loading,
     ingest.keep_merging,
     activity.keep_hourly_effort,

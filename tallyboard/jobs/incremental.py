@@ -18,8 +18,7 @@ from tallyboard.plans.activity import count_by_status_and_day, effort_by_hour
 from tallyboard.sources.parquet import ParquetTable
 from tallyboard.sources.scratch import scratch_table
 from tallyboard.sources.tables import Location, Table, open_table, require_existing
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import UPDATES
 
 
 def extract_new_rows(

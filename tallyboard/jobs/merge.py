@@ -12,9 +12,7 @@ from tallyboard.operators.latest import latest
 from tallyboard.operators.merge import merge_distinct
 from tallyboard.sources.scratch import working_copy
 from tallyboard.sources.tables import Location, Table, open_table, read_table, require_existing
-from tallyboard.workitem import SAVE_ORDER
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import SAVE_ORDER, UPDATES
 
 # The columns that an upsert takes over from an item's newest save.
 UPSERTED = ("projectid", "status", "stage", "story_point", "hours", "updateddate")

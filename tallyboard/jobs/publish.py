@@ -13,9 +13,7 @@ from tallyboard.periods import ANCHOR
 from tallyboard.plans.activity import effort_by_second
 from tallyboard.sources.scratch import scratch_table
 from tallyboard.sources.tables import Location, Table, open_table
-from tallyboard.workitem import IN_PROGRESS, SAVE_ORDER
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import IN_PROGRESS, SAVE_ORDER, UPDATES
 
 STATUS_DETAIL_SQL = """
     SELECT createddate, name, description, status, count(*) AS item_count

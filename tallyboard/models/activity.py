@@ -10,6 +10,7 @@ from tallyboard.functions.times import Day, at, parse_day
 from tallyboard.periods import FORECAST_FROM
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table
+from tallyboard.workitem import UPDATES
 
 # The level of a status comes from the last four weeks, the shape of its week from the last twelve.
 LEVEL_WEEKS = 4
@@ -66,4 +67,4 @@ def forecast_daily_status_counts(
     spark: SparkSession, location: Location, first_day: Day = FORECAST_FROM, days: int = 14
 ) -> DataFrame:
     """The daily status counts forecast two weeks ahead, beside what happened."""
-    return forecast_counts(read_table(spark, location, "workitem_updates"), first_day, days)
+    return forecast_counts(read_table(spark, location, UPDATES), first_day, days)

@@ -16,7 +16,7 @@ from tallyboard.functions.times import DAY, Day, at, parse_day, seconds_between
 from tallyboard.periods import REPORT_DAY
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_tables
-from tallyboard.workitem import SAVE_ORDER, is_done, is_in_progress, is_open
+from tallyboard.workitem import SAVE_ORDER, UPDATES, is_done, is_in_progress, is_open
 
 # The stage of work that was given up and will never be finished.
 DROPPED = "Dropped"
@@ -75,7 +75,7 @@ def forecast_project_finish(
     spark: SparkSession, location: Location, today: Day = REPORT_DAY
 ) -> DataFrame:
     """When each project's open items will be finished, with a range learned from past work."""
-    return forecast_finish(*read_tables(spark, location, "workitem_updates", "workitem"), today)
+    return forecast_finish(*read_tables(spark, location, UPDATES, "workitem"), today)
 
 
 def _item_progress(updates: DataFrame, items: DataFrame, now: Column) -> DataFrame:

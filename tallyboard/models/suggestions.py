@@ -12,7 +12,7 @@ from tallyboard.operators.latest import latest
 from tallyboard.periods import SCORE_FROM
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table
-from tallyboard.workitem import SAVE_ORDER
+from tallyboard.workitem import SAVE_ORDER, UPDATES
 
 # Words are hashed into this many counters, so the model's size does not grow with the vocabulary.
 WORD_COUNTERS = 2**16
@@ -84,7 +84,7 @@ def suggest_assignee(
     spark: SparkSession, location: Location, score_from: Day = SCORE_FROM
 ) -> DataFrame:
     """Three likely assignees for each new work item."""
-    return suggest_assignees(read_table(spark, location, "workitem_updates"), score_from)
+    return suggest_assignees(read_table(spark, location, UPDATES), score_from)
 
 
 def _words(column: str) -> Column:

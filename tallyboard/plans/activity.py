@@ -4,6 +4,7 @@ Repeated rows each count. A null status is a group of its own, and rows without
 wherever time matters.
 """
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +24,7 @@ from tallyboard.operators.slices import Slice, take_slice, with_day_and_time
 from tallyboard.operators.views import run_sql
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY
 from tallyboard.sources.tables import Location, read_table, read_tables
-from tallyboard.workitem import IN_PROGRESS, is_in_progress
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import IN_PROGRESS, UPDATES, is_in_progress
 
 # Counting per item first shrinks the log before it meets the tenants and the two distinct counts.
 ACTIVITY_BY_PLAN_SQL = """
@@ -130,10 +129,26 @@ def in_progress_story_points(
     )
 
 
+def query_tables(
+    spark: SparkSession,
+    location: Location,
+    sql: str,
+    tables: Sequence[str],
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Answer a question in Spark SQL, which sees each of the ``tables`` as a view.
+
+    A view is named after its table, less any schema. ``parameters`` fill the ``:name`` markers;
+    they are bound as values and never read as SQL.
+    """
+    views = {name.rpartition(".")[2]: read_table(spark, location, name) for name in tables}
+    return run_sql(spark, sql, views, parameters)
+
+
 def sql_over_views(spark: SparkSession, location: Location, status: str = IN_PROGRESS) -> DataFrame:
     """Rows, items and tenants with one status per subscription plan, asked in SQL over views."""
-    views = {name: read_table(spark, location, name) for name in (UPDATES, "tenants")}
-    return run_sql(spark, ACTIVITY_BY_PLAN_SQL, views, {"status": status})
+    tables = [UPDATES, "tenants"]
+    return query_tables(spark, location, ACTIVITY_BY_PLAN_SQL, tables, {"status": status})
 
 
 def count_by_local_day(

@@ -7,7 +7,7 @@ from tallyboard.functions.numbers import is_finite
 from tallyboard.functions.times import Day, parse_day
 from tallyboard.sources.scratch import scratch_table
 from tallyboard.sources.tables import Location, Table, open_table, read_table
-from tallyboard.workitem import is_done
+from tallyboard.workitem import UPDATES, is_done
 
 # HyperLogLog with 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -48,7 +48,7 @@ def estimate_reach(updates: DataFrame) -> DataFrame:
 
 def approx_distinct_assignees(spark: SparkSession, location: Location) -> DataFrame:
     """About how many different people and items have been in each stage, per tenant."""
-    return estimate_reach(read_table(spark, location, "workitem_updates"))
+    return estimate_reach(read_table(spark, location, UPDATES))
 
 
 def store_daily_sketches(source: Table, target: Table) -> DataFrame:
@@ -63,9 +63,10 @@ def store_daily_sketches(source: Table, target: Table) -> DataFrame:
     return target.read()
 
 
-def active_between(sketches: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
+def active_between(sketches: Table, first_day: Day, last_day: Day) -> DataFrame:
     """About how many distinct items were touched in any range of days, from the daily sketches."""
-    within = sketches.where(F.col("report_day").between(parse_day(first_day), parse_day(last_day)))
+    in_range = F.col("report_day").between(parse_day(first_day), parse_day(last_day))
+    within = sketches.read().where(in_range)
     return within.agg(distinct_estimate(F.hll_union_agg("items")).alias("items"))
 
 
@@ -87,7 +88,7 @@ def active_over_periods(sketches: DataFrame) -> DataFrame:
 
 def approx_active_items(spark: SparkSession, location: Location) -> DataFrame:
     """About how many items were touched per day, week and four weeks, from stored daily sketches."""
-    updates = open_table(spark, location, "workitem_updates")
+    updates = open_table(spark, location, UPDATES)
     return active_over_periods(store_daily_sketches(updates, scratch_table(spark, "daily_items")))
 
 
@@ -138,5 +139,5 @@ def frequent_values(rows: DataFrame, columns: list[str], share: float) -> DataFr
 
 def approx_busiest_keys(spark: SparkSession, location: Location, share: float = 0.005) -> DataFrame:
     """The items, projects and editors that flood the update log."""
-    updates = read_table(spark, location, "workitem_updates")
+    updates = read_table(spark, location, UPDATES)
     return frequent_values(updates, ["id", "projectid", "updatedby"], share)

@@ -21,8 +21,7 @@ from tallyboard.operators.slices import (
 )
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY
 from tallyboard.sources.tables import Location, Table, open_table, read_table
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import UPDATES
 
 
 def extract_days(
@@ -50,10 +49,15 @@ def extract_recent(
 
 
 def updates_on_day(
-    spark: SparkSession, location: Location, day: Day = LAST_DAY, audit: bool = True
+    spark: SparkSession,
+    location: Location,
+    table: str = UPDATES,
+    column: str = "updateddate",
+    day: Day = LAST_DAY,
+    audit: bool = True,
 ) -> DataFrame:
     """The rows updated on one calendar day, with day and time labels."""
-    return extract_days(open_table(spark, location, UPDATES), "updateddate", day, day, audit)
+    return extract_days(open_table(spark, location, table), column, day, day, audit)
 
 
 def updates_in_date_range(

@@ -15,7 +15,7 @@ from tallyboard.operators.ordered import describe_exactly
 from tallyboard.operators.slices import Slice
 from tallyboard.periods import FIRST_DAY, LAST_DAY
 from tallyboard.sources.tables import Location, read_table
-from tallyboard.workitem import SAVE_ORDER, is_done, is_in_progress
+from tallyboard.workitem import SAVE_ORDER, UPDATES, is_done, is_in_progress
 
 VELOCITY_WEEKS = 4
 
@@ -48,7 +48,7 @@ def describe_cycle_times(updates: DataFrame) -> DataFrame:
 
 def cycle_time_by_project(spark: SparkSession, location: Location) -> DataFrame:
     """How long each project's items take from first being in progress to being done."""
-    return describe_cycle_times(read_table(spark, location, "workitem_updates"))
+    return describe_cycle_times(read_table(spark, location, UPDATES))
 
 
 def velocity(updates: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def velocity(updates: DataFrame) -> DataFrame:
 
 def weekly_velocity(spark: SparkSession, location: Location) -> DataFrame:
     """The items and story points that each project completes per week."""
-    return velocity(read_table(spark, location, "workitem_updates"))
+    return velocity(read_table(spark, location, UPDATES))
 
 
 def daily_boards(updates: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
@@ -104,4 +104,4 @@ def cumulative_flow(
     spark: SparkSession, location: Location, first_day: Day = FIRST_DAY, last_day: Day = LAST_DAY
 ) -> DataFrame:
     """Each project's board at the end of every day, for flow and burndown charts."""
-    return daily_boards(read_table(spark, location, "workitem_updates"), first_day, last_day)
+    return daily_boards(read_table(spark, location, UPDATES), first_day, last_day)

@@ -9,7 +9,7 @@ from tallyboard.operators.forest import find_roots, subtree_totals
 from tallyboard.operators.joins import join_keys
 from tallyboard.operators.latest import latest
 from tallyboard.sources.tables import Location, read_table, read_tables
-from tallyboard.workitem import is_open
+from tallyboard.workitem import UPDATES, is_open
 
 
 def place_items(items: DataFrame) -> DataFrame:
@@ -81,4 +81,4 @@ def find_teams(updates: DataFrame) -> DataFrame:
 
 def collaboration_groups(spark: SparkSession, location: Location) -> DataFrame:
     """The real teams: groups of people connected by handing items to one another."""
-    return find_teams(read_table(spark, location, "workitem_updates"))
+    return find_teams(read_table(spark, location, UPDATES))

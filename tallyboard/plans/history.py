@@ -14,7 +14,7 @@ from tallyboard.functions.times import hours_between
 from tallyboard.operators.ordered import as_of
 from tallyboard.operators.sequences import Sequences, in_sequence
 from tallyboard.sources.tables import Location, read_table, read_tables
-from tallyboard.workitem import DONE, SAVE_ORDER, is_open
+from tallyboard.workitem import DONE, SAVE_ORDER, UPDATES, is_open
 
 
 def from_histories(
@@ -57,7 +57,7 @@ def _periods(histories: Sequences) -> DataFrame:
 
 def status_periods(spark: SparkSession, location: Location) -> DataFrame:
     """The update log as a history table with one row per unbroken stay in a status."""
-    return find_periods(read_table(spark, location, "workitem_updates"))
+    return find_periods(read_table(spark, location, UPDATES))
 
 
 def count_transitions(updates: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _moves(histories: Sequences) -> DataFrame:
 
 def status_transitions(spark: SparkSession, location: Location) -> DataFrame:
     """How often each tenant's work moves between statuses, and how long it waited first."""
-    return count_transitions(read_table(spark, location, "workitem_updates"))
+    return count_transitions(read_table(spark, location, UPDATES))
 
 
 def state_when_due(items: DataFrame, updates: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def state_when_due(items: DataFrame, updates: DataFrame) -> DataFrame:
 
 def status_at_due_date(spark: SparkSession, location: Location) -> DataFrame:
     """The status and stage that each item had at the moment it fell due."""
-    return state_when_due(*read_tables(spark, location, "workitem", "workitem_updates"))
+    return state_when_due(*read_tables(spark, location, "workitem", UPDATES))
 
 
 def count_rework(updates: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def count_rework(updates: DataFrame) -> DataFrame:
 
 def rework_by_project(spark: SparkSession, location: Location) -> DataFrame:
     """Reopenings, reassignments and changed estimates per project."""
-    return count_rework(read_table(spark, location, "workitem_updates"))
+    return count_rework(read_table(spark, location, UPDATES))
 
 
 def _changes_status() -> Column:

@@ -10,7 +10,7 @@ from tallyboard.operators.checks import compare_by_key, dangling_values, profile
 from tallyboard.operators.intake import as_entries, faults, is_valid
 from tallyboard.operators.latest import latest
 from tallyboard.sources.tables import Location, read_table, read_tables
-from tallyboard.workitem import WORKITEM_SCHEMA
+from tallyboard.workitem import UPDATES, WORKITEM_SCHEMA
 
 # Hours by which two sums of logged time may differ and still count as equal.
 TIME_TOLERANCE = 0.001
@@ -122,7 +122,7 @@ def diff_saves(updates: DataFrame, archive: DataFrame) -> DataFrame:
 
 def archive_diff(spark: SparkSession, location: Location) -> DataFrame:
     """What a merge would meet: saves that are new, only archived, or in conflict."""
-    return diff_saves(*read_tables(spark, location, "workitem_updates", "workitem_archive"))
+    return diff_saves(*read_tables(spark, location, UPDATES, "workitem_archive"))
 
 
 def measure_lateness(updates: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def measure_lateness(updates: DataFrame) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, location: Location) -> DataFrame:
     """Per day, how many rows an hourly or daily slice would have missed because they came late."""
-    return measure_lateness(read_table(spark, location, "workitem_updates"))
+    return measure_lateness(read_table(spark, location, UPDATES))
 
 
 def audit_child_time(items: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from tallyboard.plans.activity import effort_by_hour, effort_measures
 from tallyboard.sources.tables import Location, Table, open_table
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import UPDATES
 
 ANCHOR_STEP = 15 * MINUTE
 

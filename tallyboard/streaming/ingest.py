@@ -10,6 +10,7 @@ from tallyboard.sources.scratch import working_copy
 from tallyboard.sources.tables import Location, Table, read_table, require_existing
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
+from tallyboard.workitem import UPDATES
 
 
 def keep_loading(
@@ -61,6 +62,6 @@ def keep_merging(rows: DataFrame, target: Table, run: Run, by_name: bool = False
 def stream_merge_distinct(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into a copy of the archive."""
     archive = working_copy(read_table(spark, location, "workitem_archive"), "archive")
-    updates = stream_table(spark, location, "workitem_updates")
+    updates = stream_table(spark, location, UPDATES)
     keep_merging(updates, archive, trial_run(spark)).awaitTermination()
     return archive.read()

@@ -16,9 +16,7 @@ from tallyboard.sources.scratch import scratch_table
 from tallyboard.sources.tables import Location, Table
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
-from tallyboard.workitem import SAVE_ORDER, is_in_progress
-
-UPDATES = "workitem_updates"
+from tallyboard.workitem import SAVE_ORDER, UPDATES, is_in_progress
 
 STALL_DAYS = 14
 

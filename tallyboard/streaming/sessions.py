@@ -15,6 +15,7 @@ from tallyboard.sources.tables import Location
 from tallyboard.streaming.activity import each_save_once
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
+from tallyboard.workitem import UPDATES
 
 # A longer pause ends a session; one of exactly this length does not.
 SESSION_GAP = 30 * MINUTE
@@ -66,7 +67,7 @@ def keep_sessions(
 
 def stream_edit_sessions(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into each editor's working sessions."""
-    updates = stream_table(spark, location, "workitem_updates")
+    updates = stream_table(spark, location, UPDATES)
     report = trial_table(spark, "sessions")
     keep_sessions(updates, trial_table(spark, "slots"), report, trial_run(spark)).awaitTermination()
     return report.read()

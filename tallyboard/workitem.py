@@ -57,7 +57,10 @@ WORKITEM_SCHEMA = StructType(
     [StructField(name, kind, name not in REQUIRED_FIELDS) for name, kind in FIELD_TYPES.items()]
 )
 
-# The order of an item's saves in the update log. A save without a time is the oldest.
+# The update log, which has a row for every save of an item.
+UPDATES = "workitem_updates"
+
+# The order of an item's saves in that log. A save without a time is the oldest.
 SAVE_ORDER = ("updateddate", "update_id")
 
 
