@@ -8,11 +8,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyboard.functions.maps import comparable, from_comparable
 from tallyboard.functions.times import Day, Moment, at, day_label, parse_moment
 from tallyboard.operators.columns import convert_columns
-from tallyboard.operators.slices import Slice, outside_days, take_slice
+from tallyboard.operators.slices import Slice, on_days, take_slice
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY, REPORT_DAY
 from tallyboard.plans.activity import count_by_status_and_day, effort_by_hour
 from tallyboard.sources.parquet import ParquetTable
@@ -20,6 +21,10 @@ from tallyboard.sources.scratch import scratch_table
 from tallyboard.sources.tables import Location, Table, open_table, require_existing
 from tallyboard.workitem import UPDATES
 
+DAILY_COUNTS = (
+    "status string, date_column string, item_count long, first_count long, restated boolean"
+)
+
 
 def extract_new_rows(
     source: Table, target: ParquetTable, marks: Table, cut_off: Moment | None = None
@@ -90,9 +95,9 @@ def backfill_effort(source: Table, target: ParquetTable, day: Day | None = None)
         one_day = _hourly_report(take_slice(updates, "updateddate", period))
         target.replace_partition(period.start.date(), _file_per_day(one_day))
     else:
-        missing = outside_days("updateddate", target.partitions())
+        missing = ~on_days("updateddate", target.partitions())
         target.replace_partitions(_file_per_day(_hourly_report(updates.where(missing))))
-    return target.read().select(*target.schema.names)
+    return target.read()
 
 
 def _hourly_report(updates: DataFrame) -> DataFrame:
@@ -107,8 +112,9 @@ def backfill_hourly_effort(spark: SparkSession, location: Location) -> DataFrame
 def publish_daily_counts(
     source: Table, target: ParquetTable, first_day: Day, last_day: Day, published_at: Moment
 ) -> DataFrame:
-    """Publish rows per status and day, a folder per day, from what arrived before ``published_at``."""
+    """Publish the rows per status and day that arrived before ``published_at``, a folder a day."""
     period, moment = Slice.days(first_day, last_day), parse_moment(published_at)
+    target = target.partitioned("date_column", StructType.fromDDL(DAILY_COUNTS))
     known = take_slice(source.read(), "updateddate", period).where(F.col("loaded_at") < at(moment))
     return _write_daily_counts(known, target, moment, restated=False)
 
@@ -129,14 +135,14 @@ def restate_daily_counts(
     """
     period, moment = Slice.days(first_day, last_day), parse_moment(published_at)
     since = parse_moment(last_restated_at or published_at)
+    target = target.partitioned("date_column", StructType.fromDDL(DAILY_COUNTS))
     require_existing(target)
     rows = take_slice(source.read(), "updateddate", period)
     day = F.col("updateddate").cast("date")
     # At most one value per day of the range.
-    days = rows.where(F.col("loaded_at") >= at(since)).agg(F.collect_set(day)).first()[0]
-    if days:
-        rows = take_slice(rows, "updateddate", Slice.days(min(days), max(days)))
-    return _write_daily_counts(rows.where(day.isin(days)), target, moment, restated=True)
+    (days,) = rows.where(F.col("loaded_at") >= at(since)).agg(F.collect_set(day)).first()
+    touched = rows.where(on_days("updateddate", days))
+    return _write_daily_counts(touched, target, moment, restated=True)
 
 
 def _write_daily_counts(
@@ -144,10 +150,8 @@ def _write_daily_counts(
 ) -> DataFrame:
     first_count = F.count_if(F.col("loaded_at") < at(published_at)).alias("first_count")
     report = count_by_status_and_day(rows, "updateddate", first_count)
-    report = report.withColumn("restated", F.lit(restated))
-    target = target.partitioned("date_column", report.schema)
-    target.replace_partitions(_file_per_day(report))
-    return target.read().select(*report.columns)
+    target.replace_partitions(_file_per_day(report.withColumn("restated", F.lit(restated))))
+    return target.read()
 
 
 def restate_late_days(spark: SparkSession, location: Location) -> DataFrame:

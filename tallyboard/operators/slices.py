@@ -107,14 +107,14 @@ def take_slice(rows: DataFrame, column: str, period: Slice, audit: bool = False)
     return kept
 
 
-def outside_days(column: str, days: Iterable[Day]) -> Column:
-    """Whether the timestamp lies on none of the ``days``. A run of days makes a single range."""
+def on_days(column: str, days: Iterable[Day]) -> Column:
+    """Whether the timestamp lies on one of the ``days``. A run of days makes a single range."""
     numbered = enumerate(sorted(set(map(parse_day, days))))
-    outside = F.isnotnull(column)
-    for _, run in groupby(numbered, key=lambda pair: pair[1] - timedelta(days=pair[0])):
+    on_any = F.lit(False)
+    for _, run in groupby(numbered, key=lambda pair: pair[1].toordinal() - pair[0]):
         consecutive = [day for _, day in run]
-        outside &= ~Slice.days(consecutive[0], consecutive[-1]).holds(column)
-    return outside
+        on_any |= Slice.days(consecutive[0], consecutive[-1]).holds(column)
+    return on_any
 
 
 def count_filtered(rows: DataFrame, kept: DataFrame) -> RowCounts:

@@ -1,12 +1,16 @@
-WITH texts AS (
-    SELECT COLUMNS(*)::VARCHAR
-    FROM (SELECT * REPLACE (to_json(list_sort(map_entries(customfields))) AS customfields) FROM workitem)
+WITH items AS (
+    SELECT * REPLACE (list_sort(map_entries(customfields)) AS customfields) FROM workitem
 ),
-cells AS (SELECT * FROM texts UNPIVOT INCLUDE NULLS (cell FOR of_column IN (COLUMNS(*))))
-SELECT column_name,
-       count(of_column) AS row_count,
-       count(of_column) - count(cell) AS null_count,
-       count(*) FILTER (cell = if(column_name = 'customfields', '[]', '')) AS empty_count,
-       count(DISTINCT cell) AS distinct_count
-FROM (DESCRIBE workitem) LEFT JOIN cells ON of_column = column_name
-GROUP BY column_name
+counted AS (
+    SELECT {
+        'row_count': count(*),
+        'null_count': count(*) - count(COLUMNS(*)),
+        'empty_count': count(if(
+            COLUMNS(*)::VARCHAR = if(typeof(COLUMNS(*)) = 'VARCHAR', '', '[]'), 1, NULL
+        )),
+        'distinct_count': count(DISTINCT COLUMNS(*))
+    }
+    FROM items
+)
+SELECT column_name, unnest(counts)
+FROM (UNPIVOT counted ON COLUMNS(*) INTO NAME column_name VALUE counts)

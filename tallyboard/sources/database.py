@@ -140,7 +140,8 @@ class DatabaseTable:
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change(rows)``. The definition, indexes and grants stay."""
-        self._insert(change(self.read()), f"DELETE FROM {self.name}")
+        rows = self.read()
+        self._insert(align(change(rows), rows.schema), f"DELETE FROM {self.name}")
 
     def register(self, catalog_name: str, permanent: bool = False) -> None:
         """Make the table available to ``spark.table`` and Spark SQL as ``catalog_name``.

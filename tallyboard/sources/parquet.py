@@ -117,8 +117,11 @@ class ParquetTable:
         return f"{self.path.rstrip('/')}.staged"
 
     def _load(self, path: str) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(path)
+        if not self.schema:
+            return self.spark.read.parquet(path)
+        rows = self.spark.read.schema(self.schema).parquet(path)
+        # Spark moves a partition column to the end.
+        return rows.select(*self.schema.names) if self.partition_by else rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.option("partitionOverwriteMode", "static")

@@ -1,14 +1,17 @@
 """The Spark session and sample tables that all tests share."""
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 from uuid import uuid4
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard import Database
+from tallyboard import Database, Table, open_table
+from tallyboard.operators import sequences
 from tallyboard.sources.scratch import remove_scratch
+from tests.awkward import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
@@ -36,7 +40,40 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> Path:
+    """A folder with all tracker tables, small and full of odd values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), size=100)
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> Path:
+    """A folder with all tracker tables and not one row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), size=0)
+
+
+@pytest.fixture
+def short_chunks(monkeypatch):
+    """Let a few dozen rows count as a group that is too large for one task."""
+    monkeypatch.setattr(sequences, "CHUNK_ROWS", 3)
+    monkeypatch.setattr(sequences, "LONGEST_WHOLE_GROUP", 8)
+
+
 @pytest.fixture
 def database(spark) -> Database:
     """An empty database inside the test's own JVM; no server is involved."""
     return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true", connections=3)
+
+
+@pytest.fixture(params=["parquet", "database"])
+def stored(request, spark, tmp_path, database) -> Callable[..., Table]:
+    """Opens a named table, filled with any rows given; once in a folder and once in a database."""
+    location = tmp_path if request.param == "parquet" else database
+
+    def open_stored(name: str, rows: DataFrame | None = None) -> Table:
+        table = open_table(spark, location, name)
+        if rows is not None:
+            table.write(rows, "error")
+        return table
+
+    return open_stored

@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyboard.workitem import FIELD_TYPES, REQUIRED_FIELDS
+
 SAVE_COLUMNS = (
     "update_id long, id string, tenantid string, projectid string, name string, "
     "description string, status string, stage string, assignee string, story_point double, "
     "hours double, createddate timestamp_ntz, updatedby string, updateddate timestamp_ntz, "
     "loaded_at timestamp_ntz"
 )
+ENTRY_COLUMNS = "entry_id long, received_at timestamp_ntz, field_values array<string>"
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -51,6 +54,17 @@ def save(update_id: int, item: str, at: str | None, loaded: str = "2023-11-01",
     return {**fixed, "updateddate": moment(at), "loaded_at": moment(loaded), **values}
 
 
+def log(spark: SparkSession, *saves: dict) -> DataFrame:
+    """An update log of these saves."""
+    return table(spark, SAVE_COLUMNS, saves)
+
+
+def entry(entry_id: int, **values: str | None) -> tuple:
+    """A raw entry that is valid unless ``values`` make it otherwise."""
+    required = dict.fromkeys(REQUIRED_FIELDS, "x") | {"id": str(entry_id), "overdue": "false"}
+    return entry_id, moment("2023-10-01"), [(required | values).get(name) for name in FIELD_TYPES]
+
+
 def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
     """Assert equal rows in any order, repeats counted, with doubles equal to nine digits."""
     wanted = expected.collect() if isinstance(expected, DataFrame) else expected
@@ -83,6 +97,11 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def stop(*_, **__) -> None:
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError("stopped by the test")
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a ``with`` block."""
