@@ -1,73 +1,89 @@
-"""A forecast of the day on which each project's open items will all be done.
+"""A forecast of when each project's open items will be done.
 
-Past durations are fitted by a Weibull distribution per phase: from the start of work to done for items
-under way, and from creation to done for items still waiting. Each project has its own pace, drawn
-toward the common one while it has finished little. An open item's remaining time follows from its age.
-Taking the items as independent and worked on side by side, the chance that all are done by some day is
-the product of their own chances. No simulation is needed, so the result is repeatable.
+Much open work is never finished, so learning from finished items alone would be far too hopeful. A
+Kaplan-Meier curve counts the unfinished ones as evidence too. It gives the chance that an item of
+any age is done within so many more days, or ever. Each project scales that curve by its own pace.
+Taking the items as independent and worked on side by side, the chance that the last completion has
+come by some day is a product over them. No simulation is needed, so the result is repeatable.
 """
 
 import math
+from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.times import DAY, Day, at, parse_day, seconds_between
+from tallyboard.functions.times import Day, at, parse_day
 from tallyboard.periods import REPORT_DAY
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_tables
 from tallyboard.workitem import SAVE_ORDER, UPDATES, is_done, is_in_progress, is_open
 
-# The stage of work that was given up and will never be finished.
+# The stage of work that was given up, for which nothing is forecast.
 DROPPED = "Dropped"
 
-# The forecast days, and the chance that the work is done by each.
+# The forecast days, and the chance that the last completion has come by the end of each.
 CHANCES = {"earliest_finish": 0.1, "likely_finish": 0.5, "latest_finish": 0.9}
 
-# The days ahead that are tried: every day at first, then steps of a tenth, up to about ten years.
-HORIZONS = sorted({math.ceil(1.1**step) for step in range(87)})
+# Anything longer counts as this long, which bounds the size of a curve.
+LONGEST_DAYS = 1000
+
+# The days ahead that are tried: each of the first three weeks, then steps of a twentieth.
+HORIZONS = sorted({math.floor(1.05**step) for step in range(143)})
 
 # A project needs this many finished items before its own pace weighs as much as the common one.
 PACE_PRIOR = 20
 
-# Shorter durations are bookkeeping after the fact, and would distort a fit to logarithms.
-SHORTEST_DAYS = 1 / 24
-
-IDLE_DAYS = 14
-
-_EULER_GAMMA = 0.5772156649
-_LEAST_SPREAD = 0.25
-
 
 def forecast_finish(updates: DataFrame, items: DataFrame, today: Day) -> DataFrame:
-    """Per project with open items at the start of ``today``, when they will all be done.
+    """Per project with open items at the start of ``today``, how many will be done and by when.
 
-    ``earliest_finish``, ``likely_finish`` and ``latest_finish`` are the days by whose end that has a
-    chance of 10%, 50% and 90%. They are null if no item has ever been finished. ``finished_items`` is
-    the evidence for the project's pace. ``idle_items`` counts the open items untouched for two
-    weeks: the dates hold only if those are taken up again or dropped.
+    ``expected_done`` is the number of the ``open_items`` that can be expected ever to be done. The
+    last of these is done by ``earliest_finish``, ``likely_finish`` and ``latest_finish`` with a
+    chance of 10%, 50% and 90%. The days are null if nothing is expected, because every open item is
+    older than any that was ever finished. ``finished_items`` is the evidence for the pace.
     """
     day = parse_day(today)
-    progress = materialize(_item_progress(updates, items, at(day)), "progress")
-    remaining = _remaining_work(progress, at(day).cast("timestamp_ntz"))
+    progress = materialize(_item_progress(updates, items, day), "progress")
+    cycle_curve, lead_curve = (_hazard_curve(progress, days) for days in ("cycle_days", "lead_days"))
+
+    finished, expected = F.count_if("is_finished"), F.sum(_read(lead_curve, F.col("lead_days")))
+    paces = progress.groupBy("projectid").agg(
+        finished.alias("finished_items"),
+        ((finished + PACE_PRIOR) / (expected + PACE_PRIOR)).alias("pace"),
+    )
+    # An item under way is judged by cycle times, and one that is still waiting by lead times.
+    alike = progress.where(is_open() & (F.col("stage") != DROPPED)).groupBy(
+        "projectid",
+        F.isnotnull("cycle_days").alias("is_started"),
+        F.coalesce("cycle_days", "lead_days").alias("age"),
+    )
+
+    def still_open(ahead: Column | int) -> Column:
+        age = F.col("age")
+        cycle, lead = (_read(c, age + ahead) - _read(c, age) for c in (cycle_curve, lead_curve))
+        return F.exp(-F.col("pace") * F.when(F.col("is_started"), cycle).otherwise(lead))
 
-    age, ahead = F.col("age"), F.col("ahead")
-    hazard = _cumulative_hazard(age + ahead) - _cumulative_hazard(age)
-    log_chance = F.col("open_items") * F.log(-F.expm1(-hazard))
+    count, ahead, never = F.col("count"), F.col("ahead"), still_open(LONGEST_DAYS)
+    none_ever = F.product(F.pow(never, count))
+    none_later = F.product(F.pow(1 - (still_open(ahead) - never), count))
     chances = (
-        remaining.withColumn("ahead", F.explode(F.lit(HORIZONS)))
+        alike.count()
+        .join(paces, "projectid")
+        .withColumn("ahead", F.explode(F.lit(HORIZONS)))
         .groupBy("projectid", "finished_items", "ahead")
         .agg(
-            F.sum("open_items").alias("open_items"),
-            F.sum("idle_items").alias("idle_items"),
-            F.exp(F.sum(log_chance)).alias("chance"),
+            F.sum(count).alias("open_items"),
+            F.sum(count * (1 - never)).alias("expected_done"),
+            F.try_divide(none_later - none_ever, 1 - none_ever).alias("chance"),
         )
     )
     finishes = [
         F.date_add(F.lit(day), F.min(F.when(F.col("chance") >= chance, ahead)) - 1).alias(name)
         for name, chance in CHANCES.items()
     ]
-    counts = [F.max(name).alias(name) for name in ("open_items", "idle_items", "finished_items")]
+    counts = [F.max(name).alias(name) for name in ("open_items", "expected_done", "finished_items")]
     return chances.groupBy("projectid").agg(*counts, *finishes)
 
 
@@ -78,75 +94,50 @@ def forecast_project_finish(
     return forecast_finish(*read_tables(spark, location, UPDATES, "workitem"), today)
 
 
-def _item_progress(updates: DataFrame, items: DataFrame, now: Column) -> DataFrame:
-    """One row per item as known at ``now``. Stored rows stand in for saves that were purged."""
+def _item_progress(updates: DataFrame, items: DataFrame, today: date) -> DataFrame:
+    """One row per item as known at the start of ``today``. Stored rows stand in for purged saves.
+
+    ``cycle_days`` runs from the start of work and ``lead_days`` from creation, each to the day on
+    which the item was first done, or else to yesterday.
+    """
     shared = ["id", "projectid", "status", "stage", "createddate", "updateddate"]
     versions = updates.select(*shared, "update_id").unionByName(
         items.select(*shared), allowMissingColumns=True
     )
-    saved, is_logged = F.col("updateddate"), F.isnotnull("update_id")
+    saved = F.col("updateddate")
+    created = F.least(F.min("createddate"), F.min(saved))
+    started, finished = F.min(F.when(is_in_progress(), saved)), F.min(F.when(is_done(), saved))
+    last_seen = F.coalesce(finished.cast("date"), F.date_sub(F.lit(today), 1))
+
+    def days_since(start: Column) -> Column:
+        days = F.datediff(last_seen, start.cast("date"))
+        return F.when(days >= 0, F.least(days, F.lit(LONGEST_DAYS)))
+
     return (
-        versions.where(F.coalesce(saved, "createddate") < now)
+        versions.where(F.coalesce(saved, "createddate") < at(today))
         .groupBy("id")
         .agg(
             F.max(F.struct(*SAVE_ORDER, "projectid", "stage")).alias("newest"),
-            F.coalesce(F.min("createddate"), F.min(saved)).alias("created"),
-            F.min(F.when(is_in_progress(), saved)).alias("started"),
-            F.min(F.when(is_done() & is_logged, saved)).alias("finished"),
+            finished.isNotNull().alias("is_finished"),
+            days_since(started).alias("cycle_days"),
+            days_since(created).alias("lead_days"),
         )
-        .select("newest.*", "created", "started", "finished")
+        .select("newest.projectid", "newest.stage", "is_finished", "cycle_days", "lead_days")
     )
 
 
-def _remaining_work(progress: DataFrame, now: Column) -> DataFrame:
-    """Open items counted per project, phase and age, with the Weibull ``shape`` and ``scale``."""
-    cycle, lead = _log_days("started"), _log_days("created")
-    moments = progress.agg(F.avg(cycle), F.stddev_pop(cycle), F.avg(lead), F.stddev_pop(lead))
-    cycle_mean, cycle_spread, lead_mean, lead_spread = moments.first()
-    waiting = _weibull(lead_mean, lead_spread)
-    under_way = _weibull(cycle_mean, cycle_spread)
-    fit = F.coalesce(F.when(F.col("is_started"), under_way), waiting, under_way)
-
-    slower_by = F.coalesce(cycle - F.lit(cycle_mean), lead - F.lit(lead_mean))
-    paces = progress.groupBy("projectid").agg(
-        F.count(slower_by).alias("finished_items"),
-        F.zeroifnull(F.sum(slower_by) / (F.count(slower_by) + PACE_PRIOR)).alias("pace"),
-    )
-
-    def days_since(*moments: str) -> Column:
-        return F.greatest(seconds_between(F.coalesce(*moments), now) / DAY, F.lit(0))
-
-    counted = (
-        progress.where(is_open() & (F.col("stage") != DROPPED))
-        .groupBy(
-            "projectid",
-            F.isnotnull("started").alias("is_started"),
-            F.rint(days_since("started", "created")).alias("age"),
-        )
-        .agg(
-            F.count("*").alias("open_items"),
-            F.count_if(days_since("updateddate", "created") >= IDLE_DAYS).alias("idle_items"),
-        )
-    )
-    return counted.join(paces, "projectid").withColumns(
-        {"shape": fit["shape"], "scale": fit["scale"] * F.exp("pace")}
-    )
-
-
-def _log_days(start: str) -> Column:
-    """The logarithm of the days from ``start`` to being done; null unless both are known."""
-    days = seconds_between(F.col(start), F.col("finished")) / DAY
-    return F.when(days >= 0, F.log(F.greatest(days, F.lit(SHORTEST_DAYS))))
-
-
-def _weibull(log_mean: float | None, log_spread: float | None) -> Column:
-    """The distribution whose logarithm has this mean and standard deviation; null without data."""
-    if log_mean is None:
-        return F.lit(None).cast("struct<shape: double, scale: double>")
-    shape = math.pi / (math.sqrt(6) * max(log_spread, _LEAST_SPREAD))
-    scale = math.exp(log_mean + _EULER_GAMMA / shape)
-    return F.struct(F.lit(shape).alias("shape"), F.lit(scale).alias("scale"))
+def _hazard_curve(progress: DataFrame, days: str) -> Column:
+    """An array whose entry n is minus the logarithm of the chance of not being done by day n."""
+    tally = progress.where(F.isnotnull(days)).groupBy(days)
+    last_seen, finished = np.zeros((2, LONGEST_DAYS + 1))
+    for day, *counts in tally.agg(F.count("*"), F.count_if("is_finished")).take(LONGEST_DAYS + 1):
+        last_seen[day], finished[day] = counts
+    at_risk = last_seen[::-1].cumsum()[::-1]
+    # The half item keeps the last survivors from making a finish look certain.
+    daily = -np.log1p(-finished / (at_risk + 0.5))
+    return F.lit(np.append(np.trim_zeros(daily, "b"), 0).cumsum())
 
 
-def _cumulative_hazard(days: Column) -> Column:
-    return F.pow(days / F.col("scale"), F.col("shape"))
+def _read(curve: Column, day: Column) -> Column:
+    """The curve's value on a day; it stays level after its end."""
+    return F.get(curve, F.least(day, F.array_size(curve) - 1))

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -155,23 +155,29 @@ def test_clusters_explain_much_of_the_spread_between_projects(spark, folder):
     assert (within**2).sum().sum() <= 0.55 * (scaled**2).sum().sum()
 
 
-def test_the_finish_range_covers_about_four_in_five_true_finishes(spark):
+@pytest.mark.parametrize("abandoned_share", [0, 0.3])
+def test_the_finish_range_covers_about_four_in_five_true_finishes(spark, abandoned_share):
     dice, today = random.Random(0), datetime(2023, 10, 1)
-    saves, finishes = [], {}
+    saves, finishes = [], defaultdict(list)
     for number in range(24_000):
         project, start = f"p{number % 200}", today - timedelta(dice.uniform(0, 400))
-        done = start + timedelta(dice.weibullvariate(10, 1.5))
-        for at, stage in [(start, "Doing"), (done, "Done")]:
+        steps = {"Doing": start}
+        if dice.random() >= abandoned_share:
+            steps["Done"] = start + timedelta(dice.weibullvariate(10, 1.5))
+        for stage, at in steps.items():
             values = {"projectid": project, "status": "In-Progress", "stage": stage}
             saves.append(save(len(saves), str(number), at.isoformat(), **values))
-        if done >= today:
-            finishes[project] = max(finishes.get(project, date.min), done.date())
+            if at >= today:
+                finishes[project].append(at.date())
 
     no_items = table(spark, WORKITEM_SCHEMA)
     rows = finish.forecast_finish(log(spark, *saves), no_items, today.date()).collect()
-    assert {row.projectid for row in rows} == set(finishes)
-    covered = [row.earliest_finish <= finishes[row.projectid] <= row.latest_finish for row in rows]
-    in_time = [finishes[row.projectid] <= row.likely_finish for row in rows]
+    really_done = sum(map(len, finishes.values()))
+    assert sum(row.expected_done for row in rows) == pytest.approx(really_done, rel=0.1)
+    lasts = [(row, max(finishes[row.projectid])) for row in rows if row.projectid in finishes]
+    assert len(lasts) == len(finishes)
+    covered = [row.earliest_finish <= last <= row.latest_finish for row, last in lasts]
+    in_time = [last <= row.likely_finish for row, last in lasts]
     assert 0.72 <= np.mean(covered) <= 0.92 and 0.4 <= np.mean(in_time) <= 0.65
 
 
