@@ -23,6 +23,7 @@ JOBS = (
     publish.publish_sql,
     publish.rebuild_summary,
     merge.merge_rows,
+    merge.add_missing_rows,
     merge.upsert_items,
     incremental.extract_new_rows,
     incremental.backfill_effort,

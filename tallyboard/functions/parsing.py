@@ -62,6 +62,8 @@ def fits(text: Column, kind: DataType) -> Column:
 
 def convert(text: Column, kind: DataType) -> Column:
     """The typed value of text that :func:`fits` the type."""
+    if isinstance(kind, StringType):
+        return text
     return F.from_json(text, kind) if isinstance(kind, MapType) else text.try_cast(kind)
 
 

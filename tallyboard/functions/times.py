@@ -56,7 +56,8 @@ def at(moment: date | datetime) -> Column:
 
 def day_label(moment: Column) -> Column:
     """The day as ``yyyy-MM-dd`` text."""
-    return moment.cast("date").cast("string")
+    # Cut from the same text as the time label, so that Spark formats a timestamp only once.
+    return F.substring_index(moment.cast("string"), " ", 1)
 
 
 def time_label(moment: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallyboard.functions.maps import comparable, from_comparable
 from tallyboard.functions.times import Day, Moment, at, day_label, parse_moment
-from tallyboard.operators.columns import convert_columns
+from tallyboard.operators.columns import convert_nested
 from tallyboard.operators.slices import Slice, on_days, take_slice
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY, REPORT_DAY
 from tallyboard.plans.activity import count_by_status_and_day, effort_by_hour
@@ -68,9 +68,9 @@ def _missed_at(mark: datetime, due: DataFrame, copied: DataFrame) -> DataFrame:
     """The rows stamped exactly at the mark that became visible only after it was set."""
 
     def at_mark(rows: DataFrame) -> DataFrame:
-        return convert_columns(rows.where(F.col("loaded_at") == at(mark)), comparable)
+        return convert_nested(rows.where(F.col("loaded_at") == at(mark)), comparable)
 
-    return convert_columns(at_mark(due).exceptAll(at_mark(copied)), from_comparable, due.schema)
+    return convert_nested(at_mark(due).exceptAll(at_mark(copied)), from_comparable, due.schema)
 
 
 def incremental_extract(spark: SparkSession, location: Location) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.operators.columns import nested_as_json
 from tallyboard.operators.intake import as_entries, faults, is_valid, typed_fields
 from tallyboard.operators.merge import unseen_rows
-from tallyboard.sources.scratch import frozen, scratch_table, working_copy
+from tallyboard.sources.scratch import scratch_table, working_copy
 from tallyboard.sources.tables import Location, Table, open_table, read_table
 from tallyboard.workitem import WORKITEM_SCHEMA
 
@@ -30,11 +30,12 @@ def rejected(checked: DataFrame) -> DataFrame:
 def load_entries(source: Table, target: Table, quarantine: Table) -> DataFrame:
     """Append the valid entries to the work-item table and the rest to a quarantine table.
 
-    The source is read once, so each entry ends up in exactly one of the two even if more are
-    arriving. The target gets no duplicate check but is written last, and the quarantine takes no
-    entry twice. A run that fails can therefore simply be repeated.
+    Each entry ends up in exactly one of the two, even if more are arriving. The target gets no
+    duplicate check but is written last, and the quarantine takes no entry twice. A run that fails
+    can therefore simply be repeated.
     """
-    with frozen(check_entries(source.read())) as checked:
+    with source.snapshot() as raw:
+        checked = check_entries(raw)
         refused = rejected(checked)
         if quarantine.exists():
             refused = unseen_rows(quarantine.read(), refused, by_name=True)

@@ -1,4 +1,4 @@
-"""Jobs that rewrite a table from its own rows and new ones.
+"""Jobs that bring new rows into a table that has rows already.
 
 The target must exist. A stop at any point loses no row, and a second run completes the work or
 changes nothing; see ``rewrite`` of the Parquet and database tables.
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.operators.latest import latest
-from tallyboard.operators.merge import merge_distinct
+from tallyboard.operators.merge import merge_distinct, unseen_rows
 from tallyboard.sources.scratch import working_copy
 from tallyboard.sources.tables import Location, Table, open_table, read_table, require_existing
 from tallyboard.workitem import SAVE_ORDER, UPDATES
@@ -34,14 +34,38 @@ def merge_rows(
 
 def filter_and_merge(spark: SparkSession, location: Location, item: str = "28") -> DataFrame:
     """Trial run: merge the saves of one work item into a copy of the archive."""
-    archive = working_copy(read_table(spark, location, "workitem_archive"), "archive")
-    return merge_rows(open_table(spark, location, UPDATES), archive, F.col("id") == item)
+    updates = open_table(spark, location, UPDATES)
+    return merge_rows(updates, archive_copy(spark, location), F.col("id") == item)
 
 
 def merge_distinct_rows(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: merge the whole update log into a copy of the archive."""
-    archive = working_copy(read_table(spark, location, "workitem_archive"), "archive")
-    return merge_rows(open_table(spark, location, UPDATES), archive)
+    return merge_rows(open_table(spark, location, UPDATES), archive_copy(spark, location))
+
+
+def add_missing_rows(
+    source: Table, target: Table, where: Column | str | None = None, by_name: bool = False
+) -> DataFrame:
+    """Append the distinct source rows that meet ``where`` and that the target lacks.
+
+    For a target without repeats, as :func:`merge_rows` leaves it, this has the same outcome but
+    writes only the new rows. Use it for the routine merges into a large table.
+    """
+    require_existing(target)
+    with source.snapshot() as rows:
+        incoming = rows if where is None else rows.where(where)
+        target.write(unseen_rows(target.read(), incoming, by_name), "append")
+    return target.read()
+
+
+def append_unarchived_saves(spark: SparkSession, location: Location) -> DataFrame:
+    """Trial run: add to a copy of the archive the saves that it lacks, without rewriting it."""
+    return add_missing_rows(open_table(spark, location, UPDATES), archive_copy(spark, location))
+
+
+def archive_copy(spark: SparkSession, location: Location) -> Table:
+    """A copy of the archive in scratch space, for a trial run to merge into."""
+    return working_copy(read_table(spark, location, "workitem_archive"), "archive")
 
 
 def apply_newest_saves(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Suggestions for triage: an item's type and who should take it."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +14,10 @@ from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table
 from tallyboard.workitem import SAVE_ORDER, UPDATES
 
-# Words are hashed into this many counters, so the model's size does not grow with the vocabulary.
+# Words are hashed into this many counters for each of the most used types. Together, these keep
+# the model within 64 MB whatever the vocabulary.
 WORD_COUNTERS = 2**16
+MOST_TYPES = 128
 
 # Most counters stay empty. Laplace's usual 1 for each would outweigh a small history.
 WORD_SMOOTHING = 0.01
@@ -36,14 +38,16 @@ def suggest_types(items: DataFrame, score_from: Day) -> DataFrame:
     texts = hashing.setBinary(True).transform(texts)
     training, scored = texts.where(is_known), texts.where(~is_known)
 
-    if training.isEmpty():
-        suggested = scored.withColumn("suggested_type", F.lit(None).cast("string"))
-    else:
-        types = StringIndexer(inputCol="workitemtypeid", outputCol="label").fit(training)
-        model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(types.transform(training))
-        naming = IndexToString(inputCol="prediction", outputCol="suggested_type")
-        suggested = naming.setLabels(types.labels).transform(model.transform(scored))
-    return suggested.select("id", "workitemtypeid", "suggested_type")
+    counts = items.where(is_known).groupBy("workitemtypeid").count()
+    most_used = counts.orderBy(F.desc("count"), "workitemtypeid").take(MOST_TYPES)
+    types = F.lit([name for name, _ in most_used])
+    suggested = F.lit(None).cast("string")
+    if most_used:
+        labelled = training.withColumn("label", F.array_position(types, texts.workitemtypeid) - 1)
+        model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(labelled.where(F.col("label") >= 0))
+        scored = model.transform(scored)
+        suggested = F.get(types, F.col("prediction").cast("int"))
+    return scored.select("id", "workitemtypeid", suggested.alias("suggested_type"))
 
 
 def suggest_item_type(

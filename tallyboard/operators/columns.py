@@ -14,19 +14,19 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def convert_columns(
+def convert_nested(
     rows: DataFrame,
     convert: Callable[[Column, DataType], Column],
     schema: StructType | None = None,
 ) -> DataFrame:
-    """Apply ``convert(value, type)`` to every column of ``schema``, by default the table's own."""
-    fields = schema or rows.schema
-    return rows.select([convert(column(f.name), f.dataType).alias(f.name) for f in fields])
+    """Apply ``convert(value, type)`` to the nested columns of ``schema``, by default the rows'."""
+    nested = [field for field in schema or rows.schema if is_nested(field.dataType)]
+    return rows.withColumns({f.name: convert(column(f.name), f.dataType) for f in nested})
 
 
 def nested_as_json(rows: DataFrame) -> DataFrame:
     """Replace every map, array and struct column by its JSON text."""
-    return convert_columns(rows, storable)
+    return convert_nested(rows, storable)
 
 
 def align(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
@@ -35,6 +35,8 @@ def align(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFra
     A nested value that meets a text column becomes JSON text, and the other way about. Columns that
     do not pair up are refused.
     """
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
     given = list(rows.schema)
     if len(given) != len(schema):
         raise ValueError(f"the target has {len(schema)} columns, but the rows have {len(given)}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.maps import comparable, from_comparable
-from tallyboard.operators.columns import align, convert_columns
+from tallyboard.operators.columns import align, convert_nested
 
 
 def union_all(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
@@ -18,8 +18,8 @@ def union_all(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Each distinct row once. Copies collapse within each task before the one shuffle."""
-    distinct = convert_columns(rows, comparable).distinct()
-    return convert_columns(distinct, from_comparable, rows.schema)
+    distinct = convert_nested(rows, comparable).distinct()
+    return convert_nested(distinct, from_comparable, rows.schema)
 
 
 def merge_distinct(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
@@ -36,11 +36,11 @@ def unseen_rows(existing: DataFrame, incoming: DataFrame, by_name: bool = False)
     """
 
     def packed(rows: DataFrame) -> DataFrame:
-        return convert_columns(rows, comparable).select(F.struct("*").alias("row"))
+        return convert_nested(rows, comparable).select(F.struct("*").alias("row"))
 
     arrived = packed(align(incoming, existing.schema, by_name))
     hashes = arrived.select(F.xxhash64("row").alias("hash")).distinct()
     similar = packed(existing).join(hashes, F.xxhash64("row") == F.col("hash"), "semi")
     both = arrived.withColumn("stored", F.lit(False)).union(similar.select("row", F.lit(True)))
     unseen = both.groupBy("row").agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
-    return convert_columns(unseen.select("row.*"), from_comparable, existing.schema)
+    return convert_nested(unseen.select("row.*"), from_comparable, existing.schema)

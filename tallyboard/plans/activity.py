@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.times import (
     HOUR,
+    MINUTE,
     Day,
     Moment,
     day_label,
@@ -156,19 +157,25 @@ def count_by_local_day(
 ) -> DataFrame:
     """Rows per tenant, status and day of the tenant's own calendar, reading the log's times as UTC.
 
-    A tenant that is unknown or lacks a proper IANA zone stays on UTC.
+    A tenant that is unknown or lacks a proper IANA zone stays on UTC. Every zone in use differs
+    from UTC by whole quarter hours. So the log is first counted per quarter hour, and only those
+    counts meet the tenants and are converted.
     """
     first, last = parse_day(first_day), parse_day(last_day)
     # No zone is a day away from UTC, so this wider range can be pushed down to the scan.
     nearby = Slice.days(first - timedelta(days=1), last + timedelta(days=1))
+    quarter = floor_time(F.col("updateddate"), 15 * MINUTE).alias("quarter")
+    quarters = take_slice(updates, "updateddate", nearby).groupBy("tenantid", "status", quarter)
     zones = tenants.where(is_zone_name(F.col("time_zone"))).select("tenantid", "time_zone")
     zone = F.coalesce("time_zone", F.lit("UTC"))
+    # As a filter, the range would make Spark convert each time three times over.
+    within_range = F.when(F.col("local_day").between(first, last), F.col("count"))
     return (
-        join_keys(take_slice(updates, "updateddate", nearby), zones, ["tenantid"], "left")
-        .withColumn("local_day", F.convert_timezone(F.lit("UTC"), zone, "updateddate").cast("date"))
-        .where(F.col("local_day").between(first, last))
+        join_keys(quarters.count(), zones, ["tenantid"], "left")
+        .withColumn("local_day", F.convert_timezone(F.lit("UTC"), zone, "quarter").cast("date"))
         .groupBy("tenantid", "local_day", "status")
-        .agg(F.count("*").alias("item_count"))
+        .agg(F.sum(within_range).alias("item_count"))
+        .where(F.isnotnull("item_count"))
     )
 
 

@@ -6,7 +6,7 @@ The order in which they arrived plays no part. A null status is a status of its
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import sum_or_zero
@@ -91,6 +91,34 @@ def status_transitions(spark: SparkSession, location: Location) -> DataFrame:
     return count_transitions(read_table(spark, location, UPDATES))
 
 
+def sum_time_in_status(updates: DataFrame) -> DataFrame:
+    """Per project and status, the hours that items have spent there and their share of all hours.
+
+    The time between two saves belongs to the status and project of the earlier one. Time after an
+    item's last save is not counted, and neither is time in stage ``Done``.
+    """
+    state = ["projectid", "status", "stage"]
+
+    def with_earlier(histories: Sequences) -> DataFrame:
+        return histories.with_previous("earlier", [*state, "updateddate"]).rows()
+
+    saves = from_histories(updates, state, with_earlier)
+    hours = hours_between(F.col("earlier.updateddate"), F.col("updateddate"))
+    totals = (
+        saves.where(F.isnotnull("earlier") & ~F.col("earlier.stage").eqNullSafe(DONE))
+        .groupBy("earlier.projectid", "earlier.status")
+        .agg(F.sum(hours).alias("hours"))
+    )
+    # The window sees one row per status of a project.
+    all_hours = F.sum("hours").over(Window.partitionBy("projectid"))
+    return totals.withColumn("share", F.try_divide("hours", all_hours))
+
+
+def time_in_status(spark: SparkSession, location: Location) -> DataFrame:
+    """Where each project's unfinished work spends its time: waiting, in progress or blocked."""
+    return sum_time_in_status(read_table(spark, location, UPDATES))
+
+
 def state_when_due(items: DataFrame, updates: DataFrame) -> DataFrame:
     """For each id and due date, the last save at or before it; nulls if there is none."""
     found = as_of(items, updates, ["id"], "due_date", SAVE_ORDER, carry=["status", "stage"])

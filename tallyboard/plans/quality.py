@@ -8,6 +8,7 @@ from tallyboard.functions.parsing import strict_date
 from tallyboard.functions.times import HOUR, floor_time, seconds_between
 from tallyboard.operators.checks import compare_by_key, dangling_values, profile_columns
 from tallyboard.operators.intake import as_entries, faults, is_valid
+from tallyboard.operators.joins import join_keys
 from tallyboard.operators.latest import latest
 from tallyboard.sources.tables import Location, read_table, read_tables
 from tallyboard.workitem import UPDATES, WORKITEM_SCHEMA
@@ -49,6 +50,55 @@ def workitem_column_profile(
     return profile_columns(read_table(spark, location, table))
 
 
+def find_misspellings(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The labels that differ from a more ``usual_label`` only in case, spacing or punctuation.
+
+    The KPIs match labels exactly, so each of these takes its ``row_count`` out of the right figure.
+    """
+    letters = F.regexp_replace(F.lower("label"), r"[^\p{L}\p{N}]", "")
+    labels = (
+        rows.unpivot([], columns, "column_name", "label")
+        .groupBy("column_name", "label")
+        .agg(F.count("*").alias("row_count"))
+        .where(F.isnotnull("label"))
+        .withColumn("letters", letters)
+    )
+    most_used = F.min(F.struct(-F.col("row_count"), "label"))["label"]
+    usual = labels.groupBy("column_name", "letters").agg(most_used.alias("usual_label"))
+    matched = join_keys(labels, usual, ["column_name", "letters"])
+    misspelt = matched.where(F.col("label") != F.col("usual_label"))
+    return misspelt.select("column_name", "label", "usual_label", "row_count")
+
+
+def misspelt_labels(spark: SparkSession, location: Location, table: str = UPDATES) -> DataFrame:
+    """The stray spellings of each status and stage, with the spelling that was probably meant."""
+    return find_misspellings(read_table(spark, location, table), ["status", "stage"])
+
+
+def count_implausible(items: DataFrame) -> DataFrame:
+    """Per tenant and rule, the rows that break it, and the least of their ids as an example."""
+    rules = {
+        "progress_out_of_range": ~F.col("progress").between(0, 100),
+        "negative_estimate": (F.col("hours") < 0) | (F.col("story_point") < 0),
+        "due_before_start": F.col("due_date") < F.col("start_date"),
+        "updated_before_created": F.col("updateddate") < F.col("createddate"),
+        "time_without_bookings": (F.col("logged_time") > 0) & (F.col("time_entry_count") == 0),
+        "own_parent": F.col("parentid") == F.col("id"),
+    }
+    broken = F.array([F.when(is_broken, name) for name, is_broken in rules.items()])
+    return (
+        items.select("tenantid", "id", F.explode(broken).alias("rule"))
+        .where(F.isnotnull("rule"))
+        .groupBy("tenantid", "rule")
+        .agg(F.count("*").alias("row_count"), F.min("id").alias("example_id"))
+    )
+
+
+def implausible_values(spark: SparkSession, location: Location) -> DataFrame:
+    """Work items whose values have the right types but cannot be true, counted per tenant."""
+    return count_implausible(read_table(spark, location, "workitem"))
+
+
 def find_broken_links(
     items: DataFrame, summary: DataFrame, tenants: DataFrame, employees: DataFrame
 ) -> DataFrame:

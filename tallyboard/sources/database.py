@@ -8,7 +8,7 @@ staging table first, is counted, and is then moved into place by the database in
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
@@ -118,6 +118,10 @@ class DatabaseTable:
         """All rows, over several connections and with the schema that the database reports."""
         return read_with_retry(self._open, self.database.max_attempts, self.database.wait).rows
 
+    def snapshot(self) -> AbstractContextManager[DataFrame]:
+        """A copy of the present rows, which lasts for a ``with`` block."""
+        return frozen(self.read())
+
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``.
 

@@ -3,6 +3,7 @@
 import logging
 import secrets
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import date
 
@@ -46,6 +47,10 @@ class ParquetTable:
         """All rows; after a stopped :meth:`rewrite`, those of its complete staged copy."""
         return self._load(self._unpublished() or self.path)
 
+    def snapshot(self) -> AbstractContextManager[DataFrame]:
+        """The present rows. Spark lists the files just once, so no copy is needed."""
+        return nullcontext(self.read())
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The rows as a stream: the present files first, then each new one as it appears."""
         reader = self.spark.readStream.schema(self.schema or self.read().schema)

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Hashable
+from contextlib import AbstractContextManager
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """All rows."""
 
+    def snapshot(self) -> AbstractContextManager[DataFrame]:
+        """All rows, unaffected by any that are added during the ``with`` block."""
+
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``."""
 

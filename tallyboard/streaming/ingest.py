@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.jobs.load import accepted, check_entries, rejected
+from tallyboard.jobs.merge import archive_copy
 from tallyboard.operators.merge import merge_distinct, unseen_rows
-from tallyboard.sources.scratch import working_copy
-from tallyboard.sources.tables import Location, Table, read_table, require_existing
+from tallyboard.sources.tables import Location, Table, require_existing
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
 from tallyboard.workitem import UPDATES
@@ -61,7 +61,6 @@ def keep_merging(rows: DataFrame, target: Table, run: Run, by_name: bool = False
 
 def stream_merge_distinct(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into a copy of the archive."""
-    archive = working_copy(read_table(spark, location, "workitem_archive"), "archive")
-    updates = stream_table(spark, location, UPDATES)
+    updates, archive = stream_table(spark, location, UPDATES), archive_copy(spark, location)
     keep_merging(updates, archive, trial_run(spark)).awaitTermination()
     return archive.read()

@@ -1,9 +1,10 @@
 """Editors' working sessions, kept current.
 
-Spark's ``session_window`` sends all saves of an editor to one task and, without a watermark that drops
-late rows, emits every session in every batch. Here saves are first counted in fixed slots as long as
-the gap. No session can end inside a slot, so sessions are made of whole slots, and even a service
-account that saves all the time has only 48 slots a day.
+Spark's ``session_window`` sends all saves of an editor to one task and, without a watermark that
+drops late rows, emits every session in every batch. Here a batch's saves are first counted in fixed
+slots as long as the gap. No session can end inside a slot, so each slot is a short session of its
+own, and even a service account that saves all the time has only 48 a day. These are then joined to
+the sessions already stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.functions.times import MINUTE, floor_time, seconds
+from tallyboard.sources.scratch import frozen
 from tallyboard.sources.tables import Location
 from tallyboard.streaming.activity import each_save_once
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
@@ -21,53 +23,58 @@ from tallyboard.workitem import UPDATES
 SESSION_GAP = 30 * MINUTE
 
 
-def count_in_slots(saves: DataFrame) -> DataFrame:
-    """Per editor and slot, the first and last save and the number of saves."""
+def sessions_by_slot(saves: DataFrame) -> DataFrame:
+    """One session per editor and slot, from the first save in that slot to the last."""
     slot = floor_time(F.col("updateddate"), SESSION_GAP).alias("slot")
-    return saves.groupBy("updatedby", slot).agg(
-        F.min("updateddate").alias("first_save"),
-        F.max("updateddate").alias("last_save"),
-        F.count("*").alias("saves"),
+    return (
+        saves.groupBy("updatedby", slot)
+        .agg(
+            F.min("updateddate").alias("session_start"),
+            F.max("updateddate").alias("session_end"),
+            F.count("*").alias("saves"),
+        )
+        .drop("slot")
     )
 
 
-def join_slots(slots: DataFrame) -> DataFrame:
-    """One row per editor and session, from that editor's slots."""
-    in_order = Window.partitionBy("updatedby").orderBy("slot")
-    after_gap = F.col("first_save") > F.lag("last_save").over(in_order) + seconds(SESSION_GAP)
+def join_sessions(sessions: DataFrame) -> DataFrame:
+    """Make one of an editor's sessions that overlap or lie no more than the gap apart."""
+    in_order = Window.partitionBy("updatedby").orderBy("session_start")
+    active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after_gap = F.col("session_start") > active_until + seconds(SESSION_GAP)
     return (
-        slots.withColumn("after_gap", after_gap)
+        sessions.withColumn("after_gap", after_gap)
         .withColumn("session", F.count_if("after_gap").over(in_order))
         .groupBy("updatedby", "session")
         .agg(
-            F.min("first_save").alias("session_start"),
-            F.max("last_save").alias("session_end"),
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
             F.sum("saves").alias("saves"),
         )
         .drop("session")
     )
 
 
-def keep_sessions(
-    updates: DataFrame, slots: LiveTable, report: LiveTable, run: Run
-) -> StreamingQuery:
+def keep_sessions(updates: DataFrame, report: LiveTable, run: Run) -> StreamingQuery:
     """Keep each editor's sessions current. A late save may join two sessions into one.
 
     A batch replaces the sessions of just the editors who saved in it.
     """
 
-    def refresh(changed: DataFrame, batch: int) -> None:
-        editors = slots.update(changed, batch, keys=["updatedby", "slot"]).select("updatedby")
-        theirs = slots.read().join(editors, "updatedby", "semi")
-        report.update(join_slots(theirs), batch, keys=["updatedby"])
+    def extend(saves: DataFrame, batch: int) -> None:
+        stored = report.read_before(batch)
+        if stored is None:
+            report.update(join_sessions(sessions_by_slot(saves)), batch, keys=["updatedby"])
+            return
+        with frozen(sessions_by_slot(saves)) as arrived:
+            theirs = stored.join(arrived.select("updatedby").distinct(), "updatedby", "semi")
+            report.update(join_sessions(arrived.union(theirs)), batch, keys=["updatedby"])
 
-    saves = each_save_once(updates.where(F.isnotnull("updatedby")), "updatedby")
-    return run.start(count_in_slots(saves), refresh)
+    return run.start(each_save_once(updates.where(F.isnotnull("updatedby")), "updatedby"), extend)
 
 
 def stream_edit_sessions(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into each editor's working sessions."""
-    updates = stream_table(spark, location, UPDATES)
-    report = trial_table(spark, "sessions")
-    keep_sessions(updates, trial_table(spark, "slots"), report, trial_run(spark)).awaitTermination()
+    updates, report = stream_table(spark, location, UPDATES), trial_table(spark, "sessions")
+    keep_sessions(updates, report, trial_run(spark)).awaitTermination()
     return report.read()

@@ -9,6 +9,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallyboard.sources import files
 
-# A table with keys is written out whole after this many batches, which bounds the work of reading it.
+# A table with keys is written out whole after this many batches, which bounds the work of a read.
 SNAPSHOT_EVERY = 16
 
 # What the folders are called, apart from the batch number.
@@ -26,6 +27,12 @@ _COMPLETE = "_COMPLETE"
 _IS_KEY = "is_key"
 
 
+class _Folder(NamedTuple):
+    batch: int
+    kind: str
+    path: str
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """A table that one streaming job appends to or updates, and that anyone can read meanwhile.
@@ -40,51 +47,54 @@ class LiveTable:
         """Add the rows of a batch. To other readers, the table is one partitioned by ``batch``."""
         self._write(rows, _APPENDED, batch, keys=[])
 
-    def update(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
-        """Let the rows of a batch replace all earlier rows with the same ``keys``, nulls included.
-
-        Returns those rows as stored, to be used again without running the batch again.
-        """
-        stored = self._write(rows, _CHANGES, batch, keys)
-        if len(self._current_folders()) > SNAPSHOT_EVERY:
+    def update(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> None:
+        """Let the rows of a batch replace all earlier rows with equal ``keys``, nulls included."""
+        self._write(rows, _CHANGES, batch, keys)
+        if len(_since_snapshot(self._complete_folders())) > SNAPSHOT_EVERY:
             self._write(self.read(), _SNAPSHOT, batch, keys)
-        return stored
 
     def read(self) -> DataFrame:
         """The rows as of the last complete batch."""
-        folders = self._current_folders()
+        folders = self._complete_folders()
         if not folders:
             raise ValueError(f"no batch has been written to {self.path} yet")
-        stored = self.spark.read.parquet(folders[-1]).schema
+        return self._combine(_since_snapshot(folders))
+
+    def read_before(self, batch: int) -> DataFrame | None:
+        """The rows that ``batch`` starts from, also when it is replayed; none for the first."""
+        earlier = [folder for folder in self._complete_folders() if folder.batch < batch]
+        return self._combine(_since_snapshot(earlier)) if earlier else None
+
+    def _combine(self, paths: list[str]) -> DataFrame:
+        stored = self.spark.read.parquet(paths[-1]).schema
         keys = [column.name for column in stored if column.metadata[_IS_KEY]]
         unmarked = StructType([StructField(column.name, column.dataType) for column in stored])
         reader = self.spark.read.schema(unmarked)
-        if len(folders) == 1 or not keys:
-            return reader.parquet(*folders)
-        base, *later = (reader.parquet(folder) for folder in folders)
+        if len(paths) == 1 or not keys:
+            return reader.parquet(*paths)
+        base, *later = (reader.parquet(path) for path in paths)
         return _apply_changes(base, later, keys)
 
-    def _write(self, rows: DataFrame, kind: str, batch: int, keys: Sequence[str]) -> DataFrame:
-        if any(number > batch for number, _, _ in self._complete_folders()):
+    def _write(self, rows: DataFrame, kind: str, batch: int, keys: Sequence[str]) -> None:
+        if any(folder.batch > batch for folder in self._complete_folders()):
             raise ValueError(f"{self.path} is ahead of the job; was its checkpoint lost?")
-        folder = f"{self.path}/{kind}{batch}"
+        path = f"{self.path}/{kind}{batch}"
         # The files record which columns are keys, so a reader needs only the path.
         marked = [rows[name].alias(name, metadata={_IS_KEY: name in keys}) for name in rows.columns]
-        rows.select(marked).write.mode("overwrite").parquet(folder)
-        files.touch(self.spark, f"{folder}/{_COMPLETE}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        rows.select(marked).write.mode("overwrite").parquet(path)
+        files.touch(self.spark, f"{path}/{_COMPLETE}")
 
-    def _complete_folders(self) -> list[tuple[int, str, str]]:
-        """The (batch, kind, path) of each, in order; a snapshot follows its last changes."""
+    def _complete_folders(self) -> list[_Folder]:
+        """In order of their batches; a snapshot follows the last changes that it includes."""
         markers = files.matching(self.spark, f"{self.path}/*/{_COMPLETE}")
         found = (re.fullmatch(r"(.*/([a-z]+[-=])(\d+))/\w+", marker) for marker in markers)
-        return sorted((int(match[3]), match[2], match[1]) for match in found if match)
+        return sorted(_Folder(int(match[3]), match[2], match[1]) for match in found if match)
+
 
-    def _current_folders(self) -> list[str]:
-        current = []
-        for _, kind, path in self._complete_folders():
-            current = [path] if kind == _SNAPSHOT else [*current, path]
-        return current
+def _since_snapshot(folders: list[_Folder]) -> list[str]:
+    """The paths of the newest snapshot, if there is one, and of all later folders."""
+    start = max((n for n, folder in enumerate(folders) if folder.kind == _SNAPSHOT), default=0)
+    return [folder.path for folder in folders[start:]]
 
 
 def _apply_changes(base: DataFrame, batches: list[DataFrame], keys: Sequence[str]) -> DataFrame:

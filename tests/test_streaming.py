@@ -111,7 +111,7 @@ def test_the_stalled_list_survives_a_stop(feed):
 
 
 def test_sessions_survive_a_stop(feed):
-    feed.replay("workitem_updates", sessions.keep_sessions, feed.live("slots"), feed.live("report"))
+    feed.replay("workitem_updates", sessions.keep_sessions, feed.live("report"))
     feed.check(feed.live("report").read(), sessions.stream_edit_sessions)
 
 
@@ -145,7 +145,7 @@ def test_an_item_stalls_by_the_saves_of_others_and_recovers_by_its_own(feed):
 def test_a_late_save_joins_two_sessions(feed):
     def sessions_after(*saves: dict) -> DataFrame:
         feed.send(*(each | {"updatedby": "ann"} for each in saves))
-        feed.catch_up(sessions.keep_sessions, feed.live("slots"), feed.live("report"))
+        feed.catch_up(sessions.keep_sessions, feed.live("report"))
         return feed.live("report").read()
 
     first, last = "2023-10-01T23:40", "2023-10-02T00:40"
