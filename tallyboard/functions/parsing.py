@@ -40,7 +40,7 @@ _JSON_OBJECT = rf"{_SPACE}\{{{_SPACE}(?:{_JSON_MEMBER}(?:,{_SPACE}{_JSON_MEMBER}
 
 
 def fits(text: Column, kind: DataType) -> Column:
-    """Whether ``text``, untrimmed, is a value of type ``kind``. Only meaningful for non-null text."""
+    """Whether the non-null ``text``, untrimmed, is a value of type ``kind``."""
     match kind:
         case StringType():
             return F.lit(True)

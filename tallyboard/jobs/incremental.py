@@ -1,7 +1,7 @@
 """Jobs that write a Parquet table a part at a time and can be stopped and started again.
 
-Each part, a run or a day, is a folder that is only ever replaced whole. Doing a part twice therefore
-never doubles a row.
+Each part, a run or a day, is a folder that is only ever replaced whole. Doing a part twice
+therefore never doubles a row.
 """
 
 from datetime import datetime

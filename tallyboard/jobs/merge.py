@@ -23,8 +23,8 @@ def merge_rows(
 ) -> DataFrame:
     """Merge the source rows that meet ``where`` into the target, storing each distinct row once.
 
-    Repeats already in the target collapse too. A changed row stays beside the old one. Columns match
-    by position unless ``by_name`` is set.
+    Repeats already in the target collapse too. A changed row stays beside the old one. Columns
+    match by position unless ``by_name`` is set.
     """
     require_existing(target)
     incoming = source.read() if where is None else source.read().where(where)
@@ -72,8 +72,8 @@ def apply_newest_saves(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The stored rows brought up to each id's newest save, plus a row for each unknown id.
 
     A row changes only if it is strictly older than that save, where no time is older than any time.
-    It then takes the :data:`UPSERTED` columns and keeps the rest. No row is removed. A new row takes
-    every column that the log has and is null elsewhere.
+    It then takes the :data:`UPSERTED` columns and keeps the rest. No row is removed. A new row
+    takes every column that the log has and is null elsewhere.
     """
     shared = [name for name in stored.columns if name in updates.columns]
     carried = [name for name in shared if name not in ("id", *SAVE_ORDER)]

@@ -1,4 +1,4 @@
-"""Jobs that derive a table and replace a target with it. Running one twice equals running it once."""
+"""Jobs that derive a table and replace a target with it. A second run changes nothing."""
 
 from collections.abc import Callable, Mapping
 
@@ -60,7 +60,7 @@ def publish_sql(
     view: str = "source",
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Publish the result of a Spark SQL statement, which sees the source under the name ``view``."""
+    """Publish the result of a Spark SQL statement, which knows the source by the name ``view``."""
     return publish(
         source, target, lambda rows: run_sql(rows.sparkSession, sql, {view: rows}, parameters)
     )

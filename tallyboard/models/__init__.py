@@ -1,5 +1,6 @@
 """Predictions, suggestions and forecasts learned from the tracker's own history.
 
-Each learns only from rows before a given day and scores those from that day on, so its quality can be
-read off its own result. All give an answer for missing or unseen inputs and for an empty history.
+Each learns only from rows before a given day and scores those from that day on, so its quality can
+be read off its own result. All give an answer for missing or unseen inputs and for an empty
+history.
 """

@@ -23,9 +23,9 @@ SHAPE_PRIOR = 500
 def forecast_counts(updates: DataFrame, first_day: Day, days: int) -> DataFrame:
     """Per status seen before ``first_day`` and each of ``days`` days, the true and forecast count.
 
-    Work follows the week. The forecast is a status's recent saves per week times the share of a week
-    that falls on the weekday. A rare status borrows its shares from all statuses together. Nothing
-    from ``first_day`` on affects the forecast.
+    Work follows the week. The forecast is a status's recent saves per week times the share of a
+    week that falls on the weekday. A rare status borrows its shares from all statuses together.
+    Nothing from ``first_day`` on affects the forecast.
     """
     start = parse_day(first_day)
     known = updates.where(F.col("updateddate") < at(start + timedelta(days=days)))

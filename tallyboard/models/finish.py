@@ -46,7 +46,8 @@ def forecast_finish(updates: DataFrame, items: DataFrame, today: Day) -> DataFra
     """
     day = parse_day(today)
     progress = materialize(_item_progress(updates, items, day), "progress")
-    cycle_curve, lead_curve = (_hazard_curve(progress, days) for days in ("cycle_days", "lead_days"))
+    cycle_curve = _hazard_curve(progress, "cycle_days")
+    lead_curve = _hazard_curve(progress, "lead_days")
 
     finished, expected = F.count_if("is_finished"), F.sum(_read(lead_curve, F.col("lead_days")))
     paces = progress.groupBy("projectid").agg(

@@ -90,7 +90,7 @@ def predict_overdue(
 
 
 def _plan_features() -> list[Column]:
-    """The time from creation and from the planned start to the due date, and what is odd about it."""
+    """The time to the due date from creation and from the planned start, and what is amiss."""
     due, created = F.col("due_date"), F.col("createddate")
     features = [due.isNull(), F.isnull("start_date")]
     for start in (created, F.coalesce("start_date", created)):

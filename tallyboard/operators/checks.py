@@ -87,9 +87,10 @@ def dangling_values(referring: Mapping[str, DataFrame], known: DataFrame) -> Dat
 def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Per ``key``: ``in_left``, ``in_right`` and the ``changed_columns``, joined by commas.
 
-    The left rows of one key must be copies of each other; the right may hold any number of variants.
-    A column has changed if some variant differs from the left row, with null equal to null. It is
-    enough to test each column's least and greatest variant, so one aggregate does all the work.
+    The left rows of one key must be copies of each other; the right may hold any number of
+    variants. A column has changed if some variant differs from the left row, with null equal to
+    null. It is enough to test each column's least and greatest variant, so one aggregate does all
+    the work.
     """
     names = [name for name in left.columns if name != key]
     row = F.struct(*names)

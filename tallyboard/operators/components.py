@@ -6,54 +6,62 @@ of passes is logarithmic even for one long path, where label propagation needs a
 Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.joins import join_keys
+from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """One row per ``node`` of the links (``a``, ``b``), with its ``component`` and that one's ``size``.
+    """Each ``node`` of the links (``a``, ``b``), with its ``component`` and that one's ``size``.
 
     A component is named by its least node. A link from a node to itself adds the node alone.
     """
-    ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    links = materialize(links.select(*ends).distinct(), "links")
-    merges = []
+    links, merges = _stored(links), []
     while True:
         merged = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
         merges.append(merged)
-        links = links.where(F.col("a") != F.col("b"))
         for end in ("a", "b"):
             renamed = join_keys(links, merged, [end], right_keys=["node"])
             links = renamed.drop(end).withColumnRenamed("leader", end)
-        links = materialize(links.where(F.col("a") != F.col("b")).select(*ends).distinct(), "links")
+        links = _stored(links.where(F.col("a") != F.col("b")))
         if links.isEmpty():
             break
 
     labelled = merges.pop()
     for earlier in reversed(merges):
-        followed = join_keys(earlier, labelled.toDF("leader", "final"), ["leader"], "left")
-        labelled = followed.select("node", F.coalesce("final", "leader").alias("leader"))
+        labelled = _follow(earlier, labelled)
+    labelled = materialize(labelled, "components")
     groups = labelled.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
     return join_keys(labelled, groups, ["leader"]).drop("leader")
 
 
+def _stored(links: DataFrame) -> DataFrame:
+    """Each link once, whichever way it points."""
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return materialize(links.select(*ends).distinct(), "links")
+
+
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``leader`` that it merges into."""
 
     def drawn(name: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("node"))
 
-    both_ways = links.toDF("node", "neighbour").union(links.select("b", "a"))
-    lowest = F.min(F.least(drawn("node"), drawn("neighbour")))
-    chosen = both_ways.groupBy("node").agg(lowest["node"].alias("leader"))
+    lower_end = F.least(drawn("a"), drawn("b")).alias("lower_end")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
+    leader = F.min("lower_end")["node"].alias("leader")
+    chosen = with_key(offers, ["node"]).groupBy("node").agg(leader)
     # A leader may have chosen a lower one itself. Following such choices saves whole passes.
-    merged = chosen
-    for _ in range(3):
-        followed = join_keys(merged, chosen.toDF("leader", "higher"), ["leader"], "left")
-        merged = followed.select("node", F.col("higher").alias("leader"))
-    return merged
+    return reduce(_follow, [chosen] * 4)
+
+
+def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Each ``node`` of ``first`` with the ``leader`` that ``then`` gives its leader, if any."""
+    followed = join_keys(first, then.toDF("leader", "higher"), ["leader"], "left")
+    return followed.select("node", F.coalesce("higher", "leader").alias("leader"))

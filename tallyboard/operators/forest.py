@@ -1,9 +1,9 @@
 """Following parent links to any depth, also where they dangle or run in a loop.
 
 Both operators take one row per node with the columns ``id`` and ``parent``. They use pointer
-jumping: each pass makes every node's pointer reach four times as far, so a chain of a thousand links
-takes about five passes and one of a million about ten. A node drops out once its walk has ended, and
-no pass lists pairs of ancestor and descendant.
+jumping: each pass makes every node's pointer reach four times as far, so a chain of a thousand
+links takes about five passes and one of a million about ten. A node drops out once its walk has
+ended, and no pass lists pairs of ancestor and descendant.
 
 Both stop by the same rule. The nodes reached by a pass's last jump are among those reached by the
 jump before. If they are equally many, jumping merely permutes them, so they are exactly the nodes
@@ -28,9 +28,9 @@ BELOW_LOOP = "below_loop"
 def find_roots(nodes: DataFrame) -> DataFrame:
     """Each node's ``outcome``, top ancestor ``root_id`` and ``depth`` below it.
 
-    The outcome is ``rooted`` if the walk upward ends at a node without a parent, and ``orphaned`` if
-    it ends at one whose parent does not exist. It is ``in_loop`` if the walk returns to the node and
-    ``below_loop`` if it enters a loop elsewhere; these two have no root and no depth.
+    The outcome is ``rooted`` if the walk upward ends at a node without a parent, and ``orphaned``
+    if it ends at one whose parent does not exist. It is ``in_loop`` if the walk returns to the node
+    and ``below_loop`` if it enters a loop elsewhere; these two have no root and no depth.
     """
     walks = materialize(_first_steps(nodes), "walks")
     ended = []
@@ -131,9 +131,10 @@ def _pass_up(climbing: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One pass of :func:`subtree_totals` over the nodes that still have an ancestor ``up``.
 
     If ``up`` is m links away, a node's measures cover its descendants less than m links down, and
-    ``least`` is the least id among its first m ancestors. Adding the measures to the ancestors at m,
-    2m and 3m makes the same true for 4m. Once consecutive stretches of a loop agree on their least
-    id, that id names the loop. The sums of nodes on a loop overcount and are replaced at the end.
+    ``least`` is the least id among its first m ancestors. Adding the measures to the ancestors at
+    m, 2m and 3m makes the same true for 4m. Once consecutive stretches of a loop agree on their
+    least id, that id names the loop. The sums of nodes on a loop overcount and are replaced at the
+    end.
     """
     jumps = climbing.select(
         "id", *measures, F.col("up").alias("up1"), F.col("least").alias("least1")

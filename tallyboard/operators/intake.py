@@ -51,7 +51,8 @@ def typed_fields(schema: StructType) -> list[Column]:
 def faults(schema: StructType) -> Column:
     """An entry's faults, as an array of (``column_name``, ``reason``, ``raw_value``).
 
-    With a wrong number of values, nothing can be said of any one of them, so that is the only fault.
+    With a wrong number of values, nothing can be said of any one of them, so that is the only
+    fault.
     """
     no_text = F.lit(None).cast("string")
     found = [

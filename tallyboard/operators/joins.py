@@ -85,9 +85,9 @@ def join_chain(first: DataFrame, steps: Sequence[Step]) -> DataFrame:
 def audit_chain(first: DataFrame, steps: Sequence[Step]) -> DataFrame:
     """For each step of a :func:`join_chain`, the rows that go in, come out, are lost or multiply.
 
-    The chain itself is never built. Each table is reduced to its keys with a count, and a row of the
-    reduced chain stands for the product of its counts. A chain that would yield trillions of rows is
-    thus audited at the cost of its distinct keys.
+    The chain itself is never built. Each table is reduced to its keys with a count, and a row of
+    the reduced chain stands for the product of its counts. A chain that would yield trillions of
+    rows is thus audited at the cost of its distinct keys.
     """
 
     def reduce_to_keys(rows: DataFrame, weight: Column, coming: Sequence[Step]) -> DataFrame:
@@ -127,9 +127,9 @@ def audit_chain(first: DataFrame, steps: Sequence[Step]) -> DataFrame:
 def join_up_to(left: DataFrame, right: DataFrame, value: str, limit: str) -> DataFrame:
     """Inner join where the left number ``value`` is at most the right number ``limit``.
 
-    The limits' quantiles cut the number line into bands. A left row lies in one band and a right row
-    is offered to every band up to its own, which turns the comparison into an equi-join. Only the
-    pairs within a right row's own band can be compared in vain.
+    The limits' quantiles cut the number line into bands. A left row lies in one band and a right
+    row is offered to every band up to its own, which turns the comparison into an equi-join. Only
+    the pairs within a right row's own band can be compared in vain.
     """
     left, right = with_key(left, [value]), with_key(right, [limit])
     shares = [band / RANGE_BANDS for band in range(1, RANGE_BANDS + 1)]
@@ -150,8 +150,8 @@ def join_up_to(left: DataFrame, right: DataFrame, value: str, limit: str) -> Dat
 def enrich_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a stream to a static table without sending a hot key to one task.
 
-    A stateful stream runs without adaptive execution. So the table is broadcast if it is measured to
-    be small; otherwise each key is spread over :data:`SALTS` copies of its table rows.
+    A stateful stream runs without adaptive execution. So the table is broadcast if it is measured
+    to be small; otherwise each key is spread over :data:`SALTS` copies of its table rows.
     """
     if is_small(table):
         return stream.join(F.broadcast(table), key, "left")

@@ -28,7 +28,7 @@ def merge_distinct(existing: DataFrame, incoming: DataFrame, by_name: bool = Fal
 
 
 def unseen_rows(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
-    """The distinct rows of ``incoming`` that ``existing`` lacks, for a small batch and a large table.
+    """The distinct rows of ``incoming`` that ``existing`` lacks, for a batch and a large table.
 
     The batch's hashes first thin the table to the rows that could match. While Spark finds them
     small enough to broadcast, the table is scanned but never shuffled. Whole rows are then

@@ -9,23 +9,26 @@ of the plain window, wherever the cuts fall.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyboard.sources.scratch import materialize
 
-# The mean length of a chunk. It grows once a table would need more than MAX_CUTS cuts, which
-# bounds the two tables broadcast here: the cuts, and the chunks' summaries.
-CHUNK_ROWS = 4096
-MAX_CUTS = 2**17 - 1
+# One row in this many is sampled to find the large groups. The sample has no bearing on any result.
+SAMPLE_EVERY = 4096
 
-# A group is cut if it holds more than one core's share of the table. Counted in chunks, one below
-# the first of these lengths never is, and one above the second always is.
-SHORTEST_CUT_GROUP = 4
-LONGEST_WHOLE_GROUP = 250
+# A group is large if it holds more than one core's share of the table. One with fewer sampled rows
+# than the first of these never is, and one with as many as the second always is.
+NEVER_LARGE_BELOW = 4
+ALWAYS_LARGE_FROM = 250
+
+# These bound the chunks' summaries, which are broadcast. A group that is not among the largest so
+# many holds under 0.025% of the table, and gets the plain window.
+MOST_LARGE_GROUPS = 4096
+MOST_CHUNKS = 65_536
+
+CHUNKS_PER_CORE = 4
 
 Aggregate = Callable[[Column], Column]
 
@@ -108,9 +111,12 @@ class Sequences:
             .agg(aggregate(value).alias("_carried"))
             .withColumn("_carried", aggregate(F.col("_carried")).over(others))
         )
-        joined = _join_bounded(self.table, materialize(summaries, "chunks"), chunk, "left")
+        renamed = {key: f"_summary_{key}" for key in chunk}
+        same_chunk = [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()]
+        summaries = materialize(summaries.withColumnsRenamed(renamed), "chunks")
+        joined = self.table.join(F.broadcast(summaries), same_chunk, "left")
         completed = joined.withColumn(name, complete(F.col("_carried")))
-        return replace(self, table=completed.drop("_carried"))
+        return replace(self, table=completed.drop("_carried", *renamed.values()))
 
 
 def in_sequence(
@@ -124,53 +130,25 @@ def in_sequence(
     Rows that tie in the order must be copies, which ``derive`` must begin by dropping. It must keep
     groups apart, since it is applied once to the ordinary groups and once to any large ones.
     """
-    cuts = _find_cuts(rows, keys, order)
-    if cuts is None:
+    group = F.xxhash64(*keys)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    large = _large_groups(rows.select(group.alias("group")), cores)
+    if not large:
         return derive(Sequences(rows, keys, order))
-    ordinary = _join_bounded(rows, cuts, keys, "anti")
-    # No cut can divide copies, so they are collapsed within each task before the shuffle.
-    large = _number_chunks(_join_bounded(rows, cuts, keys, "inner"), order).distinct()
-    chunked = Sequences(materialize(large, "large_groups"), keys, order, is_cut=True)
-    return derive(Sequences(ordinary, keys, order)).unionByName(derive(chunked))
-
 
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """The keys of the large groups, if any, each with the sorted positions of its ``_cuts``.
-
-    A thin sample finds the groups and places the cuts. It has no bearing on any result.
-    """
-    positions = rows.select(*keys, F.struct(*order).alias("_position"))
-    lengths = positions.sample(1 / CHUNK_ROWS, seed=0).groupBy(*keys).count()
-    total, longest = lengths.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
-    fair_share = total / rows.sparkSession.sparkContext.defaultParallelism
-    too_long = max(SHORTEST_CUT_GROUP, min(fair_share, LONGEST_WHOLE_GROUP))
-    if longest < too_long:
-        return None
-
-    thinning = min(1, MAX_CUTS / (2 * total))
-    cuts = (
-        positions.sample(thinning / CHUNK_ROWS, seed=0)
-        .limit(MAX_CUTS)
-        .groupBy(*keys)
-        .agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
-        .where(F.size("_cuts") >= max(SHORTEST_CUT_GROUP, too_long * thinning))
-    )
-    return materialize(cuts, "cuts")
-
-
-def _number_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace ``_cuts`` by ``_chunk``, the number of them below the row, found by binary search."""
-    rows = rows.withColumns({"_position": F.struct(*order), "_chunk": F.lit(0)})
-    for power in reversed(range(MAX_CUTS.bit_length())):
-        further = F.col("_chunk") + 2**power
-        is_past = F.get("_cuts", further - 1) < F.col("_position")
-        rows = rows.withColumn("_chunk", F.when(is_past, further).otherwise(F.col("_chunk")))
-    return rows.drop("_cuts", "_position")
-
-
-def _join_bounded(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join a table that :data:`MAX_CUTS` bounds. A null key is a group like any other."""
-    renamed = {key: f"_bounded_{key}" for key in keys}
-    same_keys = reduce(and_, (F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()))
-    joined = rows.join(F.broadcast(bounded.withColumnsRenamed(renamed)), same_keys, how)
-    return joined.drop(*renamed.values())
+    is_large, sampled = group.isin(list(large)), sum(large.values())
+    chunks = min(max(CHUNKS_PER_CORE * cores, sampled // ALWAYS_LARGE_FROM), sampled, MOST_CHUNKS)
+    # No cut can divide copies, so they are collapsed first. Writing the chunks fixes the cuts.
+    ranged = rows.where(is_large).distinct().repartitionByRange(chunks, *keys, *order)
+    chunked = materialize(ranged.withColumn("_chunk", F.spark_partition_id()), "large_groups")
+    ordinary = derive(Sequences(rows.where(~is_large), keys, order))
+    return ordinary.unionByName(derive(Sequences(chunked, keys, order, is_cut=True)))
+
+
+def _large_groups(groups: DataFrame, cores: int) -> dict[int, int]:
+    """The large ones among the values of ``group``, each with its number of sampled rows."""
+    counted = groups.sample(1 / SAMPLE_EVERY, seed=0).rollup("group").count()
+    sampled = dict(counted.orderBy(F.desc("count")).take(MOST_LARGE_GROUPS + 1))
+    fair_share = sampled.pop(None, 0) / cores
+    threshold = max(NEVER_LARGE_BELOW, min(fair_share, ALWAYS_LARGE_FROM))
+    return {group: count for group, count in sampled.items() if count >= threshold}

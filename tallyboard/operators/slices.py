@@ -33,7 +33,8 @@ ONE_HOUR = timedelta(hours=1)
 class Slice:
     """The moments from ``start`` to ``end``, both included; empty if they are reversed.
 
-    The constructors check their arguments at once, so a bad one is refused before any table is read.
+    The constructors check their arguments at once, so a bad one is refused before any table is
+    read.
     """
 
     start: datetime
@@ -92,13 +93,13 @@ def current_moment(spark: SparkSession) -> datetime:
 
 
 def with_day_and_time(rows: DataFrame, column: str) -> DataFrame:
-    """Append the timestamp's day and time as the text columns ``date_column`` and ``time_column``."""
+    """Append the timestamp's day and time as text, in ``date_column`` and ``time_column``."""
     moment = F.col(column)
     return rows.withColumns({"date_column": day_label(moment), "time_column": time_label(moment)})
 
 
 def take_slice(rows: DataFrame, column: str, period: Slice, audit: bool = False) -> DataFrame:
-    """The rows within ``period``. With ``audit``, the counts before and after are logged at once."""
+    """The rows within ``period``. With ``audit``, the counts before and after are logged now."""
     kept = rows.where(period.holds(column))
     if audit:
         before, after = count_filtered(rows, kept)

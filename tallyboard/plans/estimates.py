@@ -32,7 +32,7 @@ def distinct_sketch(column: str) -> Column:
 
 
 def distinct_estimate(sketch: Column) -> Column:
-    """The number of distinct values in a sketch, whatever their order and however often they came."""
+    """The number of distinct values in a sketch, however often and in what order they came."""
     # A sketch that has never been merged uses an estimator that depends on the order of arrival.
     return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
@@ -75,10 +75,8 @@ def active_over_periods(sketches: DataFrame) -> DataFrame:
     # Each day is sent to the later days that look back on it; a window would need a single task.
     age = F.col("age")
     reaches = sketches.withColumn("age", F.explode(F.lit(list(range(max(ACTIVE_PERIODS))))))
-    estimates = [
-        distinct_estimate(F.hll_union_agg(F.when(age < days, F.col("items")))).alias(f"items_{days}d")
-        for days in ACTIVE_PERIODS
-    ]
+    merged = {days: F.hll_union_agg(F.when(age < days, F.col("items"))) for days in ACTIVE_PERIODS}
+    estimates = [distinct_estimate(each).alias(f"items_{days}d") for days, each in merged.items()]
     return (
         reaches.groupBy(F.date_add("report_day", age).alias("report_day"))
         .agg(F.max(F.when(age == 0, F.col("row_count"))).alias("row_count"), *estimates)
@@ -87,13 +85,13 @@ def active_over_periods(sketches: DataFrame) -> DataFrame:
 
 
 def approx_active_items(spark: SparkSession, location: Location) -> DataFrame:
-    """About how many items were touched per day, week and four weeks, from stored daily sketches."""
+    """About how many items were touched per day, week and four weeks, from daily sketches."""
     updates = open_table(spark, location, UPDATES)
     return active_over_periods(store_daily_sketches(updates, scratch_table(spark, "daily_items")))
 
 
 def estimate_time_quantiles(items: DataFrame) -> DataFrame:
-    """Per item type and size, the completed rows and about the 50th, 90th and 99th percentile time."""
+    """Per item type and size, the completed rows and three estimated percentiles of their time."""
     quantiles = F.percentile_approx("logged_time", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return (
         items.where(is_done() & is_finite("logged_time"))

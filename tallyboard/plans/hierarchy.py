@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.numbers import sum_or_zero
 from tallyboard.operators.components import connected_components
 from tallyboard.operators.forest import find_roots, subtree_totals
-from tallyboard.operators.joins import join_keys
+from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.operators.latest import latest
 from tallyboard.sources.tables import Location, read_table, read_tables
 from tallyboard.workitem import UPDATES, is_open
@@ -24,7 +24,7 @@ def workitem_hierarchy(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def roll_up_effort(items: DataFrame) -> DataFrame:
-    """Per id, the items, estimated hours and logged time of its subtree, from each id's newest row."""
+    """Per id, the items, estimated hours and logged time of its subtree, from the newest rows."""
     nodes = latest(items, ["id"], ["updateddate", "parentid", "hours", "logged_time"]).select(
         "id",
         F.col("parentid").alias("parent"),
@@ -73,10 +73,12 @@ def find_teams(updates: DataFrame) -> DataFrame:
     Each holder of an item is linked to just its first holder by name. That connects the same people
     as linking every pair would, with one link per holder.
     """
-    held = updates.where(F.isnotnull("assignee")).select("id", "assignee").distinct()
-    first_holders = held.groupBy("id").agg(F.min("assignee").alias("first_holder"))
-    links = join_keys(held, first_holders, ["id"]).select("assignee", "first_holder")
-    return connected_components(links.toDF("a", "b")).toDF("assignee", "group_id", "group_size")
+    held = with_key(updates, ["id", "assignee"]).select("id", "assignee").distinct()
+    holders = held.groupBy("id").agg(F.min("assignee").alias("first"), F.count("*").alias("count"))
+    links = join_keys(held, holders.where(F.col("count") > 1), ["id"], "left").select(
+        F.col("assignee").alias("a"), F.coalesce("first", "assignee").alias("b")
+    )
+    return connected_components(links).toDF("assignee", "group_id", "group_size")
 
 
 def collaboration_groups(spark: SparkSession, location: Location) -> DataFrame:

@@ -17,8 +17,9 @@ def dashboard(items: DataFrame) -> DataFrame:
     """The five KPIs as rows of (``kpi``, ``dim``, ``n``).
 
     ``total`` and ``completed`` have a null ``dim`` and appear even when 0. ``by_stage``,
-    ``by_assignee`` and ``open_by_assignee`` have a row per stage or assignee with something to count.
-    All come from one scan and one shuffle, so they agree even if the source is being written to.
+    ``by_assignee`` and ``open_by_assignee`` have a row per stage or assignee with something to
+    count. All come from one scan and one shuffle, so they agree even if the source is being written
+    to.
     """
     groups = (
         _with_blank_row(items.select("stage", "assignee"))

@@ -32,7 +32,7 @@ def intake_rejects(
 
 
 def flag_dates(rows: DataFrame, column: str, parsed: str) -> DataFrame:
-    """Append ``is_valid`` and the ``parsed`` date for a text column meant to hold ``yyyy-MM-dd``."""
+    """Append ``is_valid`` and the ``parsed`` date for a text column meant as ``yyyy-MM-dd``."""
     day = strict_date(F.col(column))
     return rows.withColumns({"is_valid": day.isNotNull(), parsed: day})
 
@@ -197,7 +197,7 @@ def audit_child_time(items: DataFrame) -> DataFrame:
     """The items whose stored sub-item time is not the time logged on their direct children."""
     order = ["updateddate", "parentid", "logged_time", "subworkitem_logged_time"]
     newest = latest(items, ["id"], order)
-    # Each item is counted under its own id and under its parent's, so one aggregate replaces a join.
+    # Each item is counted under its own id and its parent's, so one aggregate replaces a join.
     roles = F.posexplode(F.array("id", F.nullif("parentid", "id"))).alias("role", "owner")
     is_child = F.col("role") == 1
     return (

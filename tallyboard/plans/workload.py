@@ -14,7 +14,7 @@ from tallyboard.workitem import is_done, is_open
 
 
 def compare_estimates(items: DataFrame) -> DataFrame:
-    """Estimated against logged hours of completed rows that have both, per project and item type."""
+    """Estimated against logged hours of completed rows that have both, per project and type."""
     usable = is_done() & (F.col("hours") > 0) & is_finite("hours") & is_finite("logged_time")
     return (
         items.where(usable)
@@ -81,7 +81,7 @@ def open_item_aging(spark: SparkSession, location: Location, today: Day = REPORT
 
 
 def busiest_assignees(summary: DataFrame, places: int) -> DataFrame:
-    """Each tenant's first assignees by open rows, ties by name, with their share of its open work."""
+    """Each tenant's first assignees by open rows, ties by name, with their share of those rows."""
     counts = (
         summary.where(is_open() & F.isnotnull("assignee"))
         .groupBy("tenantid", "assignee")

@@ -212,8 +212,8 @@ class DatabaseTable:
     def _fill(self, rows: DataFrame) -> None:
         """Store each row exactly once in this staging table.
 
-        If an executor is lost just after a task has committed, Spark runs that task again. The count
-        reveals this, and the table is then filled afresh from the same frozen rows.
+        If an executor is lost just after a task has committed, Spark runs that task again. The
+        count reveals this, and the table is then filled afresh from the same frozen rows.
         """
         with frozen(rows) as settled:
             expected = settled.count()

@@ -68,7 +68,7 @@ def stream_rolling_hour_effort(spark: SparkSession, location: Location) -> DataF
 def keep_plan_counts(
     updates: DataFrame, tenants: Table, report: LiveTable, run: Run
 ) -> StreamingQuery:
-    """Keep the rows per subscription plan, status and day current; an unknown tenant has no plan."""
+    """Keep the rows per plan, status and day current. An unknown tenant's plan is null."""
     plans = tenants.read().select("tenantid", "plan_name")
     dated = updates.where(F.isnotnull("updateddate")).select("tenantid", "status", "updateddate")
     keys = ["plan_name", "status", "date_column"]

@@ -21,7 +21,9 @@ from tallyboard.workitem import SAVE_ORDER, UPDATES, is_in_progress
 STALL_DAYS = 14
 
 
-def keep_dashboard(updates: DataFrame, states: LiveTable, report: Table, run: Run) -> StreamingQuery:
+def keep_dashboard(
+    updates: DataFrame, states: LiveTable, report: Table, run: Run
+) -> StreamingQuery:
     """Keep the five KPIs current, counting each item once by its newest stage and assignee."""
     newest = latest(updates, ["id"], SAVE_ORDER, carry=["stage", "assignee"])
     return _keep_report(newest, states, dashboard, report, run)
@@ -30,12 +32,13 @@ def keep_dashboard(updates: DataFrame, states: LiveTable, report: Table, run: Ru
 def stream_kpi_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into the five dashboard KPIs."""
     updates, report = stream_table(spark, location, UPDATES), scratch_table(spark, "kpis")
-    keep_dashboard(updates, trial_table(spark, "items"), report, trial_run(spark)).awaitTermination()
+    states = trial_table(spark, "items")
+    keep_dashboard(updates, states, report, trial_run(spark)).awaitTermination()
     return report.read()
 
 
 def find_stalled(states: DataFrame, days: int) -> DataFrame:
-    """The in-progress items whose last save lies at least ``days`` before the newest save of all."""
+    """The in-progress items whose last save lies at least ``days`` before the newest of all."""
     clock = states.agg(F.max("updateddate")).scalar()
     idle_days = F.extract(F.lit("day"), clock - F.col("updateddate")).alias("idle_days")
     idle = states.where(is_in_progress()).select(

@@ -63,7 +63,7 @@ def stream_table(spark: SparkSession, location: Location, name: str) -> DataFram
 
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for a moment, the settings that the caller left unset. A query copies them at its start."""
+    """Apply the settings that the caller left unset, just while a starting query copies them."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -55,8 +55,8 @@ def empty(spark, tmp_path_factory) -> Path:
 @pytest.fixture
 def short_chunks(monkeypatch):
     """Let a few dozen rows count as a group that is too large for one task."""
-    monkeypatch.setattr(sequences, "CHUNK_ROWS", 3)
-    monkeypatch.setattr(sequences, "LONGEST_WHOLE_GROUP", 8)
+    monkeypatch.setattr(sequences, "SAMPLE_EVERY", 3)
+    monkeypatch.setattr(sequences, "ALWAYS_LARGE_FROM", 8)
 
 
 @pytest.fixture

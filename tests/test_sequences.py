@@ -21,9 +21,9 @@ def draw_rows(count: int, spread: int, seed: int = 0) -> list[tuple]:
     return [(dice.choice(KEYS), n, dice.randrange(spread)) for n in range(count)]
 
 
-@pytest.mark.parametrize("most_cuts", [sequences.MAX_CUTS, 63])
-def test_cut_groups_give_what_a_plain_window_would(spark, short_chunks, monkeypatch, most_cuts):
-    monkeypatch.setattr(sequences, "MAX_CUTS", most_cuts)
+@pytest.mark.parametrize("most_large", [sequences.MOST_LARGE_GROUPS, 1])
+def test_cut_groups_give_what_a_plain_window_would(spark, short_chunks, monkeypatch, most_large):
+    monkeypatch.setattr(sequences, "MOST_LARGE_GROUPS", most_large)
     rows = draw_rows(400, 1000)
     expected = []
     for key in set(KEYS):
