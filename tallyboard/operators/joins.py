@@ -176,7 +176,7 @@ def with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _unclashed(taken: Sequence[str], names: Sequence[str]) -> dict[str, str]:
-    """Map each name to itself, or to a suffixed form if it is taken. Spark ignores case in names."""
+    """Map each name to itself, or to a suffixed form if it is taken in any case of letters."""
     clashing = {name.lower() for name in taken}
     used = clashing | {name.lower() for name in names}
     renamed = {}

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.maps import comparable, from_comparable
 from tallyboard.operators.columns import align, convert_nested
+from tallyboard.operators.joins import join_keys
 
 
 def union_all(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
@@ -39,8 +40,9 @@ def unseen_rows(existing: DataFrame, incoming: DataFrame, by_name: bool = False)
         return convert_nested(rows, comparable).select(F.struct("*").alias("row"))
 
     arrived = packed(align(incoming, existing.schema, by_name))
-    hashes = arrived.select(F.xxhash64("row").alias("hash")).distinct()
-    similar = packed(existing).join(hashes, F.xxhash64("row") == F.col("hash"), "semi")
+    row_hash = F.xxhash64("row")
+    hashes = arrived.select(row_hash.alias("hash")).distinct()
+    similar = join_keys(packed(existing).withColumn("hash", row_hash), hashes, ["hash"], "semi")
     both = arrived.withColumn("stored", F.lit(False)).union(similar.select("row", F.lit(True)))
     unseen = both.groupBy("row").agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
     return convert_nested(unseen.select("row.*"), from_comparable, existing.schema)

@@ -18,15 +18,34 @@ ANCHOR_STEP = 15 * MINUTE
 
 
 def each_save_once(updates: DataFrame, *columns: str) -> DataFrame:
-    """The dated saves without their redeliveries, however far apart. State is one id per save."""
-    dated = updates.where(F.isnotnull("updateddate"))
-    return dated.select("update_id", "updateddate", *columns).dropDuplicates(["update_id"])
+    """The dated saves without their redeliveries, however far apart these come.
+
+    ``dropDuplicates`` would send every copy of a save to one task. An aggregate collapses them
+    first. The current time is fixed for each batch and its replays, so a save is new just if all
+    its copies were seen at the same time.
+    """
+    return (
+        updates.where(F.isnotnull("updateddate"))
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy("update_id", "updateddate", *columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def keep_hourly_effort(updates: DataFrame, report: LiveTable, run: Run) -> StreamingQuery:
     """Keep the effort per clock hour and status current, counting each save once."""
-    hours = effort_by_hour(each_save_once(updates, "status", "story_point", "hours"))
-    return run.start(hours, partial(report.update, keys=["hour_start", "status"]))
+    keys = ["hour_start", "status"]
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        measures = parts.drop(*keys).columns
+        return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in measures))
+
+    def add_batch(saves: DataFrame, batch: int) -> None:
+        report.fold(effort_by_hour(saves), batch, keys, add_up)
+
+    return run.start(each_save_once(updates, "status", "story_point", "hours"), add_batch)
 
 
 def stream_hourly_effort(spark: SparkSession, location: Location) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.functions.times import MINUTE, floor_time, seconds
-from tallyboard.sources.scratch import frozen
 from tallyboard.sources.tables import Location
 from tallyboard.streaming.activity import each_save_once
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
@@ -62,13 +61,7 @@ def keep_sessions(updates: DataFrame, report: LiveTable, run: Run) -> StreamingQ
     """
 
     def extend(saves: DataFrame, batch: int) -> None:
-        stored = report.read_before(batch)
-        if stored is None:
-            report.update(join_sessions(sessions_by_slot(saves)), batch, keys=["updatedby"])
-            return
-        with frozen(sessions_by_slot(saves)) as arrived:
-            theirs = stored.join(arrived.select("updatedby").distinct(), "updatedby", "semi")
-            report.update(join_sessions(arrived.union(theirs)), batch, keys=["updatedby"])
+        report.fold(sessions_by_slot(saves), batch, ["updatedby"], join_sessions)
 
     return run.start(each_save_once(updates.where(F.isnotnull("updatedby")), "updatedby"), extend)
 

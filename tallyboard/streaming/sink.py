@@ -6,7 +6,7 @@ batch replaces its folder, which makes every job exactly-once.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyboard.sources import files
+from tallyboard.sources.scratch import frozen
 
 # A table with keys is written out whole after this many batches, which bounds the work of a read.
 SNAPSHOT_EVERY = 16
@@ -53,19 +54,35 @@ class LiveTable:
         if len(_since_snapshot(self._complete_folders())) > SNAPSHOT_EVERY:
             self._write(self.read(), _SNAPSHOT, batch, keys)
 
+    def fold(
+        self,
+        rows: DataFrame,
+        batch: int,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Update the keys of a batch to ``combine`` of its rows and those stored under them.
+
+        A replayed batch starts again from what was stored before it, so nothing counts twice.
+        """
+        earlier = [folder for folder in self._complete_folders() if folder.batch < batch]
+        if not earlier:
+            self.update(combine(rows), batch, keys)
+            return
+        with frozen(rows) as arrived:
+            touched = arrived.select(F.struct(*keys).alias("_key")).distinct()
+            stored = self._load(earlier).join(touched, F.struct(*keys) == F.col("_key"), "semi")
+            self.update(combine(arrived.unionByName(stored)), batch, keys)
+
     def read(self) -> DataFrame:
         """The rows as of the last complete batch."""
         folders = self._complete_folders()
         if not folders:
             raise ValueError(f"no batch has been written to {self.path} yet")
-        return self._combine(_since_snapshot(folders))
-
-    def read_before(self, batch: int) -> DataFrame | None:
-        """The rows that ``batch`` starts from, also when it is replayed; none for the first."""
-        earlier = [folder for folder in self._complete_folders() if folder.batch < batch]
-        return self._combine(_since_snapshot(earlier)) if earlier else None
+        return self._load(folders)
 
-    def _combine(self, paths: list[str]) -> DataFrame:
+    def _load(self, folders: list[_Folder]) -> DataFrame:
+        paths = _since_snapshot(folders)
         stored = self.spark.read.parquet(paths[-1]).schema
         keys = [column.name for column in stored if column.metadata[_IS_KEY]]
         unmarked = StructType([StructField(column.name, column.dataType) for column in stored])

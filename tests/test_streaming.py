@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard import ParquetTable, catalog, open_table, read_table
 from tallyboard.jobs.load import accepted, check_entries, rejected
@@ -54,9 +55,11 @@ class Feed:
     def plain(self, name: str) -> ParquetTable:
         return ParquetTable(self.spark, str(self.home / name))
 
-    def catch_up(self, job: Callable, *targets, run_type: type[Run] = Run) -> None:
+    def catch_up(self, job: Callable, *targets, run_type: type[Run] = Run) -> StreamingQuery:
         stream = self.plain("arrivals").read_stream(files_per_batch=1)
-        job(stream, *targets, run_type(str(self.home / "checkpoint"))).awaitTermination()
+        query = job(stream, *targets, run_type(str(self.home / "checkpoint")))
+        query.awaitTermination()
+        return query
 
     def send(self, *saves: dict) -> None:
         write_file(self.home / "arrivals" / f"{saves[0]['update_id']}.parquet", SAVE_COLUMNS, saves)
@@ -130,6 +133,14 @@ def test_loading_survives_a_stop_and_leaves_plain_parquet(feed, spark):
     assert_rows(quarantine.read(), rejected(checked))
 
 
+def test_a_flood_of_copies_is_collapsed_before_it_reaches_the_state_on_disk(feed):
+    feed.send(*[save(1, "a", "2023-10-01T12:30")] * 1000)
+    query = feed.catch_up(activity.keep_hourly_effort, feed.live("report"))
+    assert_rows(feed.live("report").read().select("status_count"), [(1,)])
+    (state,) = query.lastProgress["stateOperators"]
+    assert 0 < state["customMetrics"]["rocksdbGetCount"] < 10
+
+
 def test_an_item_stalls_by_the_saves_of_others_and_recovers_by_its_own(feed):
     def stalled_after(*saves: dict) -> DataFrame:
         feed.send(*saves)
