@@ -46,7 +46,7 @@ JOBS = (
 
 
 def reports() -> dict[str, Report]:
-    """Every public function whose first arguments are ``(spark, location)``, by name."""
+    """Every public function that makes a DataFrame from just ``(spark, location)``, by name."""
     found = {}
     for package in (plans, models, jobs, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
@@ -67,10 +67,10 @@ def _reports_in(module: ModuleType) -> dict[str, Report]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
-        and _required_arguments(function) == ["spark", "location"]
+        and _is_report(inspect.signature(function))
     }
 
 
-def _required_arguments(function: Callable) -> list[str]:
-    parameters = inspect.signature(function).parameters.values()
-    return [each.name for each in parameters if each.default is each.empty]
+def _is_report(signature: inspect.Signature) -> bool:
+    required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+    return required == ["spark", "location"] and signature.return_annotation is DataFrame

@@ -7,10 +7,10 @@ changes nothing; see ``rewrite`` of the Parquet and database tables.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.operators.joins import join_keys, with_key
+from tallyboard.operators.joins import join_keys
 from tallyboard.operators.latest import latest
 from tallyboard.operators.merge import merge_distinct, unseen_rows
-from tallyboard.sources.scratch import working_copy
+from tallyboard.sources.scratch import materialize, working_copy
 from tallyboard.sources.tables import Location, Table, open_table, read_table, require_existing
 from tallyboard.workitem import SAVE_ORDER, UPDATES
 
@@ -77,7 +77,7 @@ def apply_newest_saves(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """
     shared = [name for name in stored.columns if name in updates.columns]
     carried = [name for name in shared if name not in ("id", *SAVE_ORDER)]
-    newest = latest(with_key(updates, ["id"]), ["id"], SAVE_ORDER, carried).select(*shared)
+    newest = materialize(latest(updates, ["id"], SAVE_ORDER, carried).select(*shared), "newest")
 
     saved, kept = F.col("save.updateddate"), F.col("updateddate")
     is_stale = (kept < saved) | (kept.isNull() & saved.isNotNull())
@@ -86,7 +86,7 @@ def apply_newest_saves(stored: DataFrame, updates: DataFrame) -> DataFrame:
     }
     saves = newest.select("id", F.struct(*UPSERTED).alias("save"))
     # A left and an anti join, since Spark cannot split a hot key in a full outer join.
-    known = join_keys(stored, saves, ["id"], "left")
+    known = join_keys(stored, saves, ["id"], "left", salted=True)
     unknown = newest.join(stored.select("id").distinct(), "id", "anti")
     return known.withColumns(refreshed).drop("save").unionByName(unknown, allowMissingColumns=True)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import sum_or_zero
+from tallyboard.operators.skew import find_hot_keys
 
 CLASH_SUFFIX = "_right"
 
@@ -46,8 +47,9 @@ def join_keys(
     how: str = "inner",
     right_keys: Sequence[str] | None = None,
     keep_right_keys: bool = False,
+    salted: bool = False,
 ) -> DataFrame:
-    """Join on equal keys in a way that lets Spark split a hot key over many tasks.
+    """Join on equal keys in a way that splits a hot key over many tasks.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The result has the left columns, then the
     right ones without their keys; clashing names get the suffix ``_right``.
@@ -56,6 +58,9 @@ def join_keys(
     and nothing later relies on that shuffle. A neighbouring aggregate or join on the same key rules
     this out. Here the keys are packed into a column that exists for this join alone, so the join
     always has shuffles of its own. Spark still broadcasts a side that it measures to be small.
+
+    Spark measures partitions after compression, and so overlooks a flood of equal rows. If the left
+    side may hold one, set ``salted``: its hot keys are then found by a sample and spread outright.
     """
     right_keys = right_keys or keys
     common = left.select(*keys).union(right.select(*right_keys)).schema
@@ -70,16 +75,51 @@ def join_keys(
         *(F.col(old).alias(new) for old, new in names.items()),
     )
     left = left.withColumn("_left_key", F.struct(*keys).cast(common))
+    if salted:
+        left, right = _salt_hot_keys(left, right)
     joined = left.join(right, F.col("_left_key") == F.col("_right_key"), how)
     return joined.drop("_left_key", "_right_key")
 
 
-def join_chain(first: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Inner-join the tables one after another, dropping each step's right key."""
-    chain = first
+def _salt_hot_keys(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each left row of a hot key one of several salts, and each right row of it all."""
+    left_key, right_key = F.col("_left_key"), F.col("_right_key")
+    hot = find_hot_keys(left, left_key)
+    if hot is None:
+        return left, right
+    # Unlike a random number, the partition that a row is read in is the same if a task is redone.
+    salt = F.when(hot.include(left_key), F.spark_partition_id() % hot.parts).otherwise(0)
+    salts = F.sequence(F.lit(0), F.when(hot.include(right_key), hot.parts - 1).otherwise(0))
+    copies = right.withColumn("_salt", F.explode(salts))
+    copies = copies.withColumn("_right_key", F.struct(right_key, "_salt")).drop("_salt")
+    return left.withColumn("_left_key", F.struct(left_key, salt)), _by_measured_size(copies)
+
+
+def join_chain(first: DataFrame, steps: Sequence[Step], largest: str | None = None) -> DataFrame:
+    """Inner-join the tables one after another, dropping each step's right key.
+
+    The step named ``largest`` is put off for as long as no other needs its columns. That leaves the
+    result the same, but its table is shuffled once rather than again for every later step.
+    """
+    chain, names, put_off = first, first.columns, None
     for step in steps:
-        chain = join_keys(chain, step.table, [step.left_key], right_keys=[step.right_key])
-    return chain
+        added = _unclashed(names, step.table.drop(step.right_key).columns)
+        names = [*names, *added.values()]
+        table = step.table.withColumnsRenamed({step.right_key: "_key", **added})
+        if step.left_key not in chain.columns and put_off:
+            chain, put_off = _join_largest(chain, put_off), None
+        if step.name == largest and not put_off:
+            put_off = Step(step.name, table, step.left_key, "_key")
+        else:
+            chain = join_keys(chain, table, [step.left_key], right_keys=["_key"])
+    return (_join_largest(chain, put_off) if put_off else chain).select(*names)
+
+
+def _join_largest(chain: DataFrame, step: Step) -> DataFrame:
+    _, table, chain_key, key = step
+    return join_keys(
+        table, chain, [key], right_keys=[chain_key], keep_right_keys=True, salted=True
+    ).drop(key)
 
 
 def audit_chain(first: DataFrame, steps: Sequence[Step]) -> DataFrame:
@@ -140,8 +180,7 @@ def join_up_to(left: DataFrame, right: DataFrame, value: str, limit: str) -> Dat
 
     banded = left.withColumn("_band", band_of(value))
     offered = right.withColumn("_offered", F.explode(F.sequence(F.lit(0), band_of(limit))))
-    # Spark's size estimate overlooks the copies, so the choice of join is made from a measurement.
-    offered = offered.hint("broadcast" if is_small(offered) else "merge")
+    offered = _by_measured_size(offered)
     within_limit = F.col(value) <= F.col(_unclashed(left.columns, right.columns)[limit])
     joined = join_on(banded, offered, (F.col("_band") == F.col("_offered")) & within_limit)
     return joined.drop("_band", "_offered")
@@ -156,7 +195,7 @@ def enrich_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if is_small(table):
         return stream.join(F.broadcast(table), key, "left")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = stream.withColumn("_salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
     return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
@@ -166,6 +205,11 @@ def is_small(table: DataFrame) -> bool:
     return table.agg(sum_or_zero(F.octet_length(row_text))).first()[0] <= BROADCAST_BYTES
 
 
+def _by_measured_size(copies: DataFrame) -> DataFrame:
+    """Choose how exploded rows are joined, since Spark's size estimate overlooks the explosion."""
+    return copies.hint("broadcast" if is_small(copies) else "merge")
+
+
 def with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which none of the ``keys`` is null.
 

@@ -13,23 +13,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyboard.operators.skew import find_hot_keys
 from tallyboard.sources.scratch import materialize
 
-# One row in this many is sampled to find the large groups. The sample has no bearing on any result.
-SAMPLE_EVERY = 4096
-
-# A group is large if it holds more than one core's share of the table. One with fewer sampled rows
-# than the first of these never is, and one with as many as the second always is.
-NEVER_LARGE_BELOW = 4
-ALWAYS_LARGE_FROM = 250
-
-# These bound the chunks' summaries, which are broadcast. A group that is not among the largest so
-# many holds under 0.025% of the table, and gets the plain window.
-MOST_LARGE_GROUPS = 4096
-MOST_CHUNKS = 65_536
-
-CHUNKS_PER_CORE = 4
-
 Aggregate = Callable[[Column], Column]
 
 
@@ -114,6 +100,7 @@ class Sequences:
         renamed = {key: f"_summary_{key}" for key in chunk}
         same_chunk = [F.col(key).eqNullSafe(F.col(new)) for key, new in renamed.items()]
         summaries = materialize(summaries.withColumnsRenamed(renamed), "chunks")
+        # There are at most skew.MOST_PARTS + skew.MOST_HOT_KEYS summaries.
         joined = self.table.join(F.broadcast(summaries), same_chunk, "left")
         completed = joined.withColumn(name, complete(F.col("_carried")))
         return replace(self, table=completed.drop("_carried", *renamed.values()))
@@ -130,25 +117,13 @@ def in_sequence(
     Rows that tie in the order must be copies, which ``derive`` must begin by dropping. It must keep
     groups apart, since it is applied once to the ordinary groups and once to any large ones.
     """
-    group = F.xxhash64(*keys)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    large = _large_groups(rows.select(group.alias("group")), cores)
-    if not large:
+    key = F.struct(*keys)
+    hot = find_hot_keys(rows, key)
+    if hot is None:
         return derive(Sequences(rows, keys, order))
 
-    is_large, sampled = group.isin(list(large)), sum(large.values())
-    chunks = min(max(CHUNKS_PER_CORE * cores, sampled // ALWAYS_LARGE_FROM), sampled, MOST_CHUNKS)
     # No cut can divide copies, so they are collapsed first. Writing the chunks fixes the cuts.
-    ranged = rows.where(is_large).distinct().repartitionByRange(chunks, *keys, *order)
+    ranged = rows.where(hot.include(key)).distinct().repartitionByRange(hot.parts, *keys, *order)
     chunked = materialize(ranged.withColumn("_chunk", F.spark_partition_id()), "large_groups")
-    ordinary = derive(Sequences(rows.where(~is_large), keys, order))
+    ordinary = derive(Sequences(rows.where(~hot.include(key)), keys, order))
     return ordinary.unionByName(derive(Sequences(chunked, keys, order, is_cut=True)))
-
-
-def _large_groups(groups: DataFrame, cores: int) -> dict[int, int]:
-    """The large ones among the values of ``group``, each with its number of sampled rows."""
-    counted = groups.sample(1 / SAMPLE_EVERY, seed=0).rollup("group").count()
-    sampled = dict(counted.orderBy(F.desc("count")).take(MOST_LARGE_GROUPS + 1))
-    fair_share = sampled.pop(None, 0) / cores
-    threshold = max(NEVER_LARGE_BELOW, min(fair_share, ALWAYS_LARGE_FROM))
-    return {group: count for group, count in sampled.items() if count >= threshold}

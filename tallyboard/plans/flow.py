@@ -28,7 +28,7 @@ def work_spans(updates: DataFrame) -> DataFrame:
     item = ["projectid", "id"]
     under_way = updates.where(is_in_progress())
     starts = under_way.groupBy(*item).agg(F.min("updateddate").alias("started"))
-    done = updates.where(is_done()).select(*item, "updateddate")
+    done = updates.where(is_done()).select(*item, "updateddate").distinct()
     return (
         join_keys(done, starts, item)
         .where(F.col("updateddate") >= F.col("started"))

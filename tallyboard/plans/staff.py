@@ -52,9 +52,14 @@ def manager_output_chain(
     location: Location,
     first: str = "managers",
     links: Sequence[Link] = OUTPUT_CHAIN,
+    largest: str | None = "employee_output",
 ) -> DataFrame:
-    """A list of tables joined step by step; by default managers, output, ranks and rank titles."""
-    return join_chain(read_table(spark, location, first), _steps(spark, location, links))
+    """A list of tables joined step by step; by default managers, output, ranks and rank titles.
+
+    Each link names a table, the key in the chain so far and the table's own key. Naming the
+    ``largest`` table saves work and does not change the result.
+    """
+    return join_chain(read_table(spark, location, first), _steps(spark, location, links), largest)
 
 
 def join_chain_audit(

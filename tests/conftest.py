@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard import Database, Table, open_table
-from tallyboard.operators import sequences
+from tallyboard.operators import skew
 from tallyboard.sources.scratch import remove_scratch
 from tests.awkward import write_tables
 
@@ -53,10 +53,10 @@ def empty(spark, tmp_path_factory) -> Path:
 
 
 @pytest.fixture
-def short_chunks(monkeypatch):
+def small_tasks(monkeypatch):
     """Let a few dozen rows count as a group that is too large for one task."""
-    monkeypatch.setattr(sequences, "SAMPLE_EVERY", 3)
-    monkeypatch.setattr(sequences, "ALWAYS_LARGE_FROM", 8)
+    monkeypatch.setattr(skew, "SAMPLE_EVERY", 3)
+    monkeypatch.setattr(skew, "ALWAYS_HOT_FROM", 8)
 
 
 @pytest.fixture

@@ -38,7 +38,7 @@ def test_any_condition_sees_clashing_columns_by_their_suffix(spark):
 
 
 @pytest.mark.parametrize("seed", range(2))
-def test_a_chain_and_its_audit_match_nested_loops(spark, seed):
+def test_a_chain_and_its_audit_match_nested_loops(spark, small_tasks, seed):
     first, *added = (draw_pairs(10 * seed + n, 12) for n in range(4))
     # Each step names the place of its left key in the chain so far: a, then c, then b.
     links = list(zip(added, "cde", (0, 2, 1)))
@@ -55,7 +55,8 @@ def test_a_chain_and_its_audit_match_nested_loops(spark, seed):
         chain = [(*row, value) for row, values in zip(chain, found) for value in values]
 
     start = table(spark, "a long, b long", first)
-    assert_rows(joins.join_chain(start, steps), chain)
+    for largest in (None, *"cde"):
+        assert_rows(joins.join_chain(start, steps, largest), chain)
     assert_rows(joins.audit_chain(start, steps), lines)
 
 
@@ -82,3 +83,17 @@ def test_a_hot_key_is_split_even_beside_an_aggregate_on_it(spark):
     with settings(spark, small_scale):
         joined = joins.join_keys(rows, rows.groupBy("key").count(), ["key"])
         assert "skew=true" in executed_plan(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_flood_of_equal_rows_is_spread_by_salting(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(200_000, numPartitions=16).select(key)
+    labels = spark.range(300_000).select((F.col("id") % 150_000).cast("int").alias("key"), "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.join_keys(rows, labels, ["key"], how, salted=True)
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    plain = rows.join(labels, "key", how)
+    assert sum(per_task) == plain.count() and joined.exceptAll(plain).isEmpty()
+    assert max(per_task) < 0.3 * sum(per_task)

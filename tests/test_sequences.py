@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.operators import sequences
+from tallyboard.operators import skew
 from tallyboard.operators.ordered import as_of, count_overlaps, describe_exactly
 from tallyboard.operators.sequences import in_sequence
 from tests.helpers import assert_rows, executed_plan, table
@@ -21,9 +21,9 @@ def draw_rows(count: int, spread: int, seed: int = 0) -> list[tuple]:
     return [(dice.choice(KEYS), n, dice.randrange(spread)) for n in range(count)]
 
 
-@pytest.mark.parametrize("most_large", [sequences.MOST_LARGE_GROUPS, 1])
-def test_cut_groups_give_what_a_plain_window_would(spark, short_chunks, monkeypatch, most_large):
-    monkeypatch.setattr(sequences, "MOST_LARGE_GROUPS", most_large)
+@pytest.mark.parametrize("most_large", [skew.MOST_HOT_KEYS, 1])
+def test_cut_groups_give_what_a_plain_window_would(spark, small_tasks, monkeypatch, most_large):
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", most_large)
     rows = draw_rows(400, 1000)
     expected = []
     for key in set(KEYS):
@@ -68,7 +68,7 @@ def test_ordinary_groups_take_a_single_shuffle(spark):
     assert executed_plan(in_sequence(rows, ["key"], ["id"], derive)).count("Exchange") == 1
 
 
-def test_as_of_finds_the_last_event_at_or_before_each_moment(spark, short_chunks):
+def test_as_of_finds_the_last_event_at_or_before_each_moment(spark, small_tasks):
     events = [*draw_rows(300, 40), ("hot", 999, None)]
     asked = [(key, time) for key, _, time in draw_rows(150, 40, seed=1)] + [("z", 1), ("a", None)]
     expected = []
@@ -81,7 +81,7 @@ def test_as_of_finds_the_last_event_at_or_before_each_moment(spark, short_chunks
     assert_rows(as_of(moments, happened, ["key"], "due", ["time", "n"]), expected)
 
 
-def test_overlaps_are_counted_as_if_every_pair_were_compared(spark, short_chunks):
+def test_overlaps_are_counted_as_if_every_pair_were_compared(spark, small_tasks):
     spans = [(key, n, start, start + n % 4) for key, n, start in draw_rows(200, 30)]
     expected = [
         (key, n, start, end, sum(k == key and s <= end and start <= e for k, _, s, e in spans) - 1)
@@ -91,7 +91,7 @@ def test_overlaps_are_counted_as_if_every_pair_were_compared(spark, short_chunks
     assert_rows(count_overlaps(rows, ["key"], "n", "start", "end", "others"), expected)
 
 
-def test_quantiles_equal_those_of_the_sorted_values(spark, short_chunks):
+def test_quantiles_equal_those_of_the_sorted_values(spark, small_tasks):
     rows = [(key, value / 4) for key, _, value in draw_rows(500, 150)] + [("lone", 2.0)]
     shares = {"least": 0.0, "median": 0.5, "p90": 0.9, "greatest": 1.0}
     expected = []

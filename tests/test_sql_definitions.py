@@ -31,7 +31,7 @@ def test_on_sample_tables(spark, samples, report):
 
 
 @each_report
-def test_on_awkward_tables(spark, awkward, short_chunks, report):
+def test_on_awkward_tables(spark, awkward, small_tasks, report):
     with settings(spark, OTHER_SETTINGS):
         assert_matches_sql(report(spark, awkward), catalog.sql_definition(report), awkward)
 
