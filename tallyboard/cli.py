@@ -65,6 +65,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _table(spark, options, options.output).write(result, options.output_mode)
         else:
             result.show()
+    except ValueError as refusal:
+        raise SystemExit(f"tallyboard: {refusal}") from refusal
     finally:
         remove_scratch()
 
@@ -152,7 +154,7 @@ def _table(spark: SparkSession, options: argparse.Namespace, name: str) -> Table
 
 def _database(options: argparse.Namespace) -> Database:
     if not options.db_url:
-        raise SystemExit(f"tallyboard: a name that starts with {IN_DATABASE} needs --db-url")
+        raise ValueError(f"a name that starts with {IN_DATABASE} needs --db-url")
     return Database(
         options.db_url,
         options.db_user,

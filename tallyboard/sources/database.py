@@ -5,6 +5,7 @@ behind, and a task that is run twice stores its rows twice. Every write here the
 staging table first, is counted, and is then moved into place by the database in one transaction.
 """
 
+import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
@@ -159,8 +160,16 @@ class DatabaseTable:
         options = {"url": self.database.url, **self.database.properties()}
         if any(_SECRET.search(text) for text in (self.database.url, *options)):
             raise ValueError("a permanent catalog entry would store the password")
+        self._drop_catalog_entry(catalog_name)
         self.spark.catalog.createTable(catalog_name, source="jdbc", dbtable=self.name, **options)
 
+    def _drop_catalog_entry(self, name: str) -> None:
+        """Free a name that points to a database table. Any other kind of table keeps its name."""
+        if self.spark.catalog.tableExists(name):
+            (about,) = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?) AS JSON", [name]).first()
+            if json.loads(about).get("provider") == "jdbc":
+                self.spark.sql("DROP TABLE IDENTIFIER(?)", [name])
+
     def _open(self) -> DataFrame:
         whole = self._scan(self.name)
         split = self.split or Split(whole.columns[0])

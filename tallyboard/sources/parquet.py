@@ -67,16 +67,20 @@ class ParquetTable:
     def write(self, rows: DataFrame, mode: str) -> None:
         """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``.
 
-        Appended rows are matched to the table's columns by name and take its types.
+        Appended rows are matched to the table's columns by name and take its types. An overwrite
+        that fails leaves the old rows, as :meth:`rewrite` does.
         """
         self._finish_stopped_rewrite()
-        if mode == "append" and self.exists():
-            rows = align(rows, self.read().schema, by_name=True)
-        if mode == "append" and files.is_file(self.spark, self.path):
+        if mode not in ("overwrite", "append") or not self.exists():
+            self._writer(rows).mode(mode).parquet(self.path)
+        elif mode == "overwrite":
+            self._replace(rows)
+        elif files.is_file(self.spark, self.path):
             # A single file cannot take more rows, so it is turned into a folder.
-            self.rewrite(lambda existing: existing.union(rows))
+            self.rewrite(lambda old: old.union(align(rows, old.schema, by_name=True)))
         else:
-            self._writer(rows).mode(mode).parquet(self.path)
+            aligned = align(rows, self.read().schema, by_name=True)
+            self._writer(aligned).mode("append").parquet(self.path)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change(rows)``, losing none if the job stops at any point.
@@ -86,16 +90,7 @@ class ParquetTable:
         folder is renamed, so this holds on object stores too.
         """
         self._finish_stopped_rewrite()
-        changed = change(self.read())
-        staging = files.OwnFolder(self.spark, self._staging_prefix)
-        try:
-            changed.write.mode("append").parquet(staging.path)
-        except Exception:
-            staging.remove()
-            raise
-        files.touch(self.spark, f"{staging.path}/{_READY}")
-        self._publish(staging.path)
-        staging.remove(first=_READY)
+        self._replace(change(self.read()))
 
     def partitioned(self, column: str, schema: StructType) -> "ParquetTable":
         """This table with a folder per value of ``column``, read with the types of ``schema``."""
@@ -135,6 +130,17 @@ class ParquetTable:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
+    def _replace(self, rows: DataFrame) -> None:
+        staging = files.OwnFolder(self.spark, self._staging_prefix)
+        try:
+            rows.write.mode("append").parquet(staging.path)
+        except Exception:
+            staging.remove()
+            raise
+        files.touch(self.spark, f"{staging.path}/{_READY}")
+        self._publish(staging.path, rows.schema)
+        staging.remove(first=_READY)
+
     def _unpublished(self) -> str | None:
         """The complete staged copy that a stopped rewrite left, if there is one."""
         for marker in files.matching(self.spark, f"{self._staging_prefix}-*/{_READY}"):
@@ -143,8 +149,9 @@ class ParquetTable:
                 return folder
         return None
 
-    def _publish(self, staged: str) -> None:
-        self._writer(self._load(staged)).mode("overwrite").parquet(self.path)
+    def _publish(self, staged: str, schema: StructType | None = None) -> None:
+        rows = replace(self, schema=schema)._load(staged)
+        self._writer(rows).mode("overwrite").parquet(self.path)
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
 
     def _finish_stopped_rewrite(self) -> None:

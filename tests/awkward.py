@@ -40,7 +40,7 @@ NAMES = ["", "ann", "Ann", "ann ", "bo", "é", "é", "Ｚ", "\U0001f600"]
 TEXTS = [None, *NAMES, 'a "b"\\\t\n/', "null", "x" * 40_000]
 ITEMS = [*["28"] * 20, "028", "28 ", *NAMES, *map(str, range(30, 60))]
 STAGES = [None, "", "Done", "Done", "Done", "done", "Done ", "Doing", "To-Do"]
-STATUSES = [None, "", "In-Progress", "In-Progress", "In-Progress", "In‑Progress", "Open"]
+STATUSES = [None, "", "In-Progress", "In-Progress", "In-Progress", "In\u2011Progress", "Open"]
 AMOUNTS = [*[None, 0.0, -0.0, 0.25, 0.5, 3.0, 8.0, -1.0, 9999.0] * 9, float("nan"), float("inf")]
 NUMBERS = [None, -1, 0, 7, 7, 7, 7, *range(1, 12), 2**62, 2**62 + 1]
 ZONES = ["Australia/Sydney", "Asia/Kathmandu", "Mars/Olympus", "+05:00", "EST", None]

@@ -5,6 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -106,6 +107,19 @@ def test_a_table_is_registered_only_on_request(spark, database, permanent):
     target.register(name, permanent)
     assert_rows(spark.table(name), [(1, "a")])
 
+    target.write(table(spark, "done boolean", [(True,)]), "overwrite")
+    target.register(name, permanent)
+    assert_rows(spark.table(name), [(True,)])
+
+
+def test_registering_never_drops_a_table_that_holds_its_own_rows(spark, database):
+    spark.range(3).write.saveAsTable("taken")
+    target = database.table(spark, "items")
+    target.write(table(spark, PAIR), "error")
+    with pytest.raises(AnalysisException, match="already exists"):
+        target.register("taken", permanent=True)
+    assert spark.table("taken").count() == 3
+
 
 def test_the_password_is_never_shown_or_stored(spark, database, caplog):
     secured = replace(database, user="app", password=PASSWORD, max_attempts=2)

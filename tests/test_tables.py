@@ -29,6 +29,14 @@ def test_the_four_write_modes(spark, stored):
     assert target.read().dtypes == [("done", "boolean")] and target.read().isEmpty()
 
 
+def test_a_failed_overwrite_leaves_the_old_rows(spark, stored):
+    target = stored("report", table(spark, PAIR, [(1, "a")]))
+    failing = spark.range(2).where("assert_true(id < 1, 'stopped by the test') IS NULL")
+    with pytest.raises(Exception, match="stopped by the test"):
+        target.write(failing, "overwrite")
+    assert_rows(target.read(), [(1, "a")])
+
+
 def test_appending_to_a_single_file_keeps_its_rows_and_maps(spark, tmp_path):
     path = write_file(tmp_path / "t.parquet", "fields map<string, string>", [({"a": "1"},)])
     target = ParquetTable(spark, path)
