@@ -12,7 +12,7 @@ from tallyboard import jobs, models, plans, streaming
 from tallyboard.jobs import incremental, load, merge, publish
 from tallyboard.plans import estimates, extracts
 from tallyboard.plans.activity import query_tables
-from tallyboard.streaming import activity, ingest, items, sessions
+from tallyboard.streaming import activity, ingest, items, sessions, sink
 
 Report = Callable[..., DataFrame]
 
@@ -42,6 +42,7 @@ JOBS = (
     items.keep_dashboard,
     items.keep_stalled_items,
     sessions.keep_sessions,
+    sink.read_live_table,
 )
 
 

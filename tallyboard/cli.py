@@ -13,11 +13,12 @@ from datetime import timedelta
 from types import UnionType
 from typing import get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard import catalog
-from tallyboard.sources.database import Database
+from tallyboard.sources.database import WRITE_MODES, Database
 from tallyboard.sources.parquet import ParquetTable
 from tallyboard.sources.scratch import remove_scratch
 from tallyboard.sources.splits import Split
@@ -65,7 +66,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             _table(spark, options, options.output).write(result, options.output_mode)
         else:
             result.show()
-    except ValueError as refusal:
+    except (ValueError, AnalysisException) as refusal:
         raise SystemExit(f"tallyboard: {refusal}") from refusal
     finally:
         remove_scratch()
@@ -96,7 +97,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
     else:
         result = parser.add_argument_group("result")
         result.add_argument("--output", help=_HELP[Table])
-        result.add_argument("--output-mode", default="error", help="overwrite, append or ignore")
+        result.add_argument("--output-mode", choices=WRITE_MODES, default="error")
 
     database = parser.add_argument_group("database", f"The password is in ${PASSWORD_VARIABLE}.")
     database.add_argument("--db-url", help="the JDBC address")

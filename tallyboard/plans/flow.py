@@ -79,8 +79,8 @@ def daily_boards(updates: DataFrame, first_day: Day, last_day: Day) -> DataFrame
     """Items and story points per project and stage at the end of each day of a range.
 
     Each item's last save of a day holds until its next such day. Items that share a project, stage
-    and span of days are added up before the span is spread over its days, so no row is ever made
-    per item and day.
+    and span of days are added up, and the spans are spread over their days only after the last
+    shuffle. So no row is ever made per item and day.
     """
     period = Slice.days(first_day, last_day)
     first, last = F.lit(period.start.date()), F.lit(period.end.date())
@@ -94,6 +94,7 @@ def daily_boards(updates: DataFrame, first_day: Day, last_day: Day) -> DataFrame
         .where(F.col("since") <= F.col("until"))
         .groupBy("projectid", "stage", "since", "until")
         .agg(F.count("*").alias("items"), sum_or_zero("story_point").alias("points"))
+        .repartition("projectid", "stage")
         .withColumn("report_day", F.explode(F.sequence("since", "until")))
         .groupBy("report_day", "projectid", "stage")
         .agg(F.sum("items").alias("item_count"), F.sum("points").alias("story_points"))

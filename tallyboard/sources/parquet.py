@@ -15,6 +15,9 @@ from tallyboard.sources import files
 
 log = logging.getLogger(__name__)
 
+# A backlog is streamed in batches of about this size, so that a stop costs little work.
+BATCH_BYTES_PER_CORE = 2**29
+
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -56,6 +59,9 @@ class ParquetTable:
         reader = self.spark.readStream.schema(self.schema or self.read().schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            cores = self.spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", cores * BATCH_BYTES_PER_CORE)
         # By default, a file that turns up with a modification time over a week old is skipped.
         reader = reader.option("maxFileAge", "36500d")
         if not files.is_file(self.spark, self.path):

@@ -87,7 +87,11 @@ def stream_rolling_hour_effort(spark: SparkSession, location: Location) -> DataF
 def keep_plan_counts(
     updates: DataFrame, tenants: Table, report: LiveTable, run: Run
 ) -> StreamingQuery:
-    """Keep the rows per plan, status and day current. An unknown tenant's plan is null."""
+    """Keep the rows per plan, status and day current. An unknown tenant's plan is null.
+
+    Tenants in a database are looked up anew for each batch. If they are in Parquet, restart the job
+    after changing them.
+    """
     plans = tenants.read().select("tenantid", "plan_name")
     dated = updates.where(F.isnotnull("updateddate")).select("tenantid", "status", "updateddate")
     keys = ["plan_name", "status", "date_column"]

@@ -108,6 +108,11 @@ class LiveTable:
         return sorted(_Folder(int(match[3]), match[2], match[1]) for match in found if match)
 
 
+def read_live_table(table: LiveTable) -> DataFrame:
+    """The current rows of a table that a streaming job keeps."""
+    return table.read()
+
+
 def _since_snapshot(folders: list[_Folder]) -> list[str]:
     """The paths of the newest snapshot, if there is one, and of all later folders."""
     start = max((n for n, folder in enumerate(folders) if folder.kind == _SNAPSHOT), default=0)
