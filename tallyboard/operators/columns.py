@@ -1,6 +1,6 @@
 """Reshaping a table's columns to suit where it is going."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,8 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tallyboard.functions.maps import is_nested, storable
 
+CLASH_SUFFIX = "_right"
+
 
 def column(name: str) -> Column:
     """The column with exactly this name, which may hold dots or other odd characters."""
@@ -29,6 +31,21 @@ def nested_as_json(rows: DataFrame) -> DataFrame:
     return convert_nested(rows, storable)
 
 
+def unclashed(taken: Sequence[str], names: Sequence[str]) -> dict[str, str]:
+    """Map each name to itself, or to a suffixed form if it is taken in any case of letters."""
+    clashing = {name.lower() for name in taken}
+    used = clashing | {name.lower() for name in names}
+    renamed = {}
+    for name in names:
+        new = name
+        if name.lower() in clashing:
+            while new.lower() in used:
+                new += CLASH_SUFFIX
+            used.add(new.lower())
+        renamed[name] = new
+    return renamed
+
+
 def align(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
     """Give ``rows`` the column names and types of ``schema``, matched by position or by name.
 

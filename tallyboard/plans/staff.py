@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import sum_or_zero
 from tallyboard.functions.parsing import strict_date
-from tallyboard.operators.joins import Step, audit_chain, join_chain, join_keys, join_on, join_up_to
+from tallyboard.operators.chains import Step, audit_chain, join_chain
+from tallyboard.operators.joins import join_keys, join_on, join_up_to
 from tallyboard.sources.tables import Location, read_table, read_tables
 
 # A step of a join chain by name: the table to add, the key in the chain so far and the table's key.

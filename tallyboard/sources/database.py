@@ -31,7 +31,18 @@ ROWS_PER_TRIP = 10_000
 # How often a staging table is filled before giving up on getting each row into it exactly once.
 MAX_FILLS = 3
 
-# The SQL states for an unknown table or schema: PostgreSQL, Derby (two), and MySQL and H2.
+_DIALECT_OPTIONS = {
+    "postgresql": {
+        "driver": "org.postgresql.Driver",
+        "reWriteBatchedInserts": "true",
+        # Lets uuid and jsonb columns take text.
+        "stringtype": "unspecified",
+    },
+    # Derby keeps Spark's text in a type that it cannot compare, so Spark filters instead.
+    "derby": {"pushDownPredicate": "false"},
+}
+
+# The SQL states for an unknown table or schema: PostgreSQL's, Derby's two, and the standard one.
 _UNKNOWN_TABLE = ("42P01", "42X05", "42Y07", "42S02")
 
 # Signs of a secret in an option's name or in an address.
@@ -68,9 +79,9 @@ class Database:
         return DatabaseTable(spark, self, name, split or self.splits.get(name))
 
     @property
-    def is_derby(self) -> bool:
-        """Whether this is Apache Derby, the embedded database that comes with Spark."""
-        return self.url.startswith("jdbc:derby:")
+    def dialect(self) -> str:
+        """The kind of database that the address names, such as ``postgresql`` or ``derby``."""
+        return self.url.removeprefix("jdbc:").partition(":")[0]
 
     def properties(self) -> dict[str, str]:
         """The options for Spark's JDBC reader and writer, apart from the address."""
@@ -81,10 +92,7 @@ class Database:
             "fetchsize": ROWS_PER_TRIP,
             "batchsize": ROWS_PER_TRIP,
             "preferTimestampNTZ": "true",
-            # Derby keeps Spark's text in a type that it cannot compare, so Spark filters instead.
-            "pushDownPredicate": "false" if self.is_derby else "true",
-            # Lets PostgreSQL take text for its uuid and jsonb columns.
-            "stringtype": "unspecified" if self.url.startswith("jdbc:postgresql:") else None,
+            **_DIALECT_OPTIONS.get(self.dialect, {}),
             **self.options,
         }
         return {key: str(value) for key, value in properties.items() if value is not None}
@@ -237,7 +245,7 @@ class DatabaseTable:
 
     def _rename_statement(self, staging: str) -> str:
         _, bare_name = _split_name(self.name)
-        if self.database.is_derby:
+        if self.database.dialect == "derby":
             return f"RENAME TABLE {staging} TO {bare_name}"
         return f"ALTER TABLE {staging} RENAME TO {bare_name}"
 
@@ -262,7 +270,7 @@ class DatabaseTable:
 
     def _connect(self) -> closing[JavaObject]:
         jvm = self.spark._jvm
-        if connector := self.database.options.get("driver"):
+        if connector := self.database.properties().get("driver"):
             # A class from a jar given with --jars is hidden from JDBC until Spark registers it.
             jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(connector)
         properties = jvm.java.util.Properties()

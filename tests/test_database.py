@@ -139,6 +139,12 @@ def test_an_unreachable_database_is_not_taken_for_an_absent_table(spark):
         Database("jdbc:derby:memory:never_made").table(spark, "items").exists()
 
 
+def test_a_missing_postgresql_connector_is_named(spark):
+    # No connection is tried, since the connector's jar does not come with Spark.
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: org.postgresql"):
+        Database("jdbc:postgresql://db.invalid/tracker").table(spark, "items").exists()
+
+
 def test_no_attempt_follows_a_success():
     read = Mock(side_effect=[OSError(), OSError(), "rows", OSError()])
     assert read_with_retry(read, max_attempts=5) == ("rows", 3)

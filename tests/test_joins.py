@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyboard.operators import joins
-from tallyboard.operators.joins import Step
+from tallyboard.operators.chains import Step, audit_chain, join_chain
 from tests.helpers import assert_rows, executed_plan, settings, table
 
 
@@ -56,8 +56,8 @@ def test_a_chain_and_its_audit_match_nested_loops(spark, small_tasks, seed):
 
     start = table(spark, "a long, b long", first)
     for largest in (None, *"cde"):
-        assert_rows(joins.join_chain(start, steps, largest), chain)
-    assert_rows(joins.audit_chain(start, steps), lines)
+        assert_rows(join_chain(start, steps, largest), chain)
+    assert_rows(audit_chain(start, steps), lines)
 
 
 @pytest.mark.parametrize(("limit", "method"), [(10**6, "BroadcastHashJoin"), (0, "SortMergeJoin")])
