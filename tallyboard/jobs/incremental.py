@@ -4,7 +4,7 @@ Each part, a run or a day, is a folder that is only ever replaced whole. Doing a
 therefore never doubles a row.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +82,13 @@ def incremental_extract(spark: SparkSession, location: Location) -> DataFrame:
     return extract_new_rows(updates, target, marks)
 
 
-def backfill_effort(source: Table, target: ParquetTable, day: Day | None = None) -> DataFrame:
+def backfill_effort(
+    source: Table, target: ParquetTable, day: Day | None = None, days_at_once: int | None = None
+) -> DataFrame:
     """Write the effort per clock hour and status into a folder per day.
 
-    Days that already have their folder are skipped, so a stopped backfill resumes. Given a ``day``,
+    Days that already have their folder are skipped, so a stopped backfill resumes. All missing days
+    share one scan, unless ``days_at_once`` limits how much work a stop can undo. Given a ``day``,
     that day alone is computed again and replaced.
     """
     period = None if day is None else Slice.day(day)
@@ -95,11 +98,25 @@ def backfill_effort(source: Table, target: ParquetTable, day: Day | None = None)
         one_day = _hourly_report(take_slice(updates, "updateddate", period))
         target.replace_partition(period.start.date(), _file_per_day(one_day))
     else:
-        missing = ~on_days("updateddate", target.partitions())
-        target.replace_partitions(_file_per_day(_hourly_report(updates.where(missing))))
+        missing = updates.where(~on_days("updateddate", target.partitions()))
+        for portion in _in_portions(missing, days_at_once):
+            target.replace_partitions(_file_per_day(_hourly_report(portion)))
     return target.read()
 
 
+def _in_portions(updates: DataFrame, days_at_once: int | None) -> list[DataFrame]:
+    if days_at_once is None:
+        return [updates]
+    days = _days_of(updates)
+    runs = [days[start : start + days_at_once] for start in range(0, len(days), days_at_once)]
+    return [updates.where(on_days("updateddate", run)) for run in runs] or [updates]
+
+
+def _days_of(updates: DataFrame) -> list[date]:
+    """The days on which the rows were saved, in order; the calendar bounds their number."""
+    return sorted(updates.agg(F.collect_set(F.col("updateddate").cast("date"))).first()[0])
+
+
 def _hourly_report(updates: DataFrame) -> DataFrame:
     return effort_by_hour(updates).select(day_label(F.col("hour_start")).alias("date_column"), "*")
 
@@ -138,9 +155,7 @@ def restate_daily_counts(
     target = target.partitioned("date_column", StructType.fromDDL(DAILY_COUNTS))
     require_existing(target)
     rows = take_slice(source.read(), "updateddate", period)
-    day = F.col("updateddate").cast("date")
-    # At most one value per day of the range.
-    (days,) = rows.where(F.col("loaded_at") >= at(since)).agg(F.collect_set(day)).first()
+    days = _days_of(rows.where(F.col("loaded_at") >= at(since)))
     touched = rows.where(on_days("updateddate", days))
     return _write_daily_counts(touched, target, moment, restated=True)
 

@@ -37,8 +37,8 @@ def code_features(training: DataFrame) -> list[Column]:
     counts = training.unpivot([], list(CODES), "code", "value").dropna().groupBy("code", "value")
     by_frequency = Window.partitionBy("code").orderBy(F.desc("count"), "value")
     ranked = counts.count().withColumn("place", F.row_number().over(by_frequency))
-    common = ranked.where(F.col("place") <= COMMON_CODES).select("code", "value").collect()
-    return [F.col(code) == value for code, value in sorted(common)]
+    common = ranked.where(F.col("place") <= COMMON_CODES).orderBy("code", "value")
+    return [F.col(row.code) == row.value for row in common.take(len(CODES) * COMMON_CODES)]
 
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:

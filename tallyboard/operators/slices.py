@@ -75,9 +75,10 @@ class Slice:
         moment = parse_moment(now)
         return cls(datetime.combine(moment, time.min), moment)
 
-    def holds(self, column: str) -> Column:
+    def holds(self, column: Column | str) -> Column:
         """Whether the timestamp in ``column`` lies in the slice; null if the timestamp is."""
-        return F.col(column).between(at(self.start), at(self.end))
+        moment = F.col(column) if isinstance(column, str) else column
+        return moment.between(at(self.start), at(self.end))
 
 
 class RowCounts(NamedTuple):
@@ -94,13 +95,13 @@ def current_moment(spark: SparkSession) -> datetime:
 
 def with_day_and_time(rows: DataFrame, column: str) -> DataFrame:
     """Append the timestamp's day and time as text, in ``date_column`` and ``time_column``."""
-    moment = F.col(column)
+    moment = _as_timestamp(rows, column)
     return rows.withColumns({"date_column": day_label(moment), "time_column": time_label(moment)})
 
 
 def take_slice(rows: DataFrame, column: str, period: Slice, audit: bool = False) -> DataFrame:
     """The rows within ``period``. With ``audit``, the counts before and after are logged now."""
-    kept = rows.where(period.holds(column))
+    kept = rows.where(period.holds(_as_timestamp(rows, column)))
     if audit:
         before, after = count_filtered(rows, kept)
         message = "%s from %s to %s: %d rows before the filter, %d after"
@@ -132,13 +133,21 @@ def audit_slices(rows: DataFrame, column: str, periods: dict[str, Slice]) -> Dat
 
     All slices share one scan of the timestamp column.
     """
+    moment = _as_timestamp(rows, column)
     lines = [
         F.struct(
             F.lit(name).alias("slice_name"),
             F.count("*").alias("rows_before"),
-            F.count_if(period.holds(column)).alias("rows_after"),
-            F.count_if(F.isnull(column)).alias("rows_undated"),
+            F.count_if(period.holds(moment)).alias("rows_after"),
+            F.count_if(moment.isNull()).alias("rows_undated"),
         )
         for name, period in periods.items()
     ]
     return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+
+
+def _as_timestamp(rows: DataFrame, column: str) -> Column:
+    """The column as it is if it holds timestamps. A date is its midnight, and text is parsed."""
+    ((_, kind),) = rows.select(column).dtypes
+    moment = F.col(column)
+    return moment if kind.startswith("timestamp") else moment.try_cast("timestamp_ntz")

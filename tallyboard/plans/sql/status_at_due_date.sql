@@ -1,4 +1,8 @@
-SELECT d.id, d.due_date, u.update_id, u.updateddate, u.status, u.stage
-FROM (SELECT DISTINCT id, due_date FROM workitem WHERE due_date IS NOT NULL) d
-LEFT JOIN workitem_updates u ON u.id = d.id AND u.updateddate <= d.due_date
-QUALIFY row_number() OVER (PARTITION BY d.id, d.due_date ORDER BY u.updateddate DESC, u.update_id DESC) = 1
+WITH due AS (SELECT DISTINCT id, due_date FROM workitem WHERE due_date IS NOT NULL),
+saves AS (
+    SELECT * FROM workitem_updates
+    WHERE updateddate IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id, updateddate ORDER BY update_id DESC) = 1
+)
+SELECT due.id, due_date, update_id, updateddate, status, stage
+FROM due ASOF LEFT JOIN saves ON saves.id = due.id AND due_date >= updateddate

@@ -112,6 +112,19 @@ def test_a_backfill_finishes_missing_days_and_redoes_a_named_one(spark, tmp_path
     assert files_by_day(tmp_path / "effort")["03"] == before["03"]
 
 
+def test_a_backfill_in_portions_keeps_the_days_before_a_stop(spark, tmp_path, monkeypatch):
+    source, target = (ParquetTable(spark, str(tmp_path / name)) for name in ("saves", "effort"))
+    source.write(log(spark, *(save(day, "a", f"2023-10-0{day}") for day in range(1, 6))), "error")
+    steps = iter([ParquetTable.replace_partitions, stop])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ParquetTable, "replace_partitions", lambda *given: next(steps)(*given))
+        incremental.backfill_effort(source, target, days_at_once=2)
+    assert set(files_by_day(tmp_path / "effort")) == {"01", "02"}
+
+    report = incremental.backfill_effort(source, target, days_at_once=2)
+    assert_rows(report.select("status_count"), [(1,)] * 5)
+
+
 def test_a_restatement_rewrites_only_the_days_that_gained_rows(spark, tmp_path):
     source, target = (ParquetTable(spark, str(tmp_path / name)) for name in ("saves", "counts"))
     saves = [

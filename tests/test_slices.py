@@ -5,7 +5,13 @@ from datetime import timedelta
 
 import pytest
 
-from tallyboard.operators.slices import Slice, current_moment, on_days, take_slice
+from tallyboard.operators.slices import (
+    Slice,
+    current_moment,
+    on_days,
+    take_slice,
+    with_day_and_time,
+)
 from tallyboard.plans import activity, extracts
 from tallyboard.sources.parquet import ParquetTable
 from tests.helpers import assert_rows, executed_plan, moment, settings, table, write_file
@@ -33,6 +39,16 @@ def test_both_bounds_hold_to_the_microsecond(spark, period, first, last):
     assert_rows(take_slice(rows, "at", period), zip(inside))
 
 
+@pytest.mark.parametrize(
+    ("kind", "time"), [("timestamp", "23:30:00"), ("string", "23:30:00"), ("date", "00:00:00")]
+)
+def test_a_day_can_be_taken_from_other_types_of_column(spark, kind, time):
+    texts = table(spark, "at string", [(f"2023-10-{day} 23:30:00",) for day in (22, 23, 24)])
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        day = take_slice(texts.select(texts.at.cast(kind)), "at", Slice.day("2023-10-23"))
+        assert_rows(with_day_and_time(day, "at").drop("at"), [("2023-10-23", time)])
+
+
 def test_a_reversed_range_is_empty(spark):
     rows = table(spark, "at timestamp_ntz", [(moment("2023-10-01"),)])
     assert take_slice(rows, "at", Slice.days("2023-10-23", "2023-09-14")).isEmpty()
