@@ -64,21 +64,24 @@ def suggest_assignees(updates: DataFrame, score_from: Day) -> DataFrame:
     is filled up from its tenant, and only then from the whole tracker. Each list is cut to its best
     three before it meets the items, which loses nothing: no fourth could ever be suggested.
     """
-    carried = ["tenantid", "projectid", "assignee", "createddate"]
+    home = ["tenantid", "projectid"]
+    carried = [*home, "assignee", "createddate"]
     items = latest(updates, ["id"], SAVE_ORDER, carried).select("id", *carried)
     items = materialize(items, "items")
     is_earlier = created_before(score_from)
     held = items.where(is_earlier & F.isnotnull("assignee"))
-    held = held.groupBy("tenantid", "projectid", "assignee").agg(F.count("*").alias("items"))
+    counts = held.groupBy(*home, "assignee").agg(F.count("*").alias("items"))
+    held = materialize(counts, "held")
 
-    scored = items.where(~is_earlier)
-    scored = join_keys(scored, _best_in(held, "projectid", "of_project"), ["projectid"], "left")
-    scored = join_keys(scored, _best_in(held, "tenantid", "of_tenant"), ["tenantid"], "left")
+    scored = items.where(~is_earlier).select("id", *home)
+    homes = scored.select(*home).distinct()
+    homes = join_keys(homes, _best_in(held, "projectid", "of_project"), ["projectid"], "left")
+    homes = join_keys(homes, _best_in(held, "tenantid", "of_tenant"), ["tenantid"], "left")
     of_all = _best_in(held.withColumn("all", F.lit(0)), "all", "of_all").drop("all").scalar()
     lists = [F.coalesce(best, F.array()) for best in ("of_project", "of_tenant", of_all)]
     best = F.slice(F.array_distinct(F.concat(*lists)), 1, SUGGESTIONS)
     return (
-        scored.select("id", best.alias("best"))
+        join_keys(scored, homes.select(*home, best.alias("best")), home, salted=True)
         .select("id", F.posexplode("best").alias("place", "suggested_assignee"))
         .withColumn("place", F.col("place") + 1)
     )

@@ -1,9 +1,10 @@
 """Following parent links to any depth, also where they dangle or run in a loop.
 
-Both operators take one row per node with the columns ``id`` and ``parent``. They use pointer
-jumping: each pass makes every node's pointer reach four times as far, so a chain of a thousand
-links takes about five passes and one of a million about ten. A node drops out once its walk has
-ended, and no pass lists pairs of ancestor and descendant.
+Both operators take one row per node with the columns ``id`` and ``parent``. Most nodes are leaves,
+and these are dealt with in a single step. For the others, each pass of pointer jumping makes every
+pointer reach four times as far, so a chain of a thousand links takes about five passes and one of a
+million about ten. A node drops out once its walk has ended, and no pass lists pairs of ancestor and
+descendant.
 
 Both stop by the same rule. The nodes reached by a pass's last jump are among those reached by the
 jump before. If they are equally many, jumping merely permutes them, so they are exactly the nodes
@@ -16,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.joins import join_keys
+from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.sources.scratch import materialize
 
 ROOTED = "rooted"
@@ -32,6 +33,32 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     if it ends at one whose parent does not exist. It is ``in_loop`` if the walk returns to the node
     and ``below_loop`` if it enters a loop elsewhere; these two have no root and no depth.
     """
+    parents, leaves = _parents_and_leaves(nodes.select("id", "parent"))
+    placed = _walk_up(parents)
+    outcome = (
+        F.when(F.isnull("parent"), ROOTED)
+        .when(F.isnull("outcome"), ORPHANED)
+        .when(F.col("outcome") == IN_LOOP, BELOW_LOOP)
+        .otherwise(F.col("outcome"))
+    )
+    below_parents = join_keys(leaves, placed, ["parent"], "left", ["id"], salted=True)
+    root = F.nvl2("outcome", "root_id", "id")
+    depth = F.nvl2("outcome", F.col("depth") + 1, F.lit(0))
+    return placed.union(below_parents.select("id", outcome, root, depth))
+
+
+def _parents_and_leaves(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nodes that have a child, and those that have none."""
+    nodes = with_key(nodes, ["id"])
+    named = with_key(nodes, ["parent"]).groupBy(F.col("parent").alias("id"))
+    marked = nodes.join(named.agg(F.lit(True).alias("is_parent")), "id", "left")
+    marked = materialize(marked, "nodes")
+    parents, leaves = marked.where("is_parent"), marked.where(F.isnull("is_parent"))
+    return parents.drop("is_parent"), leaves.drop("is_parent")
+
+
+def _walk_up(nodes: DataFrame) -> DataFrame:
+    """:func:`find_roots` by pointer jumping alone."""
     walks = materialize(_first_steps(nodes), "walks")
     ended = []
     while True:
@@ -89,7 +116,21 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     Every member counts once, so all nodes of a loop share the total of the loop and what hangs
     below it. A parent that is no node leads nowhere.
     """
-    nodes = materialize(nodes.select("id", "parent", *measures), "nodes")
+    parents, leaves = _parents_and_leaves(nodes.select("id", "parent", *measures))
+    own = parents.withColumn("is_node", F.lit(True))
+    from_leaves = leaves.select(F.col("parent").alias("id"), *measures)
+    families = (
+        own.unionByName(from_leaves, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("parent").alias("parent"), *_sums(measures), F.max("is_node").alias("is_node"))
+        .where("is_node")
+    )
+    totals = _sum_upward(materialize(families.drop("is_node"), "families"), measures)
+    return totals.union(leaves.drop("parent"))
+
+
+def _sum_upward(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """:func:`subtree_totals` by pointer jumping alone."""
     state = nodes.select(
         "id",
         *measures,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import sum_or_zero
 from tallyboard.operators.columns import unclashed
-from tallyboard.operators.skew import find_hot_keys
+from tallyboard.operators.skew import HotKeys, find_hot_keys
 
 # The most text that a table may amount to if it is to be sent to every executor.
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -50,6 +50,7 @@ def join_keys(
 
     Spark measures partitions after compression, and so overlooks a flood of equal rows. If the left
     side may hold one, set ``salted``: its hot keys are then found by a sample and spread outright.
+    Left rows without a key are always spread, or dropped before the shuffle.
     """
     right_keys = right_keys or keys
     common = left.select(*keys).union(right.select(*right_keys)).schema
@@ -64,24 +65,31 @@ def join_keys(
         *(F.col(old).alias(new) for old, new in names.items()),
     )
     left = left.withColumn("_left_key", F.struct(*keys).cast(common))
-    if salted:
-        left, right = _salt_hot_keys(left, right)
+    hot = find_hot_keys(with_key(left, keys), F.col("_left_key")) if salted else None
+    if hot or how in ("left", "anti"):
+        left, right = _add_salt(left, right, _has_key(keys), hot)
     joined = left.join(right, F.col("_left_key") == F.col("_right_key"), how)
     return joined.drop("_left_key", "_right_key")
 
 
-def _salt_hot_keys(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Give each left row of a hot key one of several salts, and each right row of it all."""
+def _add_salt(
+    left: DataFrame, right: DataFrame, has_key: Column, hot: HotKeys | None
+) -> tuple[DataFrame, DataFrame]:
+    """Spread the left rows with a hot key or none. A hot key's right rows get every salt."""
     left_key, right_key = F.col("_left_key"), F.col("_right_key")
-    hot = find_hot_keys(left, left_key)
-    if hot is None:
-        return left, right
     # Unlike a random number, the partition that a row is read in is the same if a task is redone.
-    salt = F.when(hot.include(left_key), F.spark_partition_id() % hot.parts).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(hot.include(right_key), hot.parts - 1).otherwise(0))
-    copies = right.withColumn("_salt", F.explode(salts))
-    copies = copies.withColumn("_right_key", F.struct(right_key, "_salt")).drop("_salt")
-    return left.withColumn("_left_key", F.struct(left_key, salt)), _by_measured_size(copies)
+    spread = F.spark_partition_id()
+    salt = F.when(has_key, 0).otherwise(spread)
+    if hot:
+        salt = F.when(hot.include(left_key), spread % hot.parts).otherwise(salt)
+        salts = F.sequence(F.lit(0), F.when(hot.include(right_key), hot.parts - 1).otherwise(0))
+        right = _by_measured_size(right.withColumn("_salt", F.explode(salts)))
+    else:
+        right = right.withColumn("_salt", F.lit(0))
+    return (
+        left.withColumn("_left_key", F.struct(left_key, salt)),
+        right.withColumn("_right_key", F.struct(right_key, "_salt")).drop("_salt"),
+    )
 
 
 def join_up_to(left: DataFrame, right: DataFrame, value: str, limit: str) -> DataFrame:
@@ -136,4 +144,8 @@ def with_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark adds this filter below some kinds of join and not others. Applying it beforehand to a
     table that feeds two joins keeps their inputs alike, so that they share one scan and shuffle.
     """
-    return rows.where(reduce(and_, (F.isnotnull(key) for key in keys)))
+    return rows.where(_has_key(keys))
+
+
+def _has_key(keys: Sequence[str]) -> Column:
+    return reduce(and_, (F.isnotnull(key) for key in keys))

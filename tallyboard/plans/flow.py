@@ -28,9 +28,9 @@ def work_spans(updates: DataFrame) -> DataFrame:
     item = ["projectid", "id"]
     under_way = updates.where(is_in_progress())
     starts = under_way.groupBy(*item).agg(F.min("updateddate").alias("started"))
-    done = updates.where(is_done()).select(*item, "updateddate").distinct()
+    done = updates.where(is_done()).select(*item, "updateddate")
     return (
-        join_keys(done, starts, item)
+        join_keys(done, starts, item, salted=True)
         .where(F.col("updateddate") >= F.col("started"))
         .groupBy(*item, "started")
         .agg(F.min("updateddate").alias("finished"))

@@ -44,7 +44,7 @@ def walk_up(parents: dict, node: int) -> list[int]:
 
 
 @each_forest
-def test_roots_and_depths(spark, parents):
+def test_roots_and_depths(spark, small_tasks, parents):
     expected = []
     for node in parents:
         path = walk_up(parents, node)
@@ -58,7 +58,7 @@ def test_roots_and_depths(spark, parents):
 
 
 @each_forest
-def test_subtree_totals(spark, parents):
+def test_subtree_totals(spark, small_tasks, parents):
     weights = {node: node % 7 - 2 for node in parents}
     totals = Counter()
     for node in parents:

@@ -97,3 +97,12 @@ def test_a_flood_of_equal_rows_is_spread_by_salting(spark, monkeypatch, how):
     plain = rows.join(labels, "key", how)
     assert sum(per_task) == plain.count() and joined.exceptAll(plain).isEmpty()
     assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_rows_without_a_key_do_not_gather_in_one_task(spark):
+    rows = spark.range(16_000, numPartitions=16).select(F.when(F.col("id") < 0, 1).alias("id"))
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        joined = joins.join_keys(rows, spark.range(10), ["id"], "left")
+        per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 16_000 and max(per_task) <= 5000
