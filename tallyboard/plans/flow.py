@@ -1,4 +1,4 @@
-"""Delivery metrics from the update log: cycle time, velocity and cumulative flow.
+"""Delivery metrics from the update log: cycle time, velocity, backlog and cumulative flow.
 
 Saves without a time are ignored, and repeated rows change nothing. Every window here runs over rows
 already reduced to one per day or week, so the calendar bounds its size.
@@ -75,6 +75,37 @@ def weekly_velocity(spark: SparkSession, location: Location) -> DataFrame:
     return velocity(read_table(spark, location, UPDATES))
 
 
+def backlog_changes(updates: DataFrame) -> DataFrame:
+    """Items created and completed per project and week, and the ``backlog`` left at the week's end.
+
+    An item is a project and id. It is created at its earliest known time, and completed at its
+    first save in stage ``Done``. A week in which neither happens gets no row.
+    """
+    saved = F.col("updateddate")
+    lives = updates.groupBy("projectid", "id").agg(
+        F.min(F.least("createddate", saved)).alias("created"),
+        F.min(F.when(is_done(), saved)).alias("completed"),
+    )
+    event = F.col("event")
+    weeks = (
+        lives.unpivot("projectid", ["created", "completed"], "event", "moment")
+        .where(F.isnotnull("moment"))
+        .groupBy("projectid", week_start(F.col("moment")).alias("week_start"))
+        .agg(
+            F.count_if(event == "created").alias("created_items"),
+            F.count_if(event == "completed").alias("completed_items"),
+        )
+    )
+    so_far = Window.partitionBy("projectid").orderBy("week_start")
+    growth = F.col("created_items") - F.col("completed_items")
+    return weeks.withColumn("backlog", F.sum(growth).over(so_far))
+
+
+def weekly_backlog(spark: SparkSession, location: Location) -> DataFrame:
+    """Whether each project completes its items as fast as it creates them, week by week."""
+    return backlog_changes(read_table(spark, location, UPDATES))
+
+
 def daily_boards(updates: DataFrame, first_day: Day, last_day: Day) -> DataFrame:
     """Items and story points per project and stage at the end of each day of a range.
 

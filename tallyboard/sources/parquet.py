@@ -77,16 +77,16 @@ class ParquetTable:
         that fails leaves the old rows, as :meth:`rewrite` does.
         """
         self._finish_stopped_rewrite()
-        if mode not in ("overwrite", "append") or not self.exists():
+        if not self.exists():
+            # A stopped write may have left an empty folder, which Spark would take for the table.
+            mode = "append" if mode in ("ignore", "error") else mode
             self._writer(rows).mode(mode).parquet(self.path)
         elif mode == "overwrite":
             self._replace(rows)
-        elif files.is_file(self.spark, self.path):
-            # A single file cannot take more rows, so it is turned into a folder.
-            self.rewrite(lambda old: old.union(align(rows, old.schema, by_name=True)))
+        elif mode == "append":
+            self._append(align(rows, self.read().schema, by_name=True))
         else:
-            aligned = align(rows, self.read().schema, by_name=True)
-            self._writer(aligned).mode("append").parquet(self.path)
+            self._writer(rows).mode(mode).parquet(self.path)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change(rows)``, losing none if the job stops at any point.
@@ -136,6 +136,13 @@ class ParquetTable:
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
+    def _append(self, rows: DataFrame) -> None:
+        if files.is_file(self.spark, self.path):
+            # A single file cannot take more rows, so it is turned into a folder.
+            self._replace(self.read().union(rows))
+        else:
+            self._writer(rows).mode("append").parquet(self.path)
+
     def _replace(self, rows: DataFrame) -> None:
         staging = files.OwnFolder(self.spark, self._staging_prefix)
         try:

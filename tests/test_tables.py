@@ -44,12 +44,13 @@ def test_appending_to_a_single_file_keeps_its_rows_and_maps(spark, tmp_path):
     assert_rows(target.read(), [({"a": "1"},), ({"b": None},)])
 
 
-def test_an_append_does_not_commit_what_a_killed_one_left(spark, tmp_path):
+@pytest.mark.parametrize("mode", ["append", "ignore", "error", "overwrite"])
+def test_what_a_killed_write_left_is_neither_a_table_nor_committed(spark, tmp_path, mode):
     unfinished = tmp_path / "_temporary" / "0" / "task_202310240000_0001_m_000000"
     write_file(unfinished / "part-00000.parquet", PAIR, [(1, "a")])
     target = ParquetTable(spark, str(tmp_path))
     assert not target.exists()
-    target.write(table(spark, PAIR, [(1, "a")]), "append")
+    target.write(table(spark, PAIR, [(1, "a")]), mode)
     assert_rows(target.read(), [(1, "a")])
 
 
