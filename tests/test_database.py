@@ -1,6 +1,8 @@
 """Database tables, tried on the Derby database that is embedded in Spark."""
 
 from dataclasses import replace
+from datetime import date
+from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyboard import Database, Split, read_table
+from tallyboard.jobs.merge import merge_rows
 from tallyboard.operators.slices import Slice, take_slice
 from tallyboard.sources import retry
 from tallyboard.sources.retry import read_with_retry
@@ -99,6 +102,19 @@ def test_a_rewrite_keeps_constraints_and_is_undone_if_it_breaks_one(spark, datab
     assert_rows(target.read(), [(2,), (3,)])
 
 
+def test_a_merge_into_a_table_with_the_database_s_own_types(spark, database):
+    source, target = database.table(spark, "arrived"), database.table(spark, "kept")
+    target._execute(
+        "CREATE TABLE kept (id VARCHAR(36), hours DECIMAL(6, 2), due DATE, rank SMALLINT)",
+        "INSERT INTO kept VALUES ('28', 1.5, '2023-10-24', 1)",
+    )
+    due = date(2023, 10, 24)
+    arrived = [("28", 1.5, due, 1), ("3f", 2.25, due, 2)]
+    source.write(table(spark, "id string, hours double, due date, rank long", arrived), "error")
+    expected = [("28", Decimal("1.5"), due, 1), ("3f", Decimal("2.25"), due, 2)]
+    assert_rows(merge_rows(source, target, by_name=True), expected)
+
+
 @pytest.mark.parametrize("permanent", [False, True])
 def test_a_table_is_registered_only_on_request(spark, database, permanent):
     target, name = database.table(spark, "items"), f"registered_{permanent}"

@@ -20,6 +20,7 @@ from tests.helpers import (
     SAVE_COLUMNS,
     assert_matches_sql,
     assert_rows,
+    log,
     moment,
     save,
     settings,
@@ -125,6 +126,22 @@ def test_merging_survives_a_stop(feed):
     feed.check(archive.read(), ingest.stream_merge_distinct)
 
 
+def test_a_running_stream_merges_new_files_into_a_database(feed, spark, database):
+    first, second, third = (save(number, "a", "2023-10-01") for number in (1, 2, 3))
+    archive = database.table(spark, "archive")
+    archive.write(log(spark, first, first), "error")
+    feed.send(second, first)
+    run = Run(str(feed.home / "checkpoint"), every="100 milliseconds")
+    query = ingest.keep_merging(feed.plain("arrivals").read_stream(), archive, run)
+    try:
+        query.processAllAvailable()
+        feed.plain("arrivals").write(log(spark, third, second).coalesce(1), "append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(archive.read(), log(spark, first, second, third))
+
+
 def test_loading_survives_a_stop_and_leaves_plain_parquet(feed, spark):
     target, quarantine = feed.live("items"), feed.live("refused")
     feed.replay("workitem_intake", ingest.keep_loading, target, quarantine)
