@@ -39,6 +39,8 @@ def extract_new_rows(
     rows = source.read()
     target = target.partitioned("run_no", rows.withColumn("run_no", F.lit(0)).schema)
     last_run, mark = _last_mark(marks)
+    if any(int(run) > last_run + 1 for run in target.partitions()):
+        raise ValueError(f"{target.path} is ahead of its marks; were they lost?")
 
     due = rows if limit is None else rows.where(F.col("loaded_at") <= at(limit))
     if mark is not None:

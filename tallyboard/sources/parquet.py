@@ -28,7 +28,8 @@ class ParquetTable:
 
     Args:
         schema: The columns, if they are not to be discovered from the files.
-        partition_by: The column whose values each get a folder of their own.
+        partition_by: The column whose values each get a folder of their own. By default, writes
+            keep whatever partition folders the table has.
     """
 
     spark: SparkSession = field(repr=False)
@@ -96,7 +97,8 @@ class ParquetTable:
         folder is renamed, so this holds on object stores too.
         """
         self._finish_stopped_rewrite()
-        self._replace(change(self.read()))
+        rows = self.read()
+        self._replace(align(change(rows), rows.schema))
 
     def partitioned(self, column: str, schema: StructType) -> "ParquetTable":
         """This table with a folder per value of ``column``, read with the types of ``schema``."""
@@ -129,12 +131,22 @@ class ParquetTable:
         # Spark moves a partition column to the end.
         return rows.select(*self.schema.names) if self.partition_by else rows
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _writer(self, rows: DataFrame, like: str | None = None) -> DataFrameWriter:
+        """A writer that partitions as declared, or else as the folder ``like`` or the table is."""
+        layout = [self.partition_by] if self.partition_by else self._layout(like or self.path)
         writer = rows.write.option("partitionOverwriteMode", "static")
         # Writes share a work folder unless their attempt numbers differ. An append would then
         # commit, along with its own files, those that a killed application left there.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        return writer.partitionBy(self.partition_by) if self.partition_by else writer
+        return writer.partitionBy([name for name in layout if name in rows.columns])
+
+    def _layout(self, path: str) -> list[str]:
+        """The columns that the folders under ``path`` are named after, outermost first."""
+        columns = []
+        while folders := files.matching(self.spark, f"{path}/*=*"):
+            path = folders[0]
+            columns.append(path.rpartition("/")[2].partition("=")[0])
+        return columns
 
     def _append(self, rows: DataFrame) -> None:
         if files.is_file(self.spark, self.path):
@@ -146,7 +158,7 @@ class ParquetTable:
     def _replace(self, rows: DataFrame) -> None:
         staging = files.OwnFolder(self.spark, self._staging_prefix)
         try:
-            rows.write.mode("append").parquet(staging.path)
+            self._writer(rows).mode("append").parquet(staging.path)
         except Exception:
             staging.remove()
             raise
@@ -164,7 +176,7 @@ class ParquetTable:
 
     def _publish(self, staged: str, schema: StructType | None = None) -> None:
         rows = replace(self, schema=schema)._load(staged)
-        self._writer(rows).mode("overwrite").parquet(self.path)
+        self._writer(rows, like=staged).mode("overwrite").parquet(self.path)
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
 
     def _finish_stopped_rewrite(self) -> None:

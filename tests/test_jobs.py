@@ -92,6 +92,9 @@ def test_an_extract_copies_each_row_once_across_stops(spark, stored, tmp_path):
     for _ in range(2):
         assert_rows(extract(), [(1, 1), (1, 1), (2, 2), (2, 3)])
 
+    with pytest.raises(ValueError, match="ahead of its marks"):
+        extract(marks=stored("other_marks"))
+
 
 def test_a_backfill_finishes_missing_days_and_redoes_a_named_one(spark, tmp_path):
     source, target = (ParquetTable(spark, str(tmp_path / name)) for name in ("saves", "effort"))

@@ -72,6 +72,18 @@ def test_a_rewrite_stopped_while_replacing_the_files_loses_no_row(spark, tmp_pat
         assert_rows(rows, [(1, "a"), (2, "b"), (3, "c")])
 
 
+def test_writes_keep_the_partition_folders_of_a_table_made_elsewhere(spark, tmp_path):
+    columns, path = "id int, tenant string, year int", tmp_path / "t"
+    table(spark, columns, [(1, "a/*", 2023)]).write.partitionBy("tenant", "year").parquet(str(path))
+    target = ParquetTable(spark, str(path))
+    target.write(table(spark, columns, [(2, None, 2024)]), "append")
+    assert_rows(target.read(), [(1, "a/*", 2023), (2, None, 2024)])
+
+    target.rewrite(lambda rows: rows.withColumn("id", -rows.id))
+    assert_rows(target.read(), [(-1, "a/*", 2023), (-2, None, 2024)])
+    assert {file.parent.name for file in path.rglob("*.parquet")} == {"year=2023", "year=2024"}
+
+
 def test_a_finished_rewrite_leaves_no_staged_copy(spark, tmp_path):
     target = ParquetTable(spark, write_file(tmp_path / "t.parquet", PAIR, [(1, "a"), (1, "a")]))
     target.rewrite(lambda rows: rows.distinct())
