@@ -4,11 +4,66 @@ The tables are ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality,
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.llm import contamination, repeats, shards, similar
-from tallyboard.sources.tables import Location, read_table
+from tallyboard.llm import (
+    contamination,
+    language,
+    neighbours,
+    personal,
+    quality,
+    repeats,
+    shards,
+    similar,
+    tokens,
+    toxicity,
+)
+from tallyboard.llm.training import in_fold
+from tallyboard.sources.tables import Location, read_table, read_tables
+
+
+def predicted_languages(spark: SparkSession, location: Location) -> DataFrame:
+    """Each document's language, by a model that has not seen the fifth that is ``held_out``."""
+    docs = read_table(spark, location, "documents")
+    held_out = in_fold("doc_id", 0, 5)
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, location: Location) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the quarter that is ``held_out``."""
+    docs, labels = read_tables(spark, location, "documents", "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(~_label_held_out()))
+    return _judged(docs, toxicity.toxicity_score(model), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, location: Location) -> DataFrame:
+    """Each document's quality, by a model that has not seen the quarter that is ``held_out``."""
+    docs, labels = read_tables(spark, location, "documents", "labels")
+    model = quality.fit_quality(docs, labels.where(~_label_held_out()))
+    return _judged(docs, quality.quality_score(model), quality.THRESHOLD)
+
+
+def personal_data(spark: SparkSession, location: Location) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of the strict ones."""
+    docs = read_table(spark, location, "documents")
+    spans = personal.personal_spans(personal.fit_personal_data(docs))
+    strict = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return docs.select("doc_id", spans.alias("spans")).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        F.sha2(listed(strict), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
 
 
 def near_duplicate_classes(spark: SparkSession, location: Location) -> DataFrame:
@@ -48,3 +103,35 @@ def benchmark_contamination(spark: SparkSession, location: Location) -> DataFram
     docs = read_table(spark, location, "documents").select("doc_id", "text")
     benchmark = read_table(spark, location, "benchmark")
     return contamination.flag_contaminated(docs, benchmark).drop("text")
+
+
+def nearest_embeddings(
+    spark: SparkSession, location: Location, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """The ``k`` nearest of all embeddings to each one whose id is divisible by ``query_every``."""
+    vectors = read_table(spark, location, "embeddings")
+    asked = vectors.where(F.col("vec_id") % query_every == 0)
+    return neighbours.nearest(neighbours.build_index(vectors), asked, k)
+
+
+def token_round_trips(
+    spark: SparkSession, location: Location, ranks: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of what they decode to."""
+    trip = tokens.round_trip(tokens.BytePairCodec.from_ranks(ranks)).alias("trip")
+    trips = read_table(spark, location, "documents").select("doc_id", trip)
+    return trips.select(
+        "doc_id",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("trip.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def _label_held_out() -> Column:
+    return in_fold("doc_id", 2, 4)
+
+
+def _judged(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", _label_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
