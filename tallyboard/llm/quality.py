@@ -30,6 +30,10 @@ LINE_FEATURES = 13
 SPARE_CHARACTERS = 20
 SPARE_WORDS = 4
 
+# Weights on the neighbouring lines are penalised this much more than those on a line itself. Else
+# the model learns where bad lines tend to stand rather than what they look like.
+NEIGHBOUR_PENALTY = 1000
+
 _LINES = "features array<double>, lengths array<long>"
 
 
@@ -195,5 +199,7 @@ def _fit_chain(
         loss = log_total - evidence @ good - bond * agreeing
         return loss, np.append((chances - good) @ features, expected - agreeing)
 
-    weights = minimise(objective, np.full(features.shape[1] + 1, penalty))
+    penalties = np.full(features.shape[1] + 1, penalty * NEIGHBOUR_PENALTY)
+    penalties[: LINE_FEATURES + 1] = penalty
+    weights = minimise(objective, penalties)
     return QualityModel(weights[:-1], weights[-1])
