@@ -12,9 +12,9 @@ from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table
 from tallyboard.workitem import UPDATES
 
-# The level of a status comes from the last four weeks, the shape of its week from the last twelve.
-LEVEL_WEEKS = 4
-SHAPE_WEEKS = 12
+# What a week weighs against the one after it: for a status's level, and for the shape of its week.
+LEVEL_DECAY = 0.6
+SHAPE_DECAY = 0.9
 
 # A status needs this many saves before its own weekly shape weighs as much as that of all statuses.
 SHAPE_PRIOR = 500
@@ -25,7 +25,7 @@ def forecast_counts(updates: DataFrame, first_day: Day, days: int) -> DataFrame:
 
     Work follows the week. The forecast is a status's recent saves per week times the share of a
     week that falls on the weekday. A rare status borrows its shares from all statuses together.
-    Nothing from ``first_day`` on affects the forecast.
+    All earlier weeks count, the recent ones most; nothing from ``first_day`` on does.
     """
     start = parse_day(first_day)
     known = updates.where(F.col("updateddate") < at(start + timedelta(days=days)))
@@ -35,18 +35,19 @@ def forecast_counts(updates: DataFrame, first_day: Day, days: int) -> DataFrame:
 
     offset, count = F.col("offset"), F.col("count")
     past = daily.where(offset < 0)
-    in_shape = offset >= -7 * SHAPE_WEEKS
+    weeks_ago = F.floor((-offset - 1) / 7)
+    for_level, for_shape = (count * F.pow(decay, weeks_ago) for decay in (LEVEL_DECAY, SHAPE_DECAY))
     per_weekday = F.array(
-        [sum_or_zero(F.when(in_shape & (F.pmod(offset, 7) == day), count)) for day in range(7)]
+        [sum_or_zero(F.when(F.pmod(offset, 7) == day, for_shape)) for day in range(7)]
     )
     overall, earliest = past.agg(per_weekday, F.min(offset)).first()
     overall_shares = F.lit([(saves + 1) / (sum(overall) + 7) for saves in overall])
-    level_weeks = min(LEVEL_WEEKS, -(earliest or -1) / 7)
+    level_weeks = sum(LEVEL_DECAY ** (day // 7) for day in range(-(earliest or -1))) / 7
 
     statuses = past.groupBy("status").agg(
-        (sum_or_zero(F.when(offset >= -7 * LEVEL_WEEKS, count)) / level_weeks).alias("per_week"),
+        (F.sum(for_level) / level_weeks).alias("per_week"),
         per_weekday.alias("per_weekday"),
-        sum_or_zero(F.when(in_shape, count)).alias("evidence"),
+        F.sum(for_shape).alias("evidence"),
     )
     weekday = F.pmod(offset, 7)
     blended = F.get("per_weekday", weekday) + SHAPE_PRIOR * F.get(overall_shares, weekday)

@@ -3,19 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.functions.numbers import is_finite
 from tallyboard.functions.times import Day, at, parse_day
+from tallyboard.operators.joins import join_keys
+from tallyboard.sources.scratch import materialize
 
 # The code columns that describe a planned item.
 CODES = ("workitemtypeid", "prioritiesid", "budget_type", "workflowid")
 
-# Each code column's most common values get a weight of their own; all others share the baseline.
-COMMON_CODES = 30
+# A value needs this many rows before half of its own effect is believed.
+CODE_PRIOR = 10
 
-# People type 0, -1 or 9999 when they have no estimate. Only values inside this range are believed.
-PLAUSIBLE_SIZE = (0, 5000)
+# What people type when they have no estimate, besides numbers that are not positive.
+PLACEHOLDERS = (9999,)
 
 
 def created_before(day: Day) -> Column:
@@ -23,22 +26,32 @@ def created_before(day: Day) -> Column:
     return F.col("createddate") < at(parse_day(day))
 
 
-def size_features() -> list[Column]:
+def size_features(placeholders: Sequence[float]) -> list[Column]:
     """The logarithms of the estimated hours and story points, and which of them are missing."""
-    hours, points = _log_size("hours"), _log_size("story_point")
+    hours, points = _log_size("hours", placeholders), _log_size("story_point", placeholders)
     # Story points say much more when there is no estimate in hours, so they get a second weight.
     points_alone = F.when(hours.isNull(), points)
     missing = [hours.isNull(), points.isNull(), hours.isNull() & points.isNull()]
     return [hours, points, points_alone, *missing]
 
 
-def code_features(training: DataFrame) -> list[Column]:
-    """A flag for each common value that the training rows have in the code columns."""
-    counts = training.unpivot([], list(CODES), "code", "value").dropna().groupBy("code", "value")
-    by_frequency = Window.partitionBy("code").orderBy(F.desc("count"), "value")
-    ranked = counts.count().withColumn("place", F.row_number().over(by_frequency))
-    common = ranked.where(F.col("place") <= COMMON_CODES).orderBy("code", "value")
-    return [F.col(row.code) == row.value for row in common.take(len(CODES) * COMMON_CODES)]
+def code_effects(training: DataFrame, residual: Column) -> DataFrame:
+    """Per ``code`` column and ``value``, the mean residual as an ``effect``, shrunk if it is rare.
+
+    However many values there are, they stay in a table, and the model has one input per column.
+    """
+    values = training.withColumn("residual", residual).unpivot("residual", CODES, "code", "value")
+    effect = (F.sum("residual") / (F.count("*") + CODE_PRIOR)).alias("effect")
+    return materialize(values.groupBy("code", "value").agg(effect), "code_effects")
+
+
+def with_code_effects(rows: DataFrame, effects: DataFrame) -> DataFrame:
+    """Replace each code by its effect, which is null for a null or unseen value."""
+    for code in CODES:
+        known = effects.where(F.col("code") == code).drop("code")
+        joined = join_keys(rows, known, [code], "left", ["value"])
+        rows = joined.drop(code).withColumnRenamed("effect", code)
+    return rows
 
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
@@ -56,6 +69,5 @@ def _as_number(feature: Column) -> Column:
     return F.zeroifnull(feature.cast("double"))
 
 
-def _log_size(column: str) -> Column:
-    lowest, highest = PLAUSIBLE_SIZE
-    return F.when((F.col(column) > lowest) & (F.col(column) < highest), F.log(column))
+def _log_size(column: str, placeholders: Sequence[float]) -> Column:
+    return F.when(is_finite(column) & ~F.col(column).isin(*placeholders), F.log(column))

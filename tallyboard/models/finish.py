@@ -7,7 +7,7 @@ Taking the items as independent and worked on side by side, the chance that the
 come by some day is a product over them. No simulation is needed, so the result is repeatable.
 """
 
-import math
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
@@ -15,22 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.times import Day, at, parse_day
-from tallyboard.periods import REPORT_DAY
+from tallyboard.operators.joins import join_keys
+from tallyboard.operators.slices import current_moment
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_tables
-from tallyboard.workitem import SAVE_ORDER, UPDATES, is_done, is_in_progress, is_open
-
-# The stage of work that was given up, for which nothing is forecast.
-DROPPED = "Dropped"
+from tallyboard.workitem import DONE, DROPPED, SAVE_ORDER, UPDATES, is_done, is_in_progress, is_open
 
 # The forecast days, and the chance that the last completion has come by the end of each.
 CHANCES = {"earliest_finish": 0.1, "likely_finish": 0.5, "latest_finish": 0.9}
 
-# Anything longer counts as this long, which bounds the size of a curve.
-LONGEST_DAYS = 1000
-
-# The days ahead that are tried: each of the first three weeks, then steps of a twentieth.
-HORIZONS = sorted({math.floor(1.05**step) for step in range(143)})
+# Each pass of the search for those days tries this many, and narrows it down by as much.
+DAYS_PER_PASS = 48
 
 # A project needs this many finished items before its own pace weighs as much as the common one.
 PACE_PRIOR = 20
@@ -41,15 +36,15 @@ def forecast_finish(updates: DataFrame, items: DataFrame, today: Day) -> DataFra
 
     ``expected_done`` is the number of the ``open_items`` that can be expected ever to be done. The
     last of these is done by ``earliest_finish``, ``likely_finish`` and ``latest_finish`` with a
-    chance of 10%, 50% and 90%. The days are null if nothing is expected, because every open item is
-    older than any that was ever finished. ``finished_items`` is the evidence for the pace.
+    chance of 10%, 50% and 90%. Where little is expected, the days say when it would come if it does.
+    ``finished_items`` is the evidence for the pace.
     """
     day = parse_day(today)
     progress = materialize(_item_progress(updates, items, day), "progress")
-    cycle_curve = _hazard_curve(progress, "cycle_days")
-    lead_curve = _hazard_curve(progress, "lead_days")
+    cycle_left, lead_left = (_hazard_left(progress, days) for days in ("cycle_days", "lead_days"))
 
-    finished, expected = F.count_if("is_finished"), F.sum(_read(lead_curve, F.col("lead_days")))
+    finished = F.count_if("is_finished")
+    expected = F.sum(lead_left(F.lit(-1)) - lead_left(F.col("lead_days")))
     paces = progress.groupBy("projectid").agg(
         finished.alias("finished_items"),
         ((finished + PACE_PRIOR) / (expected + PACE_PRIOR)).alias("pace"),
@@ -60,46 +55,64 @@ def forecast_finish(updates: DataFrame, items: DataFrame, today: Day) -> DataFra
         F.isnotnull("cycle_days").alias("is_started"),
         F.coalesce("cycle_days", "lead_days").alias("age"),
     )
-
-    def still_open(ahead: Column | int) -> Column:
-        age = F.col("age")
-        cycle, lead = (_read(c, age + ahead) - _read(c, age) for c in (cycle_curve, lead_curve))
-        return F.exp(-F.col("pace") * F.when(F.col("is_started"), cycle).otherwise(lead))
-
-    count, ahead, never = F.col("count"), F.col("ahead"), still_open(LONGEST_DAYS)
-    none_ever = F.product(F.pow(never, count))
-    none_later = F.product(F.pow(1 - (still_open(ahead) - never), count))
-    chances = (
-        alike.count()
-        .join(paces, "projectid")
-        .withColumn("ahead", F.explode(F.lit(HORIZONS)))
-        .groupBy("projectid", "finished_items", "ahead")
-        .agg(
-            F.sum(count).alias("open_items"),
-            F.sum(count * (1 - never)).alias("expected_done"),
-            F.try_divide(none_later - none_ever, 1 - none_ever).alias("chance"),
-        )
-    )
+    alike = materialize(alike.count().join(paces, "projectid"), "open_items")
+
+    def hazard_after(ahead: Column | int) -> Column:
+        age = F.col("age") + ahead
+        left = F.when(F.col("is_started"), cycle_left(age)).otherwise(lead_left(age))
+        return F.col("pace") * left
+
+    count, ever, later = F.col("count"), hazard_after(0), hazard_after(F.col("ahead"))
+    done_later = F.exp(later - ever) * -F.expm1(-later)
+    chance = 1 - F.expm1(F.sum(count * F.log1p(-done_later))) / F.expm1(-F.sum(count * ever))
+    (oldest,) = progress.agg(F.max("lead_days")).first()
+    horizon = min(8 * ((oldest or 0) + 2), (date.max - day).days)
     finishes = [
-        F.date_add(F.lit(day), F.min(F.when(F.col("chance") >= chance, ahead)) - 1).alias(name)
-        for name, chance in CHANCES.items()
+        F.date_add(F.lit(day), F.max(F.when(F.col("wanted") == wanted, F.col("days")))).alias(name)
+        for name, wanted in CHANCES.items()
     ]
-    counts = [F.max(name).alias(name) for name in ("open_items", "expected_done", "finished_items")]
-    return chances.groupBy("projectid").agg(*counts, *finishes)
+    totals = alike.groupBy("projectid").agg(
+        F.sum(count).alias("open_items"),
+        F.sum(count * -F.expm1(-ever)).alias("expected_done"),
+        F.max("finished_items").alias("finished_items"),
+    )
+    days = _days_until(alike, chance, horizon).groupBy("projectid").agg(*finishes)
+    return totals.join(days, "projectid")
 
 
 def forecast_project_finish(
-    spark: SparkSession, location: Location, today: Day = REPORT_DAY
+    spark: SparkSession, location: Location, today: Day | None = None
 ) -> DataFrame:
     """When each project's open items will be finished, with a range learned from past work."""
+    today = today or current_moment(spark).date()
     return forecast_finish(*read_tables(spark, location, UPDATES, "workitem"), today)
 
 
+def _days_until(alike: DataFrame, chance: Column, horizon: int) -> DataFrame:
+    """Per project and ``wanted`` chance, the whole ``days`` that pass before it is reached."""
+    wanted = F.explode(F.lit(list(CHANCES.values()))).alias("wanted")
+    found = alike.select("projectid").distinct().select("*", wanted, F.lit(0).alias("days"))
+    step = horizon
+    while step > 1:
+        step = -(-step // DAYS_PER_PASS)
+        tried = F.sequence("days", F.col("days") + step * (DAYS_PER_PASS - 1), F.lit(step))
+        found = (
+            join_keys(alike, found, ["projectid"])
+            .withColumn("ahead", F.explode(tried))
+            .groupBy("projectid", "wanted", "ahead")
+            .agg(F.zeroifnull(chance).alias("chance"))
+            .where((F.col("chance") < F.col("wanted")) & (F.col("ahead") <= horizon))
+            .groupBy("projectid", "wanted")
+            .agg(F.max("ahead").alias("days"))
+        )
+    return found
+
+
 def _item_progress(updates: DataFrame, items: DataFrame, today: date) -> DataFrame:
     """One row per item as known at the start of ``today``. Stored rows stand in for purged saves.
 
     ``cycle_days`` runs from the start of work and ``lead_days`` from creation, each to the day on
-    which the item was first done, or else to yesterday.
+    which the item was first done, or to yesterday if it never was or has been reopened.
     """
     shared = ["id", "projectid", "status", "stage", "createddate", "updateddate"]
     versions = updates.select(*shared, "update_id").unionByName(
@@ -107,18 +120,20 @@ def _item_progress(updates: DataFrame, items: DataFrame, today: date) -> DataFra
     )
     saved = F.col("updateddate")
     created = F.least(F.min("createddate"), F.min(saved))
-    started, finished = F.min(F.when(is_in_progress(), saved)), F.min(F.when(is_done(), saved))
+    newest = F.max(F.struct(*SAVE_ORDER, "projectid", "stage"))
+    started = F.min(F.when(is_in_progress(), saved))
+    finished = F.when(newest["stage"] == DONE, F.min(F.when(is_done(), saved)))
     last_seen = F.coalesce(finished.cast("date"), F.date_sub(F.lit(today), 1))
 
     def days_since(start: Column) -> Column:
         days = F.datediff(last_seen, start.cast("date"))
-        return F.when(days >= 0, F.least(days, F.lit(LONGEST_DAYS)))
+        return F.when(days >= 0, days)
 
     return (
         versions.where(F.coalesce(saved, "createddate") < at(today))
         .groupBy("id")
         .agg(
-            F.max(F.struct(*SAVE_ORDER, "projectid", "stage")).alias("newest"),
+            newest.alias("newest"),
             finished.isNotNull().alias("is_finished"),
             days_since(started).alias("cycle_days"),
             days_since(created).alias("lead_days"),
@@ -127,18 +142,23 @@ def _item_progress(updates: DataFrame, items: DataFrame, today: date) -> DataFra
     )
 
 
-def _hazard_curve(progress: DataFrame, days: str) -> Column:
-    """An array whose entry n is minus the logarithm of the chance of not being done by day n."""
+def _hazard_left(progress: DataFrame, days: str) -> Callable[[Column], Column]:
+    """For an age in days, minus the logarithm of the chance that an open item is never done.
+
+    The curve runs to the slowest completion, so the calendar bounds its size. After that, half an
+    item of all the unfinished ones is expected to be done, ever more rarely.
+    """
     tally = progress.where(F.isnotnull(days)).groupBy(days)
-    last_seen, finished = np.zeros((2, LONGEST_DAYS + 1))
-    for day, *counts in tally.agg(F.count("*"), F.count_if("is_finished")).take(LONGEST_DAYS + 1):
-        last_seen[day], finished[day] = counts
-    at_risk = last_seen[::-1].cumsum()[::-1]
+    tally = tally.agg(F.count("*"), F.count_if("is_finished")).collect()
+    ages, seen, done = np.array(tally, np.int64).reshape(-1, 3).T
+    at_risk = np.bincount(ages, seen, 1)[::-1].cumsum()[::-1]
     # The half item keeps the last survivors from making a finish look certain.
-    daily = -np.log1p(-finished / (at_risk + 0.5))
-    return F.lit(np.append(np.trim_zeros(daily, "b"), 0).cumsum())
+    daily = np.trim_zeros(-np.log1p(-np.bincount(ages, done, 1) / (at_risk + 0.5)), "b")
+    left = np.append(daily, 0.5 / (seen.sum() - done.sum() + 1))[::-1].cumsum()[::-1].tolist()
+    # Sent as one text, since a list would take a call to the JVM per entry.
+    curve = F.split(F.lit(" ".join(map(repr, left))), " ").cast("array<double>")
 
+    def after(age: Column) -> Column:
+        return F.coalesce(F.get(curve, age + 1), left[-1] * (len(left) / (age + 2)) ** 2)
 
-def _read(curve: Column, day: Column) -> Column:
-    """The curve's value on a day; it stays level after its end."""
-    return F.get(curve, F.least(day, F.array_size(curve) - 1))
+    return after

@@ -1,5 +1,8 @@
 """What will become of a newly planned item: the hours it takes and whether it will be late."""
 
+import sys
+from collections.abc import Callable, Sequence
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,10 +11,13 @@ from pyspark.sql import functions as F
 from tallyboard.functions.numbers import is_finite
 from tallyboard.functions.times import Day, hours_between
 from tallyboard.models.features import (
-    code_features,
+    CODES,
+    PLACEHOLDERS,
+    code_effects,
     created_before,
     size_features,
     weighted_sum,
+    with_code_effects,
     with_features,
 )
 from tallyboard.periods import SCORE_FROM
@@ -24,15 +30,15 @@ SMALLEST_BOOKING = 0.25
 # A light ridge penalty, which keeps the weights of rare or collinear inputs in bounds.
 PENALTY = 0.003
 
-LONGEST_PLAN_HOURS = 365 * 24
-
 
-def predict_time(items: DataFrame, score_from: Day) -> DataFrame:
+def predict_time(
+    items: DataFrame, score_from: Day, placeholders: Sequence[float] = PLACEHOLDERS
+) -> DataFrame:
     """The ``predicted_time`` of each row created from ``score_from`` on, learned from earlier ones.
 
     Overruns multiply an estimate rather than add to it, so this is a linear regression on the
     logarithm of the time that completed items took. Turned back, that predicts the median, which is
-    the guess with the least absolute error. The fit is one pass over the rows.
+    the guess with the least absolute error. Estimates among the ``placeholders`` count as missing.
     """
     is_earlier = created_before(score_from)
     hours = F.greatest("logged_time", F.lit(0.0))
@@ -44,23 +50,26 @@ def predict_time(items: DataFrame, score_from: Day) -> DataFrame:
     if least == most:
         predicted = F.lit(most or 0.0)
     else:
-        features = [*size_features(), *code_features(training)]
         regression = LinearRegression(solver="normal", regParam=PENALTY)
-        model = regression.fit(with_features(training, features))
-        log_time = weighted_sum(features, model.coefficients, model.intercept)
-        unbounded = F.exp(log_time) - SMALLEST_BOOKING
-        predicted = F.greatest(F.lit(least), F.least(F.lit(most), unbounded))
+        scored, log_time = _fit(regression, size_features(placeholders), training, scored)
+        finite = F.least(F.exp(log_time), F.lit(sys.float_info.max))
+        predicted = F.greatest(finite - SMALLEST_BOOKING, F.lit(0.0))
     return scored.select("id", "stage", "logged_time", predicted.alias("predicted_time"))
 
 
 def predict_logged_time(
-    spark: SparkSession, location: Location, score_from: Day = SCORE_FROM
+    spark: SparkSession,
+    location: Location,
+    score_from: Day = SCORE_FROM,
+    placeholders: Sequence[float] = PLACEHOLDERS,
 ) -> DataFrame:
     """How many hours new items will really take, learned from completed ones."""
-    return predict_time(read_table(spark, location, "workitem"), score_from)
+    return predict_time(read_table(spark, location, "workitem"), score_from, placeholders)
 
 
-def score_lateness(items: DataFrame, score_from: Day) -> DataFrame:
+def score_lateness(
+    items: DataFrame, score_from: Day, placeholders: Sequence[float] = PLACEHOLDERS
+) -> DataFrame:
     """The ``risk`` that each row created from ``score_from`` on will miss its due date.
 
     A logistic regression weighs the time that the plan allows against the item's size and kind. The
@@ -74,19 +83,42 @@ def score_lateness(items: DataFrame, score_from: Day) -> DataFrame:
     if late_share in (None, 0, 1):
         risk = F.lit(0.5 if late_share is None else late_share)
     else:
-        features = [*_plan_features(), *size_features(), *code_features(training)]
+        features = [*_plan_features(), *size_features(placeholders)]
         regression = LogisticRegression(regParam=PENALTY, maxIter=30, tol=1e-4)
-        model = regression.fit(with_features(training, features))
-        log_odds = weighted_sum(features, model.coefficients, model.intercept)
-        risk = 1 / (1 + F.exp(-log_odds))
+        scored, risk = _fit(regression, features, training, scored, _chance)
     return scored.select("id", "overdue", risk.alias("risk"))
 
 
 def predict_overdue(
-    spark: SparkSession, location: Location, score_from: Day = SCORE_FROM
+    spark: SparkSession,
+    location: Location,
+    score_from: Day = SCORE_FROM,
+    placeholders: Sequence[float] = PLACEHOLDERS,
 ) -> DataFrame:
     """The risk that a newly planned item will miss its due date."""
-    return score_lateness(read_table(spark, location, "workitem"), score_from)
+    return score_lateness(read_table(spark, location, "workitem"), score_from, placeholders)
+
+
+def _fit(
+    regression: LinearRegression | LogisticRegression,
+    features: list[Column],
+    training: DataFrame,
+    scored: DataFrame,
+    link: Callable[[Column], Column] = lambda total: total,
+) -> tuple[DataFrame, Column]:
+    """The scored rows and their predicted label. Codes explain what the features leave over."""
+
+    def fitted(rows: DataFrame, inputs: list[Column]) -> Column:
+        model = regression.fit(with_features(rows, inputs))
+        return link(weighted_sum(inputs, model.coefficients, model.intercept))
+
+    effects = code_effects(training, F.col("label") - fitted(training, features))
+    predicted = fitted(with_code_effects(training, effects), [*features, *map(F.col, CODES)])
+    return with_code_effects(scored, effects), predicted
+
+
+def _chance(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _plan_features() -> list[Column]:
@@ -95,6 +127,7 @@ def _plan_features() -> list[Column]:
     features = [due.isNull(), F.isnull("start_date")]
     for start in (created, F.coalesce("start_date", created)):
         allowed = hours_between(start, due)
-        within_reason = F.least(allowed, F.lit(LONGEST_PLAN_HOURS))
-        features += [allowed <= 0, F.when(allowed > 0, F.log1p(within_reason))]
+        log_hours = F.when(allowed > 0, F.log1p(allowed))
+        # The square lets the effect level off, so that far-off due dates do not dilute it.
+        features += [allowed <= 0, log_hours, log_hours**2]
     return features

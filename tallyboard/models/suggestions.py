@@ -1,10 +1,9 @@
 """Suggestions for triage: an item's type and who should take it."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyboard.functions.numbers import sum_or_zero
 from tallyboard.functions.times import Day
 from tallyboard.models.features import created_before
 from tallyboard.operators.joins import join_keys
@@ -14,12 +13,7 @@ from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_table
 from tallyboard.workitem import SAVE_ORDER, UPDATES
 
-# Words are hashed into this many counters for each of the most used types. Together, these keep
-# the model within 64 MB whatever the vocabulary.
-WORD_COUNTERS = 2**16
-MOST_TYPES = 128
-
-# Most counters stay empty. Laplace's usual 1 for each would outweigh a small history.
+# Most words never meet most types. Laplace's usual 1 for each would outweigh a small history.
 WORD_SMOOTHING = 0.01
 
 SUGGESTIONS = 3
@@ -29,25 +23,40 @@ def suggest_types(items: DataFrame, score_from: Day) -> DataFrame:
     """A ``suggested_type`` for each row that is untyped or not created before ``score_from``.
 
     Naive Bayes learns from the other rows which words of the name and the whole description go with
-    which type. A word counts once per text, so a pasted log cannot drown out the name.
+    which type. A word counts once per text, so a pasted log cannot drown out the name. The counts
+    stay in tables, so there may be any number of words and types. A text chooses among the types
+    that have met one of its words, and gets the most used type if there is none.
     """
     is_known = (created_before(score_from) & F.isnotnull("workitemtypeid")).eqNullSafe(True)
     name_words = F.transform(_words("name"), lambda word: F.concat(F.lit("name:"), word))
-    texts = items.withColumn("words", F.concat(name_words, _words("description")))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_COUNTERS)
-    texts = hashing.setBinary(True).transform(texts)
-    training, scored = texts.where(is_known), texts.where(~is_known)
-
-    counts = items.where(is_known).groupBy("workitemtypeid").count()
-    most_used = counts.orderBy(F.desc("count"), "workitemtypeid").take(MOST_TYPES)
-    types = F.lit([name for name, _ in most_used])
-    suggested = F.lit(None).cast("string")
-    if most_used:
-        labelled = training.withColumn("label", F.array_position(types, texts.workitemtypeid) - 1)
-        model = NaiveBayes(smoothing=WORD_SMOOTHING).fit(labelled.where(F.col("label") >= 0))
-        scored = model.transform(scored)
-        suggested = F.get(types, F.col("prediction").cast("int"))
-    return scored.select("id", "workitemtypeid", suggested.alias("suggested_type"))
+    words = F.array_distinct(F.concat(name_words, _words("description")))
+    # Every row also counts under the null word, which gives each type's number of rows.
+    word = F.explode(F.array_append(words, F.lit(None).cast("string"))).alias("word")
+    seen = items.where(is_known).select(word, F.col("workitemtypeid").alias("type"))
+    counts = materialize(seen.groupBy("word", "type").count(), "word_counts")
+    types = counts.groupBy("type").agg(
+        sum_or_zero(F.when(F.isnull("word"), F.col("count"))).alias("rows"),
+        sum_or_zero(F.when(F.isnotnull("word"), F.col("count"))).alias("words"),
+    )
+    (vocabulary,) = counts.agg(F.count_distinct("word")).first()
+
+    scored = items.where(~is_known).withColumn("text", F.sha2(F.array_join(words, " "), 256))
+    asked = scored.select("text", F.explode(words).alias("word")).distinct()
+    known = counts.select("word").distinct()
+    asked = materialize(join_keys(asked, known, ["word"], "semi"), "words")
+    # Decimals add up the same in any order, so equal evidence ties exactly.
+    gain = F.sum(F.log1p(F.col("count") / WORD_SMOOTHING).cast("decimal(8, 6)")).alias("gain")
+    rivals = join_keys(asked, counts, ["word"], salted=True).groupBy("text", "type").agg(gain)
+    rivals = join_keys(join_keys(rivals, types, ["type"]), asked.groupBy("text").count(), ["text"])
+    unseen = F.log(WORD_SMOOTHING / (F.col("words") + WORD_SMOOTHING * vocabulary))
+    likelihood = F.log("rows") + F.col("count") * unseen + F.col("gain")
+    best = rivals.groupBy("text").agg(F.min(F.struct(-likelihood, "type"))["type"].alias("best"))
+
+    most_used = types.agg(F.min(F.struct(-F.col("rows"), "type"))["type"]).scalar()
+    rows = scored.select("id", "workitemtypeid", "text")
+    return join_keys(rows, best, ["text"], "left", salted=True).select(
+        "id", "workitemtypeid", F.coalesce("best", most_used).alias("suggested_type")
+    )
 
 
 def suggest_item_type(

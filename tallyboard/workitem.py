@@ -17,6 +17,9 @@ from pyspark.sql.types import (
 DONE = "Done"
 IN_PROGRESS = "In-Progress"
 
+# The stage of work that was given up.
+DROPPED = "Dropped"
+
 # The fields of the work-item table in stored order, and those that may not be null.
 FIELD_TYPES = {
     "id": StringType(),

@@ -194,3 +194,61 @@ def test_the_finish_range_covers_about_four_in_five_true_finishes(spark, abandon
 def test_odd_rows_get_an_answer(spark, odd_folder, empty, report, answer):
     answers = [row[answer] for row in report(spark, odd_folder).collect()]
     assert None not in answers and bool(answers) == (odd_folder != empty)
+
+
+OLD = {"id": "old", "createddate": moment("2023-01-01"), "stage": "Done"}
+NEW = {"createddate": moment(SCORE_FROM)}
+
+
+def test_any_of_six_hundred_types_can_be_suggested(spark):
+    typed = [{"name": f"fix word{n}", "workitemtypeid": f"type{n}"} for n in range(600)]
+    items = table(spark, WORKITEM_SCHEMA, [age | row for age in (OLD, NEW) for row in typed])
+    suggested = suggestions.suggest_types(items, SCORE_FROM)
+    assert suggested.where("suggested_type = workitemtypeid").count() == 600
+
+
+def test_every_code_value_and_a_huge_estimate_affect_the_predicted_time(spark):
+    plans = [
+        {"id": f"{n:02}", "workflowid": str(n), "hours": hours, "logged_time": hours * (1 + n / 9)}
+        for n in range(40)
+        for hours in (2.0, 8.0, 30.0)
+    ]
+    huge = [{"id": "huge", "hours": 6000.0}, {"id": "unknown", "hours": 9999.0}]
+    rows = [*(OLD | plan for plan in plans), *(NEW | plan for plan in plans[::3] + huge)]
+    predicted = outcomes.predict_time(table(spark, WORKITEM_SCHEMA, rows), SCORE_FROM)
+    *by_code, of_huge, of_unknown = predicted.orderBy("id").toPandas().predicted_time
+    assert np.all(np.diff(by_code) > 0) and of_huge > 6000 and of_unknown < 100
+
+
+def test_plans_of_one_and_two_years_are_told_apart(spark):
+    def planned(age: dict, days: int) -> dict:
+        return age | {"due_date": age["createddate"] + timedelta(days), "overdue": days < 500}
+
+    rows = [planned(age, days) for age in (*[OLD] * 10, NEW) for days in (400, 730)]
+    risks = outcomes.score_lateness(table(spark, WORKITEM_SCHEMA, rows), SCORE_FROM).collect()
+    assert [round(row.risk) for row in risks] == [row.overdue for row in risks]
+
+
+def test_a_day_thirteen_weeks_back_affects_the_activity_forecast(spark):
+    saves = log(spark, save(1, "a", "2023-07-10", status="Open"))
+    forecast = activity.forecast_counts(saves, FORECAST_FROM, 7)
+    assert forecast.orderBy(F.desc("forecast_count")).first().report_day.weekday() == 0
+    assert forecast.where("forecast_count > 0").count() == 7
+
+
+def test_very_slow_reopened_and_hopeless_items_all_get_their_exact_days(spark):
+    today = datetime(2023, 10, 1)
+    steps = [
+        *((f"slow{n}", ago, stage) for n in range(9) for ago, stage in ((1600, "Doing"), (100, "Done"))),
+        *(("reopened", ago, stage) for ago, stage in ((400, "Doing"), (399, "Done"), (9, "Doing"))),
+        ("young", 33, "Doing"),
+        ("hopeless", 2000, "Doing"),
+    ]
+    saves = [
+        save(n, item, (today - timedelta(ago)).isoformat(), projectid=item, stage=stage)
+        for n, (item, ago, stage) in enumerate(steps)
+    ]
+    rows = finish.forecast_finish(log(spark, *saves), table(spark, WORKITEM_SCHEMA), today.date())
+    days = {row.projectid: [(day - today.date()).days for day in row[-3:]] for row in rows.collect()}
+    assert days["young"][:2] == [1467, 1467] and days["reopened"][:2] == [1100, 1100]
+    assert 0 < days["hopeless"][0] < days["hopeless"][1] < days["hopeless"][2]
