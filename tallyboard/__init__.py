@@ -2,7 +2,7 @@
 
 from tallyboard.sources.database import Database, DatabaseTable
 from tallyboard.sources.parquet import ParquetTable
-from tallyboard.sources.scratch import remove_scratch
+from tallyboard.sources.scratch import remove_scratch, scratch_scope
 from tallyboard.sources.splits import Split
 from tallyboard.sources.tables import Location, Table, open_table, read_table
 from tallyboard.streaming.runs import Run
@@ -22,4 +22,5 @@ __all__ = [
     "open_table",
     "read_table",
     "remove_scratch",
+    "scratch_scope",
 ]

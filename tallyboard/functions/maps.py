@@ -3,29 +3,30 @@
 Spark cannot group or join on a map, and a relational database has no column type for one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 
-def sorted_entries(mapping: Column) -> Column:
-    """The entries in key order, so that maps with the same entries give equal arrays."""
-    return F.sort_array(F.map_entries(mapping))
-
-
 def map_as_json(mapping: Column) -> Column:
-    """Compact JSON text with keys in code point order and null values kept; null stays null."""
-    return F.to_json(F.map_from_entries(sorted_entries(mapping)))
+    """A map of plain values as compact JSON text with keys in code point order; null stays null."""
+    return F.to_json(F.map_from_entries(F.sort_array(F.map_entries(mapping))))
 
 
 def comparable(value: Column, kind: DataType) -> Column:
-    """``value`` in a form that Spark can group and join on."""
-    return sorted_entries(value) if isinstance(kind, MapType) else value
+    """``value`` in a form that Spark can group and join on, however deep its maps lie."""
+    if isinstance(kind, MapType):
+        return F.sort_array(comparable(F.map_entries(value), _entries_type(kind)))
+    return _in_parts(value, kind, comparable)
 
 
 def from_comparable(value: Column, kind: DataType) -> Column:
     """Undo :func:`comparable` for a column whose original type was ``kind``."""
-    return F.map_from_entries(value) if isinstance(kind, MapType) else value
+    if isinstance(kind, MapType):
+        return F.map_from_entries(from_comparable(value, _entries_type(kind)))
+    return _in_parts(value, kind, from_comparable)
 
 
 def is_nested(kind: DataType) -> bool:
@@ -34,7 +35,32 @@ def is_nested(kind: DataType) -> bool:
 
 
 def storable(value: Column, kind: DataType) -> Column:
-    """``value`` in a form that any relational database can store: JSON text if it is nested."""
-    if isinstance(kind, MapType):
-        return map_as_json(value)
-    return F.to_json(value) if is_nested(kind) else value
+    """``value`` in a form that any relational database can store.
+
+    A nested value becomes compact JSON text, with map keys in code point order and null values kept.
+    """
+    return F.to_json(from_comparable(comparable(value, kind), kind)) if is_nested(kind) else value
+
+
+def _entries_type(kind: MapType) -> ArrayType:
+    return ArrayType(StructType().add("key", kind.keyType).add("value", kind.valueType))
+
+
+def _holds_map(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return any(_holds_map(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return _holds_map(kind.elementType)
+    return isinstance(kind, MapType)
+
+
+def _in_parts(
+    value: Column, kind: DataType, convert: Callable[[Column, DataType], Column]
+) -> Column:
+    """Convert the elements of an array or the fields of a struct, if a map lies within."""
+    if not _holds_map(kind):
+        return value
+    if isinstance(kind, ArrayType):
+        return F.transform(value, lambda element: convert(element, kind.elementType))
+    fields = [convert(value[field.name], field.dataType).alias(field.name) for field in kind]
+    return F.when(value.isNotNull(), F.struct(*fields))

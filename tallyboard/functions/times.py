@@ -82,6 +82,17 @@ def week_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "week")
 
 
+def working_days(first: Column, last: Column) -> Column:
+    """The Mondays to Fridays from the day ``first`` to the day ``last``, both included."""
+
+    def before(day: Column) -> Column:
+        # The first of January 1970 was three days after a Monday.
+        since_monday = F.unix_date(day) + 3
+        return 5 * F.floor(since_monday / 7) + F.least(F.pmod(since_monday, 7), F.lit(5))
+
+    return before(F.date_add(last, 1)) - before(first)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, with the fraction."""
     return (end - start).cast("decimal(18, 6)").cast("double")

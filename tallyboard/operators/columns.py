@@ -4,9 +4,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, NullType, StringType, StructField, StructType
 
-from tallyboard.functions.maps import is_nested, storable
+from tallyboard.functions.maps import comparable, is_nested, storable
 
 CLASH_SUFFIX = "_right"
 
@@ -47,7 +47,27 @@ def unclashed(taken: Sequence[str], names: Sequence[str]) -> dict[str, str]:
 
 
 def align(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
-    """Give ``rows`` the column names and types of ``schema``, matched by position or by name.
+    """Give ``rows`` the column names and types of ``schema``, as :func:`pair_columns` pairs them.
+
+    Where types differ, one job checks first that each value would come back from its new type
+    unchanged, and the rows are refused if one would not.
+    """
+    rows, casts, changed = pair_columns(rows, schema, by_name), {}, []
+    for source, target in zip(rows.schema, schema):
+        value, kind = column(source.name), source.dataType
+        if kind.simpleString() != target.dataType.simpleString():
+            casts[source.name] = value.cast(target.dataType)
+            if not isinstance(kind, NullType):
+                restored = value.try_cast(target.dataType).try_cast(kind.simpleString())
+                is_same = comparable(restored, kind).eqNullSafe(comparable(value, kind))
+                changed.append(F.when(F.bool_or(~is_same), source.name))
+    if changed and (names := rows.agg(F.concat_ws(", ", *changed)).first()[0]):
+        raise ValueError(f"the target's types would change values of {names}")
+    return rows.withColumns(casts) if casts else rows
+
+
+def pair_columns(rows: DataFrame, schema: StructType, by_name: bool = False) -> DataFrame:
+    """Give ``rows`` the column names of ``schema``, matched by position or by name.
 
     A nested value that meets a text column becomes JSON text, and the other way about. Columns that
     do not pair up are refused.
@@ -72,6 +92,4 @@ def _as_field(source: StructField, target: StructField) -> Column:
         value = storable(value, source.dataType)
     elif isinstance(source.dataType, StringType) and is_nested(target.dataType):
         value = F.from_json(value, target.dataType, {"mode": "FAILFAST"})
-    elif source.dataType.simpleString() != target.dataType.simpleString():
-        value = value.cast(target.dataType)
     return value.alias(target.name)

@@ -22,11 +22,20 @@ def join_on(left: DataFrame, right: DataFrame, condition: Column | str) -> DataF
     """Inner join on any condition, keeping the columns of both sides.
 
     A right column whose name is taken gets the suffix ``_right``, and ``condition`` refers to it by
-    that name. Spark has to compare every pair of rows if the condition holds no equality; for a
-    comparison of two large tables, use :func:`join_up_to`.
+    that name. Spark has to compare every pair of rows if the condition holds no equality, so one
+    side must then be measured to be small. To compare two large tables, use :func:`join_up_to`.
     """
     condition = F.expr(condition) if isinstance(condition, str) else condition
-    return left.join(right.toDF(*unclashed(left.columns, right.columns).values()), condition)
+    right = right.toDF(*unclashed(left.columns, right.columns).values())
+    joined = left.join(right, condition)
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    if "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan:
+        return joined
+    if is_small(right):
+        return left.join(F.broadcast(right), condition)
+    if is_small(left):
+        return F.broadcast(left).join(right, condition)
+    raise ValueError("two large tables can only be joined on a condition that holds an equality")
 
 
 def join_keys(
@@ -46,7 +55,8 @@ def join_keys(
     Adaptive execution splits an oversized partition only if both sides come straight from a shuffle
     and nothing later relies on that shuffle. A neighbouring aggregate or join on the same key rules
     this out. Here the keys are packed into a column that exists for this join alone, so the join
-    always has shuffles of its own. Spark still broadcasts a side that it measures to be small.
+    always has shuffles of its own. Spark still broadcasts a side that it measures to be small. The
+    plain keys are compared as well, which lets a filter on one side's key reach the other's scan.
 
     Spark measures partitions after compression, and so overlooks a flood of equal rows. If the left
     side may hold one, set ``salted``: its hot keys are then found by a sample and spread outright.
@@ -60,16 +70,19 @@ def join_keys(
 
     kept = right if keep_right_keys else right.drop(*right_keys)
     names = unclashed(left.columns, kept.columns)
+    plain = {f"_right_key_{number}": key for number, key in enumerate(right_keys)}
     right = right.select(
         F.struct(*right_keys).cast(common).alias("_right_key"),
+        *(F.col(key).alias(name) for name, key in plain.items()),
         *(F.col(old).alias(new) for old, new in names.items()),
     )
     left = left.withColumn("_left_key", F.struct(*keys).cast(common))
     hot = find_hot_keys(with_key(left, keys), F.col("_left_key")) if salted else None
     if hot or how in ("left", "anti"):
         left, right = _add_salt(left, right, _has_key(keys), hot)
-    joined = left.join(right, F.col("_left_key") == F.col("_right_key"), how)
-    return joined.drop("_left_key", "_right_key")
+    pairs = zip(["_left_key", *keys], ["_right_key", *plain])
+    joined = left.join(right, [F.col(own) == F.col(other) for own, other in pairs], how)
+    return joined.drop("_left_key", "_right_key", *plain)
 
 
 def _add_salt(
@@ -117,10 +130,11 @@ def join_up_to(left: DataFrame, right: DataFrame, value: str, limit: str) -> Dat
 def enrich_stream(stream: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join a stream to a static table without sending a hot key to one task.
 
-    A stateful stream runs without adaptive execution. So the table is broadcast if it is measured
-    to be small; otherwise each key is spread over :data:`SALTS` copies of its table rows.
+    A stateful stream runs without adaptive execution. So the table is broadcast if it is a fixed
+    set of files that is measured to be small. Otherwise, as with a database table that may grow,
+    each key is spread over :data:`SALTS` copies of its table rows.
     """
-    if is_small(table):
+    if table.inputFiles() and is_small(table):
         return stream.join(F.broadcast(table), key, "left")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)

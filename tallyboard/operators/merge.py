@@ -4,17 +4,28 @@ Rows are equal if all their columns are. Nulls equal nulls, and maps are equal i
 entries in any order.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.maps import comparable, from_comparable
-from tallyboard.operators.columns import align, convert_nested
+from tallyboard.operators.columns import align, column, convert_nested, pair_columns
 from tallyboard.operators.joins import join_keys
 
 
 def union_all(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
-    """All rows of both, under the names and types of ``existing``; columns match by position."""
-    return existing.union(align(incoming, existing.schema, by_name))
+    """All rows of both under the names of ``existing``, each column in the wider of its types.
+
+    Columns match by position unless ``by_name`` is set. Text is wider than any other type.
+    """
+    incoming = pair_columns(incoming, existing.schema, by_name)
+    as_text = {
+        name: column(name).cast("string")
+        for (name, old), (_, new) in zip(existing.dtypes, incoming.dtypes)
+        if old != new and "string" in (old, new)
+    }
+    return existing.withColumns(as_text).union(incoming.withColumns(as_text))
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -28,6 +39,26 @@ def merge_distinct(existing: DataFrame, incoming: DataFrame, by_name: bool = Fal
     return distinct_rows(union_all(existing, incoming, by_name))
 
 
+def surplus_rows(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows left when each row of ``others`` has cancelled one equal row."""
+    left = convert_nested(rows, comparable).exceptAll(convert_nested(others, comparable))
+    return convert_nested(left, from_comparable, rows.schema)
+
+
+def digest(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which do not depend on their order."""
+    hashes = convert_nested(rows, comparable).select(_row_hash(rows).cast("decimal(28, 0)"))
+    count, total = hashes.toDF("hash").agg(F.count("*"), F.sum("hash")).first()
+    return f"{count} rows, {total}"
+
+
+def groups_with_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` of each row that may occur twice, judged by shuffling just the rows' hashes."""
+    hashed = convert_nested(rows, comparable).select(*keys, _row_hash(rows).alias("_hash"))
+    copies = hashed.groupBy(*keys, "_hash").agg(F.count("*").alias("_copies"))
+    return copies.where(F.col("_copies") > 1).select(*keys)
+
+
 def unseen_rows(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
     """The distinct rows of ``incoming`` that ``existing`` lacks, for a batch and a large table.
 
@@ -46,3 +77,9 @@ def unseen_rows(existing: DataFrame, incoming: DataFrame, by_name: bool = False)
     both = arrived.withColumn("stored", F.lit(False)).union(similar.select("row", F.lit(True)))
     unseen = both.groupBy("row").agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
     return convert_nested(unseen.select("row.*"), from_comparable, existing.schema)
+
+
+def _row_hash(rows: DataFrame) -> Column:
+    # Spark's hash skips nulls, so it is also told which columns they are in.
+    values = [column(name) for name in rows.columns]
+    return F.xxhash64(*values, *(value.isNull() for value in values))

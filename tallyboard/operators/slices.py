@@ -5,7 +5,8 @@ can use an index. A row without a time lies in no slice.
 """
 
 import logging
-from collections.abc import Iterable
+import sys
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from itertools import groupby
@@ -13,6 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType, TimestampNTZType
 
 from tallyboard.functions.times import (
     Day,
@@ -28,6 +30,9 @@ log = logging.getLogger(__name__)
 
 ONE_HOUR = timedelta(hours=1)
 
+# So many ranges or values are pushed down to a scan one by one; more are covered by one range.
+MOST_PUSHED = 128
+
 
 @dataclass(frozen=True)
 class Slice:
@@ -88,6 +93,10 @@ class RowCounts(NamedTuple):
     after: int
 
 
+# Whether to report a filter's row counts, or a function to hand them to.
+Audit = bool | Callable[[RowCounts], None]
+
+
 def current_moment(spark: SparkSession) -> datetime:
     """The wall-clock time in the session's zone. Taken once, it holds for every action of a run."""
     return spark.sql("SELECT localtimestamp()").first()[0]
@@ -99,24 +108,59 @@ def with_day_and_time(rows: DataFrame, column: str) -> DataFrame:
     return rows.withColumns({"date_column": day_label(moment), "time_column": time_label(moment)})
 
 
-def take_slice(rows: DataFrame, column: str, period: Slice, audit: bool = False) -> DataFrame:
-    """The rows within ``period``. With ``audit``, the counts before and after are logged now."""
+def take_slice(rows: DataFrame, column: str, period: Slice, audit: Audit = False) -> DataFrame:
+    """The rows within ``period``.
+
+    An ``audit`` counts the rows before and after now. A function is given the :class:`RowCounts`;
+    ``True`` logs them, or writes them to standard error if that log is turned off.
+    """
     kept = rows.where(period.holds(_as_timestamp(rows, column)))
-    if audit:
+    if callable(audit):
+        audit(count_filtered(rows, kept))
+    elif audit:
         before, after = count_filtered(rows, kept)
-        message = "%s from %s to %s: %d rows before the filter, %d after"
-        log.info(message, column, period.start, period.end, before, after)
+        about = f"{column} from {period.start} to {period.end}"
+        message = f"{about}: {before} rows before the filter, {after} after"
+        if log.isEnabledFor(logging.INFO):
+            log.info(message)
+        else:
+            print(message, file=sys.stderr)
     return kept
 
 
 def on_days(column: str, days: Iterable[Day]) -> Column:
     """Whether the timestamp lies on one of the ``days``. A run of days makes a single range."""
-    numbered = enumerate(sorted(set(map(parse_day, days))))
-    on_any = F.lit(False)
-    for _, run in groupby(numbered, key=lambda pair: pair[1].toordinal() - pair[0]):
-        consecutive = [day for _, day in run]
-        on_any |= Slice.days(consecutive[0], consecutive[-1]).holds(column)
-    return on_any
+    days = sorted(set(map(parse_day, days)))
+    numbered = groupby(enumerate(days), key=lambda pair: pair[1].toordinal() - pair[0])
+    runs = [[day for _, day in run] for _, run in numbered]
+    if len(runs) <= MOST_PUSHED:
+        return _any_of([Slice.days(run[0], run[-1]).holds(column) for run in runs])
+    listed = F.col(column).cast("date").cast("string").isin([day.isoformat() for day in days])
+    return Slice.days(days[0], days[-1]).holds(column) & listed
+
+
+def within_reach(rows: DataFrame, column: str) -> Column:
+    """A filter that every value of ``column`` in these rows passes, and that a scan can skip by.
+
+    It names the values if they are few, and else their range. This runs a job or two.
+    """
+    value, kind = F.col(column), rows.schema[column].dataType
+    if not isinstance(kind, StringType | IntegralType | DateType | TimestampNTZType):
+        return F.lit(True)
+    # As text, a value reaches the filter without passing through any time zone.
+    texts = rows.select(value.cast("string")).dropna().distinct().take(MOST_PUSHED + 1)
+    if len(texts) <= MOST_PUSHED:
+        return _any_of([value.isNull(), *(value == F.lit(text).cast(kind) for (text,) in texts)])
+    ends = rows.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
+    return value.isNull() | value.between(*(F.lit(text).cast(kind) for text in ends))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree of ORs, which stays shallow where a chain would overflow the stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return _any_of(conditions[:middle]) | _any_of(conditions[middle:])
 
 
 def count_filtered(rows: DataFrame, kept: DataFrame) -> RowCounts:

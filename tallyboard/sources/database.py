@@ -5,23 +5,23 @@ behind, and a task that is run twice stores its rows twice. Every write here the
 staging table first, is counted, and is then moved into place by the database in one transaction.
 """
 
+import hashlib
 import json
 import logging
 import re
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StringType
 
 from tallyboard.operators.columns import align, nested_as_json
 from tallyboard.sources.retry import read_with_retry
 from tallyboard.sources.scratch import frozen
-from tallyboard.sources.splits import Split, can_split, last_digit_conditions, range_conditions
+from tallyboard.sources.splits import Split, SplitColumn, Splitter, can_split
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +31,9 @@ ROWS_PER_TRIP = 10_000
 # How often a staging table is filled before giving up on getting each row into it exactly once.
 MAX_FILLS = 3
 
+# The table, in each schema, that lists the named appends that have been made.
+RECEIPTS = "tallyboard_receipts"
+
 _DIALECT_OPTIONS = {
     "postgresql": {
         "driver": "org.postgresql.Driver",
@@ -55,13 +58,14 @@ class Database:
 
     Args:
         url: The JDBC address.
-        timeout: Seconds that any one statement may take; 0 for no limit.
+        timeout: Seconds that a statement may take; 0 for no limit.
         connections: How many connections one read or write uses at most.
         splits: By table name, the column by which a table is read in parallel. The default is its
             first column, which is the key of every tracker table.
         max_attempts: How often opening a table is tried.
         wait: Whether to pause between those attempts, for 1 second at first and 60 at most.
         options: Further options for Spark's JDBC source, which override the defaults.
+        move_timeout: Seconds for the last step of a write, which moves all its rows at once.
     """
 
     url: str = field(repr=False)
@@ -73,6 +77,7 @@ class Database:
     max_attempts: int = 1
     wait: bool = False
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    move_timeout: int = 0
 
     def table(self, spark: SparkSession, name: str, split: Split | None = None) -> "DatabaseTable":
         """The table called ``name``, written as the database's SQL would write it."""
@@ -131,23 +136,37 @@ class DatabaseTable:
         """A copy of the present rows, which lasts for a ``with`` block."""
         return frozen(self.read())
 
-    def write(self, rows: DataFrame, mode: str) -> None:
+    def layout(self) -> list[str]:
+        """No columns: how the table is partitioned is left to the database."""
+        return []
+
+    def settle(self) -> None:
+        """Nothing is ever left half done, as every write is one transaction."""
+
+    def write(self, rows: DataFrame, mode: str, once_as: str | None = None) -> None:
         """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``.
 
         Every mode creates an absent table. Overwriting replaces the definition as well as the rows.
         Appended rows are matched to the table's columns by name. Nested values are stored as JSON
-        text. A write that fails leaves the table as it was, and is not tried again.
+        text. A write that fails leaves the table as it was, and is not tried again. An append that
+        is named ``once_as`` is skipped if one of that name has happened before.
         """
         if mode not in WRITE_MODES:
             raise ValueError(f"the mode must be one of {WRITE_MODES}, not {mode!r}")
+        record = []
+        if mode == "append" and once_as is not None:
+            receipts, receipt = self._receipts(), self._receipt(once_as)
+            if self._scan(f"(SELECT * FROM {receipts} WHERE receipt = {receipt}) made").take(1):
+                return
+            record = [f"INSERT INTO {receipts} VALUES ({receipt})"]
         if not self.exists():
             with self._staged(nested_as_json(rows)) as staging:
-                self._execute(self._rename_statement(staging))
+                self._move(*record, self._rename_statement(staging))
         elif mode == "overwrite":
             with self._staged(nested_as_json(rows)) as staging:
-                self._execute(f"DROP TABLE {self.name}", self._rename_statement(staging))
+                self._move(f"DROP TABLE {self.name}", self._rename_statement(staging))
         elif mode == "append":
-            self._insert(align(rows, self._scan(self.name).schema, by_name=True))
+            self._insert(align(rows, self._scan(self.name).schema, by_name=True), *record)
         elif mode == "error":
             raise ValueError(f"the table {self.name} already exists")
 
@@ -180,32 +199,41 @@ class DatabaseTable:
 
     def _open(self) -> DataFrame:
         whole = self._scan(self.name)
-        split = self.split or Split(whole.columns[0])
-        kind = whole.schema[split.column].dataType
-        if self.split is None and not can_split(kind):
+        fields = [each for each in whole.schema if can_split(each.dataType)]
+        if self.split:
+            chosen = whole.schema[self.split.column]
+            if chosen not in fields:
+                raise TypeError(f"a table cannot be split by the column {chosen.simpleString()}")
+            fields.sort(key=lambda each: each != chosen)
+        if not fields:
+            log.warning("%s has no column to split by, and is read over one connection", self.name)
             return whole
-        return self._scan(self.name, self._split_conditions(split, kind))
+        with self._connect() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+        columns = [SplitColumn.of(each, quote, self.database.dialect) for each in fields]
+        splitter = Splitter(self.name, self.database.dialect, self._scan)
+        bounds = (self.split.lower, self.split.upper) if self.split else ()
+        conditions = splitter.conditions(columns, self.database.connections, bounds)
+        return self._scan(self.name, conditions)
 
     def _scan(self, relation: str, conditions: list[str] | None = None) -> DataFrame:
         url, properties = self.database.url, self.database.properties()
         return self.spark.read.jdbc(url, relation, predicates=conditions, properties=properties)
 
-    def _split_conditions(self, split: Split, kind: DataType) -> list[str]:
-        column, parts = self._quoted(split.column), self.database.connections
-        if isinstance(kind, StringType):
-            return last_digit_conditions(column, parts)
-        bounds = split.lower, split.upper
-        if None in bounds:
-            query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {self.name}) bounds"
-            found = self._scan(query).first()
-            if None in found:
-                return ["1 = 1"]
-            bounds = [given if given is not None else seen for given, seen in zip(bounds, found)]
-        return range_conditions(column, kind, *bounds, parts)
+    def _receipts(self) -> str:
+        """The name of the table of receipts, which is made if it is absent."""
+        receipts = replace(self, name=_split_name(self.name)[0] + RECEIPTS)
+        if not receipts.exists():
+            self._execute(f"CREATE TABLE {receipts.name} (receipt CHAR(64) PRIMARY KEY)")
+        return receipts.name
+
+    def _receipt(self, append_name: str) -> str:
+        digest = hashlib.sha256(json.dumps([self.name, append_name]).encode()).hexdigest()
+        return f"'{digest}'"
 
     def _insert(self, rows: DataFrame, *statements_before: str) -> None:
         with self._staged(rows, like_target=True) as staging:
-            self._execute(*statements_before, f"INSERT INTO {self.name} SELECT * FROM {staging}")
+            self._move(*statements_before, f"INSERT INTO {self.name} SELECT * FROM {staging}")
 
     @contextmanager
     def _staged(self, rows: DataFrame, like_target: bool = False) -> Iterator[str]:
@@ -230,9 +258,9 @@ class DatabaseTable:
         """Store each row exactly once in this staging table.
 
         If an executor is lost just after a task has committed, Spark runs that task again. The
-        count reveals this, and the table is then filled afresh from the same frozen rows.
+        count reveals this, and the table is then filled afresh from the same rows.
         """
-        with frozen(rows) as settled:
+        with nullcontext(rows) if _is_file_scan(rows) else frozen(rows) as settled:
             expected = settled.count()
             writer = settled.coalesce(self.database.connections).write
             for _ in range(MAX_FILLS):
@@ -249,18 +277,16 @@ class DatabaseTable:
             return f"RENAME TABLE {staging} TO {bare_name}"
         return f"ALTER TABLE {staging} RENAME TO {bare_name}"
 
-    def _quoted(self, column: str) -> str:
-        with self._connect() as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-        return quote + column.replace(quote, 2 * quote) + quote
+    def _move(self, *statements: str) -> None:
+        self._execute(*statements, timeout=self.database.move_timeout)
 
-    def _execute(self, *statements: str) -> None:
+    def _execute(self, *statements: str, timeout: int | None = None) -> None:
         """Run the statements in one transaction."""
         with self._connect() as connection:
             connection.setAutoCommit(False)
             try:
                 with closing(connection.createStatement()) as runner:
-                    runner.setQueryTimeout(self.database.timeout)
+                    runner.setQueryTimeout(self.database.timeout if timeout is None else timeout)
                     for statement in statements:
                         runner.execute(statement)
                 connection.commit()
@@ -278,6 +304,14 @@ class DatabaseTable:
         return closing(jvm.java.sql.DriverManager.getConnection(self.database.url, properties))
 
 
+def _is_file_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from files, so that a second reading is cheap and the same."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    steps = set(re.findall(r"^\W*(\w+)", plan.treeString(), re.MULTILINE))
+    is_plain = steps <= {"Project", "Filter", "Relation"} and plan.deterministic()
+    return is_plain and bool(rows.inputFiles())
+
+
 def _split_name(name: str) -> tuple[str, str]:
     """The schema part of a table name with its dot, and the bare name, which may be quoted."""
     return re.fullmatch(r'(.*?)("[^"]*"|[^."]*)', name).groups()

@@ -35,6 +35,26 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(located).toString()
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The Parquet files at any depth of a folder, as paths within it."""
+    system, located = _locate(spark, folder)
+    listing, prefix, found = system.listFiles(located, True), f"{full_path(spark, folder)}/", []
+    while listing.hasNext():
+        found.append(listing.next().getPath().toString().removeprefix(prefix))
+    return [name for name in found if name.endswith(".parquet")]
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the Parquet files of one folder to the same places in another, replacing nothing."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    for name in data_files(spark, source):
+        destination = new.suffix(f"/{name}")
+        system.mkdirs(destination.getParent())
+        if not system.rename(old.suffix(f"/{name}"), destination):
+            raise OSError(f"{name} could not be moved from {source} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, located = _locate(spark, path)

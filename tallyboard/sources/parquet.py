@@ -1,13 +1,16 @@
 """A table kept as plain Parquet on a shared file system or object store."""
 
+import hashlib
 import logging
 import secrets
 from collections.abc import Callable
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyboard.operators.columns import align
@@ -18,9 +21,16 @@ log = logging.getLogger(__name__)
 # A backlog is streamed in batches of about this size, so that a stop costs little work.
 BATCH_BYTES_PER_CORE = 2**29
 
+# Marker files of a staged write. It is complete, replaces only the partitions that it has rows for,
+# has nothing left to replace, and has been moved into the table.
 _READY = "_READY"
+_PARTIAL = "_PARTIAL"
+_CLEARED = "_CLEARED"
 _PUBLISHED = "_PUBLISHED"
 
+# Starts the name of the marker that stands for an append's identity.
+_RECEIPT = "_RECEIPT-"
+
 
 @dataclass(frozen=True)
 class ParquetTable:
@@ -45,11 +55,29 @@ class ParquetTable:
     def exists(self) -> bool:
         """Whether the table can be read. An empty folder can only if the schema is known."""
         is_readable = files.exists if self.schema else files.holds_data
-        return is_readable(self.spark, self._unpublished() or self.path)
+        staged = self._unpublished()
+        return any(is_readable(self.spark, path) for path in (self.path, staged) if path)
 
     def read(self) -> DataFrame:
-        """All rows; after a stopped :meth:`rewrite`, those of its complete staged copy."""
-        return self._load(self._unpublished() or self.path)
+        """All rows; after a stopped :meth:`rewrite`, those that it had staged in full."""
+        staged = self._unpublished()
+        if not staged or not files.data_files(self.spark, staged):
+            return self._load(self.path)
+        parts = [self._load(staged)]
+        if files.holds_data(self.spark, self.path):
+            if self._is_marked(staged, _CLEARED):
+                parts.append(self._load(self.path))
+            elif self._is_marked(staged, _PARTIAL):
+                replaced = parts[0].select(*self._layout(staged))
+                parts.append(_in_partitions(self._load(self.path), replaced, "anti"))
+        return reduce(DataFrame.unionByName, parts)
+
+    def layout(self) -> list[str]:
+        """The columns that the table is partitioned by, outermost first."""
+        if self.partition_by:
+            return [self.partition_by]
+        staged = self._unpublished()
+        return (staged and self._layout(staged)) or self._layout(self.path)
 
     def snapshot(self) -> AbstractContextManager[DataFrame]:
         """The present rows. Spark lists the files just once, so no copy is needed."""
@@ -71,34 +99,53 @@ class ParquetTable:
         folder, _, name = self.address.rpartition("/")
         return reader.parquet(f"{folder}/{{{name}}}")
 
-    def write(self, rows: DataFrame, mode: str) -> None:
+    def write(self, rows: DataFrame, mode: str, once_as: str | None = None) -> None:
         """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``.
 
         Appended rows are matched to the table's columns by name and take its types. An overwrite
-        that fails leaves the old rows, as :meth:`rewrite` does.
+        that fails leaves the old rows, as :meth:`rewrite` does. An append that is named ``once_as``
+        happens in full or not at all, and is skipped if one of that name has happened before.
         """
-        self._finish_stopped_rewrite()
-        if not self.exists():
+        self.settle()
+        if mode == "append" and once_as is not None:
+            receipt = _RECEIPT + hashlib.sha256(once_as.encode()).hexdigest()
+            if not self._is_marked(self._receipts, receipt):
+                self._append(rows, receipt)
+        elif not self.exists():
             # A stopped write may have left an empty folder, which Spark would take for the table.
             mode = "append" if mode in ("ignore", "error") else mode
             self._writer(rows).mode(mode).parquet(self.path)
         elif mode == "overwrite":
-            self._replace(rows)
+            self._stage_and_publish(rows)
         elif mode == "append":
-            self._append(align(rows, self.read().schema, by_name=True))
+            self._append(rows)
         else:
             self._writer(rows).mode(mode).parquet(self.path)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], partitions: DataFrame | None = None
+    ) -> None:
         """Replace the rows by ``change(rows)``, losing none if the job stops at any point.
 
-        The new rows are first staged in full beside the table. From then until they have been
-        copied over it, readers get the staged copy and the next writer finishes the copying. No
-        folder is renamed, so this holds on object stores too.
+        The new rows are written once, beside the table, and their files are then moved into it. In
+        between, :meth:`read` gives the new rows and the next writer finishes the move.
+
+        Given the :meth:`layout` values of some ``partitions``, only their rows are changed and all
+        other files stay. The change must then leave each of them some row, and add no other.
         """
-        self._finish_stopped_rewrite()
+        self.settle()
         rows = self.read()
-        self._replace(align(change(rows), rows.schema))
+        if partitions is None:
+            self._stage_and_publish(align(change(rows), rows.schema))
+        else:
+            changed = change(_in_partitions(rows, partitions, "semi"))
+            self._stage_and_publish(align(changed, rows.schema), _PARTIAL)
+
+    def settle(self) -> None:
+        """Finish a stopped write, so that what is read next stays where it is."""
+        if staged := self._unpublished():
+            self._publish(staged, self.read().schema)
+            log.warning("Finished a stopped write to %s; %s can be removed", self.path, staged)
 
     def partitioned(self, column: str, schema: StructType) -> "ParquetTable":
         """This table with a folder per value of ``column``, read with the types of ``schema``."""
@@ -124,6 +171,10 @@ class ParquetTable:
     def _staging_prefix(self) -> str:
         return f"{self.path.rstrip('/')}.staged"
 
+    @property
+    def _receipts(self) -> str:
+        return f"{self.path.rstrip('/')}.receipts"
+
     def _load(self, path: str) -> DataFrame:
         if not self.schema:
             return self.spark.read.parquet(path)
@@ -148,39 +199,61 @@ class ParquetTable:
             columns.append(path.rpartition("/")[2].partition("=")[0])
         return columns
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, *receipt: str) -> None:
+        if self.exists():
+            rows = align(rows, self.read().schema, by_name=True)
         if files.is_file(self.spark, self.path):
             # A single file cannot take more rows, so it is turned into a folder.
-            self._replace(self.read().union(rows))
+            self._stage_and_publish(self.read().union(rows), *receipt)
+        elif receipt:
+            self._stage_and_publish(rows, _CLEARED, *receipt)
         else:
             self._writer(rows).mode("append").parquet(self.path)
 
-    def _replace(self, rows: DataFrame) -> None:
+    def _stage_and_publish(self, rows: DataFrame, *markers: str) -> None:
         staging = files.OwnFolder(self.spark, self._staging_prefix)
         try:
             self._writer(rows).mode("append").parquet(staging.path)
         except Exception:
             staging.remove()
             raise
-        files.touch(self.spark, f"{staging.path}/{_READY}")
+        for marker in (*markers, _READY):
+            files.touch(self.spark, f"{staging.path}/{marker}")
         self._publish(staging.path, rows.schema)
         staging.remove(first=_READY)
 
+    def _is_marked(self, folder: str, marker: str) -> bool:
+        return files.exists(self.spark, f"{folder}/{marker}")
+
     def _unpublished(self) -> str | None:
-        """The complete staged copy that a stopped rewrite left, if there is one."""
+        """The complete staged write that a stopped job left, if there is one."""
         for marker in files.matching(self.spark, f"{self._staging_prefix}-*/{_READY}"):
             folder = marker.removesuffix(f"/{_READY}")
-            if not files.exists(self.spark, f"{folder}/{_PUBLISHED}"):
+            if not self._is_marked(folder, _PUBLISHED):
                 return folder
         return None
 
-    def _publish(self, staged: str, schema: StructType | None = None) -> None:
-        rows = replace(self, schema=schema)._load(staged)
-        self._writer(rows, like=staged).mode("overwrite").parquet(self.path)
+    def _publish(self, staged: str, schema: StructType) -> None:
+        """Each step may be repeated: make room, move the files, and keep any receipt."""
+        if not self._is_marked(staged, _CLEARED):
+            self._make_room(staged, replace(self, schema=schema)._load(staged).limit(0))
+            files.touch(self.spark, f"{staged}/{_CLEARED}")
+        files.move_data_files(self.spark, staged, self.path)
+        for receipt in files.matching(self.spark, f"{staged}/{_RECEIPT}*"):
+            files.touch(self.spark, f"{self._receipts}/{receipt.rpartition('/')[2]}")
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
 
-    def _finish_stopped_rewrite(self) -> None:
-        staged = self._unpublished()
-        if staged:
-            self._publish(staged)
-            log.warning("Finished a stopped rewrite of %s; %s can be removed", self.path, staged)
+    def _make_room(self, staged: str, no_rows: DataFrame) -> None:
+        """Have Spark overwrite what the staged rows replace: the table, or just their partitions."""
+        if not self._is_marked(staged, _PARTIAL):
+            self._writer(no_rows, like=staged).mode("overwrite").parquet(self.path)
+            return
+        writer = no_rows.drop(*self._layout(staged)).write.mode("overwrite")
+        for folder in {name.rpartition("/")[0] for name in files.data_files(self.spark, staged)}:
+            writer.parquet(f"{self.path}/{folder}")
+
+
+def _in_partitions(rows: DataFrame, partitions: DataFrame, how: str) -> DataFrame:
+    names = {name: f"_partition_{number}" for number, name in enumerate(partitions.columns)}
+    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in names.items()]
+    return rows.join(partitions.distinct().withColumnsRenamed(names), same, how)

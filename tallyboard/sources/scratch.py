@@ -52,6 +52,17 @@ def frozen(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the scratch folders that were made during it."""
+    earlier = len(_made)
+    try:
+        yield
+    finally:
+        while len(_made) > earlier:
+            _made.pop().remove()
+
+
 def remove_scratch() -> None:
     """Remove the scratch folders that this process made. Results not yet read are lost."""
     while _made:

@@ -1,38 +1,45 @@
-"""Dividing a database table among connections.
+"""Dividing a database table evenly among connections.
 
 Spark's own ``partitionColumn`` accepts neither zone-less timestamps nor text, and those are what
-the tracker's tables are keyed by.
+the tracker's tables are keyed by. It also cuts ranges of equal width, however the rows lie in them.
+Here the database names the cuts, and each connection gets a range that an index can serve.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
-from itertools import pairwise
+from functools import cached_property
+from itertools import groupby
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
     NumericType,
     StringType,
+    StructField,
     TimestampNTZType,
     TimestampType,
 )
 
 Bound = int | float | Decimal | str | date
 
-_RANGED = NumericType | DateType | TimestampType | TimestampNTZType
+# PostgreSQL takes the cuts from about this many rows. They steer only how the work is divided.
+SAMPLED_ROWS = 1_000_000
 
-# What a text key ends in, whether it is a number or a UUID.
-_DIGITS = "0123456789abcdef"
+_EVERY_ROW = "1 = 1"
 
 
 @dataclass(frozen=True)
 class Split:
     """The column by which a table is read in parallel; choose one that is indexed and stable.
 
-    A number, date or timestamp is cut into even ranges from ``lower`` to ``upper``, which default
-    to the column's least and greatest values. The bounds filter nothing: rows outside them and rows
-    with a null go to the first or last range. A text key is divided by its last digit.
+    A number, date, timestamp or text is cut into ranges with equally many rows. ``lower`` and
+    ``upper`` are cuts that are always made, connections permitting. They filter nothing: the rows
+    outside them are divided like the others. A value or null that fills more than one connection is
+    divided further by the table's other columns.
     """
 
     column: str
@@ -42,46 +49,116 @@ class Split:
 
 def can_split(kind: DataType) -> bool:
     """Whether a table can be divided by a column of this type."""
-    return isinstance(kind, _RANGED | StringType)
-
-
-def range_conditions(
-    column: str, kind: DataType, lower: Bound, upper: Bound, parts: int
-) -> list[str]:
-    """Up to ``parts`` SQL conditions on an ordered column, of which every row meets exactly one."""
-    cuts = list(dict.fromkeys(_cut_literals(kind, lower, upper, parts)))
-    if not cuts:
-        return ["1 = 1"]
-    return [
-        f"{column} < {cuts[0]} OR {column} IS NULL",
-        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
-        f"{column} >= {cuts[-1]}",
-    ]
-
-
-def last_digit_conditions(column: str, parts: int) -> list[str]:
-    """Up to ``parts`` SQL conditions on a text column, of which every row meets exactly one."""
-    parts = min(parts, len(_DIGITS))
-    # Spark reads a uuid column as text, but the database has no LIKE for it.
-    text = f"CAST({column} AS VARCHAR(255))"
-    shares = [
-        " OR ".join(f"{text} LIKE '%{digit}'" for digit in _DIGITS[part::parts])
-        for part in range(1, parts)
-    ]
-    if not shares:
-        return ["1 = 1"]
-    return [*shares, f"NOT ({' OR '.join(shares)}) OR {column} IS NULL"]
-
-
-def _cut_literals(kind: DataType, lower: Bound, upper: Bound, parts: int) -> list[str]:
-    if not isinstance(kind, _RANGED):
-        raise TypeError(f"a table cannot be split by a column of type {kind.simpleString()}")
-    parse = Decimal if isinstance(kind, NumericType) else datetime.fromisoformat
-    start, end = sorted([parse(str(lower)), parse(str(upper))])
-    cuts = [start + (end - start) / parts * part for part in range(1, parts)]
-    if isinstance(kind, NumericType):
-        return [str(int(cut)) for cut in cuts]
-    # JDBC escapes, which each database turns into its own form of literal.
-    if isinstance(kind, DateType):
-        return [f"{{d '{cut.date()}'}}" for cut in cuts]
-    return [f"{{ts '{cut.replace(microsecond=0)}'}}" for cut in cuts]
+    return isinstance(kind, NumericType | DateType | TimestampType | TimestampNTZType | StringType)
+
+
+class SplitColumn(NamedTuple):
+    """A column as the database's SQL names it, and its type."""
+
+    sql: str
+    kind: DataType
+
+    @classmethod
+    def of(cls, field: StructField, quote: str, dialect: str) -> "SplitColumn":
+        name = quote + field.name.replace(quote, 2 * quote) + quote
+        if dialect == "derby" and isinstance(field.dataType, StringType):
+            # Derby keeps Spark's text in a type that it cannot compare.
+            name = f"CAST({name} AS VARCHAR(255))"
+        return cls(name, field.dataType)
+
+    def parse(self, value: Bound) -> str | Decimal | datetime:
+        if isinstance(self.kind, StringType):
+            return str(value)
+        return (Decimal if isinstance(self.kind, NumericType) else datetime.fromisoformat)(str(value))
+
+    def literal(self, value: Bound) -> str | None:
+        """The value in SQL, or nothing if not every database would read it the same way."""
+        value = self.parse(value)
+        if isinstance(value, str):
+            return None if "\\" in value else "'" + value.replace("'", "''") + "'"
+        if isinstance(value, Decimal):
+            return str(value) if value.is_finite() else None
+        # JDBC escapes, which each database turns into its own form of literal.
+        return f"{{d '{value.date()}'}}" if isinstance(self.kind, DateType) else f"{{ts '{value}'}}"
+
+
+@dataclass(frozen=True)
+class Splitter:
+    """Finds the cuts of a ``table``; ``scan`` reads a subquery from its database."""
+
+    table: str
+    dialect: str
+    scan: Callable[[str], DataFrame]
+
+    def conditions(
+        self, columns: Sequence[SplitColumn], parts: int, bounds: Sequence[Bound | None] = ()
+    ) -> list[str]:
+        """Up to ``parts`` SQL conditions, of which every row meets exactly one."""
+        column = columns[0]
+        given = sorted({column.parse(bound) for bound in bounds if bound is not None})
+        cuts = list(filter(None, map(column.literal, given)))[: parts - 1]
+        if not cuts:
+            return self._divided(_EVERY_ROW, columns, parts)
+        # Each range excludes all earlier ones, in whatever order the database puts the bounds.
+        after = [f"{column.sql} >= {cut}" for cut in cuts]
+        inner = [f"{after[0]} AND {column.sql} < {cut}" for cut in cuts[1:]]
+        scopes = [_below(column, cuts[0]), *inner, " AND ".join(after)]
+        counts, shares = [self._count(scope) for scope in scopes], [1] * len(scopes)
+        for _ in range(parts - len(scopes)):
+            shares[max(range(len(scopes)), key=lambda n: counts[n] / shares[n])] += 1
+        divided = (self._divided(scope, columns, share) for scope, share in zip(scopes, shares))
+        return [condition for conditions in divided for condition in conditions]
+
+    def _divided(self, scope: str, columns: Sequence[SplitColumn], parts: int) -> list[str]:
+        if parts == 1 or not columns:
+            return [scope]
+        column, *others = columns
+        conditions, rest = [], scope
+        for value, run in groupby(self._quantiles(scope, column, parts)):
+            shares = len(list(run))
+            if value is None:
+                conditions += self._divided(f"{scope} AND {column.sql} IS NULL", others, shares)
+                rest = f"{scope} AND {column.sql} IS NOT NULL"
+            elif cut := column.literal(value):
+                below = _below(column, cut) if rest == scope else f"{column.sql} < {cut}"
+                conditions.append(f"{rest} AND {below}")
+                if shares > 1:
+                    equal = f"{rest} AND {column.sql} = {cut}"
+                    conditions += self._divided(equal, others, shares - 1)
+                    scope = rest = f"{scope} AND {column.sql} > {cut}"
+                else:
+                    rest = f"{scope} AND {column.sql} >= {cut}"
+        return [*conditions, rest]
+
+    def _quantiles(self, scope: str, column: SplitColumn, parts: int) -> list[str | None]:
+        """The values, as text, at which the rows in scope fall into equal parts; nulls first."""
+        rows = self._count(scope)
+        nulls = self._count(f"{scope} AND {column.sql} IS NULL")
+        ranks = sorted({rows * part // parts + 1 - nulls for part in range(1, parts)})
+        ordered = (
+            f"SELECT {column.sql} AS cut FROM {self._sample} "
+            f"WHERE {scope} AND {column.sql} IS NOT NULL ORDER BY 1"
+        )
+        numbered = f"SELECT cut, ROW_NUMBER() OVER () AS place FROM ({ordered}) ordered"
+        wanted = ", ".join(map(str, ranks))
+        found = self.scan(f"(SELECT * FROM ({numbered}) numbered WHERE place IN ({wanted})) cuts")
+        values = dict(found.selectExpr("place", "string(cut)").collect())
+        return [values.get(rank) for rank in ranks if rank < 1 or rank in values]
+
+    def _count(self, scope: str) -> int:
+        query = f"(SELECT COUNT(*) AS n FROM {self._sample} WHERE {scope}) counted"
+        return self.scan(query).first()[0]
+
+    @cached_property
+    def _sample(self) -> str:
+        if self.dialect != "postgresql":
+            return self.table
+        name = self.table.replace("'", "''")
+        size = self.scan(f"(SELECT reltuples FROM pg_class WHERE oid = '{name}'::regclass) size")
+        if (rows := size.first()[0]) <= SAMPLED_ROWS:
+            return self.table
+        return f"{self.table} TABLESAMPLE SYSTEM ({100 * SAMPLED_ROWS / rows:.9f}) REPEATABLE (0)"
+
+
+def _below(column: SplitColumn, cut: str) -> str:
+    return f"({column.sql} < {cut} OR {column.sql} IS NULL)"

@@ -30,8 +30,17 @@ class Table(Protocol):
     def snapshot(self) -> AbstractContextManager[DataFrame]:
         """All rows, unaffected by any that are added during the ``with`` block."""
 
-    def write(self, rows: DataFrame, mode: str) -> None:
-        """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``."""
+    def layout(self) -> list[str]:
+        """The columns whose values divide the table into parts that can be rewritten alone."""
+
+    def settle(self) -> None:
+        """Finish any write that a stopped job left half done."""
+
+    def write(self, rows: DataFrame, mode: str, once_as: str | None = None) -> None:
+        """Write in mode ``overwrite``, ``append``, ``ignore`` or ``error``.
+
+        Of all appends that are given the same name ``once_as``, only one takes effect.
+        """
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows by ``change(rows)``, losing none if the job stops."""

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -97,6 +98,28 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of every query and write that ran in it."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def newest_first() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList()
+        return map(runs.apply, reversed(range(runs.size())))
+
+    plans, last = [], next((run.executionId() for run in newest_first()), -1)
+    yield plans
+    runs = takewhile(lambda run: run.executionId() > last, newest_first())
+    plans.extend(run.physicalPlanDescription() for run in runs)
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """How much this session's process has read from files so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() for each in statistics)
+
+
 def stop(*_, **__) -> None:
     """Stands in for a step at which a job is stopped."""
     raise InterruptedError("stopped by the test")

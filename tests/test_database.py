@@ -10,13 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
-from tallyboard import Database, Split, read_table
+from tallyboard import Database, DatabaseTable, Split, read_table
 from tallyboard.jobs.merge import merge_rows
 from tallyboard.operators.slices import Slice, take_slice
-from tallyboard.sources import retry
+from tallyboard.sources import retry, splits
 from tallyboard.sources.retry import read_with_retry
-from tests.helpers import assert_rows, executed_plan, table
+from tests.helpers import assert_rows, executed_plan, plans_run, table
 
 PAIR = "id int, label string"
 
@@ -190,3 +191,62 @@ def test_waits_double_from_one_second_to_sixty(monkeypatch):
     monkeypatch.setattr(retry, "time", Mock(sleep=pauses.append))
     read_with_retry(Mock(side_effect=[*[OSError()] * 8, "rows"]), 9, wait=True)
     assert pauses == [1, 2, 4, 8, 16, 32, 60, 60]
+
+
+@pytest.mark.parametrize(
+    ("split", "connections"),
+    [
+        (Split("updateddate", "2023-09-14", "2023-10-23"), 4),
+        (Split("id"), 24),
+        (Split("status"), 12),
+        (Split("mostly_null"), 6),
+    ],
+)
+def test_no_connection_gets_over_twice_its_share(spark, samples, database, split, connections):
+    saves = read_table(spark, samples / "sf0.001", "workitem_updates").selectExpr(
+        "update_id", "id", "status", "updateddate", "if(update_id % 3 = 0, id, null) AS mostly_null"
+    )
+    stored = replace(database, connections=connections).table(spark, "saves", split)
+    stored.write(saves, "error")
+    shares = [count for _, count in stored.read().groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == saves.count() and max(shares) <= 2 * sum(shares) / connections
+
+
+def test_rows_that_come_straight_from_files_are_not_copied_first(spark, database, saves):
+    with plans_run(spark) as plans:
+        database.table(spark, "saves").write(saves, "error")
+    assert not any("InsertIntoHadoopFsRelationCommand" in plan for plan in plans)
+
+
+def test_the_statements_and_options_for_postgresql(spark, monkeypatch):
+    database, sent = Database("jdbc:postgresql://db.invalid/tracker", move_timeout=7200), []
+    monkeypatch.setattr("tallyboard.sources.database.uuid4", lambda: Mock(hex="1"))
+    monkeypatch.setattr(DatabaseTable, "_execute", lambda _, *sql, **how: sent.append((sql, how)))
+    for name, result in {"exists": True, "_fill": None, "_scan": table(spark, PAIR)}.items():
+        monkeypatch.setattr(DatabaseTable, name, Mock(return_value=result))
+    for mode in ("overwrite", "append"):
+        database.table(spark, 'app."Items"').write(table(spark, PAIR), mode)
+
+    slow, drop = {"timeout": 7200}, (("DROP TABLE app.staged_1",), {})
+    assert sent == [
+        (('DROP TABLE app."Items"', 'ALTER TABLE app.staged_1 RENAME TO "Items"'), slow),
+        drop,
+        (('CREATE TABLE app.staged_1 AS SELECT * FROM app."Items" WITH NO DATA',), {}),
+        (('INSERT INTO app."Items" SELECT * FROM app.staged_1',), slow),
+        drop,
+    ]
+    wanted = {"queryTimeout": "300", "reWriteBatchedInserts": "true", "stringtype": "unspecified"}
+    assert wanted.items() <= database.properties().items()
+
+
+def test_postgresql_gets_bare_ranges_from_a_sample(spark):
+    cuts = table(spark, "place long, cut string", [(11, "a"), (21, "o'k")])
+    answers = [Mock(first=lambda value=value: [value]) for value in (1e9, 30, 0)]
+    scan = Mock(side_effect=[*answers, cuts])
+    column = splits.SplitColumn.of(StructField("id", StringType()), '"', "postgresql")
+    assert splits.Splitter("items", "postgresql", scan).conditions([column], 3) == [
+        """1 = 1 AND ("id" < 'a' OR "id" IS NULL)""",
+        """1 = 1 AND "id" >= 'a' AND "id" < 'o''k'""",
+        """1 = 1 AND "id" >= 'o''k'""",
+    ]
+    assert "items TABLESAMPLE SYSTEM (0.100000000)" in scan.call_args.args[0]

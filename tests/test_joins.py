@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators import joins
 from tallyboard.operators.chains import Step, audit_chain, join_chain
+from tallyboard.plans import staff
 from tests.helpers import assert_rows, executed_plan, settings, table
 
 
@@ -106,3 +107,16 @@ def test_rows_without_a_key_do_not_gather_in_one_task(spark):
         joined = joins.join_keys(rows, spark.range(10), ["id"], "left")
         per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 16_000 and max(per_task) <= 5000
+
+
+def test_a_filter_on_the_key_reaches_the_scan_of_every_joined_table(spark, samples):
+    report = staff.manager_rank_report(spark, samples / "sf0.01").where("id = 7")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("EqualTo(id,7)") == 2 and plan.count("EqualTo(rank_no,7)") == 1
+
+
+def test_all_pairs_of_two_large_tables_are_never_compared(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with pytest.raises(ValueError, match="holds an equality"):
+        joins.join_on(spark.range(9), spark.range(9), "id < id_right")
+    assert joins.join_on(spark.range(9), spark.range(9), "id = id_right").count() == 9

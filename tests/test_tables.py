@@ -6,8 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from tallyboard import ParquetTable
-from tallyboard.sources import scratch
-from tests.helpers import assert_rows, stop, table, write_file
+from tallyboard.sources import files, scratch
+from tests.helpers import assert_rows, plans_run, stop, table, write_file
 
 PAIR = "id int, label string"
 
@@ -103,3 +103,30 @@ def test_a_cluster_never_gets_a_machine_local_scratch_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(cluster, "rows")
+
+
+def test_a_rewrite_encodes_its_rows_once(spark, tmp_path):
+    target = ParquetTable(spark, write_file(tmp_path / "t.parquet", PAIR, [(1, "a")]))
+    with plans_run(spark) as plans:
+        target.rewrite(lambda rows: rows.union(rows))
+    assert sum("Scan parquet" in plan and "InsertInto" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("step", ["_CLEARED", "_PUBLISHED"])
+def test_a_stopped_rewrite_of_one_partition_loses_no_row(spark, tmp_path, monkeypatch, step):
+    target, touch = ParquetTable(spark, str(tmp_path / "t"), partition_by="label"), files.touch
+    target.write(table(spark, PAIR, [(1, "a"), (1, "a"), (2, "b"), (2, "b")]), "error")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", lambda *to: stop() if step in to[1] else touch(*to))
+        target.rewrite(lambda rows: rows.distinct(), table(spark, "label string", [("a",)]))
+    assert_rows(target.read(), [(1, "a"), (2, "b"), (2, "b")])
+    target.settle()
+    assert_rows(spark.read.parquet(target.path), [(1, "a"), (2, "b"), (2, "b")])
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    rows = table(spark, PAIR, [(1, "a")])
+    outer = scratch.working_copy(rows, "outer")
+    with scratch.scratch_scope():
+        inner = scratch.working_copy(rows, "inner")
+    assert outer.exists() and not inner.exists()
