@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyboard.functions.maps import comparable, from_comparable
 from tallyboard.functions.times import Day, Moment, at, day_label, parse_moment
-from tallyboard.operators.columns import convert_nested
+from tallyboard.operators.merge import surplus_rows
 from tallyboard.operators.slices import Slice, on_days, take_slice
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY, REPORT_DAY
 from tallyboard.plans.activity import count_by_status_and_day, effort_by_hour
 from tallyboard.sources.parquet import ParquetTable
-from tallyboard.sources.scratch import scratch_table
+from tallyboard.sources.scratch import frozen, scratch_table
 from tallyboard.sources.tables import Location, Table, open_table, require_existing
 from tallyboard.workitem import UPDATES
 
+# A backfill commits this many days at a time, which is the most that a stop can undo.
+DAYS_AT_ONCE = 28
+
 DAILY_COUNTS = (
     "status string, date_column string, item_count long, first_count long, restated boolean"
 )
@@ -33,7 +35,8 @@ def extract_new_rows(
 
     ``marks`` holds a row per finished run with the latest ``loaded_at`` copied so far. The mark is
     stored after the rows, so a stopped run is redone under the same number and replaces its own
-    folder. Going by arrival rather than by ``updateddate`` catches late and undated rows.
+    folder. Going by arrival rather than by ``updateddate`` catches late and undated rows, and
+    rows that turn up behind the mark, as those of parallel writers do, are caught by a count.
     """
     limit = None if cut_off is None else parse_moment(cut_off)
     rows = source.read()
@@ -45,7 +48,7 @@ def extract_new_rows(
     due = rows if limit is None else rows.where(F.col("loaded_at") <= at(limit))
     if mark is not None:
         copied = target.read().where(F.col("run_no") <= last_run).drop("run_no")
-        due = due.where(F.col("loaded_at") > at(mark)).union(_missed_at(mark, due, copied))
+        due = due.where(F.col("loaded_at") > at(mark)).union(_missed_by(mark, due, copied))
     target.replace_partition(last_run + 1, due)
 
     written = target.read().where(F.col("run_no") == last_run + 1)
@@ -66,13 +69,20 @@ def _last_mark(marks: Table) -> tuple[int, datetime | None]:
     return marks.read().agg(F.zeroifnull(F.max("run_no")), mark).first()
 
 
-def _missed_at(mark: datetime, due: DataFrame, copied: DataFrame) -> DataFrame:
-    """The rows stamped exactly at the mark that became visible only after it was set."""
+def _missed_by(mark: datetime, due: DataFrame, copied: DataFrame) -> DataFrame:
+    """The rows stamped at or before the mark that became visible only after it was set.
+
+    Each day's stamps are counted and summed on both sides, which reads that one column. Whole rows
+    are compared only for the days that differ.
+    """
+    due, loaded = due.where(F.col("loaded_at") <= at(mark)), F.col("loaded_at")
 
-    def at_mark(rows: DataFrame) -> DataFrame:
-        return convert_nested(rows.where(F.col("loaded_at") == at(mark)), comparable)
+    def tally(rows: DataFrame) -> DataFrame:
+        per_day = rows.groupBy(loaded.cast("date").alias("day"))
+        return per_day.agg(F.count("*"), F.sum(F.hash(loaded).cast("decimal(18, 0)")))
 
-    return convert_nested(at_mark(due).exceptAll(at_mark(copied)), from_comparable, due.schema)
+    differing = on_days("loaded_at", _days_of(tally(due).subtract(tally(copied)), "day"))
+    return surplus_rows(due.where(differing), copied.where(differing))
 
 
 def incremental_extract(spark: SparkSession, location: Location) -> DataFrame:
@@ -85,13 +95,13 @@ def incremental_extract(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def backfill_effort(
-    source: Table, target: ParquetTable, day: Day | None = None, days_at_once: int | None = None
+    source: Table, target: ParquetTable, day: Day | None = None, days_at_once: int = DAYS_AT_ONCE
 ) -> DataFrame:
     """Write the effort per clock hour and status into a folder per day.
 
     Days that already have their folder are skipped, so a stopped backfill resumes. All missing days
-    share one scan, unless ``days_at_once`` limits how much work a stop can undo. Given a ``day``,
-    that day alone is computed again and replaced.
+    are computed in one scan and then committed ``days_at_once``. Given a ``day``, that day alone is
+    computed again and replaced.
     """
     period = None if day is None else Slice.day(day)
     updates = source.read()
@@ -101,22 +111,17 @@ def backfill_effort(
         target.replace_partition(period.start.date(), _file_per_day(one_day))
     else:
         missing = updates.where(~on_days("updateddate", target.partitions()))
-        for portion in _in_portions(missing, days_at_once):
-            target.replace_partitions(_file_per_day(_hourly_report(portion)))
+        with frozen(_hourly_report(missing)) as report:
+            days = _days_of(report, "hour_start")
+            for first in range(0, len(days) or 1, days_at_once):
+                portion = on_days("hour_start", days[first : first + days_at_once])
+                target.replace_partitions(_file_per_day(report.where(portion)))
     return target.read()
 
 
-def _in_portions(updates: DataFrame, days_at_once: int | None) -> list[DataFrame]:
-    if days_at_once is None:
-        return [updates]
-    days = _days_of(updates)
-    runs = [days[start : start + days_at_once] for start in range(0, len(days), days_at_once)]
-    return [updates.where(on_days("updateddate", run)) for run in runs] or [updates]
-
-
-def _days_of(updates: DataFrame) -> list[date]:
-    """The days on which the rows were saved, in order; the calendar bounds their number."""
-    return sorted(updates.agg(F.collect_set(F.col("updateddate").cast("date"))).first()[0])
+def _days_of(rows: DataFrame, column: str) -> list[date]:
+    """The days of a timestamp column, in order; the calendar bounds their number."""
+    return sorted(rows.agg(F.collect_set(F.col(column).cast("date"))).first()[0])
 
 
 def _hourly_report(updates: DataFrame) -> DataFrame:
@@ -157,7 +162,7 @@ def restate_daily_counts(
     target = target.partitioned("date_column", StructType.fromDDL(DAILY_COUNTS))
     require_existing(target)
     rows = take_slice(source.read(), "updateddate", period)
-    days = _days_of(rows.where(F.col("loaded_at") >= at(since)))
+    days = _days_of(rows.where(F.col("loaded_at") >= at(since)), "updateddate")
     touched = rows.where(on_days("updateddate", days))
     return _write_daily_counts(touched, target, moment, restated=True)
 

@@ -1,14 +1,18 @@
-"""Loading raw entries into the work-item table."""
+"""Loading raw entries and typed rows into the work-item table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, NullType, NumericType, StringType
 
-from tallyboard.operators.columns import nested_as_json
+from tallyboard.operators.columns import align, nested_as_json
 from tallyboard.operators.intake import as_entries, faults, is_valid, typed_fields
-from tallyboard.operators.merge import unseen_rows
-from tallyboard.sources.scratch import scratch_table, working_copy
-from tallyboard.sources.tables import Location, Table, open_table, read_table
-from tallyboard.workitem import WORKITEM_SCHEMA
+from tallyboard.operators.joins import join_keys
+from tallyboard.operators.merge import digest, unseen_rows
+from tallyboard.sources.scratch import frozen, scratch_table, working_copy
+from tallyboard.sources.tables import Location, Table, open_table, read_table, read_tables
+from tallyboard.workitem import REQUIRED_FIELDS, SAVE_ORDER, UPDATES, WORKITEM_SCHEMA
 
 
 def check_entries(raw: DataFrame) -> DataFrame:
@@ -27,20 +31,26 @@ def rejected(checked: DataFrame) -> DataFrame:
     return nested_as_json(invalid.withColumn("faults", faults(WORKITEM_SCHEMA)))
 
 
-def load_entries(source: Table, target: Table, quarantine: Table) -> DataFrame:
+def load_entries(
+    source: Table, target: Table, quarantine: Table, load_id: str | None = None
+) -> DataFrame:
     """Append the valid entries to the work-item table and the rest to a quarantine table.
 
     Each entry ends up in exactly one of the two, even if more are arriving. The target gets no
-    duplicate check but is written last, and the quarantine takes no entry twice. A run that fails
-    can therefore simply be repeated.
+    duplicate check, but it takes a load of one ``load_id`` only once, so a run that was stopped at
+    any point can be repeated. By default a load is known by a digest of all its entries; name it
+    yourself if the source may change before the second attempt.
     """
     with source.snapshot() as raw:
-        checked = check_entries(raw)
-        refused = rejected(checked)
-        if quarantine.exists():
-            refused = unseen_rows(quarantine.read(), refused, by_name=True)
-        quarantine.write(refused, "append")
-        target.write(accepted(checked), "append")
+        checked = check_entries(raw).persist()
+        try:
+            refused = rejected(checked)
+            if quarantine.exists():
+                refused = unseen_rows(quarantine.read(), refused, by_name=True)
+            quarantine.write(refused, "append")
+            target.write(accepted(checked), "append", once_as=load_id or digest(checked))
+        finally:
+            checked.unpersist()
     return target.read()
 
 
@@ -49,3 +59,74 @@ def load_workitems(spark: SparkSession, location: Location) -> DataFrame:
     target = working_copy(nested_as_json(read_table(spark, location, "workitem")), "workitem")
     intake = open_table(spark, location, "workitem_intake")
     return load_entries(intake, target, scratch_table(spark, "quarantine"))
+
+
+def load_typed_rows(
+    rows: Table | DataFrame | Sequence[Sequence],
+    target: Table,
+    quarantine: Table,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Append typed rows to the work-item table, and quarantine those that lack a required field.
+
+    Values match the declared fields by position. If their number or types do not fit, nothing is
+    written. There is no duplicate check, but a load of one ``load_id`` is stored only once. Returns
+    both tables, with the ``outcome`` ``stored`` or ``rejected``.
+    """
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
+    with frozen(nested_as_json(_as_work_items(rows))) as typed:
+        quarantine.write(typed.where(~is_complete), "append", once_as=load_id)
+        target.write(typed.where(is_complete), "append", once_as=load_id)
+    stored = nested_as_json(target.read()).withColumn("outcome", F.lit("stored"))
+    return stored.unionByName(quarantine.read().withColumn("outcome", F.lit("rejected")))
+
+
+def _as_work_items(rows: Table | DataFrame | Sequence[Sequence]) -> DataFrame:
+    schema = WORKITEM_SCHEMA.toNullable()
+    if isinstance(rows, Sequence):
+        try:
+            return SparkSession.active().createDataFrame(rows, schema)
+        except TypeError as misfit:
+            raise ValueError(str(misfit)) from misfit
+    rows = rows if isinstance(rows, DataFrame) else rows.read()
+    pairs = zip(rows.schema, schema) if len(rows.schema) == len(schema) else ()
+    misfits = [field.name for given, field in pairs if not _fits(given.dataType, field.dataType)]
+    if misfits:
+        raise ValueError(f"the types of {misfits} do not fit the work-item schema")
+    return align(rows, schema)
+
+
+def _fits(given: DataType, declared: DataType) -> bool:
+    """Any number may stand for a number, any timestamp for a timestamp, and JSON text for a map."""
+    if isinstance(declared, NumericType):
+        return isinstance(given, NumericType | NullType)
+    if isinstance(declared, MapType):
+        return isinstance(given, MapType | StringType | NullType)
+    names = {kind.typeName().removesuffix("_ntz") for kind in (given, declared)}
+    return len(names) == 1 or isinstance(given, NullType)
+
+
+def unstored_items(items: DataFrame, updates: DataFrame) -> DataFrame:
+    """A work item for each id that only the log knows, as of its newest save.
+
+    It counts as created by whoever made its oldest save.
+    """
+    shared = [name for name in items.columns if name in updates.columns]
+    carried = [name for name in shared if name not in ("id", *SAVE_ORDER)]
+    ends = updates.groupBy("id").agg(
+        F.max(F.struct(*SAVE_ORDER, *carried)).alias("newest"),
+        F.min(F.struct(*SAVE_ORDER, "updatedby"))["updatedby"].alias("createdby"),
+    )
+    unknown = join_keys(ends, items.select("id").distinct(), ["id"], "anti")
+    known = unknown.select("id", "createdby", "newest.*").withColumns(
+        {"workitemid": F.col("id"), "overdue": F.lit(False)}
+    )
+    blanks = {name: F.lit(None) for name in WORKITEM_SCHEMA.names if name not in known.columns}
+    return known.withColumns(blanks).select(*WORKITEM_SCHEMA.names)
+
+
+def load_typed_workitems(spark: SparkSession, location: Location) -> DataFrame:
+    """Trial run: add the items that only the update log knows to a copy of the work-item table."""
+    items, updates = read_tables(spark, location, "workitem", UPDATES)
+    target = working_copy(nested_as_json(items), "workitem")
+    return load_typed_rows(unstored_items(items, updates), target, scratch_table(spark, "refused"))

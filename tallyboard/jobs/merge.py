@@ -4,13 +4,21 @@ The target must exist. A stop at any point loses no row, and a second run comple
 changes nothing; see ``rewrite`` of the Parquet and database tables.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.operators.columns import align
 from tallyboard.operators.joins import join_keys
 from tallyboard.operators.latest import latest
-from tallyboard.operators.merge import merge_distinct, unseen_rows
-from tallyboard.sources.scratch import materialize, working_copy
+from tallyboard.operators.merge import (
+    distinct_rows,
+    groups_with_repeats,
+    merge_distinct,
+    unseen_rows,
+)
+from tallyboard.sources.scratch import frozen, materialize, working_copy
 from tallyboard.sources.tables import Location, Table, open_table, read_table, require_existing
 from tallyboard.workitem import SAVE_ORDER, UPDATES
 
@@ -19,19 +27,55 @@ UPSERTED = ("projectid", "status", "stage", "story_point", "hours", "updateddate
 
 
 def merge_rows(
-    source: Table, target: Table, where: Column | str | None = None, by_name: bool = False
+    source: Table,
+    target: Table,
+    where: Column | str | None = None,
+    by_name: bool = False,
+    transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Merge the source rows that meet ``where`` into the target, storing each distinct row once.
 
-    Repeats already in the target collapse too. A changed row stays beside the old one. Columns
-    match by position unless ``by_name`` is set.
+    Repeats already in the target collapse too. A changed row stays beside the old one. Any
+    ``transform`` reshapes the incoming rows first; columns then match by position unless
+    ``by_name`` is set. Nothing is written if the target's types would change an incoming value.
     """
     require_existing(target)
     incoming = source.read() if where is None else source.read().where(where)
-    target.rewrite(lambda existing: merge_distinct(existing, incoming, by_name))
+    merge_into(target, transform(incoming) if transform else incoming, by_name)
     return target.read()
 
 
+def merge_into(target: Table, incoming: DataFrame, by_name: bool = False) -> None:
+    """Store each distinct row of both once, rewriting only what holds repeats of its own.
+
+    A target or partition without repeats, as every merge leaves it, keeps its files and just gains
+    the rows that it lacks.
+    """
+    target.settle()
+    existing, layout = target.read(), target.layout()
+    incoming = align(incoming, existing.schema, by_name)
+    repeating = groups_with_repeats(existing, layout)
+    if layout:
+        with frozen(repeating.distinct()) as partitions:
+            if not partitions.isEmpty():
+                target.rewrite(distinct_rows, partitions)
+    elif not repeating.isEmpty():
+        target.rewrite(lambda rows: merge_distinct(rows, incoming))
+        return
+    target.write(unseen_rows(target.read(), incoming), "append")
+
+
+def transform_and_merge(spark: SparkSession, location: Location) -> DataFrame:
+    """Trial run: merge each work item's stage and last editor into a copy of the summary."""
+
+    def with_owner(items: DataFrame) -> DataFrame:
+        owner = F.coalesce("updatedby", "createdby").alias("owner")
+        return items.select("id", "tenantid", "projectid", "stage", owner)
+
+    summary = working_copy(read_table(spark, location, "workitem_summary"), "summary")
+    return merge_rows(open_table(spark, location, "workitem"), summary, transform=with_owner)
+
+
 def filter_and_merge(spark: SparkSession, location: Location, item: str = "28") -> DataFrame:
     """Trial run: merge the saves of one work item into a copy of the archive."""
     updates = open_table(spark, location, UPDATES)
@@ -49,9 +93,10 @@ def add_missing_rows(
     """Append the distinct source rows that meet ``where`` and that the target lacks.
 
     For a target without repeats, as :func:`merge_rows` leaves it, this has the same outcome but
-    writes only the new rows. Use it for the routine merges into a large table.
+    does not look for any. Use it for the routine merges into a large table.
     """
     require_existing(target)
+    target.settle()
     with source.snapshot() as rows:
         incoming = rows if where is None else rows.where(where)
         target.write(unseen_rows(target.read(), incoming, by_name), "append")

@@ -4,12 +4,14 @@ import json
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyboard import WORKITEM_SCHEMA, ParquetTable
 from tallyboard.jobs import incremental, publish
-from tallyboard.jobs.load import check_entries, load_entries
+from tallyboard.jobs.load import accepted, check_entries, load_entries, load_typed_rows
 from tallyboard.plans.activity import sql_over_views
+from tallyboard.sources import files
 from tests.helpers import ENTRY_COLUMNS, assert_rows, entry, log, moment, save, stop, table
 
 # The faulty values are made up for the tests.
@@ -151,3 +153,61 @@ def test_a_restatement_rewrites_only_the_days_that_gained_rows(spark, tmp_path):
         ],
     )
     assert files_by_day(tmp_path / "counts")["01"] == before["01"]
+
+
+@pytest.mark.parametrize("step", ["_READY", "_CLEARED", ".receipts", "_PUBLISHED"])
+@pytest.mark.parametrize("file", ["items", "items/old.parquet"])
+def test_a_load_stopped_at_any_step_stores_each_entry_once(spark, tmp_path, monkeypatch, file, step):
+    tables = [ParquetTable(spark, str(tmp_path / name)) for name in ("intake", "items", "refused")]
+    tables[0].write(table(spark, ENTRY_COLUMNS, [entry(1), entry(2, id="1")]), "error")
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    old = accepted(check_entries(table(spark, ENTRY_COLUMNS, [entry(0, id="old")])))
+    pq.write_table(old.toArrow(), tmp_path / file)
+    touch = files.touch
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", lambda *to: stop() if step in to[1] else touch(*to))
+        load_entries(*tables)
+    assert_rows(load_entries(*tables).select("id"), [("1",), ("1",), ("old",)])
+
+
+def test_a_finished_load_is_repeated_only_under_a_new_name(spark, stored):
+    source = stored("intake", table(spark, ENTRY_COLUMNS, [entry(1)]))
+    tables = source, stored("items"), stored("refused")
+    assert [load_entries(*tables, name).count() for name in (None, None, "again")] == [1, 1, 2]
+
+
+def test_typed_rows_are_loaded_quarantined_or_refused(spark, stored):
+    def typed(**values) -> list:
+        required = dict.fromkeys(("id", "projectid", "tenantid", "workitemid", "createdby"), "x")
+        return [(required | {"overdue": False} | values).get(name) for name in WORKITEM_SCHEMA.names]
+
+    tables = stored("items"), stored("refused")
+    as_text = table(spark, ", ".join(f"{name} string" for name in WORKITEM_SCHEMA.names))
+    for misfit in ([typed()[:-1]], [typed(due_date="soon")], as_text, as_text.drop("id")):
+        with pytest.raises(ValueError):
+            load_typed_rows(misfit, *tables)
+    assert not any(each.exists() for each in tables)
+
+    loaded = load_typed_rows([typed(customfields={"a": None}), typed(id=None, hours=2.0)], *tables)
+    assert_rows(
+        loaded.select("id", "hours", "customfields", "outcome"),
+        [("x", None, '{"a":null}', "stored"), (None, 2.0, None, "rejected")],
+    )
+
+
+def test_an_extract_copies_rows_that_turn_up_behind_its_mark(spark, tmp_path):
+    source, *written = (ParquetTable(spark, str(tmp_path / name)) for name in ("in", "out", "marks"))
+    for number, loaded in enumerate(["2099-01-01T10:00", "2099-01-01T09:59", "2023-10-01"], 1):
+        source.write(log(spark, save(number, "a", None, loaded=loaded)), "append")
+        copied = incremental.extract_new_rows(source, *written)
+    assert_rows(copied.select("update_id", "run_no"), [(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_long_backfill_keeps_its_finished_days_by_default(spark, tmp_path, monkeypatch):
+    source, target = (ParquetTable(spark, str(tmp_path / name)) for name in ("saves", "effort"))
+    source.write(log(spark, *(save(n, "a", f"2023-10-{n:02}") for n in range(1, 32))), "error")
+    steps = iter([ParquetTable.replace_partitions, stop])
+    monkeypatch.setattr(ParquetTable, "replace_partitions", lambda *given: next(steps)(*given))
+    with pytest.raises(InterruptedError):
+        incremental.backfill_effort(source, target)
+    assert len(files_by_day(tmp_path / "effort")) == incremental.DAYS_AT_ONCE

@@ -4,6 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyboard import ParquetTable
 from tallyboard.jobs.merge import merge_rows, upsert_items
 from tallyboard.operators.latest import first_rows
 from tallyboard.operators.merge import distinct_rows, merge_distinct, union_all, unseen_rows
@@ -94,3 +95,53 @@ def test_an_upsert_changes_only_strictly_older_rows(spark, stored):
     ]
     for _ in range(2):
         assert_rows(upsert_items(source, target).select("id", "status", "logged_time"), expected)
+
+
+def test_maps_inside_arrays_structs_and_maps_are_equal_in_any_order(spark):
+    def nested(entries: dict) -> tuple:
+        return [entries, None], (entries,), {"outer": entries}
+
+    kind = "map<string, int>"
+    columns = f"a array<{kind}>, b struct<inner: {kind}>, c map<string, {kind}>"
+    rows = [nested({"x": 1, "y": 2}), (None, None, None)]
+    assert_rows(distinct_rows(table(spark, columns, [*rows, nested({"y": 2, "x": 1})])), rows)
+
+
+def test_stacking_widens_the_types(spark):
+    existing = table(spark, "n int, code int", [(1, 1)])
+    incoming = table(spark, "n double, code string", [(1.25, "01"), (1.75, "x")])
+    assert_rows(union_all(existing, incoming), [(1.0, "1"), (1.25, "01"), (1.75, "x")])
+
+
+@pytest.mark.parametrize(
+    ("kept", "incoming"),
+    [
+        ("1", "1.25D"),
+        ("DATE '2023-10-24'", "TIMESTAMP_NTZ '2023-10-24 12:00:00'"),
+        ("1.5BD", "1.55BD"),
+        ("1", "4294967297L"),
+    ],
+)
+def test_a_merge_that_would_change_a_value_writes_nothing(spark, stored, kept, incoming):
+    before = spark.sql(f"SELECT {kept} AS amount")
+    target, source = stored("kept", before), stored("new", spark.sql(f"SELECT {incoming} AS amount"))
+    with pytest.raises(ValueError, match="would change values of amount"):
+        merge_rows(source, target)
+    assert_rows(target.read(), before)
+
+
+def test_a_transformation_reshapes_the_incoming_rows_alone(spark, stored):
+    target = stored("kept", table(spark, PAIR, [(1, "A")]))
+    source = stored("new", table(spark, "label string", [("B",), ("b",)]))
+    merged = merge_rows(source, target, transform=lambda rows: rows.selectExpr("2", "lower(label)"))
+    assert_rows(merged, [(1, "A"), (2, "b")])
+
+
+def test_a_merge_rewrites_only_the_partitions_that_hold_repeats(spark, tmp_path):
+    source, target = (ParquetTable(spark, str(tmp_path / name)) for name in ("new", "kept"))
+    old = [(1, "still"), (2, "gains"), (3, "a/b"), (3, "a/b"), (4, None), (4, None)]
+    table(spark, PAIR, old).write.partitionBy("label").parquet(target.path)
+    source.write(table(spark, PAIR, [(1, "still"), (5, "gains"), (6, "fresh")]), "error")
+    before = set((tmp_path / "kept").rglob("*.parquet"))
+    assert_rows(merge_rows(source, target), {*old, (5, "gains"), (6, "fresh")})
+    assert {file.parent.name for file in before if file.exists()} == {"label=still", "label=gains"}
