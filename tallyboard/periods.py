@@ -1,4 +1,7 @@
-"""The standard reporting period. Named reports use these values unless the caller gives others."""
+"""The standard reporting period. Named reports use these values unless the caller gives others.
+
+Only a ``now`` or ``today`` defaults to the clock; see :mod:`tallyboard.anchored`.
+"""
 
 # The reporting range, both days included.
 FIRST_DAY = "2023-09-14"

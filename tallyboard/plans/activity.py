@@ -21,7 +21,7 @@ from tallyboard.functions.times import (
     parse_day,
 )
 from tallyboard.operators.joins import join_keys
-from tallyboard.operators.slices import Slice, take_slice, with_day_and_time
+from tallyboard.operators.slices import Audit, Slice, take_slice, with_day_and_time
 from tallyboard.operators.views import run_sql
 from tallyboard.periods import ANCHOR, FIRST_DAY, LAST_DAY
 from tallyboard.sources.tables import Location, read_table, read_tables
@@ -96,11 +96,11 @@ def daily_status_counts(
     column: str = "updateddate",
     first_day: Day = FIRST_DAY,
     last_day: Day = LAST_DAY,
-    audit: bool = True,
+    audit: Audit = True,
 ) -> DataFrame:
     """Rows per status and day within a range of whole days.
 
-    With ``audit``, the row counts before and after the date filter are logged.
+    The row counts before and after the filter are reported, or given to the function ``audit``.
     """
     period = Slice.days(first_day, last_day)
     within = take_slice(read_table(spark, location, table), column, period, audit)
@@ -114,12 +114,12 @@ def in_progress_story_points(
     column: str = "updateddate",
     first_day: Day = FIRST_DAY,
     last_day: Day = LAST_DAY,
-    audit: bool = True,
+    audit: Audit = True,
 ) -> DataFrame:
     """The story points and number of in-progress rows within a range of whole days.
 
-    The result has one row, or none if nothing matches. With ``audit``, the row counts before and
-    after the date filter are logged.
+    The result has one row, or none if nothing matches. The row counts before and after the date
+    filter are reported, or given to the function ``audit``.
     """
     period = Slice.days(first_day, last_day)
     return (

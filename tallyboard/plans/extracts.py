@@ -13,6 +13,7 @@ from tallyboard.operators.latest import first_rows
 from tallyboard.operators.merge import distinct_rows, union_all
 from tallyboard.operators.slices import (
     ONE_HOUR,
+    Audit,
     Slice,
     audit_slices,
     current_moment,
@@ -25,11 +26,11 @@ from tallyboard.workitem import UPDATES
 
 
 def extract_days(
-    source: Table, column: str, first_day: Day, last_day: Day, audit: bool = True
+    source: Table, column: str, first_day: Day, last_day: Day, audit: Audit = True
 ) -> DataFrame:
     """The rows whose timestamp ``column`` lies in a range of whole days, with day and time labels.
 
-    With ``audit``, the row counts before and after the filter are logged.
+    The row counts before and after the filter are reported, or given to the function ``audit``.
     """
     period = Slice.days(first_day, last_day)
     return with_day_and_time(take_slice(source.read(), column, period, audit), column)
@@ -54,7 +55,7 @@ def updates_on_day(
     table: str = UPDATES,
     column: str = "updateddate",
     day: Day = LAST_DAY,
-    audit: bool = True,
+    audit: Audit = True,
 ) -> DataFrame:
     """The rows updated on one calendar day, with day and time labels."""
     return extract_days(open_table(spark, location, table), column, day, day, audit)
@@ -69,23 +70,23 @@ def updates_in_date_range(
 
 
 def managers_on_day(
-    spark: SparkSession, location: Location, day: Day = FIRST_DAY, audit: bool = True
+    spark: SparkSession, location: Location, day: Day = FIRST_DAY, audit: Audit = True
 ) -> DataFrame:
     """The manager records saved on one calendar day, with day and time labels."""
     return extract_days(open_table(spark, location, "managers"), "recorded_at", day, day, audit)
 
 
 def updates_last_hour(
-    spark: SparkSession, location: Location, now: Moment | None = ANCHOR
+    spark: SparkSession, location: Location, now: Moment | None = None
 ) -> DataFrame:
-    """The rows updated in the hour that ends at ``now``."""
+    """The rows updated in the hour that ends at ``now``, by default the current time."""
     return extract_recent(open_table(spark, location, UPDATES), "updateddate", ONE_HOUR, now)
 
 
 def managers_today_so_far(
-    spark: SparkSession, location: Location, now: Moment | None = ANCHOR
+    spark: SparkSession, location: Location, now: Moment | None = None
 ) -> DataFrame:
-    """The manager records saved between midnight and ``now``."""
+    """The manager records saved between midnight and ``now``, by default the current time."""
     return extract_recent(open_table(spark, location, "managers"), "recorded_at", now=now)
 
 

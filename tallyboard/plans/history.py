@@ -10,11 +10,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.numbers import sum_or_zero
-from tallyboard.functions.times import hours_between
+from tallyboard.functions.times import Moment, at, hours_between, parse_moment
+from tallyboard.operators.latest import latest
 from tallyboard.operators.ordered import as_of
 from tallyboard.operators.sequences import Sequences, in_sequence
+from tallyboard.operators.slices import current_moment
 from tallyboard.sources.tables import Location, read_table, read_tables
-from tallyboard.workitem import DONE, SAVE_ORDER, UPDATES, is_open
+from tallyboard.workitem import DONE, DROPPED, SAVE_ORDER, UPDATES, is_open
+
+# The fields whose changes make up the audit trail.
+AUDITED_TEXTS = ("name", "description", "status", "stage", "assignee")
+AUDITED_NUMBERS = ("story_point", "hours")
+
+_FIELD_CHANGE = (
+    "struct<column_name: string, old_text: string, new_text: string, "
+    "old_number: double, new_number: double>"
+)
 
 
 def from_histories(
@@ -91,32 +102,37 @@ def status_transitions(spark: SparkSession, location: Location) -> DataFrame:
     return count_transitions(read_table(spark, location, UPDATES))
 
 
-def sum_time_in_status(updates: DataFrame) -> DataFrame:
+def sum_time_in_status(updates: DataFrame, now: Moment) -> DataFrame:
     """Per project and status, the hours that items have spent there and their share of all hours.
 
-    The time between two saves belongs to the status and project of the earlier one. Time after an
-    item's last save is not counted, and neither is time in stage ``Done``.
+    A save's status and project hold until the item's next save, and those of its last one until
+    ``now``. Later saves are ignored, and time in stage ``Done`` or ``Dropped`` is not counted.
     """
+    end = at(parse_moment(now))
+    known = updates.where(F.col("updateddate") <= end)
     state = ["projectid", "status", "stage"]
 
     def with_earlier(histories: Sequences) -> DataFrame:
         return histories.with_previous("earlier", [*state, "updateddate"]).rows()
 
-    saves = from_histories(updates, state, with_earlier)
-    hours = hours_between(F.col("earlier.updateddate"), F.col("updateddate"))
+    ended = from_histories(known, state, with_earlier).where(F.isnotnull("earlier"))
+    current = latest(known, ["id"], SAVE_ORDER, state).select(*state, "updateddate")
+    stays = ended.select("earlier.*", F.col("updateddate").alias("until")).union(
+        current.withColumn("until", end.cast(updates.schema["updateddate"].dataType))
+    )
     totals = (
-        saves.where(F.isnotnull("earlier") & ~F.col("earlier.stage").eqNullSafe(DONE))
-        .groupBy("earlier.projectid", "earlier.status")
-        .agg(F.sum(hours).alias("hours"))
+        stays.where(F.isnull("stage") | ~F.col("stage").isin(DONE, DROPPED))
+        .groupBy("projectid", "status")
+        .agg(F.sum(hours_between(F.col("updateddate"), F.col("until"))).alias("hours"))
     )
     # The window sees one row per status of a project.
     all_hours = F.sum("hours").over(Window.partitionBy("projectid"))
     return totals.withColumn("share", F.try_divide("hours", all_hours))
 
 
-def time_in_status(spark: SparkSession, location: Location) -> DataFrame:
+def time_in_status(spark: SparkSession, location: Location, now: Moment | None = None) -> DataFrame:
     """Where each project's unfinished work spends its time: waiting, in progress or blocked."""
-    return sum_time_in_status(read_table(spark, location, UPDATES))
+    return sum_time_in_status(read_table(spark, location, UPDATES), now or current_moment(spark))
 
 
 def state_when_due(items: DataFrame, updates: DataFrame) -> DataFrame:
@@ -155,6 +171,41 @@ def rework_by_project(spark: SparkSession, location: Location) -> DataFrame:
     return count_rework(read_table(spark, location, UPDATES))
 
 
+def list_field_changes(updates: DataFrame) -> DataFrame:
+    """One row per save and audited field that differs from the save before, with both values.
+
+    A null differs from every value. Texts and numbers each have their own pair of columns.
+    """
+    audited = [*AUDITED_TEXTS, *AUDITED_NUMBERS]
+    saves = from_histories(
+        updates,
+        ["updatedby", *audited],
+        lambda histories: histories.with_previous("previous", ["update_id", *audited]).rows(),
+    )
+
+    def change(name: str) -> Column:
+        old, new, unused = F.col("previous")[name], F.col(name), F.lit(None)
+        values = (old, new, unused, unused) if name in AUDITED_TEXTS else (unused, unused, old, new)
+        return F.when(~old.eqNullSafe(new), F.struct(F.lit(name), *values).cast(_FIELD_CHANGE))
+
+    return (
+        saves.where(F.isnotnull("previous"))
+        .withColumn("change", F.explode(F.array(*map(change, audited))))
+        .where(F.isnotnull("change"))
+        .select(
+            *("update_id", "change.column_name", "id"),
+            F.col("previous.update_id").alias("previous_update_id"),
+            *("updatedby", "updateddate", "change.old_text", "change.new_text"),
+            *("change.old_number", "change.new_number"),
+        )
+    )
+
+
+def field_change_log(spark: SparkSession, location: Location) -> DataFrame:
+    """The audit trail: who changed which field of an item, when, from what and to what."""
+    return list_field_changes(read_table(spark, location, UPDATES))
+
+
 def _changes_status() -> Column:
     return F.isnotnull("previous") & ~F.col("status").eqNullSafe(F.col("previous.status"))
 

@@ -43,8 +43,12 @@ def dashboard(items: DataFrame) -> DataFrame:
         kpi("total", overall, "total_items"), kpi("completed", overall, "completed_items")
     )
     kpis = F.when(F.col("per_stage"), of_stage).when(F.col("per_assignee"), of_assignee)
-    lines = groups.select(F.inline(kpis.otherwise(of_all)))
-    return lines.where((F.col("n") > 0) | F.col("kpi").isin("total", "completed"))
+    return groups.select(F.inline(kpis.otherwise(of_all))).where(is_reported())
+
+
+def is_reported() -> Column:
+    """Whether a line of the dashboard is shown: if it counts anything, or is one of the totals."""
+    return (F.col("n") > 0) | F.col("kpi").isin("total", "completed")
 
 
 def kpi_dashboard(spark: SparkSession, location: Location, table: str = SUMMARY) -> DataFrame:

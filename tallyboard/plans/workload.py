@@ -3,12 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyboard.functions.numbers import is_finite
-from tallyboard.functions.times import Day, Moment, at, parse_day, parse_moment
+from tallyboard.functions.numbers import is_finite, sum_or_zero
+from tallyboard.functions.parsing import strict_date
+from tallyboard.functions.times import (
+    Day,
+    Moment,
+    at,
+    parse_day,
+    parse_moment,
+    week_start,
+    working_days,
+)
 from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.operators.latest import latest
 from tallyboard.operators.ordered import count_overlaps
-from tallyboard.periods import ANCHOR, REPORT_DAY
+from tallyboard.operators.slices import current_moment
+from tallyboard.periods import FIRST_DAY, LAST_DAY
 from tallyboard.sources.tables import Location, read_table, read_tables
 from tallyboard.workitem import is_done, is_open
 
@@ -54,8 +64,11 @@ def late_work(items: DataFrame, summary: DataFrame, now: Moment) -> DataFrame:
     )
 
 
-def overdue_by_assignee(spark: SparkSession, location: Location, now: Moment = ANCHOR) -> DataFrame:
-    """How much open work each assignee has past its due date."""
+def overdue_by_assignee(
+    spark: SparkSession, location: Location, now: Moment | None = None
+) -> DataFrame:
+    """How much open work each assignee has past its due date, by default at the current time."""
+    now = now or current_moment(spark)
     return late_work(*read_tables(spark, location, "workitem", "workitem_summary"), now)
 
 
@@ -75,8 +88,9 @@ def age_open_work(items: DataFrame, today: Day) -> DataFrame:
     )
 
 
-def open_item_aging(spark: SparkSession, location: Location, today: Day = REPORT_DAY) -> DataFrame:
-    """Each project's open work by stage and age."""
+def open_item_aging(spark: SparkSession, location: Location, today: Day | None = None) -> DataFrame:
+    """Each project's open work by stage and age, by default on the current day."""
+    today = today or current_moment(spark).date()
     return age_open_work(read_table(spark, location, "workitem"), today)
 
 
@@ -162,3 +176,53 @@ def schedule_overlaps(items: DataFrame, summary: DataFrame) -> DataFrame:
 def assignee_schedule_overlaps(spark: SparkSession, location: Location) -> DataFrame:
     """For each open item, the same assignee's other open items planned for overlapping times."""
     return schedule_overlaps(*read_tables(spark, location, "workitem", "workitem_summary"))
+
+
+def weekly_load(
+    items: DataFrame, summary: DataFrame, output: DataFrame, first_day: Day, last_day: Day
+) -> DataFrame:
+    """Per person and week within a range of days, the hours planned for and reported by them.
+
+    The estimate in an item's newest row is shared equally over its assignees and the Mondays to
+    Fridays of its plan. Those days are counted rather than listed, so a plan of any length makes
+    only a row per week of the range. Repeated entries count once, and undated ones not at all.
+    """
+    first, last = F.lit(parse_day(first_day)), F.lit(parse_day(last_day))
+    start, due = F.col("start_date").cast("date"), F.col("due_date").cast("date")
+    since, until, week = F.greatest(start, first), F.least(due, last), F.col("week_start")
+    plans = latest(items, ["id"], ["updateddate", "start_date", "due_date", "hours"]).where(
+        is_finite("hours") & (F.col("hours") > 0) & (start <= due) & (since <= until)
+    )
+    holders = with_key(summary, ["id", "assignee"]).select("id", "assignee").distinct()
+    shared = plans.join(holders.groupBy("id").agg(F.count("*").alias("holders")), "id")
+    days = working_days(F.greatest(since, week), F.least(until, F.date_add(week, 6)))
+    share = F.col("hours") / F.col("holders") / working_days(start, due) * days
+    weeks = F.sequence(week_start(since), until, F.expr("INTERVAL 7 DAY"))
+    planned = (
+        join_keys(holders, shared, ["id"])
+        .withColumn("week_start", F.explode_outer(weeks))
+        .where(days > 0)
+        .select(F.col("assignee").alias("login"), week, share.alias("planned"))
+    )
+
+    day = strict_date(F.col("work_date"))
+    usable = F.isnotnull("login") & is_finite("hours_worked") & day.between(first, last)
+    entries = output.where(usable).distinct()
+    reported = entries.select("login", week_start(day).alias("week_start"), "hours_worked")
+    return (
+        planned.unionByName(reported, allowMissingColumns=True)
+        .groupBy("login", "week_start")
+        .agg(
+            F.count("planned").alias("planned_items"),
+            sum_or_zero("planned").alias("planned_hours"),
+            sum_or_zero("hours_worked").alias("reported_hours"),
+        )
+    )
+
+
+def planned_vs_reported_hours(
+    spark: SparkSession, location: Location, first_day: Day = FIRST_DAY, last_day: Day = LAST_DAY
+) -> DataFrame:
+    """Each person's planned load per week against the hours that they reported."""
+    tables = read_tables(spark, location, "workitem", "workitem_summary", "employee_output")
+    return weekly_load(*tables, first_day, last_day)

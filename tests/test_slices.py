@@ -1,7 +1,7 @@
 """Slices by day, range and hour: their bounds, their audit and their pushdown."""
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -107,3 +107,24 @@ def test_both_bounds_reach_the_parquet_scan(spark, samples, report):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = executed_plan(report(spark, samples / "sf0.001"))
     assert "GreaterThanOrEqual(updateddate," in plan and "LessThanOrEqual(updateddate," in plan
+
+
+def test_thousands_of_separate_days_are_picked_exactly(spark):
+    rows = spark.range(10_000).selectExpr("id", "TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(id) at")
+    picked = rows.where(on_days("at", (date(2000, 1, 1) + timedelta(2 * n) for n in range(5000))))
+    assert_rows(picked.select("id"), zip(range(0, 10_000, 2)))
+
+
+def test_the_audit_reaches_a_caller_without_any_log_settings(spark, samples, capsys, caplog):
+    counts = []
+    day = extracts.updates_on_day(spark, samples / "sf0.001", audit=counts.append)
+    assert counts[0].before > counts[0].after == day.count()
+    with caplog.at_level(logging.WARNING, "tallyboard"):
+        extracts.updates_on_day(spark, samples / "sf0.001")
+    assert f"{counts[0].before} rows before the filter" in capsys.readouterr().err
+
+
+def test_the_last_hour_ends_at_the_current_time_by_default(spark, tmp_path):
+    times = [current_moment(spark) - timedelta(minutes=5), moment(ANCHOR)]
+    write_file(tmp_path / "workitem_updates.parquet", "updateddate timestamp_ntz", zip(times))
+    assert_rows(extracts.updates_last_hour(spark, tmp_path), [(times[0],)])
