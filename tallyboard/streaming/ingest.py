@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyboard.jobs.load import accepted, check_entries, rejected
-from tallyboard.jobs.merge import archive_copy
-from tallyboard.operators.merge import merge_distinct, unseen_rows
+from tallyboard.jobs.merge import archive_copy, merge_into
+from tallyboard.operators.columns import align
+from tallyboard.operators.merge import unseen_rows
+from tallyboard.operators.slices import within_reach
 from tallyboard.sources.tables import Location, Table, require_existing
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
@@ -41,20 +43,29 @@ def stream_load_workitems(spark: SparkSession, location: Location) -> DataFrame:
     return loaded.unionByName(refused, allowMissingColumns=True)
 
 
-def keep_merging(rows: DataFrame, target: Table, run: Run, by_name: bool = False) -> StreamingQuery:
+def keep_merging(
+    rows: DataFrame, target: Table, run: Run, by_name: bool = False, narrow_by: str | None = None
+) -> StreamingQuery:
     """Merge arriving rows into an existing table, storing each distinct row once.
 
-    The first batch rewrites the target, which collapses its own repeats. Later batches only append
-    the rows that it lacks. The target itself is the memory of what has been seen, so the job has no
-    state and a replayed batch finds nothing to add.
+    The first batch collapses the target's own repeats. Later batches only append the rows that it
+    lacks. The target itself is the memory of what has been seen, so the job has no state and a
+    replayed batch finds nothing to add.
+
+    Equal rows agree in every column, so a batch reads only the part of the target that shares its
+    values of ``narrow_by``, by default the first column. Choose one that is indexed or that grows
+    with time.
     """
     require_existing(target)
 
     def store(arrived: DataFrame, batch: int) -> None:
         if batch == 0:
-            target.rewrite(lambda existing: merge_distinct(existing, arrived, by_name))
-        else:
-            target.write(unseen_rows(target.read(), arrived, by_name), "append")
+            merge_into(target, arrived, by_name)
+            return
+        stored = target.read()
+        arrived = align(arrived, stored.schema, by_name)
+        nearby = stored.where(within_reach(arrived, narrow_by or stored.columns[0]))
+        target.write(unseen_rows(nearby, arrived), "append")
 
     return run.start(rows, store)
 

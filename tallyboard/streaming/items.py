@@ -1,82 +1,106 @@
 """Reports on each item's newest state, kept current.
 
 Spark's state holds one save per item. A batch writes the items that it touched to a live table of
-states, and the report is then published anew from that table.
+states, and changes only the report rows that they or the clock affect.
 """
 
-from collections.abc import Callable
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyboard.functions.times import at
 from tallyboard.operators.latest import latest
-from tallyboard.plans.kpis import dashboard
-from tallyboard.sources.scratch import scratch_table
-from tallyboard.sources.tables import Location, Table
+from tallyboard.plans.kpis import dashboard, is_reported
+from tallyboard.sources.scratch import frozen
+from tallyboard.sources.tables import Location
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
 from tallyboard.streaming.sink import LiveTable
 from tallyboard.workitem import SAVE_ORDER, UPDATES, is_in_progress
 
 STALL_DAYS = 14
 
+_STALLED = ("id", "projectid", "assignee", "updateddate")
+
 
 def keep_dashboard(
-    updates: DataFrame, states: LiveTable, report: Table, run: Run
+    updates: DataFrame, states: LiveTable, report: LiveTable, run: Run
 ) -> StreamingQuery:
-    """Keep the five KPIs current, counting each item once by its newest stage and assignee."""
-    newest = latest(updates, ["id"], SAVE_ORDER, carry=["stage", "assignee"])
-    return _keep_report(newest, states, dashboard, report, run)
+    """Keep the five KPIs current, counting each item once by its newest stage and assignee.
+
+    A batch takes its items' old states out of the figures and puts their new states in.
+    """
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("kpi", "dim").agg(F.sum("n").alias("n")).where(is_reported())
+
+    def refresh(arrived: DataFrame, batch: int) -> None:
+        with frozen(arrived) as changed:
+            taken_out = dashboard(states.look_up(changed, batch, ["id"]))
+            difference = dashboard(changed).union(taken_out.withColumn("n", -F.col("n")))
+            report.fold(difference, batch, ["dim", "kpi"], add_up)
+            states.update(changed, batch, ["id"])
+
+    return run.start(latest(updates, ["id"], SAVE_ORDER, carry=["stage", "assignee"]), refresh)
 
 
 def stream_kpi_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into the five dashboard KPIs."""
-    updates, report = stream_table(spark, location, UPDATES), scratch_table(spark, "kpis")
+    updates, report = stream_table(spark, location, UPDATES), trial_table(spark, "kpis")
     states = trial_table(spark, "items")
     keep_dashboard(updates, states, report, trial_run(spark)).awaitTermination()
     return report.read()
 
 
-def find_stalled(states: DataFrame, days: int) -> DataFrame:
-    """The in-progress items whose last save lies at least ``days`` before the newest of all."""
-    clock = states.agg(F.max("updateddate")).scalar()
-    idle_days = F.extract(F.lit("day"), clock - F.col("updateddate")).alias("idle_days")
-    idle = states.where(is_in_progress()).select(
-        "id", "projectid", "assignee", "updateddate", idle_days
-    )
-    return idle.where(F.col("idle_days") >= days)
-
-
 def keep_stalled_items(
-    updates: DataFrame, states: LiveTable, report: Table, run: Run, days: int = STALL_DAYS
+    updates: DataFrame, states: LiveTable, report: LiveTable, run: Run, days: int = STALL_DAYS
 ) -> StreamingQuery:
     """Keep the list of in-progress items that nobody has touched for ``days``.
 
     Time is told by the newest save seen. Any item's save can thus put another item on the list, and
-    an item's own save takes it off again.
+    an item's own save takes it off again. ``states`` holds the items in progress in order of their
+    last save, and a batch reads only those that the clock has just passed. Read the list with
+    :func:`read_stalled_items`.
     """
-    dated = updates.where(F.isnotnull("updateddate"))
+    saved, clock, limit = F.col("updateddate"), report.beside("clock"), timedelta(days=days)
+
+    def refresh(arrived: DataFrame, batch: int) -> None:
+        with frozen(arrived) as changed:
+            ticks = changed.select(F.lit("newest save").alias("clock"), saved)
+            clock.fold(_newest(ticks), batch, ["clock"], _newest)
+            before, now = (_time_on(clock.before(number)) for number in (batch, batch + 1))
+
+            under_way = candidates = changed.where(is_in_progress()).select(*_STALLED)
+            states.update(under_way, batch, ["id"], removed=changed, sort_by="updateddate")
+            if before:
+                passed = states.before(batch + 1).where(saved > at(before - limit))
+                candidates = passed.union(under_way.where(saved <= at(before - limit)))
+            stalled = candidates.where(saved <= at(now - limit)) if now else candidates
+            report.update(stalled, batch, ["id"], removed=changed)
+
+    dated = updates.where(saved.isNotNull())
     newest = latest(dated, ["id"], SAVE_ORDER, carry=["projectid", "assignee", "status"])
-    return _keep_report(newest, states, lambda rows: find_stalled(rows, days), report, run)
+    return run.start(newest, refresh)
+
+
+def read_stalled_items(report: LiveTable) -> DataFrame:
+    """The stalled items that a streaming job lists, with the whole days that each has been idle."""
+    now = report.beside("clock").read().select("updateddate").scalar()
+    return report.read().withColumn("idle_days", F.extract(F.lit("day"), now - F.col("updateddate")))
 
 
 def stream_stalled_items(spark: SparkSession, location: Location) -> DataFrame:
     """Trial run: stream the update log into the list of items idle for two weeks."""
-    updates, report = stream_table(spark, location, UPDATES), scratch_table(spark, "stalled")
+    updates, report = stream_table(spark, location, UPDATES), trial_table(spark, "stalled")
     states = trial_table(spark, "items")
     keep_stalled_items(updates, states, report, trial_run(spark)).awaitTermination()
-    return report.read()
+    return read_stalled_items(report)
 
 
-def _keep_report(
-    newest: DataFrame,
-    states: LiveTable,
-    derive: Callable[[DataFrame], DataFrame],
-    report: Table,
-    run: Run,
-) -> StreamingQuery:
-    def refresh(changed: DataFrame, batch: int) -> None:
-        states.update(changed, batch, keys=["id"])
-        report.write(derive(states.read()), "overwrite")
+def _newest(ticks: DataFrame) -> DataFrame:
+    return latest(ticks, ["clock"], ["updateddate"])
 
-    return run.start(newest, refresh)
+
+def _time_on(clock: DataFrame | None) -> datetime | None:
+    return clock and clock.agg(F.max("updateddate").cast("timestamp_ntz")).first()[0]

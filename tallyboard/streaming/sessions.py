@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyboard.functions.times import MINUTE, floor_time, seconds
+from tallyboard.functions.times import MINUTE, at, floor_time, seconds
+from tallyboard.sources.scratch import frozen
 from tallyboard.sources.tables import Location
 from tallyboard.streaming.activity import each_save_once
 from tallyboard.streaming.runs import Run, stream_table, trial_run, trial_table
@@ -57,11 +58,15 @@ def join_sessions(sessions: DataFrame) -> DataFrame:
 def keep_sessions(updates: DataFrame, report: LiveTable, run: Run) -> StreamingQuery:
     """Keep each editor's sessions current. A late save may join two sessions into one.
 
-    A batch replaces the sessions of just the editors who saved in it.
+    A batch replaces just the sessions that lie near its saves.
     """
 
     def extend(saves: DataFrame, batch: int) -> None:
-        report.fold(sessions_by_slot(saves), batch, ["updatedby"], join_sessions)
+        with frozen(sessions_by_slot(saves)) as slots:
+            near = _sessions_near(report.before(batch), slots)
+            joined = join_sessions(slots.unionByName(near))
+            keys = ["updatedby", "session_start"]
+            report.update(joined, batch, keys, removed=near, sort_by="session_end")
 
     return run.start(each_save_once(updates.where(F.isnotnull("updatedby")), "updatedby"), extend)
 
@@ -71,3 +76,16 @@ def stream_edit_sessions(spark: SparkSession, location: Location) -> DataFrame:
     updates, report = stream_table(spark, location, UPDATES), trial_table(spark, "sessions")
     keep_sessions(updates, report, trial_run(spark)).awaitTermination()
     return report.read()
+
+
+def _sessions_near(stored: DataFrame | None, slots: DataFrame) -> DataFrame:
+    """The stored sessions that come within the gap of the span of their editor's new slots."""
+    spans = slots.groupBy(F.col("updatedby").alias("editor")).agg(
+        (F.min("session_start") - seconds(SESSION_GAP)).alias("since"),
+        (F.max("session_end") + seconds(SESSION_GAP)).alias("until"),
+    )
+    earliest = stored and spans.agg(F.min("since").cast("timestamp_ntz")).first()[0]
+    if not earliest:
+        return slots.limit(0)
+    is_near = F.expr("updatedby = editor AND session_end >= since AND session_start <= until")
+    return stored.where(F.col("session_end") >= at(earliest)).join(spans, is_near, "semi")

@@ -2,7 +2,8 @@
 
 Parquet cannot be updated in place, and rewriting a large table for every batch would cost far more
 than the batch. So each batch writes only its own rows, into a folder named after it. A replayed
-batch replaces its folder, which makes every job exactly-once.
+batch replaces its folder, which makes every job exactly-once. A job finds the few folders that it
+needs by their numbers, so its work does not grow with the batches before.
 """
 
 import re
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tallyboard.operators.slices import within_reach
 from tallyboard.sources import files
 from tallyboard.sources.scratch import frozen
 
@@ -26,6 +28,7 @@ _APPENDED, _CHANGES, _SNAPSHOT = "batch=", "changes-", "snapshot-"
 
 _COMPLETE = "_COMPLETE"
 _IS_KEY = "is_key"
+_REMOVED = "_removed"
 
 
 class _Folder(NamedTuple):
@@ -44,15 +47,38 @@ class LiveTable:
     spark: SparkSession = field(repr=False)
     path: str
 
+    def beside(self, name: str) -> "LiveTable":
+        """A second table that belongs to this one."""
+        return LiveTable(self.spark, f"{self.path}/_{name}")
+
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add the rows of a batch. To other readers, the table is one partitioned by ``batch``."""
+        self._require_turn(_APPENDED, batch)
         self._write(rows, _APPENDED, batch, keys=[])
 
-    def update(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> None:
-        """Let the rows of a batch replace all earlier rows with equal ``keys``, nulls included."""
-        self._write(rows, _CHANGES, batch, keys)
-        if len(_since_snapshot(self._complete_folders())) > SNAPSHOT_EVERY:
-            self._write(self.read(), _SNAPSHOT, batch, keys)
+    def update(
+        self,
+        rows: DataFrame,
+        batch: int,
+        keys: Sequence[str],
+        removed: DataFrame | None = None,
+        sort_by: str | None = None,
+    ) -> None:
+        """Let the rows of a batch replace all earlier rows with equal ``keys``, nulls included.
+
+        Earlier rows with the keys of a ``removed`` row go too. Files are sorted by ``sort_by``, or
+        else by the first key, so that a filter on that column skips most of their pages.
+        """
+        self._require_turn(_CHANGES, batch)
+        order, changes = sort_by or keys[0], rows.withColumn(_REMOVED, F.lit(False))
+        if removed is not None:
+            gone = removed.select(*keys, F.lit(True).alias(_REMOVED))
+            changes = changes.unionByName(gone, allowMissingColumns=True)
+        self._write(changes.sortWithinPartitions(order), _CHANGES, batch, keys)
+        folders = self._folders_before(batch + 1)
+        if len(folders) > SNAPSHOT_EVERY:
+            whole = self._load(folders).repartitionByRange(order, *keys).sortWithinPartitions(order)
+            self._write(whole, _SNAPSHOT, batch, keys)
 
     def fold(
         self,
@@ -65,42 +91,70 @@ class LiveTable:
 
         A replayed batch starts again from what was stored before it, so nothing counts twice.
         """
-        earlier = [folder for folder in self._complete_folders() if folder.batch < batch]
-        if not earlier:
+        if not self._folders_before(batch):
             self.update(combine(rows), batch, keys)
             return
-        with frozen(rows) as arrived:
-            touched = arrived.select(F.struct(*keys).alias("_key")).distinct()
-            stored = self._load(earlier).join(touched, F.struct(*keys) == F.col("_key"), "semi")
-            self.update(combine(arrived.unionByName(stored)), batch, keys)
+        with frozen(rows) as arrived, frozen(self.look_up(arrived, batch, keys)) as stored:
+            self.update(combine(arrived.unionByName(stored)), batch, keys, removed=stored)
+
+    def look_up(self, rows: DataFrame, batch: int, keys: Sequence[str]) -> DataFrame:
+        """What was stored before ``batch`` under the keys of ``rows``, which have its columns."""
+        stored = self.before(batch)
+        if stored is None:
+            return rows.limit(0)
+        touched = rows.select(F.struct(*keys).alias("_key")).distinct()
+        nearby = stored.where(within_reach(rows, keys[0]))
+        return nearby.join(touched, F.struct(*keys) == F.col("_key"), "semi")
+
+    def before(self, batch: int) -> DataFrame | None:
+        """The rows that the updates before ``batch`` left, if there were any updates."""
+        folders = self._folders_before(batch)
+        return self._load(folders) if folders else None
 
     def read(self) -> DataFrame:
         """The rows as of the last complete batch."""
         folders = self._complete_folders()
         if not folders:
             raise ValueError(f"no batch has been written to {self.path} yet")
-        return self._load(folders)
+        return self._load(_since_snapshot(folders))
 
-    def _load(self, folders: list[_Folder]) -> DataFrame:
-        paths = _since_snapshot(folders)
-        stored = self.spark.read.parquet(paths[-1]).schema
+    def _load(self, paths: list[str]) -> DataFrame:
+        stored = self.spark.read.parquet(paths[-1]).drop(_REMOVED).schema
         keys = [column.name for column in stored if column.metadata[_IS_KEY]]
         unmarked = StructType([StructField(column.name, column.dataType) for column in stored])
-        reader = self.spark.read.schema(unmarked)
-        if len(paths) == 1 or not keys:
-            return reader.parquet(*paths)
+        if not keys:
+            return self.spark.read.schema(unmarked).parquet(*paths)
+        reader = self.spark.read.schema(unmarked.add(_REMOVED, "boolean"))
         base, *later = (reader.parquet(path) for path in paths)
-        return _apply_changes(base, later, keys)
+        current = _apply_changes(base, later, keys) if later else base
+        return current.where(~F.col(_REMOVED).eqNullSafe(True)).drop(_REMOVED)
+
+    def _require_turn(self, kind: str, batch: int) -> None:
+        if self._is_complete(kind, batch - 1):
+            is_ahead = self._is_complete(kind, batch + 1)
+        else:
+            is_ahead = any(folder.batch > batch for folder in self._complete_folders())
+        if is_ahead:
+            raise ValueError(f"{self.path} is ahead of the job; was its checkpoint lost?")
 
     def _write(self, rows: DataFrame, kind: str, batch: int, keys: Sequence[str]) -> None:
-        if any(folder.batch > batch for folder in self._complete_folders()):
-            raise ValueError(f"{self.path} is ahead of the job; was its checkpoint lost?")
         path = f"{self.path}/{kind}{batch}"
         # The files record which columns are keys, so a reader needs only the path.
         marked = [rows[name].alias(name, metadata={_IS_KEY: name in keys}) for name in rows.columns]
         rows.select(marked).write.mode("overwrite").parquet(path)
         files.touch(self.spark, f"{path}/{_COMPLETE}")
 
+    def _is_complete(self, kind: str, batch: int) -> bool:
+        return files.exists(self.spark, f"{self.path}/{kind}{batch}/{_COMPLETE}")
+
+    def _folders_before(self, batch: int) -> list[str]:
+        """The newest snapshot before ``batch``, if there is one, and the changes since."""
+        if self._is_complete(_SNAPSHOT, batch - 1):
+            return [f"{self.path}/{_SNAPSHOT}{batch - 1}"]
+        if self._is_complete(_CHANGES, batch - 1):
+            return [*self._folders_before(batch - 1), f"{self.path}/{_CHANGES}{batch - 1}"]
+        return []
+
     def _complete_folders(self) -> list[_Folder]:
         """In order of their batches; a snapshot follows the last changes that it includes."""
         markers = files.matching(self.spark, f"{self.path}/*/{_COMPLETE}")

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard import ParquetTable, catalog, open_table, read_table
 from tallyboard.jobs.load import accepted, check_entries, rejected
 from tallyboard.operators import joins
+from tallyboard.sources import files
 from tallyboard.streaming import activity, ingest, items, sessions, sink
 from tallyboard.streaming.runs import Run
 from tallyboard.streaming.sink import LiveTable
@@ -20,8 +21,10 @@ from tests.helpers import (
     SAVE_COLUMNS,
     assert_matches_sql,
     assert_rows,
+    bytes_read,
     log,
     moment,
+    plans_run,
     save,
     settings,
     stop,
@@ -104,14 +107,14 @@ def test_plan_counts_survive_a_stop_with_too_many_tenants_to_broadcast(feed, mon
 
 
 def test_the_dashboard_survives_a_stop(feed):
-    feed.replay("workitem_updates", items.keep_dashboard, feed.live("states"), feed.plain("report"))
-    feed.check(feed.plain("report").read(), items.stream_kpi_dashboard)
+    feed.replay("workitem_updates", items.keep_dashboard, feed.live("states"), feed.live("report"))
+    feed.check(feed.live("report").read(), items.stream_kpi_dashboard)
 
 
 def test_the_stalled_list_survives_a_stop(feed):
-    targets = feed.live("states"), feed.plain("report")
+    targets = feed.live("states"), feed.live("report")
     feed.replay("workitem_updates", items.keep_stalled_items, *targets)
-    feed.check(feed.plain("report").read(), items.stream_stalled_items)
+    feed.check(items.read_stalled_items(feed.live("report")), items.stream_stalled_items)
 
 
 def test_sessions_survive_a_stop(feed):
@@ -161,8 +164,8 @@ def test_a_flood_of_copies_is_collapsed_before_it_reaches_the_state_on_disk(feed
 def test_an_item_stalls_by_the_saves_of_others_and_recovers_by_its_own(feed):
     def stalled_after(*saves: dict) -> DataFrame:
         feed.send(*saves)
-        feed.catch_up(items.keep_stalled_items, feed.live("states"), feed.plain("report"))
-        return feed.plain("report").read().select("id", "idle_days")
+        feed.catch_up(items.keep_stalled_items, feed.live("states"), feed.live("report"))
+        return items.read_stalled_items(feed.live("report")).select("id", "idle_days")
 
     started = save(1, "a", "2023-10-01T12:00", status="In-Progress")
     assert_rows(stalled_after(started, save(2, "b", "2023-10-15T11:59:59.999999")), [])
@@ -194,3 +197,56 @@ def test_a_live_table_replaces_rows_by_key_across_snapshots(spark, tmp_path, mon
 
     with pytest.raises(ValueError, match="checkpoint lost"):
         live.update(table(spark, "key int, value int"), 0, ["key"])
+
+
+def test_later_batches_never_list_the_earlier_ones(spark, tmp_path, monkeypatch):
+    added, totals = (LiveTable(spark, str(tmp_path / name)) for name in ("added", "totals"))
+    rows = table(spark, "key int, n long", [(1, 1)])
+    for batch in range(3):
+        added.append(rows, batch)
+        totals.fold(rows, batch, ["key"], lambda both: both.groupBy("key").sum("n").toDF("key", "n"))
+        monkeypatch.setattr(files, "matching", stop)
+    assert_rows(totals.before(3), [(1, 3)])
+
+
+def test_looking_up_a_few_keys_reads_little_of_a_large_table(spark, tmp_path):
+    live = LiveTable(spark, str(tmp_path))
+    live.update(spark.range(1_000_000, numPartitions=2).selectExpr("id", "xxhash64(id) n"), 0, ["id"])
+    start = bytes_read(spark)
+    found = live.look_up(table(spark, "id long, n long", [(5, 0), (999_000, 0)]), 1, ["id"])
+    assert len(found.collect()) == 2
+    stored = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    assert 0 < bytes_read(spark) - start < stored / 10
+
+
+@pytest.mark.parametrize(
+    ("job", "tables", "pushed", "most_rows"),
+    [
+        (items.keep_dashboard, ("states", "report"), "EqualTo(id,7)", 12),
+        (items.keep_stalled_items, ("states", "report"), "GreaterThan(updateddate,2023-10-14", 4),
+        (sessions.keep_sessions, ("report",), "GreaterThanOrEqual(session_end,2023-10-28", 1),
+    ],
+)
+def test_a_small_batch_reads_and_writes_only_what_it_affects(feed, job, tables, pushed, most_rows):
+    def saved(number: int, item: int, day: int) -> dict:
+        state = {"status": "In-Progress", "stage": "Doing", "assignee": str(item)}
+        return save(number, str(item), f"2023-10-{day:02}", updatedby="ann", **state)
+
+    feed.send(*(saved(number, number, 1 + number // 3) for number in range(84)))
+    feed.catch_up(job, *map(feed.live, tables))
+    feed.send(saved(99, 7, 29))
+    with settings(feed.spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        with plans_run(feed.spark) as plans:
+            feed.catch_up(job, *map(feed.live, tables))
+    assert any(pushed in plan for plan in plans)
+    assert pq.read_table(feed.home / "report" / "changes-1").num_rows <= most_rows
+
+
+def test_a_merged_batch_pushes_its_values_into_the_scan_of_the_target(feed, spark):
+    archive = feed.plain("archive")
+    archive.write(log(spark), "error")
+    for number in (1, 2):
+        feed.send(save(number, "a", None))
+        with plans_run(spark) as plans:
+            feed.catch_up(ingest.keep_merging, archive)
+    assert any("EqualTo(update_id,2)" in plan for plan in plans)
