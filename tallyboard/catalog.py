@@ -8,8 +8,8 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from tallyboard import jobs, models, plans, streaming
-from tallyboard.jobs import incremental, load, merge, publish
+from tallyboard import anchored, jobs, models, plans, streaming
+from tallyboard.jobs import clean, incremental, layout, load, mart, merge, publish, retention
 from tallyboard.plans import estimates, extracts
 from tallyboard.plans.activity import query_tables
 from tallyboard.streaming import activity, ingest, items, sessions, sink
@@ -18,6 +18,7 @@ Report = Callable[..., DataFrame]
 
 JOBS = (
     load.load_entries,
+    load.load_typed_rows,
     publish.copy_table,
     publish.publish_effort,
     publish.publish_sql,
@@ -29,6 +30,11 @@ JOBS = (
     incremental.backfill_effort,
     incremental.publish_daily_counts,
     incremental.restate_daily_counts,
+    layout.lay_out_by_day,
+    retention.archive_saves,
+    retention.offboard,
+    clean.publish_clean_items,
+    mart.publish_mart,
     extracts.extract_days,
     extracts.extract_recent,
     query_tables,
@@ -41,6 +47,7 @@ JOBS = (
     activity.keep_plan_counts,
     items.keep_dashboard,
     items.keep_stalled_items,
+    items.read_stalled_items,
     sessions.keep_sessions,
     sink.read_live_table,
 )
@@ -55,8 +62,13 @@ def reports() -> dict[str, Report]:
     return found
 
 
+def for_period(report: Report) -> Report:
+    """The report as of the standard reporting period, even if it goes by the clock by default."""
+    return getattr(anchored, report.__name__, report)
+
+
 def sql_definition(report: Report) -> str | None:
-    """The DuckDB SQL that states the report's result for its default arguments, if SQL can."""
+    """The DuckDB SQL that states the report's result for the standard period, if SQL can."""
     package, _, _ = report.__module__.rpartition(".")
     file = resources.files(package) / "sql" / f"{report.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

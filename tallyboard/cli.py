@@ -86,7 +86,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     signature = inspect.signature(command)
     for parameter in signature.parameters.values():
-        if parameter.annotation not in (SparkSession, Run):
+        if _kind(parameter) not in (SparkSession, Run, Callable):
             _add_option(parser, parameter)
 
     if signature.return_annotation is StreamingQuery:
@@ -103,6 +103,7 @@ def _describe(parser: argparse.ArgumentParser, command: Callable) -> None:
     database.add_argument("--db-url", help="the JDBC address")
     database.add_argument("--db-user")
     database.add_argument("--db-timeout", type=int, default=Database.timeout, help="seconds")
+    database.add_argument("--db-move-timeout", type=int, default=Database.move_timeout)
     database.add_argument("--db-connections", type=int, default=Database.connections)
     database.add_argument("--db-attempts", type=int, default=Database.max_attempts)
     database.add_argument("--db-wait", action="store_true", help="pause between attempts")
@@ -137,6 +138,8 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
         return spark
     if kind is Run:
         return Run(options.checkpoint, options.every)
+    if kind is Callable:
+        return parameter.default
     value = getattr(options, parameter.name)
     if kind == Location:
         return _database(options) if value == IN_DATABASE else value
@@ -161,6 +164,7 @@ def _database(options: argparse.Namespace) -> Database:
         options.db_user,
         os.environ.get(PASSWORD_VARIABLE),
         timeout=options.db_timeout,
+        move_timeout=options.db_move_timeout,
         connections=options.db_connections,
         splits={table: Split(column) for table, column in options.db_splits.items()},
         max_attempts=options.db_attempts,

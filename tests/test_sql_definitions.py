@@ -1,12 +1,13 @@
 """Every exact report and trial run against the SQL that states its result, run by DuckDB."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-import tallyboard
 from tallyboard import catalog
-from tests.helpers import assert_matches_sql, settings
+from tests.helpers import assert_matches_sql, plans_run, settings
 
 DEFINED = {name: each for name, each in catalog.reports().items() if catalog.sql_definition(each)}
 
@@ -22,26 +23,32 @@ OTHER_SETTINGS = {
 each_report = pytest.mark.parametrize("report", DEFINED.values(), ids=DEFINED)
 
 
+def check(spark, report, folder: Path) -> None:
+    result = catalog.for_period(report)(spark, folder)
+    assert_matches_sql(result, catalog.sql_definition(report), folder)
+
+
 @each_report
 def test_on_sample_tables(spark, samples, report):
-    result = report(spark, samples / "sf0.01")
-    assert_matches_sql(result, catalog.sql_definition(report), samples / "sf0.01")
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    """Also on their copy with nulls and repeats, ``odd``, if there is one; both at once."""
+    folders = [samples / "sf0.01", *samples.glob("odd")]
+    with plans_run(spark) as plans, ThreadPoolExecutor() as pool:
+        list(pool.map(lambda folder: check(spark.newSession(), report, folder), folders))
+    assert plans and not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
 
 
 @each_report
 def test_on_awkward_tables(spark, awkward, small_tasks, report):
     with settings(spark, OTHER_SETTINGS):
-        assert_matches_sql(report(spark, awkward), catalog.sql_definition(report), awkward)
+        check(spark, report, awkward)
 
 
 @each_report
 def test_on_empty_tables(spark, empty, report):
     with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        assert_matches_sql(report(spark, empty), catalog.sql_definition(report), empty)
+        check(spark, report, empty)
 
 
 def test_every_definition_belongs_to_a_report():
-    files = Path(tallyboard.__file__).parent.glob("*/sql/*.sql")
-    assert {file.stem for file in files} == set(DEFINED)
+    packages = {Path(inspect.getfile(report)).parent for report in catalog.reports().values()}
+    assert {file.stem for each in packages for file in each.glob("sql/*.sql")} == set(DEFINED)
