@@ -51,9 +51,12 @@ _PARSERS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A result is written to ``--output``, or else its first rows are printed."""
-    options = _parser().parse_args(arguments)
+def main(arguments: Sequence[str] | None = None, offered: Sequence[Callable] = ()) -> None:
+    """Run one command. A result is written to ``--output``, or else its first rows are printed.
+
+    The commands are the ``offered`` functions, by default those of the catalog.
+    """
+    options = _parser(offered or (*catalog.JOBS, *catalog.reports().values())).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
@@ -72,10 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         remove_scratch()
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Sequence[Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyboard", description="Work-tracker jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in (*catalog.JOBS, *catalog.reports().values()):
+    for command in offered:
         about = inspect.getdoc(command).replace("``", "")
         summary = about.splitlines()[0].replace("%", "%%")
         _describe(commands.add_parser(command.__name__, help=summary, description=about), command)

@@ -37,7 +37,7 @@ def is_nested(kind: DataType) -> bool:
 def storable(value: Column, kind: DataType) -> Column:
     """``value`` in a form that any relational database can store.
 
-    A nested value becomes compact JSON text, with map keys in code point order and null values kept.
+    A nested value becomes compact JSON, with map keys in code point order and null values kept.
     """
     return F.to_json(from_comparable(comparable(value, kind), kind)) if is_nested(kind) else value
 

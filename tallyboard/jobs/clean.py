@@ -29,7 +29,7 @@ SHOWN = (
 REPAIRED = ("parentid", "progress", "due_date", "hours", "stage", "status")
 
 # What does not tell two spellings of a label apart: the space, hyphen and non-breaking hyphen.
-LABEL_FILLERS = " -‑"
+LABEL_FILLERS = " -\u2011"
 
 
 def newest_rows(items: DataFrame) -> DataFrame:
@@ -53,11 +53,11 @@ def find_repairs(items: DataFrame, placeholder: float) -> DataFrame:
         keyed = rows.withColumn("letters", _letters(label))
         rows = join_keys(keyed, _usual_spellings(items, label), ["letters"], "left")
 
-    hours = F.col("hours")
+    hours, due = F.col("hours"), F.col("due_date")
     repaired = {
         "parentid": F.nullif("known_parent", "id"),
         "progress": F.when(F.col("progress").between(0, 100), F.col("progress")),
-        "due_date": F.when(F.col("due_date") < F.col("start_date"), None).otherwise(F.col("due_date")),
+        "due_date": F.when(due < F.col("start_date"), None).otherwise(due),
         "hours": F.when(is_finite("hours") & (hours >= 0) & (hours != placeholder), hours),
         "stage": F.col("usual_stage"),
         "status": F.col("usual_status"),
@@ -76,7 +76,10 @@ def publish_clean_items(
     """
     if len({source.address, target.address, repairs.address}) < 3:
         raise ValueError("the source, the clean table and the repair record must be three tables")
-    with frozen(newest_rows(source.read())) as items, frozen(find_repairs(items, placeholder)) as due:
+    with (
+        frozen(newest_rows(source.read())) as items,
+        frozen(find_repairs(items, placeholder)) as due,
+    ):
         mended = {
             name: F.when(F.isnull("new"), F.col(name)).otherwise(F.col("new")[name])
             for name in REPAIRED

@@ -124,7 +124,7 @@ def _export_name() -> Column:
 
 def _count_both(exported: DataFrame, kept: DataFrame) -> DataFrame:
     sides = {"exported": exported, "kept": kept}
-    marked = (rows.select("tenantid", "id", F.lit(side).alias("side")) for side, rows in sides.items())
+    marked = (sides[side].select("tenantid", "id", F.lit(side).alias("side")) for side in sides)
     per_item = (
         reduce(DataFrame.union, marked)
         .groupBy("tenantid", "id")

@@ -36,7 +36,7 @@ def forecast_finish(updates: DataFrame, items: DataFrame, today: Day) -> DataFra
 
     ``expected_done`` is the number of the ``open_items`` that can be expected ever to be done. The
     last of these is done by ``earliest_finish``, ``likely_finish`` and ``latest_finish`` with a
-    chance of 10%, 50% and 90%. Where little is expected, the days say when it would come if it does.
+    chance of 10%, 50% and 90%. Where little is expected, the days say when it would come.
     ``finished_items`` is the evidence for the pace.
     """
     day = parse_day(today)

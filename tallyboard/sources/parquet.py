@@ -244,7 +244,7 @@ class ParquetTable:
         files.touch(self.spark, f"{staged}/{_PUBLISHED}")
 
     def _make_room(self, staged: str, no_rows: DataFrame) -> None:
-        """Have Spark overwrite what the staged rows replace: the table, or just their partitions."""
+        """Have Spark overwrite what the staged rows replace: the table or their partitions."""
         if not self._is_marked(staged, _PARTIAL):
             self._writer(no_rows, like=staged).mode("overwrite").parquet(self.path)
             return

@@ -69,7 +69,8 @@ class SplitColumn(NamedTuple):
     def parse(self, value: Bound) -> str | Decimal | datetime:
         if isinstance(self.kind, StringType):
             return str(value)
-        return (Decimal if isinstance(self.kind, NumericType) else datetime.fromisoformat)(str(value))
+        parse = Decimal if isinstance(self.kind, NumericType) else datetime.fromisoformat
+        return parse(str(value))
 
     def literal(self, value: Bound) -> str | None:
         """The value in SQL, or nothing if not every database would read it the same way."""

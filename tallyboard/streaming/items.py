@@ -87,7 +87,8 @@ def keep_stalled_items(
 def read_stalled_items(report: LiveTable) -> DataFrame:
     """The stalled items that a streaming job lists, with the whole days that each has been idle."""
     now = report.beside("clock").read().select("updateddate").scalar()
-    return report.read().withColumn("idle_days", F.extract(F.lit("day"), now - F.col("updateddate")))
+    idle_days = F.extract(F.lit("day"), now - F.col("updateddate"))
+    return report.read().withColumn("idle_days", idle_days)
 
 
 def stream_stalled_items(spark: SparkSession, location: Location) -> DataFrame:

@@ -157,7 +157,7 @@ def test_a_restatement_rewrites_only_the_days_that_gained_rows(spark, tmp_path):
 
 @pytest.mark.parametrize("step", ["_READY", "_CLEARED", ".receipts", "_PUBLISHED"])
 @pytest.mark.parametrize("file", ["items", "items/old.parquet"])
-def test_a_load_stopped_at_any_step_stores_each_entry_once(spark, tmp_path, monkeypatch, file, step):
+def test_a_stopped_load_stores_each_entry_once(spark, tmp_path, monkeypatch, file, step):
     tables = [ParquetTable(spark, str(tmp_path / name)) for name in ("intake", "items", "refused")]
     tables[0].write(table(spark, ENTRY_COLUMNS, [entry(1), entry(2, id="1")]), "error")
     (tmp_path / file).parent.mkdir(exist_ok=True)
@@ -179,7 +179,7 @@ def test_a_finished_load_is_repeated_only_under_a_new_name(spark, stored):
 def test_typed_rows_are_loaded_quarantined_or_refused(spark, stored):
     def typed(**values) -> list:
         required = dict.fromkeys(("id", "projectid", "tenantid", "workitemid", "createdby"), "x")
-        return [(required | {"overdue": False} | values).get(name) for name in WORKITEM_SCHEMA.names]
+        return list(map((required | {"overdue": False} | values).get, WORKITEM_SCHEMA.names))
 
     tables = stored("items"), stored("refused")
     as_text = table(spark, ", ".join(f"{name} string" for name in WORKITEM_SCHEMA.names))
@@ -196,7 +196,7 @@ def test_typed_rows_are_loaded_quarantined_or_refused(spark, stored):
 
 
 def test_an_extract_copies_rows_that_turn_up_behind_its_mark(spark, tmp_path):
-    source, *written = (ParquetTable(spark, str(tmp_path / name)) for name in ("in", "out", "marks"))
+    source, *written = (ParquetTable(spark, f"{tmp_path}/{name}") for name in ("in", "to", "marks"))
     for number, loaded in enumerate(["2099-01-01T10:00", "2099-01-01T09:59", "2023-10-01"], 1):
         source.write(log(spark, save(number, "a", None, loaded=loaded)), "append")
         copied = incremental.extract_new_rows(source, *written)

@@ -123,8 +123,8 @@ def test_stacking_widens_the_types(spark):
     ],
 )
 def test_a_merge_that_would_change_a_value_writes_nothing(spark, stored, kept, incoming):
-    before = spark.sql(f"SELECT {kept} AS amount")
-    target, source = stored("kept", before), stored("new", spark.sql(f"SELECT {incoming} AS amount"))
+    before, arriving = (spark.sql(f"SELECT {value} AS amount") for value in (kept, incoming))
+    target, source = stored("kept", before), stored("new", arriving)
     with pytest.raises(ValueError, match="would change values of amount"):
         merge_rows(source, target)
     assert_rows(target.read(), before)

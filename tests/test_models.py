@@ -239,7 +239,8 @@ def test_a_day_thirteen_weeks_back_affects_the_activity_forecast(spark):
 def test_very_slow_reopened_and_hopeless_items_all_get_their_exact_days(spark):
     today = datetime(2023, 10, 1)
     steps = [
-        *((f"slow{n}", ago, stage) for n in range(9) for ago, stage in ((1600, "Doing"), (100, "Done"))),
+        *((f"slow{n}", 1600, "Doing") for n in range(9)),
+        *((f"slow{n}", 100, "Done") for n in range(9)),
         *(("reopened", ago, stage) for ago, stage in ((400, "Doing"), (399, "Done"), (9, "Doing"))),
         ("young", 33, "Doing"),
         ("hopeless", 2000, "Doing"),
@@ -249,6 +250,6 @@ def test_very_slow_reopened_and_hopeless_items_all_get_their_exact_days(spark):
         for n, (item, ago, stage) in enumerate(steps)
     ]
     rows = finish.forecast_finish(log(spark, *saves), table(spark, WORKITEM_SCHEMA), today.date())
-    days = {row.projectid: [(day - today.date()).days for day in row[-3:]] for row in rows.collect()}
+    days = {row[0]: [(day - today.date()).days for day in row[-3:]] for row in rows.collect()}
     assert days["young"][:2] == [1467, 1467] and days["reopened"][:2] == [1100, 1100]
     assert 0 < days["hopeless"][0] < days["hopeless"][1] < days["hopeless"][2]

@@ -110,7 +110,8 @@ def test_both_bounds_reach_the_parquet_scan(spark, samples, report):
 
 
 def test_thousands_of_separate_days_are_picked_exactly(spark):
-    rows = spark.range(10_000).selectExpr("id", "TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(id) at")
+    midnight = "TIMESTAMP_NTZ '2000-01-01' + make_dt_interval(id) AS at"
+    rows = spark.range(10_000).selectExpr("id", midnight)
     picked = rows.where(on_days("at", (date(2000, 1, 1) + timedelta(2 * n) for n in range(5000))))
     assert_rows(picked.select("id"), zip(range(0, 10_000, 2)))
 

@@ -204,14 +204,15 @@ def test_later_batches_never_list_the_earlier_ones(spark, tmp_path, monkeypatch)
     rows = table(spark, "key int, n long", [(1, 1)])
     for batch in range(3):
         added.append(rows, batch)
-        totals.fold(rows, batch, ["key"], lambda both: both.groupBy("key").sum("n").toDF("key", "n"))
+        totals.fold(rows, batch, ["key"], lambda it: it.groupBy("key").sum("n").toDF("key", "n"))
         monkeypatch.setattr(files, "matching", stop)
     assert_rows(totals.before(3), [(1, 3)])
 
 
 def test_looking_up_a_few_keys_reads_little_of_a_large_table(spark, tmp_path):
     live = LiveTable(spark, str(tmp_path))
-    live.update(spark.range(1_000_000, numPartitions=2).selectExpr("id", "xxhash64(id) n"), 0, ["id"])
+    rows = spark.range(1_000_000, numPartitions=2).selectExpr("id", "xxhash64(id) AS n")
+    live.update(rows, 0, ["id"])
     start = bytes_read(spark)
     found = live.look_up(table(spark, "id long, n long", [(5, 0), (999_000, 0)]), 1, ["id"])
     assert len(found.collect()) == 2

@@ -102,7 +102,11 @@ EXPECTED = {
     "overdue_by_assignee": [("ann", 1, at(9)), ("bo", 1, at(9)), (None, 1, at(2, 1))],
     "open_item_aging": [("p", "To-Do", 2, 1, 0, 0, 0), ("p", "Doing", 0, 0, 0, 0, 1)],
     "top_assignees_per_tenant": [("t", 1, "ann", 2, 0.5), ("t", 2, "bo", 2, 0.5)],
-    "manager_team_workload": [(1, "New", 1, 2, 0, 2), (2, "Two", 1, 2, 0, 2), (None, None, 1, 2, 1, 1)],
+    "manager_team_workload": [
+        (1, "New", 1, 2, 0, 2),
+        (2, "Two", 1, 2, 0, 2),
+        (None, None, 1, 2, 1, 1),
+    ],
     "custom_field_breakdown": [("t", "team", "web", 2, 1, None), ("t", "team", None, 2, 0, None)],
     "assignee_schedule_overlaps": [
         ("ann", "a", at(5), at(9), 1),
@@ -187,7 +191,12 @@ EXPECTED = {
         ("c", "orphaned", "c", 0),
         ("d", "in_loop", None, None),
     ],
-    "subtree_effort_rollup": [("a", 2, 15.0, 9.0), ("b", 1, 3.0, 2.0), ("c", 1, 6.0, 3.0), ("d", 1, 0.0, 0.0)],
+    "subtree_effort_rollup": [
+        ("a", 2, 15.0, 9.0),
+        ("b", 1, 3.0, 2.0),
+        ("c", 1, 6.0, 3.0),
+        ("d", 1, 0.0, 0.0),
+    ],
     "manager_org_rollup": [(1, 2, 2, 4), (2, 1, 1, 2)],
     "collaboration_groups": [("ann", "ann", 2), ("bo", "ann", 2), ("cy", "cy", 1)],
     "managers_with_ranks": [(*TWO, 1), (*TWO, 5)],
