@@ -46,7 +46,7 @@ def build_index(
     """A kd-tree over each shard of all vectors, as a table of leaves that may be stored.
 
     Rows with a null id take no part, nor do vectors that are null, zero or hold a null or
-    non-finite component. Of rows that repeat an integer id, the one with the greatest vector counts.
+    non-finite component. Of rows that repeat an integer id, that with the greatest vector counts.
     Other columns are ignored.
     """
     dealt = _dealt(vectors, id_col, vector_col, "shard", SHARD_COMPONENTS)
@@ -106,7 +106,7 @@ def _dealt(rows: DataFrame, id_col: str, vector_col: str, part: str, components:
     vector = F.col(vector_col).cast("array<double>")
     is_finite = F.forall(vector, lambda component: F.abs(component) < math.inf)
     usable = rows.where(F.isnotnull(id_col) & is_finite & F.exists(vector, lambda each: each != 0))
-    unique = usable.groupBy(F.col(id_col).cast("long").alias("id")).agg(F.max(vector).alias("vector"))
+    unique = usable.groupBy(F.col(id_col).cast("long")).agg(F.max(vector)).toDF("id", "vector")
     stored = materialize(unique.withColumn("width", F.size("vector")), "vectors")
     parts = F.ceil(F.count("*") * F.greatest("width", F.lit(LEAST_COMPONENTS)) / components)
     per_width = stored.groupBy("width").agg(parts.alias("parts"))

@@ -134,7 +134,7 @@ def forward_backward(
 ) -> tuple[np.ndarray, float, float]:
     """Each line's chance of being good, the expected number of equal neighbours, and log Z.
 
-    A labelling scores the ``evidence`` of its good lines plus ``bond`` per equal pair of neighbours.
+    A labelling scores the ``evidence`` of its good lines plus ``bond`` for equal neighbours.
     With two labels a message is one number, its log odds. All texts advance a line at a time.
     """
 
@@ -144,8 +144,8 @@ def forward_backward(
     forward, backward = evidence.copy(), evidence.copy()
     order = np.argsort(-lines.lengths)
     firsts, lasts = lines.offsets[order], lines.offsets[order + 1] - 1
-    still_going = np.searchsorted(-lines.lengths[order], -np.arange(1, lines.lengths.max(initial=0)))
-    for step, count in enumerate(still_going, 1):
+    steps = np.arange(1, lines.lengths.max(initial=0))
+    for step, count in zip(steps, np.searchsorted(-lines.lengths[order], -steps)):
         down, up = firsts[:count] + step, lasts[:count] - step
         forward[down] += passed_on(forward[down - 1])
         backward[up] += passed_on(backward[up + 1])

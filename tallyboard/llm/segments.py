@@ -190,7 +190,7 @@ class SegmentModel:
                 stop, label = first, previous.item(first - 1, label)
 
     def scores(self, allowed: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """Each span's score by last token, length and label. Outside entities, a span is a token."""
+        """Each span's score by last token, length and label. Only entities span tokens."""
         scores = np.full((*allowed.shape, len(self.transitions)), _IMPOSSIBLE)
         scores[:, 0, OUTSIDE] = 0
         scores[allowed, 1:] = self.weights.take(features, axis=0).sum(axis=0)

@@ -137,7 +137,7 @@ def encoded(codec: BytePairCodec, text_col: str = "text") -> Column:
     """A struct of a text's token ``ids`` and their ``starts`` and ``ends`` in code points.
 
     Tokens that each hold part of a character all span that character. Texts of any length are
-    encoded whole, a null or empty one has no tokens, and the names of special tokens are plain text.
+    encoded whole, a null or empty one has no tokens, and special tokens' names are plain text.
     """
     return per_text(codec.encode, _ENCODED, text_col, SLICE_BYTES)
 

@@ -105,7 +105,7 @@ def drop_toxic(
 
 
 def _log_count_ratios(sample: Sample) -> DataFrame:
-    """Each telling ``gram`` with its ``ratio`` and the ``evidence`` (G statistic) that it is not 0."""
+    """Each telling ``gram`` with its ``ratio`` and the log-likelihood ``evidence`` for it."""
     counts = sample.rows.mapInArrow(_count_grams, "gram int, clean int, toxic int")
     counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
     counts = materialize(counts, "grams")
