@@ -13,7 +13,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyboard import ParquetTable, catalog, open_table, read_table
 from tallyboard.jobs.load import accepted, check_entries, rejected
 from tallyboard.operators import joins
-from tallyboard.sources import files
 from tallyboard.streaming import activity, ingest, items, sessions, sink
 from tallyboard.streaming.runs import Run
 from tallyboard.streaming.sink import LiveTable
@@ -205,7 +204,7 @@ def test_later_batches_never_list_the_earlier_ones(spark, tmp_path, monkeypatch)
     for batch in range(3):
         added.append(rows, batch)
         totals.fold(rows, batch, ["key"], lambda it: it.groupBy("key").sum("n").toDF("key", "n"))
-        monkeypatch.setattr(files, "matching", stop)
+        monkeypatch.setattr(LiveTable, "_complete_folders", stop)
     assert_rows(totals.before(3), [(1, 3)])
 
 
