@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm import contamination, personal, similar, tokens, toxicity
 from tallyboard.sources.scratch import materialize
-from tallyboard.sources.tables import read_table
+from tallyboard.sources.tables import read_table, read_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that a model of ``labels.toxic`` rejects. A null text is judged as empty."""
-    model = toxicity.fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
+    """Drop the rows that a model of the labelled documents finds toxic. A null text is empty."""
+    model = toxicity.fit_toxicity(*read_tables(spark, sf_dir, "documents", "labels"))
     return toxicity.drop_toxic(docs, model)
 
 
