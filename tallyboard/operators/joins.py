@@ -1,5 +1,6 @@
 """Joins. Null keys never match, and repeated keys multiply rows."""
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -28,8 +29,7 @@ def join_on(left: DataFrame, right: DataFrame, condition: Column | str) -> DataF
     condition = F.expr(condition) if isinstance(condition, str) else condition
     right = right.toDF(*unclashed(left.columns, right.columns).values())
     joined = left.join(right, condition)
-    plan = joined._jdf.queryExecution().sparkPlan().toString()
-    if "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan:
+    if joined.isStreaming or not _compares_all_pairs(joined):
         return joined
     if is_small(right):
         return left.join(F.broadcast(right), condition)
@@ -38,6 +38,12 @@ def join_on(left: DataFrame, right: DataFrame, condition: Column | str) -> DataF
     raise ValueError("two large tables can only be joined on a condition that holds an equality")
 
 
+def _compares_all_pairs(joined: DataFrame) -> bool:
+    plan = joined._jdf.queryExecution().sparkPlan().toString()
+    outermost = re.search(r"CartesianProduct|\w+Join", plan)
+    return bool(outermost) and outermost[0] in ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 def join_keys(
     left: DataFrame,
     right: DataFrame,
