@@ -9,6 +9,7 @@ Items are grouped by length, and each group slides windows of its size over the
 3. The exact edit distance decides.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import islice, pairwise
@@ -19,13 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import Ragged, byte_grams, merge_spans, ranges, run_bounds
-from tallyboard.llm.batches import (
-    clean_text,
-    lookup_side,
-    per_text,
-    task_count,
-    text_slices,
-)
+from tallyboard.llm.batches import clean_text, lookup_side, per_text, task_count, text_slices
 from tallyboard.llm.cgk import ItemGroup, WalkIndex, as_symbols, distance_within
 from tallyboard.llm.characters import as_text, code_points, folded
 from tallyboard.sources.scratch import materialize
@@ -263,15 +258,26 @@ def _distances(
     texts, counts = code_points(excerpts), rows["windows"].to_numpy()
     owners = np.repeat(np.arange(len(rows)), counts)
     starts = ranges(rows["first"].to_numpy(), counts, group.stride)
-    windows = np.lib.stride_tricks.sliding_window_view(as_symbols(texts.values), width)
+    symbols, places = as_symbols(texts.values), texts.offsets[owners] + starts
+    windows = np.lib.stride_tricks.sliding_window_view(symbols, width)
+    collisions = defaultdict(list)
+    for base in range(0, len(places), BLOCK_WINDOWS):
+        # Repetitive text has many equal windows, which need to be embedded only once.
+        block = windows[places[base : base + BLOCK_WINDOWS]]
+        whole = block.view(f"V{width}").ravel()
+        _, firsts, alike = np.unique(whole, return_index=True, return_inverse=True)
+        hits, items = index.candidates(block[firsts])
+        bounds = np.searchsorted(hits, (alike, alike + 1))
+        hits = base + np.repeat(np.arange(len(block)), bounds[1] - bounds[0])
+        items = items[ranges(bounds[0], bounds[1] - bounds[0])]
+        for row, item, start in zip(owners[hits].tolist(), items.tolist(), starts[hits].tolist()):
+            collisions[row, item].append(start)
+
     distances = {}
-    for base in range(0, len(starts), BLOCK_WINDOWS):
-        owner, start = owners[base : base + BLOCK_WINDOWS], starts[base : base + BLOCK_WINDOWS]
-        hits, items = index.candidates(windows[texts.offsets[owner] + start])
-        for row, at, item in zip(owner[hits].tolist(), start[hits].tolist(), items.tolist()):
-            text, known = group.texts[item], distances.get((row, item), group.edits[item] + 1)
-            if known:
-                distance = distance_within(text, excerpts[row][max(0, at - reach) : at + 2 * reach])
-                if distance < known:
-                    distances[row, item] = distance
+    for (row, item), found in collisions.items():
+        around = merge_spans(np.maximum(np.subtract(found, reach), 0), np.add(found, 2 * reach))
+        stretches = (excerpts[row][first:stop] for first, stop in zip(*around))
+        distance = min(distance_within(group.texts[item], stretch) for stretch in stretches)
+        if distance <= group.edits[item]:
+            distances[row, item] = distance
     return distances
