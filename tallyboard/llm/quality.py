@@ -68,7 +68,7 @@ def fit_quality(
 
     Args:
         rows_per_label: The most texts of each label to learn from.
-        most_lines: The most lines that those may hold in all; whole texts are left out beyond it.
+        most_lines: The most lines that those may hold in all; beyond it, the longest are left out.
 
     Rows with a null id, text or label are passed over, and repeated rows count once. With no row
     left, every line is as likely good as bad.
@@ -76,10 +76,12 @@ def fit_quality(
     labels = labels.select(id_col, (F.col(label_col).cast("int") == 1).alias(label_col))
     sample = labelled_sample(docs, labels, label_col, rows_per_label, id_col, text_col).rows
     sample = sample.withColumn("draw", F.xxhash64("label", "doc_id"))
-    sizes = sample.select("draw", F.regexp_count("text", F.lit("\n")) + 1).toArrow().sort_by("draw")
-    beyond = sizes["draw"].filter(np.cumsum(sizes[1].to_numpy()) > most_lines)
-    if len(beyond):
-        sample = sample.where(F.col("draw") < beyond[0].as_py())
+    turn = F.array(F.regexp_count("text", F.lit("\n")) + 1, "draw")
+    for (own_turn,) in sorted(sample.select(turn).collect()):
+        most_lines -= own_turn[0]
+        if most_lines < 0:
+            sample = sample.where(turn < F.lit(own_turn))
+            break
 
     described = per_text(_described, _LINES, "text").alias("lines")
     rows = sample.select("draw", "label", described).toArrow().sort_by("draw")

@@ -98,8 +98,10 @@ def test_quality_is_the_share_of_a_text_that_lies_in_good_lines(spark):
 
     good = [f"{prose(8, n)}\n{prose(30, -n)}\n\n{prose(3, n)}" for n in range(30)]
     bad = [f"{prose(8, n)}\n{junk(n)}\n{junk(-n)}\n{prose(4, n)}" for n in range(30)]
-    labels = table(spark, LABEL_COLUMNS, [(n, int(n < 30), 0) for n in range(60)])
-    model = quality.fit_quality(documents(spark, good + bad), labels)
+    # The last text would teach the opposite, but has more lines than may be learned from.
+    texts = [*good, *bad, "\n".join(map(junk, range(1000)))]
+    labels = table(spark, LABEL_COLUMNS, [(n, int(n not in range(30, 60)), 0) for n in range(61)])
+    model = quality.fit_quality(documents(spark, texts), labels, most_lines=1000)
     fine, spoilt = prose(50, 99), junk(99)
     scores = model.scores([fine, spoilt, f"{fine}\n{spoilt}", ""]).to_pylist()
     assert scores == pytest.approx([1, 0, len(fine) / len(fine + spoilt), 0], abs=0.02)
