@@ -133,7 +133,7 @@ def _cut_fragments(
 
 def _block_fragments(texts: Ragged, base: int, length: int, bitmap: np.ndarray) -> tuple:
     """Anchor, digest, start and end of the fragments whose windows start in one block."""
-    anchor_length = -(-length // 3)
+    anchor_length = -(-length // 2)
     reach = length - anchor_length
     grams = byte_grams(texts.values[base : base + BLOCK_WINDOWS + length - 1], anchor_length)
     anchor_places = _least_places(grams, reach + 1)
@@ -202,11 +202,20 @@ def _suspects(fragments: DataFrame) -> DataFrame:
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("anchor", "start", "size")).alias("wanted")
     joined = texts.join(fragments.groupBy("doc_id").agg(wanted), "doc_id")
-    filled = F.transform(
-        "wanted",
-        lambda each: each.withField("data", F.substring("data", each["start"] + 1, each["size"])),
-    )
-    return joined.select("doc_id", F.inline(filled)).drop("size")
+    return joined.mapInArrow(_slice_fragments, "anchor long, doc_id long, start int, data binary")
+
+
+def _slice_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spark's own ``substring`` would copy a whole text for each of its fragments."""
+    for batch in batches:
+        texts = Ragged.of_bytes(batch["data"])
+        rows = np.repeat(np.arange(len(batch)), batch["wanted"].value_lengths())
+        anchors, starts, sizes = batch["wanted"].flatten().flatten()
+        firsts = texts.offsets[rows] + starts.to_numpy()
+        stops = np.minimum(firsts + sizes.to_numpy(), texts.offsets[rows + 1])
+        data = [texts.values[first:stop].tobytes() for first, stop in zip(firsts, stops)]
+        columns = [anchors, batch["doc_id"].take(rows), starts, pa.array(data, pa.binary())]
+        yield pa.record_batch(columns, ["anchor", "doc_id", "start", "data"])
 
 
 def _find_repeats(
