@@ -61,7 +61,9 @@ def fit_personal_data(
     """
     text = clean_text(text_col)
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - PHRASE_CHARACTERS, F.lit(1))) + 1
-    phrases = docs.select(F.substring(text, start, PHRASE_CHARACTERS).alias("phrase"))
+    # Thinned first, or every partition would send its own best few.
+    drawn = docs.where(F.pmod(F.xxhash64(text), F.lit(docs.count() // (2 * most_texts) + 1)) == 0)
+    phrases = drawn.select(F.substring(text, start, PHRASE_CHARACTERS).alias("phrase"))
     chosen = phrases.where("phrase != ''").orderBy(F.xxhash64("phrase")).take(most_texts)
     return fit_segments(specimens.examples([row.phrase for row in chosen], examples), len(KINDS))
 
