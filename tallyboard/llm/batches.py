@@ -47,6 +47,8 @@ def per_text(kernel: Kernel, result_type: str, text_col: str, limit: int = SLICE
         for texts in batches:
             for first, stop in text_slices(texts, limit):
                 yield kernel(texts[first:stop].to_pylist())
+            # The worker lives on, and would keep the most that it ever used.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(clean_text(text_col))
 

@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 # Texts are encoded this many bytes at a time.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 # A task forgets the words that it has encoded once they take up this many bytes.
 MEMORY_BYTES = 2**25

@@ -25,6 +25,10 @@ from tallyboard.sources.scratch import materialize
 ORDERS = (3, 5, 7, 9)
 HASH_BITS = 22
 
+# The sample is counted in at most this many parts, whose counts are added up in slabs of n-grams.
+MOST_PARTS = 16
+SLAB_GRAMS = 2**14
+
 # An n-gram is used only if its counts differ by label so clearly that about this few of all
 # n-grams would do so by chance.
 CHANCE_FEATURES = 20
@@ -106,8 +110,8 @@ def drop_toxic(
 
 def _log_count_ratios(sample: Sample) -> DataFrame:
     """Each telling ``gram`` with its ``ratio`` and the log-likelihood ``evidence`` for it."""
-    counts = sample.rows.mapInArrow(_count_grams, "gram int, clean int, toxic int")
-    counts = counts.groupBy("gram").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    slabs = sample.rows.coalesce(MOST_PARTS).mapInArrow(_count_grams, "first long, counts binary")
+    counts = slabs.groupBy("first").applyInArrow(_add_counts, "gram long, clean long, toxic long")
     counts = materialize(counts, "grams")
     clean, toxic = F.col("clean"), F.col("toxic")
     totals = counts.agg(F.count("*"), F.sum(clean), F.sum(toxic)).first()
@@ -132,8 +136,16 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams = gram_sets(folded(batch["text"][first:stop].to_pylist()), ORDERS, HASH_BITS)
             for row, toxic in enumerate(batch["label"][first:stop].to_pylist()):
                 counts[int(toxic)][grams.part(row, row + 1).values] += 1
-    seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-    yield pa.record_batch({"gram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    for first in range(0, 2**HASH_BITS, SLAB_GRAMS):
+        slab = counts[:, first : first + SLAB_GRAMS]
+        yield pa.record_batch({"first": [first], "counts": [slab.tobytes()]})
+
+
+def _add_counts(slabs: pa.Table) -> pa.Table:
+    parts = (np.frombuffer(part, np.int32).astype(np.int64) for part in slabs["counts"].to_pylist())
+    clean, toxic = sum(parts).reshape(2, -1)
+    grams = slabs["first"][0].as_py() + np.arange(len(clean))
+    return pa.table({"gram": grams, "clean": clean, "toxic": toxic}).filter(clean + toxic > 0)
 
 
 def _present(texts: list[str], features: np.ndarray) -> Ragged:
