@@ -1,7 +1,8 @@
 """Characters, words and character n-grams of a slice of texts, as flat arrays."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,9 @@ PUNCTUATION_MARKS = ",;:'\"()-–—‘’“”«»¿¡、，"
 # The n-grams of a long text are hashed this many characters at a time.
 BLOCK_CHARACTERS = 2**18
 
+# An n-gram's context is this many characters from its start on.
+CONTEXT_CHARACTERS = 16
+
 
 def _kind_table() -> np.ndarray:
     characters = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
@@ -83,10 +87,54 @@ def gram_sets(texts: Ragged, orders: Sequence[int], bits: int) -> Ragged:
         codes, owner, found = texts.values[block], owners[block], [keys]
         hashes = np.ones(len(codes) + 1, np.uint32)
         for order in range(1, min(max(orders), len(codes)) + 1):
-            hashes = ((hashes ^ hashes >> 15)[:-1] + codes[order - 1 :]) * 0x9E3779B1
+            hashes = _extended(hashes[:-1], codes[order - 1 :])
             if order in orders:
                 first = owner[: len(hashes)]
                 found.append((first | hashes >> (32 - bits))[first == owner[order - 1 :]])
         keys = distinct(np.concatenate(found))
     offsets = np.searchsorted(keys, np.arange(texts.size + 1, dtype=key_type) << bits)
     return Ragged((keys & (2**bits - 1)).astype(np.int32), offsets)
+
+
+def gram_sightings(
+    texts: Ragged, orders: Sequence[int], bits: int, wanted: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text numbers and hashed n-grams: a pair for each context in which a text uses an n-gram.
+
+    A stem thus counts in each word that it starts, but a repeated line counts only once per block.
+    Blocks are measured from a text's own start, so its neighbours change nothing. If a table of
+    ``wanted`` hashes is given, those with a zero in it are left out.
+    """
+    later_blocks = np.maximum(texts.lengths - 1, 0) // BLOCK_CHARACTERS
+    cuts = ranges(texts.offsets[:-1] + BLOCK_CHARACTERS, later_blocks, BLOCK_CHARACTERS)
+    codes = np.pad(texts.values, (0, max(orders)))
+    for base, stop in pairwise([0, *cuts.tolist(), len(texts.values)]):
+        hashes, grams = np.ones(stop - base, np.uint32), {}
+        for order in range(1, max(orders) + 1):
+            hashes = _extended(hashes, codes[base + order - 1 : stop + order - 1])
+            if order in orders:
+                grams[order] = hashes >> (32 - bits)
+        places = np.arange(base, stop)
+        if wanted is not None:
+            places = places[np.any([wanted.take(each) for each in grams.values()], axis=0)]
+        places, owners = _in_new_contexts(texts, places)
+        for order, each in grams.items():
+            found, is_kept = each[places - base], places + order <= texts.offsets[owners + 1]
+            if wanted is not None:
+                is_kept &= wanted.take(found) != 0
+            yield owners[is_kept], found[is_kept]
+
+
+def _in_new_contexts(texts: Ragged, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of the ``places`` for each text and context, and the numbers of those texts."""
+    owners = texts.owner_of(places)
+    lasts, contexts = texts.offsets[owners + 1] - 1, np.ones(len(places), np.uint32)
+    for shift in range(CONTEXT_CHARACTERS):
+        contexts = _extended(contexts, texts.values.take(np.minimum(places + shift, lasts)))
+    _, firsts = np.unique(owners << 32 | contexts, return_index=True)
+    return places[firsts], owners[firsts]
+
+
+def _extended(hashes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The 32-bit hashes of strings that have each grown by one character."""
+    return ((hashes ^ hashes >> 15) + codes) * 0x9E3779B1

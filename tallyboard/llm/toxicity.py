@@ -1,8 +1,9 @@
 """Scoring texts for toxicity with a linear model over character n-grams.
 
-Each n-gram's presence is scaled by its naive Bayes log-count ratio before a logistic regression is
-fitted, so the penalty trusts an n-gram as far as the counts do. See Wang and Manning, "Baselines
-and bigrams" (ACL 2012).
+An n-gram's value in a text grows with the logarithm of the number of contexts that it occurs in. It
+is scaled by the n-gram's naive Bayes log-count ratio before a logistic regression is fitted, so the
+penalty trusts an n-gram as far as the counts do. See Wang and Manning, "Baselines and bigrams" (ACL
+2012).
 """
 
 import math
@@ -15,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.llm.arrays import Ragged
-from tallyboard.llm.batches import per_text, text_slices
-from tallyboard.llm.characters import folded, gram_sets
+from tallyboard.llm.arrays import Ragged, run_bounds
+from tallyboard.llm.batches import per_text, struct_of, text_slices
+from tallyboard.llm.characters import folded, gram_sightings
 from tallyboard.llm.training import Sample, labelled_sample, log_loss, minimise, sigmoid
 from tallyboard.sources.scratch import materialize
 
@@ -33,9 +34,15 @@ SLAB_GRAMS = 2**14
 # n-grams would do so by chance.
 CHANCE_FEATURES = 20
 
+# Its log-count ratio must also reach this. Only signs of toxicity are used, then, and the ordinary
+# words of a long text neither add up to one nor hide one.
+LEAST_RATIO = 2
+
 # From this score on, a text counts as toxic.
 THRESHOLD = 0.3
 
+_FEATURES = "numbers array<int>, values array<float>"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -45,8 +52,8 @@ class ToxicityModel:
     weights: np.ndarray
 
     def scores(self, texts: list[str]) -> pa.Array:
-        present = _present(texts, self.features)
-        sums = np.bincount(present.owners, self.weights[present.values], present.size)
+        present, values = _features_of(texts, self.features)
+        sums = np.bincount(present.owners, self.weights[present.values] * values, present.size)
         return pa.array(sigmoid(self.weights[0] + sums))
 
 
@@ -82,14 +89,15 @@ def fit_toxicity(
     features[telling["gram"].to_numpy()] = np.arange(1, len(telling) + 1)
     scales = np.append(1, telling["ratio"].to_numpy())
 
-    present = per_text(partial(_present_lists, features=features), "array<int>", "text")
-    rows = sample.rows.select("doc_id", "label", present.alias("present")).toArrow()
+    found = per_text(partial(_feature_lists, features=features), _FEATURES, "text")
+    rows = sample.rows.withColumn("found", found).select("doc_id", "label", "found.*").toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("label", "ascending")])
     toxic = rows["label"].to_numpy()
     clean_weight, toxic_weight = (sample.available[k] / sample.taken[k] for k in (False, True))
     weights = np.where(toxic, toxic_weight, clean_weight)
-    present = Ragged.of_lists(rows["present"].combine_chunks())
-    return ToxicityModel(features, _regress(present, scales, toxic, weights, penalty))
+    present = Ragged.of_lists(rows["numbers"].combine_chunks())
+    values = Ragged.of_lists(rows["values"].combine_chunks()).values
+    return ToxicityModel(features, _regress(present, values, scales, toxic, weights, penalty))
 
 
 def toxicity_score(model: ToxicityModel, text_col: str = "text") -> Column:
@@ -124,18 +132,19 @@ def _log_count_ratios(sample: Sample) -> DataFrame:
     # One made-up sighting, divided as the totals are, draws the ratios of rare n-grams towards 0.
     ratio = F.log((toxic + share) / all_toxic) - F.log((clean + 1 - share) / all_clean)
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
-    telling = counts.where(evidence > math.log(grams / CHANCE_FEATURES))
+    telling = counts.where((evidence > math.log(grams / CHANCE_FEATURES)) & (ratio >= LEAST_RATIO))
     return telling.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts of a partition each n-gram occurs."""
+    """How often each n-gram is sighted in the clean and in the toxic texts of a partition."""
     counts = np.zeros((2, 2**HASH_BITS), np.int32)
     for batch in batches:
         for first, stop in text_slices(batch["text"]):
-            grams = gram_sets(folded(batch["text"][first:stop].to_pylist()), ORDERS, HASH_BITS)
-            for row, toxic in enumerate(batch["label"][first:stop].to_pylist()):
-                counts[int(toxic)][grams.part(row, row + 1).values] += 1
+            texts = folded(batch["text"][first:stop].to_pylist())
+            toxic = batch["label"][first:stop].cast(pa.int64()).to_numpy()
+            for owners, grams in gram_sightings(texts, ORDERS, HASH_BITS):
+                np.add.at(counts.ravel(), toxic[owners] << HASH_BITS | grams, np.int32(1))
     for first in range(0, 2**HASH_BITS, SLAB_GRAMS):
         slab = counts[:, first : first + SLAB_GRAMS]
         yield pa.record_batch({"first": [first], "counts": [slab.tobytes()]})
@@ -148,28 +157,37 @@ def _add_counts(slabs: pa.Table) -> pa.Table:
     return pa.table({"gram": grams, "clean": clean, "toxic": toxic}).filter(clean + toxic > 0)
 
 
-def _present(texts: list[str], features: np.ndarray) -> Ragged:
-    """The numbers of the features that each text has."""
-    grams = gram_sets(folded(texts), ORDERS, HASH_BITS)
-    numbers = features.take(grams.values)
-    used = np.flatnonzero(numbers != 0)
-    return Ragged(numbers[used].astype(np.int32), np.searchsorted(used, grams.offsets))
+def _features_of(texts: list[str], features: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    """The numbers of the features that each text has, and their values there."""
+    sightings = gram_sightings(folded(texts), ORDERS, HASH_BITS, features)
+    keys = np.sort(np.concatenate([owners << 32 | features[grams] for owners, grams in sightings]))
+    bounds = run_bounds(keys)
+    owners, numbers = np.divmod(keys[bounds[:-1]], 2**32)
+    present = Ragged.of_lengths(numbers.astype(np.int32), np.bincount(owners, minlength=len(texts)))
+    return present, (1 + np.log(np.diff(bounds))).astype(np.float32)
 
 
-def _present_lists(texts: list[str], features: np.ndarray) -> pa.Array:
-    return _present(texts, features).to_arrow()
+def _feature_lists(texts: list[str], features: np.ndarray) -> pa.StructArray:
+    present, values = _features_of(texts, features)
+    return struct_of(numbers=present.to_arrow(), values=Ragged(values, present.offsets).to_arrow())
 
 
 def _regress(
-    present: Ragged, scales: np.ndarray, toxic: np.ndarray, row_weights: np.ndarray, penalty: float
+    present: Ragged,
+    values: np.ndarray,
+    scales: np.ndarray,
+    toxic: np.ndarray,
+    row_weights: np.ndarray,
+    penalty: float,
 ) -> np.ndarray:
     """Logistic regression on the scaled features; the weights come back with the scales in them."""
     owners, numbers = present.owners, present.values.astype(np.intp)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = weights[0] + np.bincount(owners, (weights * scales).take(numbers), present.size)
+        terms = (weights * scales).take(numbers) * values
+        logits = weights[0] + np.bincount(owners, terms, present.size)
         loss, errors = log_loss(logits, toxic, row_weights)
-        gradient = scales * np.bincount(numbers, errors.take(owners), len(scales))
+        gradient = scales * np.bincount(numbers, errors.take(owners) * values, len(scales))
         gradient[0] = errors.sum()
         return loss, gradient
 

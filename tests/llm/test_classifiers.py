@@ -2,6 +2,7 @@
 
 import itertools
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -79,6 +80,43 @@ def test_the_kernel_counts_the_shared_n_grams_of_all_lengths(monkeypatch):
     assert np.allclose(language.kernel(grams, grams), expected)
 
 
+@pytest.mark.parametrize("block", [7, 1000])
+def test_an_n_gram_is_sighted_once_in_each_context_of_a_block(monkeypatch, block):
+    monkeypatch.setattr(characters, "BLOCK_CHARACTERS", block)
+    monkeypatch.setattr(characters, "CONTEXT_CHARACTERS", 4)
+    texts, orders = ["abcab" * 6, "", "a", "abx aby abx abé"], (2, 3)
+
+    def hashed(gram: str) -> int:
+        return characters.gram_sets(characters.code_points([gram]), [len(gram)], 16).values[0]
+
+    def sighted(wanted=None) -> Counter:
+        parts = characters.gram_sightings(characters.code_points(texts), orders, 16, wanted)
+        return Counter(pair for part in parts for pair in zip(*part))
+
+    contexts = {
+        (number, at // block, (text + text[-1] * 3)[at : at + 4], text[at : at + order])
+        for number, text in enumerate(texts)
+        for order in orders
+        for at in range(len(text) - order + 1)
+    }
+    expected = Counter((number, hashed(gram)) for number, _, _, gram in contexts)
+    assert sighted() == expected
+    of_one = {key: count for key, count in expected.items() if key[1] == hashed("ab")}
+    assert sighted(np.arange(2**16) == hashed("ab")) == of_one
+
+
+def test_a_stem_is_learned_from_two_texts_that_use_it_in_many_words(spark):
+    def rude(seed: int) -> str:
+        # The insulting stem is made up for the test.
+        return prose(60, seed) + "".join(f" qwxy{word}" for word in prose(8, 999 + seed).split())
+
+    texts = [rude(0), rude(1), *(prose(70, n) for n in range(2, 20))]
+    labels = table(spark, LABEL_COLUMNS, [(n, 1, int(n < 2)) for n in range(20)])
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    toxic, clean = model.scores([rude(50), LONG_TEXT]).to_pylist()
+    assert clean < toxicity.THRESHOLD <= toxic
+
+
 def test_forward_backward_agrees_with_trying_every_labelling():
     evidence, bond = np.random.default_rng(0).normal(size=6), 0.7
     lines = Ragged.of_lengths(np.ones(6), [1, 0, 3, 2])
