@@ -29,6 +29,12 @@ def clean_text(name: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def document_key(id_col: str, text_col: str) -> list[Column]:
+    """The integer ``doc_id``, and the text's CRC-32 as ``variant`` for texts that share an id."""
+    variant = F.crc32(F.coalesce(F.col(text_col).cast("string"), F.lit("")).cast("binary"))
+    return [F.col(id_col).cast("long").alias("doc_id"), variant.alias("variant")]
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Ranges of rows that hold at most ``limit`` in all, besides their last row."""
     before = (np.cumsum(sizes) - sizes) // limit

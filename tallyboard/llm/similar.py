@@ -21,12 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import Ragged, distinct, mix, overlaps, run_bounds
-from tallyboard.llm.batches import grouped_by, lookup_side, per_text, struct_of, whole_groups
+from tallyboard.llm.batches import (
+    document_key,
+    grouped_by,
+    lookup_side,
+    per_text,
+    struct_of,
+    whole_groups,
+)
 from tallyboard.llm.characters import KINDS, code_points, words_of
 from tallyboard.operators.components import connected_components
 from tallyboard.operators.joins import join_keys
 from tallyboard.sources.scratch import materialize
 
+# The defaults of the join's options.
+THRESHOLD = 0.8
+WORDS = 5
+RECALL = 0.9999
+SMALL_BUCKET = 256
+
 # A set is split on its least token under one of this many hash functions.
 HASHES = 128
 
@@ -45,11 +58,11 @@ _SUMMARY = "fingerprint binary, size int, minima array<int>, sketch binary"
 
 def similarity_classes(
     docs: DataFrame,
-    threshold: float = 0.8,
+    threshold: float = THRESHOLD,
     *,
-    words: int = 5,
-    recall: float = 0.9999,
-    small_bucket: int = 256,
+    words: int = WORDS,
+    recall: float = RECALL,
+    small_bucket: int = SMALL_BUCKET,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -67,57 +80,82 @@ def similarity_classes(
         ``n_links`` (the other rows that it is linked with, copies included).
 
     A text that is null or has no word is a class of its own, and texts of any length are read
-    whole. An integer id must name one text; repeated rows are copies of each other. A row without
-    an id takes no part and has a null class. Other columns are ignored.
+    whole. Repeated rows are copies of each other. Different texts with one integer id are judged
+    apart, though their classes may then be named alike. A row without an id takes no part and has a
+    null class. Other columns are ignored.
+    """
+    classes = _classified(docs, id_col, text_col, threshold, words, recall, small_bucket)
+    return classes.select(
+        F.col("document.doc_id").alias(id_col), F.col("leader.doc_id").alias("class_id"), "n_links"
+    )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options
+) -> DataFrame:
+    """One row, with all its columns, of each class of :func:`similarity_classes`: its least id's.
+
+    If that id has several texts in the class, the one with the least CRC-32 stays. Rows without an
+    id all stay, and so does each document without a word.
     """
+    linked = _classified(docs, id_col, text_col, **options).where("n_links > 0")
+    counted = linked.groupBy("document", "leader").count()
+    surplus = materialize(counted.where("document != leader or count > 1"), "surplus")
+    taken = lookup_side(surplus.select("document"), "taken")
+    repeated = lookup_side(surplus.where("document = leader").select("document"), "repeated")
+    rows = docs.select(F.struct(*document_key(id_col, text_col)), F.struct("*"))
+    rows = rows.toDF("document", "row")
+    once_each = rows.join(repeated, "document", "semi").dropDuplicates(["document"])
+    return rows.join(taken, "document", "anti").union(once_each).select("row.*")
+
+
+def _classified(
+    docs: DataFrame,
+    id_col: str,
+    text_col: str,
+    threshold: float = THRESHOLD,
+    words: int = WORDS,
+    recall: float = RECALL,
+    small_bucket: int = SMALL_BUCKET,
+) -> DataFrame:
+    """Each row's ``document`` key, the least such key of its class as ``leader``, and its links."""
     if not (0 < threshold <= 1 and 0 < recall < 1 and words >= 1 and small_bucket >= 1):
         raise ValueError("need 0 < threshold <= 1, 0 < recall < 1, and positive sizes")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.struct(*document_key(id_col, text_col)), text_col)
+    texts = texts.toDF("document", "text")
     summary = per_text(partial(_summarise, words=words), _SUMMARY, "text", limit=2**18)
-    summary = F.when(F.col("doc_id").isNotNull() & (summary["size"] > 0), summary)
-    rows = texts.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*")
+    summary = F.when(F.col("document.doc_id").isNotNull() & (summary["size"] > 0), summary)
+    rows = texts.select("document", summary.alias("summary")).select("document", "summary.*")
     rows = materialize(rows, "summaries")
     sets = rows.where("size > 0").groupBy("fingerprint").agg(
-        F.min("doc_id").alias("set_id"),
+        F.min("document").alias("original"),
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in ("size", "minima", "sketch")),
     )
-    sets = materialize(sets, "sets")
+    # The numbers are stored at once, so they hold even if a later task is repeated.
+    sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
     tiles = _tiles(_small_buckets(sets, threshold, recall, small_bucket), sets)
     screen = partial(_screen, least_agreement=_least_agreement(threshold, recall))
     screened = grouped_by(tiles, "tile").mapInArrow(screen, tiles.drop("sketch").schema)
     screened = materialize(screened, "screened")
-    filled = join_keys(screened, _shingles_of(screened, texts, words), ["set_id"])
+    wanted = sets.join(screened.select("set_id").distinct(), "set_id", "semi")
+    filled = join_keys(screened, _shingles_of(wanted, texts, words), ["set_id"])
     compared = grouped_by(filled, "tile").mapInArrow(
         partial(_compare, threshold=threshold), "set_id long, root long, links long"
     )
 
-    classes = sets.select("fingerprint", "set_id", "copies").join(
-        _classes(compared), "set_id", "left"
+    classes = sets.select("fingerprint", "set_id", "original", "copies").join(
+        _classes(compared, sets), "set_id", "left"
     )
-    joined = join_keys(rows.select("doc_id", "fingerprint"), classes, ["fingerprint"], "left")
+    joined = join_keys(rows.select("document", "fingerprint"), classes, ["fingerprint"], "left")
     return joined.select(
-        F.col("doc_id").alias(id_col),
-        F.coalesce("class_id", "set_id", "doc_id").alias("class_id"),
+        "document",
+        F.coalesce("leader", "original", "document").alias("leader"),
         (F.zeroifnull(F.col("copies") - 1) + F.zeroifnull("links")).alias("n_links"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", **options) -> DataFrame:
-    """One row, with all its columns, of each class of :func:`similarity_classes`: its least id's.
-
-    Rows without an id all stay, and so does each document without a word.
-    """
-    classes = similarity_classes(docs, id_col=id_col, **options).toDF("id", "class_id", "n_links")
-    linked = classes.where("n_links > 0").groupBy("id", "class_id").count()
-    surplus = materialize(linked.where("id != class_id or count > 1"), "surplus")
-    taken = lookup_side(surplus.select("id"), "taken")
-    repeated = lookup_side(surplus.where("id = class_id").select("id"), "repeated")
-    once_each = docs.join(repeated, docs[id_col] == repeated["id"], "semi").dropDuplicates([id_col])
-    return docs.join(taken, docs[id_col] == taken["id"], "anti").union(once_each)
-
-
 def runs_needed(threshold: float, recall: float, depth: int) -> int:
     """The runs after which a pair at the threshold has shared a bucket of that depth."""
     agreement = np.arange(HASHES + 1) / HASHES
@@ -209,20 +247,22 @@ def _tiles(leaves: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _shingles_of(wanted: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """The ``shingles`` of each wanted ``set_id``. Making them anew is cheaper than storing all."""
-    ids = lookup_side(wanted.select(F.col("set_id").alias("doc_id")).distinct(), "wanted")
-    chosen = texts.join(ids, "doc_id", "semi").dropDuplicates(["doc_id"])
+    keys = lookup_side(wanted.select(F.col("original").alias("document"), "set_id"), "wanted")
+    chosen = texts.join(keys, "document").dropDuplicates(["set_id"])
     shingles = per_text(lambda each: _shingle_sets(each, words).to_arrow(), "array<long>", "text")
-    return chosen.select(F.col("doc_id").alias("set_id"), shingles.alias("shingles"))
+    return chosen.select("set_id", shingles.alias("shingles"))
 
 
-def _classes(compared: DataFrame) -> DataFrame:
-    """Each linked ``set_id`` with its ``class_id`` and ``links``. A set connects its roots."""
+def _classes(compared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each linked ``set_id`` with its ``leader`` and ``links``. A set connects its roots."""
     totals = F.sum("links").alias("links"), F.min("root").alias("node")
     linked = compared.groupBy("set_id").agg(*totals, F.collect_set("root").alias("roots"))
-    linked = materialize(linked, "linked")
+    linked = materialize(linked.join(sets.select("set_id", "original"), "set_id"), "linked")
     bridges = linked.select(F.col("node").alias("a"), F.explode("roots").alias("b")).where("a != b")
-    joined = join_keys(linked, connected_components(bridges), ["node"], "left")
-    return joined.select("set_id", F.coalesce("component", "node").alias("class_id"), "links")
+    joined = join_keys(linked.drop("roots"), connected_components(bridges), ["node"], "left")
+    joined = joined.withColumn("component", F.coalesce("component", "node"))
+    leaders = joined.groupBy("component").agg(F.min("original").alias("leader"))
+    return join_keys(joined, leaders, ["component"]).select("set_id", "leader", "links")
 
 
 def _shingle_sets(texts: list[str], words: int) -> Ragged:

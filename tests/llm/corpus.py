@@ -13,7 +13,7 @@ SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu za é ñü 日".split(
 # Names that the operators use for columns of their own.
 CLASHING = (
     "score spans key size row range label draw data summary identity items closest id count "
-    "class_id set_id start group first trip vector width shard"
+    "class_id set_id start group first trip vector width shard document variant leader"
 ).split()
 
 

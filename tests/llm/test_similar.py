@@ -1,13 +1,14 @@
 """The chosen-path join against a comparison of all pairs."""
 
 import random
+import zlib
 
 import pytest
 
 from tallyboard import read_table
 from tallyboard.llm import queries, similar
-from tests.helpers import assert_rows, settings
-from tests.llm.corpus import documents, odd_documents, prose
+from tests.helpers import assert_rows, settings, table
+from tests.llm.corpus import documents, odd_documents, prose, with_clashes
 
 
 def by_brute_force(rows: list[tuple], threshold: float = 0.8) -> list[tuple]:
@@ -70,6 +71,19 @@ def test_odd_rows_get_their_classes(spark):
     assert_rows(similar.similarity_classes(odd_documents(spark)), alone + copies)
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    first, second, third, fourth = (prose(60, seed) for seed in range(4))
+    stays, goes = sorted((fourth, f"{fourth} x"), key=lambda text: zlib.crc32(text.encode()))
+    kept = [(1, first), (2, "short"), (2, None), (3, second), (3, third), (5, stays)]
+    copies = [(2, first), (4, f"{second} x"), (4, f"{third} x"), (5, goes), (5, stays)]
+    docs = with_clashes(table(spark, "doc_id long, text string", copies + kept))
+    pairs = [(1, 1, 1), (2, 1, 1), *[(3, 3, 1), (4, 3, 1)] * 2]
+    assert_rows(similar.similarity_classes(docs), pairs + [(2, 2, 0)] * 2 + [(5, 5, 2)] * 3)
+    left = similar.drop_near_duplicates(docs)
+    assert left.dtypes == docs.dtypes
+    assert_rows(left.select("doc_id", "text"), kept)
+
+
 def test_the_report_on_sample_tables(spark, samples):
     rows = read_table(spark, samples / "sf0.001", "documents").select("doc_id", "text").collect()
     assert_rows(queries.near_duplicate_classes(spark, samples / "sf0.001"), by_brute_force(rows))
