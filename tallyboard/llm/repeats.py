@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import Ragged, byte_grams, changes, merge_spans, mix, ranges, run_bounds
-from tallyboard.llm.batches import clean_text, grouped_by, slices, struct_of, whole_groups
+from tallyboard.llm.batches import (
+    clean_text,
+    document_key,
+    grouped_by,
+    slices,
+    struct_of,
+    whole_groups,
+)
 from tallyboard.llm.bwt import sorted_suffixes
 from tallyboard.sources.files import full_path
 from tallyboard.sources.scratch import materialize, scratch_path
@@ -40,8 +47,11 @@ SAMPLE_EVERY = 64
 # Crowded anchors are marked in a bitmap of at most this many 64-bit words.
 BITMAP_WORDS = 2**20
 
-_FRAGMENT = "anchor long, digest long, doc_id long, start int, size int"
-_SPAN = "doc_id long, start int, size int"
+_DOCUMENT = ["doc_id", "variant"]
+_PLACE = [*_DOCUMENT, "start"]
+_SPAN = "doc_id long, variant long, start int, size int"
+_FRAGMENT = f"anchor long, digest long, {_SPAN}"
+_SLICED = "anchor long, doc_id long, variant long, start int, data binary"
 _CUT = "kept binary, removed array<struct<start: long, end: long>>"
 
 
@@ -57,28 +67,29 @@ def remove_repeats(
         A row per input row: the id, ``n_bytes``, the maximal ``removed`` byte spans, the ``kept``
         bytes, and those as ``text``, with U+FFFD where a cut split a character.
 
-    A null text is empty, and texts of any length are read whole. An integer id must name one text:
-    repeated rows are one document and each get its result. A row without an id has no place in the
-    order, so it is kept whole and removes nothing. Other columns are ignored.
+    A null text is empty, and texts of any length are read whole. Repeated rows are one document and
+    each get its result; different texts with one integer id are ordered by their CRC-32. A row
+    without an id has no place in the order, so it is kept whole and removes nothing. Other columns
+    are ignored.
     """
     if not 1 <= length <= 2**14:
         raise ValueError("length must be between 1 and 16384")
     spark = docs.sparkSession
     data = clean_text(text_col).cast("binary").alias("data")
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), data)
+    texts = docs.select(*document_key(id_col, text_col), data)
     named = texts.where(F.col("doc_id").isNotNull())
 
     cut = partial(_cut_fragments, length=length, crowded=_crowded_anchors(named, length))
     suspects = materialize(_suspects(named.mapInArrow(cut, _FRAGMENT)), "suspects")
 
     # Both joins below read this one shuffle of the texts.
-    placed = named.repartition("doc_id")
+    placed = named.repartition(*_DOCUMENT)
     folder = quote(full_path(spark, scratch_path(spark, "suffixes")), safe=":/@")
     contested = grouped_by(_with_bytes(suspects.where(~F.col("is_copy")), placed), "anchor")
     repeats = contested.mapInArrow(partial(_find_repeats, length=length, folder=folder), _SPAN)
     spans = repeats.union(suspects.where("is_copy").select(repeats.columns))
-    per_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    marked = placed.join(per_doc, "doc_id", "left").unionByName(
+    per_doc = spans.groupBy(_DOCUMENT).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    marked = placed.join(per_doc, _DOCUMENT, "left").unionByName(
         texts.where(F.col("doc_id").isNull()), allowMissingColumns=True
     )
     result = F.arrow_udf(_cut_out, _CUT)("data", "spans")
@@ -109,24 +120,25 @@ def _cut_fragments(
     bitmap = np.zeros(BITMAP_WORDS, np.int64)
     bitmap[list(crowded)] = list(crowded.values())
     for batch in batches:
-        batch = batch.sort_by("doc_id")
-        ids, texts = batch["doc_id"].to_numpy(), Ragged.of_bytes(batch["data"])
+        batch = batch.sort_by([(name, "ascending") for name in _DOCUMENT])
+        texts = Ragged.of_bytes(batch["data"])
         bases = range(0, len(texts.values) - length + 1, BLOCK_WINDOWS)
         blocks = [_block_fragments(texts, base, length, bitmap) for base in bases]
         if not blocks:
             continue
         anchors, digests, starts, ends = map(np.concatenate, zip(*blocks))
-        spans = _spans_in(texts, ids, starts, ends)
+        spans = _spans_in(texts, batch, starts, ends)
         _, firsts, groups = np.unique(digests, return_index=True, return_inverse=True)
         earliest = firsts[groups]
-        moved = [spans[name] != spans[name][earliest] for name in ("doc_id", "start")]
-        is_copy = (anchors == anchors[earliest]) & np.logical_or(*moved)
+        moved = [spans[name] != spans[name][earliest] for name in _PLACE]
+        is_copy = (anchors == anchors[earliest]) & np.any(moved, axis=0)
         yield pa.record_batch({"anchor": anchors, "digest": digests, **spans}).filter(~is_copy)
 
         # Shortened by a byte, the spans of neighbouring texts cannot touch.
         starts, lasts = merge_spans(starts[is_copy], ends[is_copy] - 1)
-        spans = _spans_in(texts, ids, starts, lasts + 1)
-        anywhere = mix(spans["doc_id"].view(np.uint64)).view(np.int64) + spans["start"]
+        spans = _spans_in(texts, batch, starts, lasts + 1)
+        scattered = mix(spans["doc_id"].view(np.uint64)).view(np.int64)
+        anywhere = scattered + spans["variant"] + spans["start"]
         no_digest = pa.nulls(len(starts), pa.int64())
         yield pa.record_batch({"anchor": anywhere, "digest": no_digest, **spans})
 
@@ -172,11 +184,11 @@ def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & (2**24 - 1)).view(np.int64)
 
 
-def _spans_in(texts: Ragged, ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> dict:
-    """Spans of the texts laid end to end, as spans of the documents."""
+def _spans_in(texts: Ragged, rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """Spans of the texts laid end to end, as spans of the documents in ``rows``."""
     owners = texts.owner_of(starts)
     return {
-        "doc_id": ids[owners],
+        **{name: rows[name].to_numpy()[owners] for name in _DOCUMENT},
         "start": (starts - texts.offsets[owners]).astype(np.int32),
         "size": (ends - starts).astype(np.int32),
     }
@@ -184,25 +196,26 @@ def _spans_in(texts: Ragged, ids: np.ndarray, starts: np.ndarray, ends: np.ndarr
 
 def _suspects(fragments: DataFrame) -> DataFrame:
     """The fragments that copy an earlier one, and the originals that share their anchor."""
-    order = Window.partitionBy("anchor").orderBy("digest", "doc_id", "start")
+    order = Window.partitionBy("anchor").orderBy("digest", *_PLACE)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_digest, same_doc, same_start = (
-        F.lag(name).over(order) == F.col(name) for name in ("digest", "doc_id", "start")
+    same_digest, same_id, same_variant, same_start = (
+        F.lag(name).over(order) == F.col(name) for name in ("digest", *_PLACE)
     )
     flags = {
         "is_copy": F.col("digest").isNull() | same_digest.eqNullSafe(True),
-        "is_twin": (same_digest & same_doc & same_start).eqNullSafe(True),
+        "is_twin": (same_digest & same_id & same_variant & same_start).eqNullSafe(True),
         "has_rival": ~same_digest | (F.last("digest").over(whole) != F.col("digest")),
     }
     flagged = fragments.withColumns(flags).where("(is_copy or has_rival) and not is_twin")
     anchor = F.when(~F.col("is_copy"), F.col("anchor")).alias("anchor")
-    return flagged.select(anchor, "doc_id", "start", "size", "is_copy")
+    return flagged.select(anchor, *_PLACE, "size", "is_copy")
 
 
 def _with_bytes(fragments: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = F.collect_list(F.struct("anchor", "start", "size")).alias("wanted")
-    joined = texts.join(fragments.groupBy("doc_id").agg(wanted), "doc_id")
-    return joined.mapInArrow(_slice_fragments, "anchor long, doc_id long, start int, data binary")
+    per_doc = fragments.groupBy(_DOCUMENT).agg(wanted)
+    joined = texts.join(per_doc, _DOCUMENT).dropDuplicates(_DOCUMENT)
+    return joined.mapInArrow(_slice_fragments, _SLICED)
 
 
 def _slice_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +227,9 @@ def _slice_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         firsts = texts.offsets[rows] + starts.to_numpy()
         stops = np.minimum(firsts + sizes.to_numpy(), texts.offsets[rows + 1])
         data = [texts.values[first:stop].tobytes() for first, stop in zip(firsts, stops)]
-        columns = [anchors, batch["doc_id"].take(rows), starts, pa.array(data, pa.binary())]
-        yield pa.record_batch(columns, ["anchor", "doc_id", "start", "data"])
+        documents = batch.select(_DOCUMENT).take(rows).columns
+        columns = [anchors, *documents, starts, pa.array(data, pa.binary())]
+        yield pa.record_batch(columns, ["anchor", *_PLACE, "data"])
 
 
 def _find_repeats(
@@ -227,25 +241,33 @@ def _find_repeats(
         group_bytes = np.diff(Ragged.of_bytes(batch["data"]).offsets[bounds])
         for first, stop in slices(group_bytes, COLLECTION_BYTES):
             rows = batch[bounds[first] : bounds[stop]]
-            rows = rows.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-            fragments = Ragged.of_bytes(rows["data"])
-            repeated = _repeated_windows(fragments, length, folder)
+            rows = rows.sort_by([(name, "ascending") for name in _PLACE])
+            repeated, earliest = _repeated_windows(Ragged.of_bytes(rows["data"]), length, folder)
+            # Repeated rows may be cut differently, so a window can meet itself.
+            own, other = (_in_documents(rows, each, each) for each in (repeated, earliest))
+            repeated = repeated[np.any([own[name] != other[name] for name in _PLACE], axis=0)]
             starts, lasts = merge_spans(repeated, repeated + length - 1)
-            spans = _spans_in(fragments, rows["doc_id"].to_numpy(), starts, lasts + 1)
-            spans["start"] += rows["start"].to_numpy()[fragments.owner_of(starts)]
-            yield pa.record_batch(spans)
+            yield pa.record_batch(_in_documents(rows, starts, lasts + 1))
+
+
+def _in_documents(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) -> dict:
+    """Spans of the fragments in ``rows`` laid end to end, as spans of their documents."""
+    fragments = Ragged.of_bytes(rows["data"])
+    spans = _spans_in(fragments, rows, starts, ends)
+    spans["start"] += rows["start"].to_numpy()[fragments.owner_of(starts)]
+    return spans
 
 
-def _repeated_windows(fragments: Ragged, length: int, folder: str) -> np.ndarray:
-    """Of each run of suffixes that share ``length`` bytes, the starts of all but the earliest."""
+def _repeated_windows(fragments: Ragged, length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
+    """The start of each suffix that shares ``length`` bytes with earlier ones, and the first's."""
     in_runs = []
     for block in sorted_suffixes(fragments, folder):
         continues = block["common"] >= length
         in_runs.append(block[continues | np.append(continues[1:], True)])
     rows = np.concatenate(in_runs)
     starts, opens = rows["suffix"].astype(np.int64), rows["common"] < length
-    earliest = np.minimum.reduceat(starts, np.flatnonzero(opens))
-    return starts[starts != earliest[np.cumsum(opens) - 1]]
+    earliest = np.minimum.reduceat(starts, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    return starts[starts != earliest], earliest[starts != earliest]
 
 
 def _cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

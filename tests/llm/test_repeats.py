@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ import pytest
 from tallyboard import read_table
 from tallyboard.llm import bwt, queries, repeats
 from tallyboard.llm.arrays import Ragged
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, settings, table
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents, prose
 
 
@@ -80,6 +81,22 @@ def test_odd_rows_and_no_rows(spark):
     assert repeats.remove_repeats(documents(spark, [])).isEmpty()
 
 
+def test_a_repeated_row_is_no_repeat_of_itself_wherever_the_blocks_end(spark):
+    rows = [(key, prose(15_000, key)) for key in range(2)]
+    docs = table(spark, "doc_id long, text string", rows * 3).coalesce(1)
+    assert_rows(repeats.remove_repeats(docs).select("doc_id", "text"), rows * 3)
+
+
+def test_texts_that_share_an_id_follow_each_other_by_checksum(spark):
+    long, shared = prose(200, 1), prose(40, 2)
+    rows = [(1, long), (2, long), (2, "short"), *((3, prose(n, n) + shared) for n in (5, 6, 7))]
+    rows.sort(key=lambda row: (row[0], zlib.crc32(row[1].encode())))
+    expected = by_brute_force([(place, text) for place, (_, text) in enumerate(rows)], 100)
+    cut = repeats.remove_repeats(table(spark, "doc_id long, text string", rows[::-1] * 2))
+    kept = [(key, expected[place][0]) for place, (key, _) in enumerate(rows)]
+    assert_rows(cut.select("doc_id", "kept"), kept * 2)
+
+
 def test_the_report_on_sample_tables(spark, samples):
     rows = read_table(spark, samples / "sf0.001", "documents").select("doc_id", "text").collect()
     sizes = {key: len(text.encode()) for key, text in rows}
