@@ -4,9 +4,12 @@ Step ``j`` inserts the suffix of length ``j`` of every string into the collectio
 transform. Each step reads the last step's file once from front to back and writes the next, so only
 one block of it is in memory. Common prefixes are updated on the way. See Cox, Garofalo, Rosone and
 Sciortino, "Lightweight LCP construction for very large collections of strings" (JDA 2016).
+
+A file holds one word per row. Its low byte is the symbol before the row's suffix, and the rest is
+the length of the prefix shared with the row above, so short strings take two bytes a row. Where the
+suffixes start is not carried through the steps, but read off the finished transform.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,14 +22,16 @@ from tallyboard.llm.arrays import Ragged, changes
 # Stands before the start of every string. UTF-8 never uses this byte.
 MARKER = 255
 
-# The rows of a file that are in memory at once.
-BLOCK_ROWS = 2**17
+# The rows of a file that a step has in memory at once.
+BLOCK_ROWS = 2**18
 
-# A row of the transform, packed into one word: where a suffix starts in the collection, how long
-# a prefix it shares with the row above, the symbol before it, and whether this step inserted it.
-ROW = np.dtype([("suffix", "<u4"), ("common", "<u2"), ("symbol", "u1"), ("fresh", "?")])
 
-_UNLIMITED = np.iinfo(np.uint16).max - 1
+class SortedSuffixes(NamedTuple):
+    """Per suffix: its start, the prefix it shares with the one above, and the symbol before it."""
+
+    starts: np.ndarray
+    commons: np.ndarray
+    symbols: np.ndarray
 
 
 class _Step(NamedTuple):
@@ -39,64 +44,85 @@ class _Step(NamedTuple):
     commons: np.ndarray
 
 
-def sorted_suffixes(strings: Ragged, folder: str) -> Iterator[np.ndarray]:
-    """All suffixes of the UTF-8 ``strings`` in order, as blocks of :data:`ROW`.
+def sorted_suffixes(strings: Ragged, folder: str) -> SortedSuffixes:
+    """All suffixes of the UTF-8 ``strings`` in order.
 
     The first rows are the strings' empty suffixes. A common prefix never passes a string's end,
     and equal suffixes keep the order of their strings. The files lie in a new folder below the URI
     ``folder``, which is removed at the end.
     """
-    if len(strings.values) >= 2**32 or strings.lengths.max(initial=0) >= _UNLIMITED:
-        raise ValueError("a collection holds under 4 GiB, in strings of under 64 KiB")
+    longest = strings.lengths.max(initial=0)
+    if longest >= 2**24 - 1:
+        raise ValueError("a collection holds strings of under 16 MiB")
+    word = np.dtype(np.uint16 if longest < 2**8 - 1 else np.uint32)
     system, parent = FileSystem.from_uri(folder)
     home = f"{parent}/{uuid4().hex}"
     system.create_dir(home)
     try:
-        rows, ends = np.arange(strings.size), strings.offsets[1:]
-        preceding = np.concatenate(([MARKER], strings.values)).astype(np.uint8)
-        last_symbols = np.where(strings.lengths > 0, preceding[ends], MARKER)
-        preceding[strings.offsets] = MARKER
-        step, size = _Step(rows, ends, last_symbols, rows, np.zeros_like(rows)), 0
-        system.open_output_stream(f"{home}/0").close()
-        while len(step.inserted_rows):
-            older, size = f"{home}/{size}", size + len(step.inserted_rows)
-            scan = _Scan()
-            with (
-                system.open_input_stream(older) as source,
-                system.open_output_stream(f"{home}/{size}") as target,
-            ):
-                for first in range(0, size, BLOCK_ROWS):
-                    block = _merged_block(source, step, first, min(first + BLOCK_ROWS, size))
-                    scan.add(block)
-                    target.write(block.view(np.uint8))
-            system.delete_file(older)
-            step = scan.next_step(strings.size, preceding)
-        with system.open_input_stream(f"{home}/{size}") as source:
-            for first in range(0, size, BLOCK_ROWS):
-                yield _read(source, min(BLOCK_ROWS, size - first)).view(ROW)
+        words = _transform(strings, word, system, home)
     finally:
         system.delete_dir(home)
-
-
-def _read(source: pa.NativeFile, rows: int) -> np.ndarray:
-    return np.frombuffer(source.read(rows * ROW.itemsize), np.uint64, rows)
-
-
-def _merged_block(source: pa.NativeFile, step: _Step, first: int, stop: int) -> np.ndarray:
-    """Rows ``first`` to ``stop`` of the new file: the next old rows, with the step's changes."""
+    symbols = words.astype(np.uint8)
+    return SortedSuffixes(_starts(symbols, strings.offsets[1:]), words >> 8, symbols)
+
+
+def _transform(strings: Ragged, word: np.dtype, system: FileSystem, home: str) -> np.ndarray:
+    """The words of the last step's file."""
+    rows, ends = np.arange(strings.size), strings.offsets[1:]
+    preceding = np.concatenate(([MARKER], strings.values)).astype(np.uint8)
+    last_symbols = np.where(strings.lengths > 0, preceding[ends], MARKER)
+    preceding[strings.offsets] = MARKER
+    step, size = _Step(rows, ends, last_symbols, rows, np.zeros_like(rows)), 0
+    system.open_output_stream(f"{home}/0").close()
+    while len(step.inserted_rows):
+        older, size = f"{home}/{size}", size + len(step.inserted_rows)
+        scan = _Scan()
+        with (
+            system.open_input_stream(older) as source,
+            system.open_output_stream(f"{home}/{size}") as target,
+        ):
+            for first in range(0, size, BLOCK_ROWS):
+                stop = min(first + BLOCK_ROWS, size)
+                words, is_new = _merged_block(source, word, step, first, stop)
+                scan.add(words, is_new)
+                target.write(words.view(np.uint8))
+        system.delete_file(older)
+        step = scan.next_step(step, strings.size, preceding)
+    with system.open_input_stream(f"{home}/{size}") as source:
+        return _read(source, word, size)
+
+
+def _starts(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where each row's suffix starts, by following all strings back from their ``ends``."""
+    longer, starts = np.empty((2, len(symbols)), np.int64)
+    longer[np.argsort(symbols, kind="stable")] = np.arange(len(symbols)) + len(ends)
+    rows, places = np.arange(len(ends)), ends
+    while len(rows):
+        starts[rows] = places
+        grows = symbols[rows] != MARKER
+        rows, places = longer[rows[grows]], places[grows] - 1
+    return starts
+
+
+def _read(source: pa.NativeFile, word: np.dtype, rows: int) -> np.ndarray:
+    return np.frombuffer(source.read(rows * word.itemsize), word, rows)
+
+
+def _merged_block(
+    source: pa.NativeFile, word: np.dtype, step: _Step, first: int, stop: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rows ``first`` to ``stop`` of the new file, and which of them the step inserts."""
     new = slice(*np.searchsorted(step.inserted_rows, (first, stop)))
     places = step.inserted_rows[new] - first
-    is_old = np.ones(stop - first, bool)
-    is_old[places] = False
-    words = np.empty(stop - first, np.uint64)
-    words[is_old] = _read(source, len(words) - len(places))
-    block = words.view(ROW)
-    block["fresh"] = ~is_old
-    block["suffix"][places] = step.suffixes[new]
-    block["symbol"][places] = step.symbols[new]
+    is_new = np.zeros(stop - first, bool)
+    is_new[places] = True
+    words = np.empty(stop - first, word)
+    words[~is_new] = _read(source, word, len(words) - len(places))
+    words[places] = step.symbols[new]
     changed = slice(*np.searchsorted(step.changed_rows, (first, stop)))
-    block["common"][step.changed_rows[changed] - first] = step.commons[changed]
-    return block
+    places = step.changed_rows[changed] - first
+    words[places] = step.commons[changed] << 8 | words[places] & 255
+    return words, is_new
 
 
 class _Scan:
@@ -112,9 +138,11 @@ class _Scan:
         self.least_since = np.full(256, -1, np.int64)
         self.found = []
 
-    def add(self, block: np.ndarray) -> None:
-        symbols = np.ascontiguousarray(block["symbol"])
-        commons = np.append(block["common"], np.uint16(_UNLIMITED))
+    def add(self, words: np.ndarray, is_new: np.ndarray) -> None:
+        symbols = words.astype(np.uint8)
+        # The least of some words holds their least common prefix, so they need no unpacking.
+        unlimited = ~words.dtype.type(0)
+        words = np.append(words, unlimited)
         order = np.argsort(symbols, kind="stable")
         stops = np.searchsorted(symbols, np.arange(256, dtype=np.uint8), "right", sorter=order)
         counts = np.diff(stops, prepend=0)
@@ -122,34 +150,36 @@ class _Scan:
 
         # An insertion sets the common prefix of its own row and of the row below, which may come
         # from a later block; so the first row of each symbol is always worked out as well.
-        wanted = np.ascontiguousarray(block["fresh"]).take(order)
+        wanted = is_new.take(order)
         wanted[1:] |= wanted[:-1].copy()
         wanted[starts[present]] = True
         places = np.flatnonzero(wanted[: starts[MARKER]])
         rows = order[places]
-        chosen = block.view(np.uint64)[rows]
         symbol = symbols[rows].astype(np.intp)
         opens = np.flatnonzero(changes(symbol))
         bounds = np.stack((order[places - 1], rows), axis=1) + 1
         bounds[opens, 0] = 0
-        least = np.minimum.reduceat(commons, bounds.ravel())[::2].astype(np.int32)
+        # Given last to first, the stretches between those that are asked for are not read.
+        least = np.minimum.reduceat(words, bounds[::-1].ravel())[-2::-2].astype(np.int64) >> 8
         least[opens] = np.minimum(least[opens], self.least_since[symbol[opens]])
-        self.found.append((chosen, places + (self.counts - starts)[symbol], least + 1))
+        ranks = places + (self.counts - starts)[symbol]
+        self.found.append((symbols[rows], is_new[rows], ranks, least + 1))
 
         self.counts += counts
         after_last = np.where(present, order[stops - 1] + 1, 0)
         by_row = np.argsort(after_last)
-        between = np.minimum.reduceat(commons, after_last[by_row])
-        self.least_since[present] = _UNLIMITED
+        between = np.minimum.reduceat(words, after_last[by_row]) >> 8
+        self.least_since[present] = unlimited >> 8
         to_end = np.minimum.accumulate(between[::-1])[::-1]
         self.least_since[by_row] = np.minimum(self.least_since[by_row], to_end)
 
-    def next_step(self, empty_suffixes: int, preceding: np.ndarray) -> _Step:
-        chosen, ranks, commons = map(np.concatenate, zip(*self.found))
-        order = np.argsort(chosen.view(ROW)["symbol"], kind="stable")
-        chosen = chosen[order].view(ROW)
+    def next_step(self, last: _Step, empty_suffixes: int, preceding: np.ndarray) -> _Step:
+        found = [np.concatenate(each) for each in zip(*self.found)]
+        order = np.argsort(found[0], kind="stable")
+        symbols, is_new, ranks, commons = (each[order] for each in found)
         first_rows = empty_suffixes + np.cumsum(self.counts) - self.counts
-        rows = first_rows.take(chosen["symbol"]) + ranks[order]
-        fresh = np.flatnonzero(chosen["fresh"])
-        suffixes = chosen["suffix"][fresh] - 1
-        return _Step(rows[fresh], suffixes, preceding.take(suffixes), rows, commons[order])
+        rows = first_rows.take(symbols) + ranks
+        inserted = rows[is_new]
+        # Markers sort last, so the strings that are complete fall away.
+        suffixes = last.suffixes[np.argsort(last.symbols, kind="stable")[: len(inserted)]] - 1
+        return _Step(inserted, suffixes, preceding.take(suffixes), rows, commons)

@@ -260,12 +260,10 @@ def _in_documents(rows: pa.RecordBatch, starts: np.ndarray, ends: np.ndarray) ->
 
 def _repeated_windows(fragments: Ragged, length: int, folder: str) -> tuple[np.ndarray, np.ndarray]:
     """The start of each suffix that shares ``length`` bytes with earlier ones, and the first's."""
-    in_runs = []
-    for block in sorted_suffixes(fragments, folder):
-        continues = block["common"] >= length
-        in_runs.append(block[continues | np.append(continues[1:], True)])
-    rows = np.concatenate(in_runs)
-    starts, opens = rows["suffix"].astype(np.int64), rows["common"] < length
+    suffixes = sorted_suffixes(fragments, folder)
+    continues = suffixes.commons >= length
+    in_run = continues | np.append(continues[1:], True)
+    starts, opens = suffixes.starts[in_run], ~continues[in_run]
     earliest = np.minimum.reduceat(starts, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     return starts[starts != earliest], earliest[starts != earliest]
 

@@ -31,11 +31,16 @@ def by_brute_force(rows: list[tuple], length: int) -> dict[int, tuple[bytes, int
     return results
 
 
-@pytest.mark.parametrize("block_rows", [1, 7, 1000])
-def test_suffixes_come_in_order_with_their_common_prefixes(tmp_path, monkeypatch, block_rows):
+@pytest.mark.parametrize(
+    ("block_rows", "longest"), [(1, 0), (7, 0), (1000, 0), (100, 254), (100, 255), (1000, 300)]
+)
+def test_suffixes_come_in_order_with_their_common_prefixes(
+    tmp_path, monkeypatch, block_rows, longest
+):
     monkeypatch.setattr(bwt, "BLOCK_ROWS", block_rows)
     dice = random.Random(block_rows)
     texts = ["", *("".join(dice.choices("aab\0é", k=dice.randrange(12))) for _ in range(20))] * 2
+    texts += ["a" * longest, "".join(dice.choices("ab", k=longest))] * 2
     strings = Ragged.of_bytes(pa.array(texts))
     suffixes = sorted(
         (data[start:], number, first + start, data[start - 1] if start else bwt.MARKER)
@@ -44,10 +49,10 @@ def test_suffixes_come_in_order_with_their_common_prefixes(tmp_path, monkeypatch
     )
     tails, _, starts, symbols = zip(*suffixes)
 
-    rows = np.concatenate(list(bwt.sorted_suffixes(strings, tmp_path.as_uri())))
-    assert (tuple(rows["suffix"]), tuple(rows["symbol"])) == (starts, symbols)
+    rows = bwt.sorted_suffixes(strings, tmp_path.as_uri())
+    assert (tuple(rows.starts), tuple(rows.symbols)) == (starts, symbols)
     commons = [len(os.path.commonprefix(pair)) for pair in zip((b"", *tails), tails)]
-    assert rows["common"].tolist() == commons
+    assert rows.commons.tolist() == commons
     assert not list(tmp_path.iterdir())
 
 
