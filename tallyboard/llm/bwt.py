@@ -10,7 +10,9 @@ the length of the prefix shared with the row above, so short strings take two by
 suffixes start is not carried through the steps, but read off the finished transform.
 """
 
+import re
 from typing import NamedTuple
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -44,6 +46,11 @@ class _Step(NamedTuple):
     commons: np.ndarray
 
 
+def arrow_uri(path: str) -> str:
+    """A full Hadoop path as a URI for Arrow, which knows S3 by only one of its schemes."""
+    return quote(re.sub(r"^s3[an]://", "s3://", path), safe=":/@")
+
+
 def sorted_suffixes(strings: Ragged, folder: str) -> SortedSuffixes:
     """All suffixes of the UTF-8 ``strings`` in order.
 

@@ -13,7 +13,6 @@ of it per byte of the longest text. So the work is divided first:
 
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ from tallyboard.llm.batches import (
     struct_of,
     whole_groups,
 )
-from tallyboard.llm.bwt import sorted_suffixes
+from tallyboard.llm.bwt import arrow_uri, sorted_suffixes
 from tallyboard.sources.files import full_path
 from tallyboard.sources.scratch import materialize, scratch_path
 
@@ -84,7 +83,7 @@ def remove_repeats(
 
     # Both joins below read this one shuffle of the texts.
     placed = named.repartition(*_DOCUMENT)
-    folder = quote(full_path(spark, scratch_path(spark, "suffixes")), safe=":/@")
+    folder = arrow_uri(full_path(spark, scratch_path(spark, "suffixes")))
     contested = grouped_by(_with_bytes(suspects.where(~F.col("is_copy")), placed), "anchor")
     repeats = contested.mapInArrow(partial(_find_repeats, length=length, folder=folder), _SPAN)
     spans = repeats.union(suspects.where("is_copy").select(repeats.columns))

@@ -56,6 +56,13 @@ def test_suffixes_come_in_order_with_their_common_prefixes(
     assert not list(tmp_path.iterdir())
 
 
+def test_the_shared_folder_is_named_as_arrow_expects():
+    # The bucket and the host are made up for the test.
+    assert bwt.arrow_uri("s3a://bucket/s3a/my folder") == "s3://bucket/s3a/my%20folder"
+    assert bwt.arrow_uri("hdfs://host:8020/scratch") == "hdfs://host:8020/scratch"
+    assert bwt.arrow_uri("file:/shared/100%") == "file:/shared/100%25"
+
+
 @pytest.mark.parametrize(("length", "crowded"), [(1, 10**6), (7, 10**6), (20, 3)])
 def test_removal_is_exact_however_the_work_is_divided(spark, monkeypatch, length, crowded):
     small = {"BLOCK_WINDOWS": 50, "COLLECTION_BYTES": 2000, "SAMPLE_EVERY": 1}
