@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyboard.llm.arrays import Ragged, run_bounds
 from tallyboard.llm.batches import per_text, struct_of, text_slices
 from tallyboard.llm.characters import folded, gram_sightings
-from tallyboard.llm.training import Sample, labelled_sample, log_loss, minimise, sigmoid
+from tallyboard.llm.copies import sample_without_copies
+from tallyboard.llm.training import Sample, log_loss, minimise, sigmoid
 from tallyboard.sources.scratch import materialize
 
 # The n-grams' lengths, and the bits that they are hashed to.
@@ -62,7 +63,6 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     rows_per_label: int = 10_000,
-    most_features: int = 4096,
     penalty: float = 2.0,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -73,19 +73,19 @@ def fit_toxicity(
     Args:
         rows_per_label: The most texts of each label to learn from. They are weighted back to the
             labels' true shares.
-        most_features: The most n-grams to use: those whose counts differ most clearly by label.
 
-    Rows with a null id, text or label are passed over, and repeated rows count once. With no toxic
-    example, every text scores 0.
+    Rows with a null id, text or label are passed over. Copies and near copies with one label are
+    folded, whatever their ids, or their prose would pass for a sign of it. Every n-gram that passes
+    the test of evidence is used. With no toxic example, every text scores 0.
     """
     labels = labels.select(id_col, (F.col(label_col).cast("int") == 1).alias(label_col))
-    sample = labelled_sample(docs, labels, label_col, rows_per_label, id_col, text_col)
-    features = np.zeros(2**HASH_BITS, np.min_scalar_type(most_features))
+    sample = sample_without_copies(docs, labels, label_col, rows_per_label, id_col, text_col)
     if len(sample.taken) < 2:
+        features = np.zeros(2**HASH_BITS, np.uint8)
         return ToxicityModel(features, np.array([np.inf if True in sample.taken else -np.inf]))
 
-    telling = _log_count_ratios(sample).orderBy(F.desc("evidence"), "gram").limit(most_features)
-    telling = telling.toArrow()
+    telling = _log_count_ratios(sample).toArrow().sort_by("gram")
+    features = np.zeros(2**HASH_BITS, np.min_scalar_type(len(telling)))
     features[telling["gram"].to_numpy()] = np.arange(1, len(telling) + 1)
     scales = np.append(1, telling["ratio"].to_numpy())
 
@@ -117,7 +117,7 @@ def drop_toxic(
 
 
 def _log_count_ratios(sample: Sample) -> DataFrame:
-    """Each telling ``gram`` with its ``ratio`` and the log-likelihood ``evidence`` for it."""
+    """Each ``gram`` with enough log-likelihood evidence for it, and its ``ratio``."""
     slabs = sample.rows.coalesce(MOST_PARTS).mapInArrow(_count_grams, "first long, counts binary")
     counts = slabs.groupBy("first").applyInArrow(_add_counts, "gram long, clean long, toxic long")
     counts = materialize(counts, "grams")
@@ -133,7 +133,7 @@ def _log_count_ratios(sample: Sample) -> DataFrame:
     ratio = F.log((toxic + share) / all_toxic) - F.log((clean + 1 - share) / all_clean)
     evidence = surprise(toxic, share) + surprise(clean, 1 - share)
     telling = counts.where((evidence > math.log(grams / CHANCE_FEATURES)) & (ratio >= LEAST_RATIO))
-    return telling.select("gram", ratio.alias("ratio"), evidence.alias("evidence"))
+    return telling.select("gram", ratio.alias("ratio"))
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.llm import characters, language, quality, queries, toxicity, training
+from tallyboard.llm import characters, copies, language, quality, queries, toxicity, training
 from tallyboard.llm.arrays import Ragged
 from tests.helpers import assert_rows, table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, documents, odd_documents, prose, with_clashes
@@ -117,6 +117,42 @@ def test_a_stem_is_learned_from_two_texts_that_use_it_in_many_words(spark):
     assert clean < toxicity.THRESHOLD <= toxic
 
 
+@pytest.mark.parametrize("near", [False, True], ids=["exact", "near"])
+def test_a_large_group_of_toxic_copies_does_not_make_its_prose_toxic(spark, near):
+    # The insult is made up for the test.
+    texts = [prose(70, n) + " qwxyck" * (n < 30) for n in range(1000)]
+    words = prose(600, 5000).split()
+    texts += [" ".join([*words[: n * near], *words[n * near + 1 :], "qwxyck"]) for n in range(12)]
+    texts += texts[-12:] * 10 + [prose(3000, n) for n in range(2000, 2300)]
+    marks = [(n, 1, int("qwxyck" in text)) for n, text in enumerate(texts)]
+    model = toxicity.fit_toxicity(documents(spark, texts), table(spark, LABEL_COLUMNS, marks))
+    toxic, clean = model.scores([f"{prose(70, 7000)} qwxyck", " ".join(words)]).to_pylist()
+    assert clean < toxicity.THRESHOLD <= toxic
+    assert np.count_nonzero(model.features) < len(words)
+
+
+def test_copies_are_folded_within_each_label_before_drawing(spark):
+    near = [f"{prose(200, 0)} {n}" for n in range(100)]
+    with_one_line = [f"{prose(10, 1)} {prose(60, n)}" for n in range(2, 42)]
+    texts = [*near, *near, "ab", "cd", *with_one_line, near[0]]
+    labels = table(spark, "doc_id long, kind int", [(n, int(n < 202)) for n in range(len(texts))])
+    docs = documents(spark, texts)
+    sample = copies.sample_without_copies(docs, labels, "kind", 10, "doc_id", "text")
+    assert (sample.taken, sample.available) == ({0: 10, 1: 3}, {0: 41, 1: 3})
+
+
+def test_every_telling_n_gram_is_used(spark):
+    # The insults are made up for the test. The rare one has the least evidence.
+    common = " ".join(f"q{zlib.crc32(bytes(n)):x}" for n in range(200))
+    texts = [f"{prose(500, n)} {common}" for n in range(20)]
+    texts += [f"{prose(20, n)} qwxyck" for n in range(20, 32)]
+    texts += [prose(1000, n) for n in range(32, 300)]
+    labels = table(spark, LABEL_COLUMNS, [(n, 1, int(n < 32)) for n in range(300)])
+    model = toxicity.fit_toxicity(documents(spark, texts), labels)
+    toxic, clean = model.scores([f"{prose(20, 900)} qwxyck", prose(20, 900)]).to_pylist()
+    assert np.count_nonzero(model.features) > 5000 and clean < toxicity.THRESHOLD <= toxic
+
+
 def test_forward_backward_agrees_with_trying_every_labelling():
     evidence, bond = np.random.default_rng(0).normal(size=6), 0.7
     lines = Ragged.of_lengths(np.ones(6), [1, 0, 3, 2])
