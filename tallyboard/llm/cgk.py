@@ -6,7 +6,8 @@ each edit, so a small edit distance becomes a small Hamming distance (Chakrabort
 Koucky, STOC 2016). Bits sampled from the walk then serve as hash keys (Zhang and Zhang, KDD 2017).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 
@@ -26,17 +27,27 @@ EXPECTED_MISSES = 5
 MOST_REPETITIONS = 256
 
 
+class Item(NamedTuple):
+    """A whole benchmark item, and the edits that it may have undergone."""
+
+    item_id: int | None
+    text: str
+    edits: int
+
+
 @dataclass(frozen=True)
 class ItemGroup:
-    """Items of about one length, which share a window size.
+    """Short items and pieces of long ones, of about one length, which share a window size.
 
     Attributes:
-        edits: The edits that each item may have undergone.
+        edits: The edits that each of the ``texts`` may have undergone.
+        owners: For each of them, the place of its whole item in ``items``.
     """
 
-    ids: list
-    texts: list[str]
-    edits: list[int]
+    items: list[Item] = field(default_factory=list)
+    texts: list[str] = field(default_factory=list)
+    edits: list[int] = field(default_factory=list)
+    owners: list[int] = field(default_factory=list)
 
     @property
     def stride(self) -> int:
@@ -50,7 +61,8 @@ class ItemGroup:
 
     @property
     def longest_match(self) -> int:
-        return max(len(text) + edits for text, edits in zip(self.texts, self.edits))
+        """The longest stretch of text that can match a whole item."""
+        return max(len(item.text) + item.edits for item in self.items)
 
     @property
     def _shortest_match(self) -> int:

@@ -7,8 +7,12 @@ Items are grouped by length, and each group slides windows of its size over the
 2. Those windows are embedded by random walks and hashed (:mod:`tallyboard.llm.cgk`), which names
    the items that each may match.
 3. The exact edit distance decides.
+
+A long item is searched for in pieces. If it lies within its share of edits, so does at least one of
+them. Whichever piece is found, the distance is that of the whole item.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -21,11 +25,16 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.arrays import Ragged, byte_grams, merge_spans, ranges, run_bounds
 from tallyboard.llm.batches import clean_text, lookup_side, per_text, task_count, text_slices
-from tallyboard.llm.cgk import ItemGroup, WalkIndex, as_symbols, distance_within
+from tallyboard.llm.cgk import Item, ItemGroup, WalkIndex, as_symbols, distance_within
 from tallyboard.llm.characters import as_text, code_points, folded
 from tallyboard.sources.scratch import materialize
 
-# A group's items differ in length by at most this factor, and hold about this many characters.
+# Items are cut into pieces with at most this many characters and allowed edits. With more, the
+# walks over a piece and its copy would too seldom stay in step.
+PIECE_CHARACTERS = 320
+PIECE_EDITS = 16
+
+# A group's pieces differ in length by at most this factor, and hold about this many characters.
 GROUP_SPREAD = 1.2
 GROUP_CHARACTERS = 2**14
 
@@ -48,7 +57,6 @@ def find_contamination(
     benchmark: DataFrame,
     *,
     edit_share: float = 0.05,
-    most_edits: int = 16,
     recall: float = 0.99,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -60,7 +68,6 @@ def find_contamination(
 
     Args:
         edit_share: The allowed edits, as a share of the item's length.
-        most_edits: The allowed edits of an item so long that its share would be more.
         recall: The share of matches to find among those that use up all allowed edits. Closer ones
             are found more often, unedited ones always, and none is false.
 
@@ -71,11 +78,11 @@ def find_contamination(
     Texts and items that are null or have no letter or digit match nothing, and those of any length
     are read whole. Repeated rows on either side count once. Other columns are ignored.
     """
-    if not (0 <= edit_share < 0.5 and most_edits >= 0 and 0 < recall < 1):
-        raise ValueError("need 0 <= edit_share < 0.5, most_edits >= 0 and 0 < recall < 1")
+    if not (0 <= edit_share < 0.5 and 0 < recall < 1):
+        raise ValueError("need 0 <= edit_share < 0.5 and 0 < recall < 1")
     texts = docs.select(*_identity(docs, id_col, text_col), clean_text(text_col).alias("text"))
     matches = [docs.sparkSession.createDataFrame([], _MATCH).limit(0)]
-    waiting = _item_groups(benchmark, edit_share, most_edits)
+    waiting = _item_groups(benchmark, edit_share)
     while groups := list(islice(waiting, GROUPS_PER_SCAN)):
         excerpts = texts.mapInArrow(partial(_excerpts, groups=groups), _EXCERPT)
         # Ranges give each task few groups to index, and divide a group that has many excerpts.
@@ -141,21 +148,32 @@ def _folded_texts(texts: list[str]) -> pa.Array:
     return pa.array([as_text(codes[first:stop]).strip() for first, stop in pairwise(offsets)])
 
 
-def _item_groups(benchmark: DataFrame, edit_share: float, most_edits: int) -> Iterator[ItemGroup]:
-    """The items in order of length, fetched as they are needed."""
+def _item_groups(benchmark: DataFrame, edit_share: float) -> Iterator[ItemGroup]:
+    """The items in order of their pieces' length, fetched as they are needed."""
     text = per_text(_folded_texts, "string", "text").alias("text")
     items = materialize(benchmark.select(F.col("item_id").cast("long"), text), "items")
-    group, characters = ItemGroup([], [], []), 0
-    ordered = items.where("text != ''").orderBy(F.length("text"), "text", "item_id")
-    for item_id, text in ordered.toLocalIterator():
-        is_full = characters >= GROUP_CHARACTERS
-        if group.texts and (is_full or len(text) > GROUP_SPREAD * len(group.texts[0])):
-            yield group
-            group, characters = ItemGroup([], [], []), 0
-        group.ids.append(item_id)
-        group.texts.append(text)
-        group.edits.append(min(int(edit_share * len(text)), most_edits))
-        characters += len(text)
+    longest = int(min(PIECE_CHARACTERS, PIECE_EDITS / edit_share if edit_share else math.inf))
+    items = items.where("text != ''").withColumn("pieces", F.ceil(F.length("text") / longest))
+    ordered = items.orderBy(F.length("text") / F.col("pieces"), "text", "item_id")
+    return _grouped(ordered.toLocalIterator(), edit_share)
+
+
+def _grouped(items: Iterator[tuple], edit_share: float) -> Iterator[ItemGroup]:
+    """Groups of consecutive pieces, given each item's id, text and number of pieces."""
+    group, characters = ItemGroup(), 0
+    for item_id, text, pieces in items:
+        item = Item(item_id, text, int(edit_share * len(text)))
+        for first, stop in pairwise(len(text) * cut // pieces for cut in range(pieces + 1)):
+            is_full = characters >= GROUP_CHARACTERS
+            if group.texts and (is_full or stop - first > GROUP_SPREAD * len(group.texts[0])):
+                yield group
+                group, characters = ItemGroup(), 0
+            if group.items[-1:] != [item]:
+                group.items.append(item)
+            group.texts.append(text[first:stop])
+            group.edits.append(int(edit_share * (stop - first)))
+            group.owners.append(len(group.items) - 1)
+            characters += stop - first
     if group.texts:
         yield group
 
@@ -240,11 +258,12 @@ def _matches(
                 indexed, index = group, WalkIndex(group, recall)
             distances = _distances(rows, group, index)
             matched = rows.take(pa.array([row for row, _ in distances], pa.int64()))
+            ids = [group.items[item].item_id for _, item in distances]
             yield pa.record_batch(
                 {
                     "doc_id": matched["doc_id"],
                     "text_hash": matched["text_hash"],
-                    "item_id": pa.array([group.ids[item] for _, item in distances], pa.int64()),
+                    "item_id": pa.array(ids, pa.int64()),
                     "distance": pa.array(distances.values(), pa.int32()),
                 }
             )
@@ -260,16 +279,16 @@ def _distances(
     starts = ranges(rows["first"].to_numpy(), counts, group.stride)
     symbols, places = as_symbols(texts.values), texts.offsets[owners] + starts
     windows = np.lib.stride_tricks.sliding_window_view(symbols, width)
-    collisions = defaultdict(list)
+    collisions, item_of = defaultdict(list), np.array(group.owners)
     for base in range(0, len(places), BLOCK_WINDOWS):
         # Repetitive text has many equal windows, which need to be embedded only once.
         block = windows[places[base : base + BLOCK_WINDOWS]]
         whole = block.view(f"V{width}").ravel()
         _, firsts, alike = np.unique(whole, return_index=True, return_inverse=True)
-        hits, items = index.candidates(block[firsts])
+        hits, pieces = index.candidates(block[firsts])
         bounds = np.searchsorted(hits, (alike, alike + 1))
         hits = base + np.repeat(np.arange(len(block)), bounds[1] - bounds[0])
-        items = items[ranges(bounds[0], bounds[1] - bounds[0])]
+        items = item_of[pieces[ranges(bounds[0], bounds[1] - bounds[0])]]
         for row, item, start in zip(owners[hits].tolist(), items.tolist(), starts[hits].tolist()):
             collisions[row, item].append(start)
 
@@ -277,7 +296,7 @@ def _distances(
     for (row, item), found in collisions.items():
         around = merge_spans(np.maximum(np.subtract(found, reach), 0), np.add(found, 2 * reach))
         stretches = (excerpts[row][first:stop] for first, stop in zip(*around))
-        distance = min(distance_within(group.texts[item], stretch) for stretch in stretches)
-        if distance <= group.edits[item]:
+        distance = min(distance_within(group.items[item].text, stretch) for stretch in stretches)
+        if distance <= group.items[item].edits:
             distances[row, item] = distance
     return distances

@@ -49,7 +49,7 @@ def test_edited_copies_reach_the_recall_and_nothing_else_is_flagged(spark, monke
     monkeypatch.setattr(contamination, "GROUPS_PER_SCAN", 9)
     dice = random.Random(0)
     items = [prose(words, words).lower().rstrip(".") for words in range(4, 84, 4)]
-    allowed = [min(len(item) // 20, 16) for item in items]
+    allowed = [len(item) // 20 for item in items]
     cases = [
         (kind, number, passage)
         for number, (item, edits) in enumerate(zip(items, allowed))
@@ -71,6 +71,25 @@ def test_edited_copies_reach_the_recall_and_nothing_else_is_flagged(spark, monke
     assert kinds.count("near") >= 0.98 * 15 * len(items)
 
 
+def test_a_long_item_may_use_its_whole_share_of_edits(spark):
+    def spoilt(item: str, edits: int, step: int) -> str:
+        # Deliberately corrupted text, made up for the test. No item holds an x.
+        places = range(0, edits * step, step)
+        return "".join("x" if place in places else each for place, each in enumerate(item))
+
+    items = [f"{prose(size, size).lower()[: size - 1]}a" for size in (340, 1000, 20_000)]
+    passages, expected = [], []
+    for number, item in enumerate(items):
+        allowed = len(item) // 20
+        for edits, step in ((0, 1), (17, 19), (allowed, 20), (allowed, 1)):
+            expected.append((len(passages), number, edits))
+            passages.append(spoilt(item, edits, step))
+        passages += spoilt(item, allowed + 1, 2), item[: len(item) * 2 // 3]
+    docs = documents(spark, (f"{prose(30, 1)} {each} {prose(30, 2)}" for each in passages))
+    found = contamination.find_contamination(docs, table(spark, ITEM_COLUMNS, enumerate(items)))
+    assert_rows(found.select("doc_id", "item_id", "distance"), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, None), (2, " ..."), (None, LONG_TEXT[-200:]), *[(4, prose(60, 6))] * 2]
     benchmark, docs = with_clashes(table(spark, ITEM_COLUMNS, items)), odd_documents(spark)
