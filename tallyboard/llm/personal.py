@@ -11,15 +11,13 @@ from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm import specimens
-from tallyboard.llm.arrays import merge_spans
 from tallyboard.llm.batches import clean_text, per_text
-from tallyboard.llm.segments import SegmentModel, Stretch, fit_segments, luhn_sum
+from tallyboard.llm.segments import SegmentModel, cued_stretches, fit_segments, luhn_sum
 
 KINDS = tuple(specimens.FORMS)
 
@@ -30,10 +28,6 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Every value holds one of these, so the model reads only this many characters around them.
-CUES = (re.compile(r"[0-9@(\[](?:(?<=[0-9@])[0-9]*|(?i:at)[)\]])"), re.compile(" dot "))
-REACH = 80
-
 # The length of the piece of prose that each sampled text lends to training.
 PHRASE_CHARACTERS = 200
 
@@ -107,7 +101,7 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 def find_spans(texts: list[str], model: SegmentModel) -> list[list[Span]]:
     """What :func:`personal_spans` gives for each of these texts."""
-    stretches = [(row, each) for row, text in enumerate(texts) for each in _stretches(text)]
+    stretches = [(row, each) for row, text in enumerate(texts) for each in cued_stretches(text)]
     spans: list[list[Span]] = [[] for _ in texts]
     for row in {row for row, _ in stretches}:
         spans[row].extend(pattern_spans(texts[row]))
@@ -120,14 +114,6 @@ def _digits(match: re.Match) -> str:
     return re.sub("[^0-9]", "", match[0])
 
 
-def _stretches(text: str) -> list[Stretch]:
-    cues = [match.span() for cue in CUES for match in cue.finditer(text)]
-    if not cues:
-        return []
-    starts, ends = merge_spans(*(np.array(cues) + (-REACH, REACH)).clip(0, len(text)).T)
-    return [(text, start, end) for start, end in zip(starts.tolist(), ends.tolist())]
-
-
 def _combined(spans: list[Span]) -> list[Span]:
     kept, covered = [], 0
     for span in sorted(spans, key=lambda span: (span.start, not span.by_pattern)):

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tallyboard.llm.arrays import Ragged, mix, run_bounds
+from tallyboard.llm.arrays import Ragged, merge_spans, mix, run_bounds
 from tallyboard.llm.batches import slices
 
 # The most tokens of an entity. A token is a run of letters and digits, or one other character.
@@ -33,6 +33,17 @@ AT_WORDS = ("@", "at")
 DOT_WORDS = (".", "dot")
 JOINERS = ".-+@()[]:/_,"
 
+# These find every token that is a cue: an at sign, a token with a numeral of any script, and the
+# word "at" in any case. Letters beyond 16 bits pass for numerals, as one range is quick to test.
+_NUMERALS = "".join(c for c in map(chr, range(2**16)) if c.isalnum() and not c.isalpha())
+_CUES = (
+    re.compile(rf"[@{_NUMERALS}\U00010000-\U0010ffff](?:(?<=@)|(?<=\w)[^\W_]*)"),
+    re.compile(r"[aA][tT](?![^\W_])(?<![^\W_]..)"),
+)
+
+# To one side of a cue: the rest of its token, the rest of a span, and two tokens of context.
+_REACH = re.compile(rf"(?:\s*+(?:{TOKEN.pattern})){{0,{LONGEST + 2}}}")
+
 _IMPOSSIBLE = -1e9
 _GLUED, _SPACED, _APART = range(3)
 
@@ -49,6 +60,18 @@ def luhn_sum(digits: str) -> int:
     return sum(map(int, digits[::-2])) + sum(doubled)
 
 
+def cued_stretches(text: str) -> list[Stretch]:
+    """The parts of a text in which a model finds the same entities as in the whole of it."""
+    cues = [match.span() for cue in _CUES for match in cue.finditer(text)]
+    if not cues:
+        return []
+    backwards, size = text[::-1], len(text)
+    starts = [size - _REACH.match(backwards, size - start).end() for start, _ in cues]
+    ends = [_REACH.match(text, end).end() for _, end in cues]
+    starts, ends = merge_spans(np.array(starts), np.array(ends))
+    return [(text, start, end) for start, end in zip(starts.tolist(), ends.tolist())]
+
+
 def _describe(token: str) -> tuple[int, ...]:
     """What the features need to know of a token, in the order of :data:`_TRAITS`."""
     word, is_number = token.lower(), token.isascii() and token.isdigit()

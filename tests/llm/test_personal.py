@@ -96,6 +96,31 @@ def test_masking_covers_what_the_patterns_miss_and_spares_look_alikes(spark, mod
     assert_rows(masked, enumerate(cases.values()))
 
 
+def test_a_spelt_out_address_is_masked_in_any_case(spark, model):
+    forms = ("john at example dot com", "john AT example DOT com", "John At Example Dot Com")
+    docs = documents(spark, (f"Write to {form} today" for form in forms))
+    masked = personal.mask_personal_data(docs, model)
+    assert_rows(masked, enumerate(["Write to [EMAIL] today"] * len(forms)))
+
+
+@pytest.mark.parametrize("trained", [True, False], ids=["trained", "random"])
+def test_reading_around_cues_gives_the_spans_of_whole_texts(model, monkeypatch, trained):
+    dice = np.random.default_rng(0)
+    if not trained:
+        # Random weights make entities of all kinds of candidates.
+        shapes = model.weights.shape, model.transitions.shape
+        model = segments.SegmentModel(*(dice.normal(size=shape) for shape in shapes))
+    values = [
+        *(text for text, _ in specimens.examples([prose(30, 0)], 30)),
+        *("john AT example DOT com", "john at example [dot] com", "john At example(DOT)com"),
+        *(f"{'a' * 90} [at] {'b' * 90} [dot] org", "٢٠٢-٥٥٥", "x²", "𝟙𝟚", "_at_", "AT"),
+    ]
+    texts = [f"{prose(40, n)} {value} {prose(40, -n)}" for n, value in enumerate(values)] + values
+    found = personal.find_spans(texts, model)
+    monkeypatch.setattr(personal, "cued_stretches", lambda text: [(text, 0, len(text))])
+    assert found == personal.find_spans(texts, model)
+
+
 def test_long_runs_that_lead_nowhere_are_read_once(model):
     texts = ["a" * 300_000 + " @", "7" * 300_000, "0" * 5000 + ".1.2.3"]
     found = personal.find_spans(texts, model)
