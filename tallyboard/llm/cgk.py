@@ -6,6 +6,7 @@ each edit, so a small edit distance becomes a small Hamming distance (Chakrabort
 Koucky, STOC 2016). Bits sampled from the walk then serve as hash keys (Zhang and Zhang, KDD 2017).
 """
 
+import json
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -49,6 +50,14 @@ class ItemGroup:
     edits: list[int] = field(default_factory=list)
     owners: list[int] = field(default_factory=list)
 
+    @classmethod
+    def from_json(cls, packed: str) -> "ItemGroup":
+        items, *pieces = json.loads(packed)
+        return cls([Item(*item) for item in items], *pieces)
+
+    def to_json(self) -> str:
+        return json.dumps([self.items, self.texts, self.edits, self.owners], ensure_ascii=False)
+
     @property
     def stride(self) -> int:
         """Windows start this far apart; the items are indexed at as many shifts."""

@@ -14,9 +14,10 @@ them. Whichever piece is found, the distance is that of the whole item.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import islice, pairwise
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,17 +39,24 @@ PIECE_EDITS = 16
 GROUP_SPREAD = 1.2
 GROUP_CHARACTERS = 2**14
 
-# One scan of the corpus serves this many groups, which bounds what is sent to the tasks. A larger
-# benchmark takes further scans.
+# A task scans its texts for this many groups at a time, which bounds the bitmaps that it holds.
 GROUPS_PER_SCAN = 256
 
+# A benchmark is broadcast if it has no more groups than that, and no more bytes than this. A larger
+# one is joined by a shuffle to tiles of the corpus, each small enough for a task to hold.
+BROADCAST_BYTES = 2**23
+TILE_BYTES = 2**25
+
+# A task groups items of about this many characters.
+PART_CHARACTERS = 2**22
+
 # Groups' n-grams are marked in bitmaps with 2 to the power of this many slots.
 SLOT_BITS = 20
 
 # Windows are embedded this many at a time.
 BLOCK_WINDOWS = 1024
 
-_EXCERPT = "doc_id long, text_hash long, group int, excerpt string, first long, windows long"
+_EXCERPT = "doc_id long, text_hash long, group long, excerpt string, first long, windows long"
 _MATCH = "doc_id long, text_hash long, item_id long, distance int"
 
 
@@ -81,17 +89,10 @@ def find_contamination(
     if not (0 <= edit_share < 0.5 and 0 < recall < 1):
         raise ValueError("need 0 <= edit_share < 0.5 and 0 < recall < 1")
     texts = docs.select(*_identity(docs, id_col, text_col), clean_text(text_col).alias("text"))
-    matches = [docs.sparkSession.createDataFrame([], _MATCH).limit(0)]
-    waiting = _item_groups(benchmark, edit_share)
-    while groups := list(islice(waiting, GROUPS_PER_SCAN)):
-        excerpts = texts.mapInArrow(partial(_excerpts, groups=groups), _EXCERPT)
-        # Ranges give each task few groups to index, and divide a group that has many excerpts.
-        dealt = materialize(excerpts, "excerpts").repartitionByRange(
-            task_count(docs), "group", F.xxhash64("doc_id", "text_hash")
-        )
-        match = partial(_matches, groups=groups, recall=recall)
-        matches.append(dealt.sortWithinPartitions("group").mapInArrow(match, _MATCH))
-    found = reduce(DataFrame.union, matches).groupBy("doc_id", "text_hash", "item_id")
+    groups = _item_groups(benchmark, edit_share)
+    excerpts = materialize(_scan(texts, groups), "excerpts")
+    matches = _with_groups(excerpts, groups).mapInArrow(partial(_matches, recall=recall), _MATCH)
+    found = matches.groupBy("doc_id", "text_hash", "item_id")
     return found.agg(F.min("distance").alias("distance"))
 
 
@@ -148,14 +149,34 @@ def _folded_texts(texts: list[str]) -> pa.Array:
     return pa.array([as_text(codes[first:stop]).strip() for first, stop in pairwise(offsets)])
 
 
-def _item_groups(benchmark: DataFrame, edit_share: float) -> Iterator[ItemGroup]:
-    """The items in order of their pieces' length, fetched as they are needed."""
+def _item_groups(benchmark: DataFrame, edit_share: float) -> DataFrame:
+    """A stored row for each :class:`ItemGroup`: its number as ``group``, and its ``members``."""
     text = per_text(_folded_texts, "string", "text").alias("text")
     items = materialize(benchmark.select(F.col("item_id").cast("long"), text), "items")
     longest = int(min(PIECE_CHARACTERS, PIECE_EDITS / edit_share if edit_share else math.inf))
     items = items.where("text != ''").withColumn("pieces", F.ceil(F.length("text") / longest))
-    ordered = items.orderBy(F.length("text") / F.col("pieces"), "text", "item_id")
-    return _grouped(ordered.toLocalIterator(), edit_share)
+    parts = _total(items, F.length("text")) // PART_CHARACTERS + 1
+    order = F.length("text") / F.col("pieces"), F.xxhash64("text", "item_id")
+    ordered = items.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    groups = ordered.mapInArrow(partial(_packed_groups, edit_share=edit_share), "members string")
+    return materialize(groups.withColumn("group", F.monotonically_increasing_id()), "groups")
+
+
+def _total(rows: DataFrame, size: Column) -> int:
+    return rows.agg(F.sum(size)).first()[0] or 0
+
+
+def _packed_groups(
+    batches: Iterator[pa.RecordBatch], edit_share: float
+) -> Iterator[pa.RecordBatch]:
+    items = (item for batch in batches for item in zip(*batch.to_pydict().values()))
+    for group in _grouped(items, edit_share):
+        yield pa.record_batch({"members": [group.to_json()]})
+
+
+def _unpacked(rows: pa.RecordBatch | pa.Table) -> Iterator[tuple[int, ItemGroup]]:
+    for number, members in zip(rows["group"], rows["members"]):
+        yield number.as_py(), ItemGroup.from_json(members.as_py())
 
 
 def _grouped(items: Iterator[tuple], edit_share: float) -> Iterator[ItemGroup]:
@@ -178,6 +199,59 @@ def _grouped(items: Iterator[tuple], edit_share: float) -> Iterator[ItemGroup]:
         yield group
 
 
+def _scan(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The excerpts of all texts for all groups."""
+    size = _total(groups, F.octet_length("members"))
+    if size <= BROADCAST_BYTES and groups.count() <= GROUPS_PER_SCAN:
+        few = dict(_unpacked(groups.toArrow()))
+        return texts.mapInArrow(partial(_excerpts, numbered=few), _EXCERPT)
+
+    tiles = max(_total(texts, F.octet_length("text")) // TILE_BYTES + 1, task_count(texts))
+    # Repeated rows would all fall into one tile, so they are folded first.
+    tiled = texts.withColumn("tile", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(tiles)))
+    tiled = tiled.where("text != ''").distinct()
+    offered = groups.withColumn("tile", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
+    both = tiled.unionByName(offered, allowMissingColumns=True).repartition(tiles, "tile")
+    both = both.sortWithinPartitions("tile", F.asc_nulls_first("group"))
+    return both.mapInArrow(partial(_tile_excerpts, at_once=GROUPS_PER_SCAN), _EXCERPT)
+
+
+def _tile_excerpts(batches: Iterator[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
+    """Hold the texts of each tile, which come first, while the groups stream past them."""
+    held, texts = None, []
+    for (tile, are_groups), runs in groupby(_runs(batches, "tile"), itemgetter(0)):
+        if not are_groups:
+            held, texts = tile, [rows.select(["doc_id", "text_hash", "text"]) for _, rows in runs]
+        elif tile == held:
+            waiting = (each for _, rows in runs for each in _unpacked(rows))
+            while numbered := dict(islice(waiting, at_once)):
+                yield from _excerpts(texts, numbered)
+
+
+def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Runs of rows, each after its one ``key`` and whether its rows are groups."""
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        are_groups = batch["members"].is_valid().to_numpy(zero_copy_only=False)
+        for first, stop in pairwise(run_bounds(2 * keys + are_groups)):
+            yield (keys[first], are_groups[first]), batch[first:stop]
+
+
+def _with_groups(excerpts: DataFrame, groups: DataFrame) -> DataFrame:
+    """The excerpts, dealt so that in each task those of a group follow a row with its members."""
+    tasks = task_count(excerpts)
+    parts = F.ceil(F.count("*") * tasks / max(1, excerpts.count())).alias("parts")
+    sizes = lookup_side(excerpts.groupBy("group").agg(parts), "parts")
+    own_part = F.pmod(F.xxhash64("doc_id", "text_hash"), "parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = excerpts.join(sizes, "group").withColumn("part", own_part)
+    offered = groups.join(sizes, "group").withColumn("part", every_part)
+    both = dealt.unionByName(offered, allowMissingColumns=True)
+    # Ranges give each task few groups to index, and divide a group that has many excerpts.
+    both = both.repartitionByRange(tasks, "group", "part")
+    return both.sortWithinPartitions("group", F.col("members").isNull())
+
+
 def _gram_rule(group: ItemGroup) -> tuple[int, int]:
     """An n-gram length, and how many such n-grams a window inside a match shares with its item.
 
@@ -191,9 +265,10 @@ def _gram_rule(group: ItemGroup) -> tuple[int, int]:
 
 
 def _excerpts(
-    batches: Iterator[pa.RecordBatch], groups: list[ItemGroup]
+    batches: Iterable[pa.RecordBatch], numbered: dict[int, ItemGroup]
 ) -> Iterator[pa.RecordBatch]:
     """The stretches of windows that may lie in a match, with enough text around them to tell."""
+    keys, groups = np.array(list(numbered), np.int64), list(numbered.values())
     rules = [_gram_rule(group) for group in groups]
     sizes = [(group.window, group.stride, group.longest_match) for group in groups]
     # Eight groups share a table of bytes, so one look-up serves them all.
@@ -218,7 +293,7 @@ def _excerpts(
                     found.append((first_row + row, number, excerpt, first - low, windows))
         if found:
             rows, numbers, *rest = zip(*found)
-            columns = [*batch.drop_columns("text").take(list(rows)), np.int32(numbers), *rest]
+            columns = [*batch.drop_columns("text").take(list(rows)), keys.take(numbers), *rest]
             names = ["doc_id", "text_hash", "group", "excerpt", "first", "windows"]
             yield pa.record_batch(dict(zip(names, columns)))
 
@@ -245,17 +320,14 @@ def _stretches(
         yield from zip(texts.owner_of(firsts), firsts, stops - 1)
 
 
-def _matches(
-    batches: Iterator[pa.RecordBatch], groups: list[ItemGroup], recall: float
-) -> Iterator[pa.RecordBatch]:
-    """The verified matches in excerpts that come sorted by group."""
+def _matches(batches: Iterator[pa.RecordBatch], recall: float) -> Iterator[pa.RecordBatch]:
+    """The verified matches in excerpts that each follow the members of their group."""
     indexed = None
-    for batch in batches:
-        numbers = batch["group"].to_numpy()
-        for first, stop in pairwise(run_bounds(numbers)):
-            group, rows = groups[numbers[first]], batch[first:stop]
-            if group is not indexed:
-                indexed, index = group, WalkIndex(group, recall)
+    for (number, are_groups), rows in _runs(batches, "group"):
+        if number != indexed:
+            indexed, group = next(_unpacked(rows))
+            index = WalkIndex(group, recall)
+        if not are_groups:
             distances = _distances(rows, group, index)
             matched = rows.take(pa.array([row for row, _ in distances], pa.int64()))
             ids = [group.items[item].item_id for _, item in distances]

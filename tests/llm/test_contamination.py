@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -90,6 +91,29 @@ def test_a_long_item_may_use_its_whole_share_of_edits(spark):
     assert_rows(found.select("doc_id", "item_id", "distance"), expected)
 
 
+def test_a_large_benchmark_stays_on_the_executors_and_adds_no_scans(spark, monkeypatch):
+    items = [prose(words, words) for words in range(6, 90, 3)]
+    benchmark = table(spark, ITEM_COLUMNS, enumerate(items))
+    texts = [*(f"{prose(9, 999)} {item}" for item in items), prose(50, 1000), None]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts).mapInArrow(counted, "doc_id long, text string")
+    with monkeypatch.context() as patch:
+        patch.setattr(contamination, "GROUPS_PER_SCAN", 2)
+        patch.setattr(contamination, "PART_CHARACTERS", 3000, raising=False)
+        for fetch in ("toLocalIterator", "toArrow", "toPandas"):
+            patch.setattr(type(docs), fetch, lambda _: pytest.fail("the items were fetched"))
+        found = contamination.find_contamination(docs, benchmark).collect()
+    expected = [(number, number, 0) for number in range(len(items))]
+    assert sorted((row.doc_id, row.item_id, row.distance) for row in found) == expected
+    assert rows_read.value <= 2 * len(texts)
+
+
 def test_odd_rows_on_both_sides(spark):
     items = [(1, None), (2, " ..."), (None, LONG_TEXT[-200:]), *[(4, prose(60, 6))] * 2]
     benchmark, docs = with_clashes(table(spark, ITEM_COLUMNS, items)), odd_documents(spark)
