@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.times import Day, at, parse_day
-from tallyboard.operators.joins import join_keys
 from tallyboard.operators.slices import current_moment
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.tables import Location, read_tables
@@ -24,9 +23,6 @@ from tallyboard.workitem import DONE, DROPPED, SAVE_ORDER, UPDATES, is_done, is_
 # The forecast days, and the chance that the last completion has come by the end of each.
 CHANCES = {"earliest_finish": 0.1, "likely_finish": 0.5, "latest_finish": 0.9}
 
-# Each pass of the search for those days tries this many, and narrows it down by as much.
-DAYS_PER_PASS = 48
-
 # A project needs this many finished items before its own pace weighs as much as the common one.
 PACE_PRIOR = 20
 
@@ -55,29 +51,44 @@ def forecast_finish(updates: DataFrame, items: DataFrame, today: Day) -> DataFra
         F.isnotnull("cycle_days").alias("is_started"),
         F.coalesce("cycle_days", "lead_days").alias("age"),
     )
-    alike = materialize(alike.count().join(paces, "projectid"), "open_items")
+    # A project has at most two entries per day of age, so the calendar bounds the size of its row.
+    entries = F.sort_array(F.collect_list(F.struct("is_started", "age", "count")))
+    projects = (
+        alike.count()
+        .groupBy("projectid")
+        .agg(F.sum("count").alias("open_items"), entries.alias("alike"))
+        .join(paces, "projectid")
+    )
+
+    def over_items(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(
+            "alike", F.lit(0.0), lambda total, item: total + item["count"] * term(item)
+        )
 
-    def hazard_after(ahead: Column | int) -> Column:
-        age = F.col("age") + ahead
-        left = F.when(F.col("is_started"), cycle_left(age)).otherwise(lead_left(age))
+    def hazard_after(item: Column, ahead: Column | int = 0) -> Column:
+        age = item["age"] + ahead
+        left = F.when(item["is_started"], cycle_left(age)).otherwise(lead_left(age))
         return F.col("pace") * left
 
-    count, ever, later = F.col("count"), hazard_after(0), hazard_after(F.col("ahead"))
-    done_later = F.exp(later - ever) * -F.expm1(-later)
-    chance = 1 - F.expm1(F.sum(count * F.log1p(-done_later))) / F.expm1(-F.sum(count * ever))
+    def chance(ahead: Column) -> Column:
+        def log_not_later(item: Column) -> Column:
+            ever, later = hazard_after(item), hazard_after(item, ahead)
+            done_later = F.exp(later - ever) * -F.expm1(-later)
+            # Spark's logarithm of zero is null.
+            return F.coalesce(F.log1p(-done_later), F.lit(-np.inf))
+
+        return 1 - F.expm1(over_items(log_not_later)) / F.expm1(-F.col("hazard"))
+
     (oldest,) = progress.agg(F.max("lead_days")).first()
     horizon = min(8 * ((oldest or 0) + 2), (date.max - day).days)
     finishes = [
-        F.date_add(F.lit(day), F.max(F.when(F.col("wanted") == wanted, F.col("days")))).alias(name)
+        F.date_add(F.lit(day), _days_until(chance, wanted, horizon)).alias(name)
         for name, wanted in CHANCES.items()
     ]
-    totals = alike.groupBy("projectid").agg(
-        F.sum(count).alias("open_items"),
-        F.sum(count * -F.expm1(-ever)).alias("expected_done"),
-        F.max("finished_items").alias("finished_items"),
+    expected_done = over_items(lambda item: -F.expm1(-hazard_after(item))).alias("expected_done")
+    return projects.withColumn("hazard", over_items(hazard_after)).select(
+        "projectid", "open_items", expected_done, "finished_items", *finishes
     )
-    days = _days_until(alike, chance, horizon).groupBy("projectid").agg(*finishes)
-    return totals.join(days, "projectid")
 
 
 def forecast_project_finish(
@@ -88,24 +99,18 @@ def forecast_project_finish(
     return forecast_finish(*read_tables(spark, location, UPDATES, "workitem"), today)
 
 
-def _days_until(alike: DataFrame, chance: Column, horizon: int) -> DataFrame:
-    """Per project and ``wanted`` chance, the whole ``days`` that pass before it is reached."""
-    wanted = F.explode(F.lit(list(CHANCES.values()))).alias("wanted")
-    found = alike.select("projectid").distinct().select("*", wanted, F.lit(0).alias("days"))
-    step = horizon
-    while step > 1:
-        step = -(-step // DAYS_PER_PASS)
-        tried = F.sequence("days", F.col("days") + step * (DAYS_PER_PASS - 1), F.lit(step))
-        found = (
-            join_keys(alike, found, ["projectid"])
-            .withColumn("ahead", F.explode(tried))
-            .groupBy("projectid", "wanted", "ahead")
-            .agg(F.zeroifnull(chance).alias("chance"))
-            .where((F.col("chance") < F.col("wanted")) & (F.col("ahead") <= horizon))
-            .groupBy("projectid", "wanted")
-            .agg(F.max("ahead").alias("days"))
-        )
-    return found
+def _days_until(chance: Callable[[Column], Column], wanted: float, horizon: int) -> Column:
+    """The whole days, up to ``horizon``, that pass before a rising chance reaches ``wanted``.
+
+    The search halves its step within the row, so the days that it tries take up no memory.
+    """
+
+    def advance(days: Column, step: Column) -> Column:
+        ahead = days + step
+        return F.when((ahead <= horizon) & (chance(ahead) < wanted), ahead).otherwise(days)
+
+    steps = [2**power for power in range(horizon.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)
 
 
 def _item_progress(updates: DataFrame, items: DataFrame, today: date) -> DataFrame:

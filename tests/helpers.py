@@ -114,6 +114,22 @@ def plans_run(spark: SparkSession) -> Iterator[list[str]]:
     plans.extend(run.physicalPlanDescription() for run in runs)
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's measurements of every stage that ran in it."""
+    context = spark._jsc.sc()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        known = context.statusStore().stageList(None, False, False, no_quantiles, [])
+        return map(known.apply, range(known.size()))
+
+    stages, last = [], next((stage.stageId() for stage in newest_first()), -1)
+    yield stages
+    stages.extend(takewhile(lambda stage: stage.stageId() > last, newest_first()))
+
+
 def bytes_read(spark: SparkSession) -> int:
     """How much this session's process has read from files so far."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyboard import WORKITEM_SCHEMA, read_table
 from tallyboard.models import activity, finish, outcomes, portfolio, suggestions
 from tallyboard.periods import FORECAST_FROM, SCORE_FROM
-from tests.helpers import assert_rows, log, moment, save, table
+from tests.helpers import assert_rows, log, moment, save, settings, stages_run, table
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -253,3 +253,33 @@ def test_very_slow_reopened_and_hopeless_items_all_get_their_exact_days(spark):
     days = {row[0]: [(day - today.date()).days for day in row[-3:]] for row in rows.collect()}
     assert days["young"][:2] == [1467, 1467] and days["reopened"][:2] == [1100, 1100]
     assert 0 < days["hopeless"][0] < days["hopeless"][1] < days["hopeless"][2]
+
+
+def test_the_search_for_finish_days_needs_little_memory_per_project(spark):
+    def most_memory(projects: int) -> int:
+        name = F.col("id").cast("string")
+        names = spark.range(0, projects, 1, 1).select(name.alias("id"), name.alias("projectid"))
+        begun = log(spark, save(1, "", "2023-06-01", stage="Doing")).drop(*names.columns)
+        saves, no_items = names.crossJoin(begun), table(spark, WORKITEM_SCHEMA)
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}), stages_run(spark) as stages:
+            assert len(finish.forecast_finish(saves, no_items, "2023-10-01").collect()) == projects
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert most_memory(10_000) - most_memory(10) < 10_000 * 1024
+
+
+def test_an_item_that_is_sure_to_take_long_sets_its_project_s_days(spark):
+    today = datetime(2023, 10, 1)
+    items = [
+        *[("fast", {50: "Doing", 49: "Done"})] * 400,
+        *[("slow", {200: "Doing", 100: "Done"})] * 8000,
+        ("fast", {10: "Doing"}),
+        ("fast", {300: "Doing"}),
+    ]
+    saves = [
+        save(n, str(n), (today - timedelta(ago)).isoformat(), projectid=project, stage=stage)
+        for n, (project, steps) in enumerate(items)
+        for ago, stage in steps.items()
+    ]
+    rows = finish.forecast_finish(log(spark, *saves), table(spark, WORKITEM_SCHEMA), today.date())
+    assert (rows.first().earliest_finish - today.date()).days == 90
