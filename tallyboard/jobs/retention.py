@@ -6,13 +6,15 @@ stop at any point thus loses no row, and a second run completes the work or chan
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.times import Moment, at, parse_moment
 from tallyboard.jobs.merge import archive_copy, merge_into
-from tallyboard.operators.joins import join_keys
+from tallyboard.operators.bloom import mark_possible_matches
+from tallyboard.operators.joins import join_keys, with_key
 from tallyboard.operators.merge import surplus_rows, unseen_rows
 from tallyboard.periods import FIRST_DAY
 from tallyboard.sources.parquet import ParquetTable
@@ -31,26 +33,24 @@ def archive_saves(log: Table, archive: Table, cut_off: Moment) -> DataFrame:
     both tables, with ``stored_in`` saying which.
     """
     is_old = F.col("loaded_at") < at(parse_moment(cut_off))
-    moves = (is_old & (F.struct(*SAVE_ORDER) < F.col("newest"))).eqNullSafe(True)
     if log.address == archive.address:
         raise ValueError("a log cannot be its own archive")
     for table in (log, archive):
         require_existing(table)
         table.settle()
 
-    newest = log.read().groupBy("id").agg(F.max(F.struct(*SAVE_ORDER)).alias("newest"))
-    with frozen(newest) as newest:
-
-        def saves(rows: DataFrame, condition: Column) -> DataFrame:
-            marked = join_keys(rows, newest, ["id"], "left", salted=True)
-            return marked.where(condition).drop("newest")
-
-        with frozen(saves(log.read().where(is_old), moves)) as moved:
+    newest = (
+        with_key(log.read(), ["id"])
+        .groupBy("id")
+        .agg(F.max(F.struct(*SAVE_ORDER)).alias("newest"), F.bool_or(is_old).alias("has_old"))
+    )
+    with frozen(newest.where("has_old").drop("has_old")) as newest:
+        with frozen(_divide_saves(log.read(), newest, is_old).moving) as moved:
             merge_into(archive, moved)
             if not unseen_rows(archive.read(), moved).isEmpty():
                 raise RuntimeError("the archive lacks moved rows, so the log is left as it is")
             if not moved.isEmpty():
-                log.rewrite(lambda rows: saves(rows, ~moves))
+                log.rewrite(lambda rows: _divide_saves(rows, newest, is_old).staying)
     kept = log.read().withColumn("stored_in", F.lit("log"))
     return kept.union(archive.read().withColumn("stored_in", F.lit("archive")))
 
@@ -101,6 +101,26 @@ def offboard_tenants(spark: SparkSession, location: Location, plan: str = "free"
     return offboard(spark, copies, leaving.select("tenantid"), scratch_path(spark, "exports"))
 
 
+class _Saves(NamedTuple):
+    moving: DataFrame
+    staying: DataFrame
+
+
+def _divide_saves(saves: DataFrame, newest: DataFrame, is_old: Column) -> _Saves:
+    """The old saves that come before their item's ``newest``, and all the others.
+
+    A Bloom filter shows most old saves not to be the newest, so only the rest are shuffled.
+    """
+    may_move, order = is_old & F.isnotnull("id"), F.struct(*SAVE_ORDER)
+    old = mark_possible_matches(saves.where(may_move), F.struct("id", order), newest, "_fits")
+    doubtful = join_keys(old.where("_fits").drop("_fits"), newest, ["id"], "left", salted=True)
+    is_earlier = (order < F.col("newest")).eqNullSafe(True)
+    return _Saves(
+        old.where(~F.col("_fits")).drop("_fits").union(doubtful.where(is_earlier).drop("newest")),
+        saves.where(~may_move.eqNullSafe(True)).union(doubtful.where(~is_earlier).drop("newest")),
+    )
+
+
 def _hand_over(table: Table, leaving: DataFrame, folder: ParquetTable) -> DataFrame:
     """Move the leaving tenants' rows from the table to their exports, and read those back."""
     theirs = join_keys(table.read(), leaving, ["tenantid"], "semi")

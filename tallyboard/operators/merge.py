@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.functions.maps import comparable, from_comparable
+from tallyboard.operators.bloom import mark_possible_matches
 from tallyboard.operators.columns import align, column, convert_nested, pair_columns
-from tallyboard.operators.joins import join_keys
 
 
 def union_all(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
@@ -62,18 +62,17 @@ def groups_with_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def unseen_rows(existing: DataFrame, incoming: DataFrame, by_name: bool = False) -> DataFrame:
     """The distinct rows of ``incoming`` that ``existing`` lacks, for a batch and a large table.
 
-    The batch's hashes first thin the table to the rows that could match. While Spark finds them
-    small enough to broadcast, the table is scanned but never shuffled. Whole rows are then
-    compared, so a hash collision changes nothing.
+    A Bloom filter of the batch first thins the table to the rows that could match. Only those and
+    the batch are shuffled, and just once. Whole rows are then compared, so a hash collision changes
+    nothing.
     """
 
     def packed(rows: DataFrame) -> DataFrame:
         return convert_nested(rows, comparable).select(F.struct("*").alias("row"))
 
     arrived = packed(align(incoming, existing.schema, by_name))
-    row_hash = F.xxhash64("row")
-    hashes = arrived.select(row_hash.alias("hash")).distinct()
-    similar = join_keys(packed(existing).withColumn("hash", row_hash), hashes, ["hash"], "semi")
+    marked = mark_possible_matches(packed(existing), F.struct("row"), arrived, "is_similar")
+    similar = marked.where("is_similar")
     both = arrived.withColumn("stored", F.lit(False)).union(similar.select("row", F.lit(True)))
     unseen = both.groupBy("row").agg(F.bool_or("stored").alias("stored")).where(~F.col("stored"))
     return convert_nested(unseen.select("row.*"), from_comparable, existing.schema)

@@ -8,7 +8,8 @@ from tallyboard import ParquetTable
 from tallyboard.jobs.merge import merge_rows, upsert_items
 from tallyboard.operators.latest import first_rows
 from tallyboard.operators.merge import distinct_rows, merge_distinct, union_all, unseen_rows
-from tests.helpers import assert_rows, log, moment, save, table
+from tests import helpers
+from tests.helpers import assert_rows, log, moment, save, stages_run, table
 
 PAIR = "id int, label string"
 pairs = st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.sampled_from([None, "", "a", "a "])))
@@ -22,6 +23,14 @@ def test_merging_is_the_union_of_sets(spark, old, new):
     assert_rows(unseen_rows(existing, incoming), {*new} - {*old})
 
 
+def test_a_table_is_not_shuffled_to_find_the_rows_that_it_lacks(spark):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with helpers.settings(spark, no_broadcasts), stages_run(spark) as stages:
+        unseen = unseen_rows(spark.range(50_000), spark.range(49_900, 50_100))
+        assert_rows(unseen, zip(range(50_000, 50_100)))
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages) < 1000
+
+
 def test_maps_are_equal_in_any_order_of_entries(spark):
     maps = [{"a": "1", "b": "2"}, {"b": "2", "a": "1"}, None, None, {}, {"a": None}]
     distinct = distinct_rows(table(spark, "`odd.name` map<string, string>", zip(maps)))

@@ -1,12 +1,14 @@
 """The jobs that move, erase, repair and lay out rows, with stops and second runs."""
 
+import random
 from unittest.mock import Mock
 
 import pytest
 
 from tallyboard import ParquetTable, open_table
 from tallyboard.jobs import clean, layout, mart, retention
-from tests.helpers import assert_rows, log, save, stop, table
+from tallyboard.operators import bloom
+from tests.helpers import assert_rows, log, save, settings, stages_run, stop, table
 
 CUT_OFF = "2023-10-05T00:00"
 
@@ -27,6 +29,43 @@ def test_old_saves_reach_the_archive_before_they_leave_the_log(spark, stored):
         assert_rows(both, [(1, "archive"), (2, "log"), (2, "log"), (3, "log")])
 
 
+def test_archiving_shuffles_the_moved_saves_only_to_merge_and_check_them(spark, tmp_path):
+    # The descriptions are made-up noise, so that compression hides no shuffled row.
+    dice, items, length = random.Random(0), 40, 4000
+    days = [f"2023-10-0{day}" for day in range(1, 9)]
+    rows = [
+        save(n, str(n % items), day, loaded=day, description=dice.randbytes(length // 2).hex())
+        for n, day in enumerate(sorted(days * items))
+    ]
+    saves, archive = (open_table(spark, tmp_path, name) for name in ("saves", "archive"))
+    saves.write(log(spark, *rows), "error")
+    archive.write(log(spark), "error")
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), stages_run(spark) as stages:
+        retention.archive_saves(saves, archive, CUT_OFF)
+    moved = 4 * items
+    assert_rows(archive.read(), log(spark, *rows[:moved]))
+    assert_rows(saves.read(), log(spark, *rows[moved:]))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 3.5 * moved * length
+
+
+@pytest.mark.parametrize("words", [1, bloom.FILTER_WORDS])
+def test_the_same_saves_are_archived_however_full_the_filter(spark, tmp_path, monkeypatch, words):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", words)
+    old = [save(n, str(n % 200), None, loaded="2023-10-01") for n in range(400)]
+    odd = [
+        *(save(n, None, None, loaded="2023-10-01") for n in (400, 401)),
+        save(-1, "0", None, loaded=None),
+        save(None, "unnumbered", None, loaded="2023-10-01"),
+    ]
+    saves, archive = (open_table(spark, tmp_path, name) for name in ("saves", "archive"))
+    saves.write(log(spark, *old, *odd), "error")
+    archive.write(log(spark, old[0], save(500, "gone", None)), "error")
+    retention.archive_saves(saves, archive, CUT_OFF)
+    assert_rows(archive.read(), log(spark, *old[:200], save(500, "gone", None)))
+    assert_rows(saves.read(), log(spark, *old[200:], *odd))
+
+
 def test_each_leaving_tenant_gets_its_own_export_once(spark, tmp_path, monkeypatch):
     rows = [("a", "x/1"), ("a", "x/1"), ("b", "x_1"), ("c", ""), ("d", "stays")]
     items = open_table(spark, tmp_path, "items")
