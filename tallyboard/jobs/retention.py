@@ -4,7 +4,8 @@ Both store the rows elsewhere, check that copy, and only then remove them in one
 stop at any point thus loses no row, and a second run completes the work or changes nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
@@ -44,13 +45,17 @@ def archive_saves(log: Table, archive: Table, cut_off: Moment) -> DataFrame:
         .groupBy("id")
         .agg(F.max(F.struct(*SAVE_ORDER)).alias("newest"), F.bool_or(is_old).alias("has_old"))
     )
-    with frozen(newest.where("has_old").drop("has_old")) as newest:
-        with frozen(_divide_saves(log.read(), newest, is_old).moving) as moved:
-            merge_into(archive, moved)
-            if not unseen_rows(archive.read(), moved).isEmpty():
-                raise RuntimeError("the archive lacks moved rows, so the log is left as it is")
-            if not moved.isEmpty():
-                log.rewrite(lambda rows: _divide_saves(rows, newest, is_old).staying)
+    may_move = is_old & F.isnotnull("id")
+    with (
+        frozen(newest.where("has_old").drop("has_old")) as newest,
+        _divide_saves(log.read().where(may_move), newest) as old,
+        frozen(old.moving) as moved,
+    ):
+        merge_into(archive, moved)
+        if not unseen_rows(archive.read(), moved).isEmpty():
+            raise RuntimeError("the archive lacks moved rows, so the log is left as it is")
+        if not moved.isEmpty():
+            log.rewrite(lambda rows: rows.where(~may_move.eqNullSafe(True)).union(old.staying))
     kept = log.read().withColumn("stored_in", F.lit("log"))
     return kept.union(archive.read().withColumn("stored_in", F.lit("archive")))
 
@@ -106,19 +111,24 @@ class _Saves(NamedTuple):
     staying: DataFrame
 
 
-def _divide_saves(saves: DataFrame, newest: DataFrame, is_old: Column) -> _Saves:
-    """The old saves that come before their item's ``newest``, and all the others.
+@contextmanager
+def _divide_saves(saves: DataFrame, newest: DataFrame) -> Iterator[_Saves]:
+    """The saves that come before their item's ``newest``, and the others, for a ``with`` block.
 
-    A Bloom filter shows most old saves not to be the newest, so only the rest are shuffled.
+    A Bloom filter shows most saves not to be the newest, so only the rest are shuffled. Those are
+    set aside first, because a salted join reads them twice. Its outcome is kept for both parts.
     """
-    may_move, order = is_old & F.isnotnull("id"), F.struct(*SAVE_ORDER)
-    old = mark_possible_matches(saves.where(may_move), F.struct("id", order), newest, "_fits")
-    doubtful = join_keys(old.where("_fits").drop("_fits"), newest, ["id"], "left", salted=True)
+    order = F.struct(*SAVE_ORDER)
+    marked = mark_possible_matches(saves, F.struct("id", order), newest, "_fits")
+    superseded = marked.where(~F.col("_fits")).drop("_fits")
     is_earlier = (order < F.col("newest")).eqNullSafe(True)
-    return _Saves(
-        old.where(~F.col("_fits")).drop("_fits").union(doubtful.where(is_earlier).drop("newest")),
-        saves.where(~may_move.eqNullSafe(True)).union(doubtful.where(~is_earlier).drop("newest")),
-    )
+    with frozen(marked.where("_fits").drop("_fits")) as doubtful:
+        joined = join_keys(doubtful, newest, ["id"], "left", salted=True)
+        with frozen(joined.withColumn("_earlier", is_earlier).drop("newest")) as compared:
+            yield _Saves(
+                superseded.union(compared.where("_earlier").drop("_earlier")),
+                compared.where(~F.col("_earlier")).drop("_earlier"),
+            )
 
 
 def _hand_over(table: Table, leaving: DataFrame, folder: ParquetTable) -> DataFrame:

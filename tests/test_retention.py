@@ -66,6 +66,37 @@ def test_the_same_saves_are_archived_however_full_the_filter(spark, tmp_path, mo
     assert_rows(saves.read(), log(spark, *old[200:], *odd))
 
 
+def test_archiving_reads_the_log_four_times_at_most(spark, tmp_path):
+    old = [save(n, "a", None, loaded="2023-10-01") for n in range(2)]
+    recent = [save(n, "b", None) for n in range(2, 1000)]
+    saves, archive = (open_table(spark, tmp_path, name) for name in ("saves", "archive"))
+    # In a single file, no scan can skip the recent saves.
+    saves.write(log(spark, *old, *recent).coalesce(1), "error")
+    archive.write(log(spark), "error")
+    with stages_run(spark) as stages:
+        retention.archive_saves(saves, archive, CUT_OFF)
+    assert_rows(archive.read(), log(spark, old[0]))
+    assert 1 <= sum(stage.inputRecords() for stage in stages) // len(old + recent) <= 4
+
+
+def test_copies_and_ties_of_a_hot_item_s_newest_save_all_stay(
+    spark, stored, small_tasks, monkeypatch
+):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
+    moving = [save(n, "hot", None, loaded="2023-10-01") for n in range(100)]
+    staying = [
+        *(save(0, "hot", "2023-10-01", "2023-10-01", name=name) for name in ("a", "a", "", None)),
+        *(save(n, str(n), None, loaded="2023-10-01") for n in range(100, 200)),
+        save(200, None, None, loaded="2023-10-01"),
+        save(201, "hot", None, loaded=None),
+    ]
+    saves = stored("saves", log(spark, *moving, *moving, *staying))
+    archive = stored("archive", log(spark))
+    retention.archive_saves(saves, archive, CUT_OFF)
+    assert_rows(archive.read(), log(spark, *moving))
+    assert_rows(saves.read(), log(spark, *staying))
+
+
 def test_each_leaving_tenant_gets_its_own_export_once(spark, tmp_path, monkeypatch):
     rows = [("a", "x/1"), ("a", "x/1"), ("b", "x_1"), ("c", ""), ("d", "stays")]
     items = open_table(spark, tmp_path, "items")
