@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.times import Moment, at, parse_moment
@@ -89,7 +89,8 @@ def offboard(
         table.settle()
 
     receipts = []
-    with frozen(tenants.toDF("tenantid").distinct()) as leaving:
+    leaving = tenants.toDF("tenantid").select(F.col("tenantid").cast("string")).distinct()
+    with frozen(leaving.withColumn("_export", _export_name())) as leaving:
         for name, table in stored.items():
             exported = _hand_over(table, leaving, ParquetTable(spark, f"{exports}/{name}"))
             receipt = _count_both(exported, table.read())
@@ -132,18 +133,24 @@ def _divide_saves(saves: DataFrame, newest: DataFrame) -> Iterator[_Saves]:
 
 
 def _hand_over(table: Table, leaving: DataFrame, folder: ParquetTable) -> DataFrame:
-    """Move the leaving tenants' rows from the table to their exports, and read those back."""
-    theirs = join_keys(table.read(), leaving, ["tenantid"], "semi")
-    with frozen(theirs.withColumn("export", _export_name())) as theirs:
+    """Move the leaving tenants' rows from the table to their exports, and read those back.
+
+    ``leaving`` has one row per ``tenantid``, with the name of its ``_export``.
+    """
+    found = Observation()
+    theirs = join_keys(table.read(), leaving, ["tenantid"])
+    theirs = theirs.withColumn("export", F.col("_export")).drop("_export")
+    with frozen(theirs.observe(found, F.count("*").alias("rows"))) as theirs:
         export = folder.partitioned("export", theirs.schema)
         # Only what is missing is added, so nothing that an earlier run exported is ever replaced.
         missing = surplus_rows(theirs, export.read()) if export.exists() else theirs
         export.write(missing.hint("rebalance", "export"), "append")
-        if not surplus_rows(theirs, export.read()).isEmpty():
+        exported = export.read()
+        if not surplus_rows(theirs, exported).isEmpty():
             raise RuntimeError(f"{export.path} lacks rows, so none is erased")
-        if not theirs.isEmpty():
+        if found.get["rows"]:
             table.rewrite(lambda rows: join_keys(rows, leaving, ["tenantid"], "anti"))
-    return export.read()
+    return exported
 
 
 def _export_name() -> Column:

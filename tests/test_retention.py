@@ -8,7 +8,17 @@ import pytest
 from tallyboard import ParquetTable, open_table
 from tallyboard.jobs import clean, layout, mart, retention
 from tallyboard.operators import bloom
-from tests.helpers import assert_rows, log, save, settings, stages_run, stop, table
+from tests.helpers import (
+    assert_rows,
+    log,
+    plans_run,
+    save,
+    settings,
+    stages_run,
+    stop,
+    table,
+    write_file,
+)
 
 CUT_OFF = "2023-10-05T00:00"
 
@@ -113,6 +123,41 @@ def test_each_leaving_tenant_gets_its_own_export_once(spark, tmp_path, monkeypat
     assert len(list((tmp_path / "out" / "items").glob("export=*"))) == 3
 
 
+def test_offboarding_names_the_exports_once_and_scans_only_for_its_steps(spark, tmp_path):
+    rows, names = [(str(n), "goes") for n in range(500)], ["items", "saves"]
+    for name in names:
+        write_file(tmp_path / f"{name}.parquet", "id string, tenantid string", rows)
+    with plans_run(spark) as plans, stages_run(spark) as stages:
+        receipt = retention.offboard(spark, tmp_path, ["goes"], str(tmp_path / "out"), names)
+    assert_rows(receipt, [(name, "goes", 500, 500, 0, 0) for name in names])
+    # A row is read to set it aside, to export it, on either side of the check, and to erase it.
+    assert 1 <= sum(stage.inputRecords() for stage in stages) // (len(names) * len(rows)) <= 5
+    assert sum("sha2(" in plan for plan in plans) == 1
+
+
+@pytest.mark.parametrize("leaving", [["goes", "goes", None], []])
+def test_offboarding_erases_and_rewrites_only_what_belongs_to_leavers(spark, tmp_path, leaving):
+    theirs, others = [("a", "goes"), ("a", "goes"), (None, "goes")], [("a", None), ("a", "Goes")]
+    contents = {"mixed": theirs + others, "unaffected": others, "empty": []}
+    for name, rows in contents.items():
+        write_file(tmp_path / f"{name}.parquet", "id string, tenantid string", rows)
+    receipt = retention.offboard(spark, tmp_path, leaving, str(tmp_path / "out"), list(contents))
+    kept = [(name, tenant, 0, 0, 1, 1) for name in ("mixed", "unaffected") for _, tenant in others]
+    assert_rows(receipt, [*kept, ("mixed", "goes", *((3, 2, 0, 0) if leaving else (0, 0, 3, 2)))])
+    assert_rows(open_table(spark, tmp_path, "mixed").read(), others if leaving else theirs + others)
+    # A rewrite would have turned the file into a folder.
+    assert (tmp_path / "unaffected.parquet").is_file() and (tmp_path / "empty.parquet").is_file()
+
+
+def test_nothing_is_erased_if_the_export_lacks_a_repeat(spark, tmp_path, monkeypatch):
+    rows, write = [("a", "goes"), ("a", "goes")], ParquetTable.write
+    write_file(tmp_path / "items.parquet", "id string, tenantid string", rows)
+    monkeypatch.setattr(ParquetTable, "write", lambda to, new, mode: write(to, new.limit(1), mode))
+    with pytest.raises(RuntimeError, match="lacks rows"):
+        retention.offboard(spark, tmp_path, ["goes"], str(tmp_path / "out"), ["items"])
+    assert_rows(open_table(spark, tmp_path, "items").read(), rows)
+
+
 def test_cleaning_a_clean_table_repairs_nothing(spark, awkward, tmp_path):
     once, twice, repairs = (open_table(spark, tmp_path, name) for name in ("1", "2", "repairs"))
     clean.publish_clean_items(open_table(spark, awkward, "workitem"), once, repairs)
