archive_diff: shuffle only what has to be compared

Symptom: Comparing the log with the archive shuffled about five times its input.
Evidence: 55 MB of input gave 268 MB of shuffle, written and read, and 88 MB in the largest task. Every save travelled in full with its aggregation buffers, though most have no archived row.
Fix: Shuffle plain rows, and just the id where the bounded Bloom filter rules out a match. Hot keys are still reduced first, and the session's partition count is kept so that tasks do not grow.
Effect: at 1 GB of input CPU 335 -> 348 s, shuffle 2.73 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.60 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 403 -> 38 MB; at 6 GB of input CPU 1155 -> 864 s, shuffle 16.53 -> 4.46 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.60 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 772 -> 84 MB; with hot keys, at 1 GB of input CPU 347 -> 376 s, shuffle 2.69 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.60 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 403 -> 38 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,9 @@ from pyspark.sql.types import (
 
 from tallyboard.functions.maps import map_as_json
 from tallyboard.functions.numbers import sum_or_zero
+from tallyboard.operators.bloom import mark_possible_matches
 from tallyboard.operators.columns import column
+from tallyboard.operators.skew import find_hot_keys
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
@@ -89,14 +92,31 @@ def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     The left rows of one key must be copies of each other; the right may hold any number of
     variants. A column has changed if some variant differs from the left row, with null equal to
-    null. It is enough to test each column's least and greatest variant, so one aggregate does all
-    the work.
+    null.
+
+    Where a Bloom filter shows that the right lacks a key, just the key is shuffled. Only the rows
+    of hot keys are aggregated before the shuffle, as that would merely widen the others.
     """
     names = [name for name in left.columns if name != key]
     row = F.struct(*names)
-    both = left.select(key, row.alias("left")).unionByName(
+    # Equal keys have equal hashes only if they are of one type.
+    common_key = F.col(key).cast(left.select(key).union(right.select(key)).schema[0].dataType)
+    marked = mark_possible_matches(left, F.struct(common_key), right.select(common_key), "_shared")
+    both = marked.select(key, F.when(F.col("_shared"), row).alias("left")).unionByName(
         right.select(key, row.alias("right")), allowMissingColumns=True
     )
+    # Bare keys compress so well that Spark, left to choose, would give a task too many of them.
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = [keys for side in (left, right) if (keys := find_hot_keys(side, common_key))]
+    if not hot:
+        return _compare_sides(both.repartition(parts, key), key, names)
+    is_hot = reduce(or_, (keys.include(common_key) for keys in hot))
+    ordinary = _compare_sides(both.where(~is_hot).repartition(parts, key), key, names)
+    return ordinary.union(_compare_sides(both.where(is_hot), key, names))
+
+
+def _compare_sides(both: DataFrame, key: str, names: list[str]) -> DataFrame:
+    """Testing each column's least and greatest variant is enough, so one aggregate does it all."""
     original = F.first("left", ignorenulls=True)
 
     def differs(name: str) -> Column:
@@ -106,7 +126,7 @@ def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         return (F.min(variant) != expected) | (F.max(variant) != expected)
 
     return both.groupBy(key).agg(
-        original.isNotNull().alias("in_left"),
+        F.bool_or(F.isnull("right")).alias("in_left"),
         F.bool_or(F.isnotnull("right")).alias("in_right"),
         F.concat_ws(",", *(F.when(differs(name), name) for name in names)).alias("changed_columns"),
     )
